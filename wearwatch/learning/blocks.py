@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -69,9 +69,15 @@ def _pack(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[pa.
         yield as_row(waiting)
 
 
-def add_up(partials: RDD) -> list[np.ndarray]:
-    """The element-wise sums of the lists of arrays that tasks made."""
-    depth = math.ceil(math.log(partials.getNumPartitions(), FAN_IN))
+def add_up(blocks: RDD, compute: Callable[[Any], list[np.ndarray]]) -> list[np.ndarray]:
+    """One pass: the element-wise sums of the lists of arrays that `compute` makes of the blocks."""
+    return add_up_shards(blocks, lambda _, shard: map(compute, shard))
+
+
+def add_up_shards(blocks: RDD, compute: Callable[[int, Iterable], Iterable[list[np.ndarray]]]) -> list[np.ndarray]:
+    """Like `add_up`, for a computation that takes a shard's number and all its blocks in order."""
+    partials = blocks.mapPartitionsWithIndex(compute)
+    depth = math.ceil(math.log(blocks.getNumPartitions(), FAN_IN))
     return partials.treeReduce(_add, depth) if depth > 1 else partials.reduce(_add)
 
 

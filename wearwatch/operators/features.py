@@ -5,13 +5,13 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearwatch.functions.batches import to_vector
-from wearwatch.functions.columns import array_of, finite_columns, finite_sql, name_array
+from wearwatch.functions.columns import finite_columns
 from wearwatch.functions.rolling import rows_since_start, trailing_mean_and_deviation
 from wearwatch.operators.labels import with_labels
+from wearwatch.operators.reshape import summarize_every
 from wearwatch.operators.screening import FeatureSet
 from wearwatch.operators.segments import SEGMENT_BITS, SEGMENT_KEY, ordered_readings
 from wearwatch.policy import FAILURE_HORIZON, ROLLING_WINDOW
@@ -95,8 +95,5 @@ def at_full_width(features: DataFrame, *extra: str) -> DataFrame:
 
 def profile_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's place in the list and the minimum, maximum and mean of its finite values."""
-    values = rows.selectExpr(*(f"{finite_sql(f'double({name})')} AS {name}" for name in features))
-    arrays = values.agg(*(array_of(f"{how}({name})" for name in features).alias(how) for how in ("min", "max", "avg")))
-    return arrays.select("*", F.posexplode(name_array(features)).alias("ordinal", "feature")).selectExpr(
-        "feature", "ordinal", "min[ordinal] AS min_value", "max[ordinal] AS max_value", "avg[ordinal] AS mean_value"
-    )
+    statistics = ("min(value) AS min_value", "max(value) AS max_value", "avg(value) AS mean_value")
+    return summarize_every(rows, features, *statistics, name="feature")

@@ -7,15 +7,19 @@ from pyspark.sql import Column, DataFrame
 
 from wearwatch.functions.columns import array_of, double_sql
 from wearwatch.models.scaler import Scaler
+from wearwatch.operators.reshape import collect_summary
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:
     """Each feature's mean and population deviation. A constant feature gets spread 1, and so scales to 0."""
-    centers, spreads = train.agg(
-        array_of(f"coalesce(if(var_pop({name}) = 0, max({name}), avg({name})), 0)" for name in features),
-        array_of(f"if(var_pop({name}) > 0, sqrt(var_pop({name})), 1)" for name in features),
-    ).collect()[0]
-    return Scaler(tuple(features), np.array(centers), np.array(spreads))
+    found = collect_summary(
+        train,
+        features,
+        "if(var_pop(value) > 0, avg(value), max(value)) AS center",
+        "if(var_pop(value) > 0, sqrt(var_pop(value)), 1) AS spread",
+    )
+    pairs = [(found[name].center, found[name].spread) if found else (0.0, 1.0) for name in features]
+    return Scaler(tuple(features), *np.array(pairs).T)
 
 
 def scaled_array(scaler: Scaler) -> Column:

@@ -4,11 +4,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.errors import InvalidInputError
-from wearwatch.functions.columns import array_of, double_sql, finite_columns, finite_sql, name_array
+from wearwatch.functions.columns import array_of, finite_sql
+from wearwatch.operators.reshape import collect_summary, summarize_every
 from wearwatch.policy import MIN_VARIANCE
 from wearwatch.schema import CHANNELS, KEY, SENSORS, SETTINGS, deviation_column, mean_column
 
@@ -17,6 +18,9 @@ log = logging.getLogger(__name__)
 # How many times a reading is expected to be repeated at most. More copies cost another pass, never accuracy.
 EXPECTED_MAX_COPIES = 100
 
+MISSING = "count_if(value IS NULL) AS missing"
+VARIANCE = "var_samp(value) AS variance"
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -59,37 +63,17 @@ class FeatureSet:
         return tuple(name for name in CHANNELS if name not in self.settings + self.sensors)
 
 
-def channel_moments(groups: GroupedData, channels: Sequence[str]) -> DataFrame:
-    """Per group, its `readings` and arrays with each channel's count, mean and sample variance of non-null values."""
-    return groups.agg(
-        F.count("*").alias("readings"),
-        array_of((f"count({name})" for name in channels), "bigint").alias("counts"),
-        array_of(f"avg({name})" for name in channels).alias("means"),
-        array_of(f"var_samp({name})" for name in channels).alias("variances"),
-    )
-
-
-def channel_verdicts(moments: DataFrame, channels: Sequence[str], min_variance: float = MIN_VARIANCE) -> DataFrame:
-    """`channel_moments` as one row per group and channel, judged 'has_missing', 'low_variance' or 'kept'."""
-    per_channel = moments.select("*", F.posexplode(name_array(channels)).alias("ordinal", "channel")).selectExpr(
-        "* EXCEPT (ordinal, counts, means, variances)",
-        "readings - counts[ordinal] AS missing",
-        "means[ordinal] AS mean_value",
-        "variances[ordinal] AS variance",
-    )
-    return per_channel.withColumn("verdict", _verdict(min_variance))
-
-
-def _verdict(min_variance: float) -> Column:
-    is_flat = ~F.array_contains(name_array(SETTINGS), F.col("channel")) & F.expr(f"variance < {double_sql(min_variance)}")
-    return F.when(F.col("missing") > 0, "has_missing").when(is_flat, "low_variance").otherwise("kept")
+def verdict(channel: str, min_variance: float = MIN_VARIANCE) -> Column:
+    """'has_missing', 'low_variance' or 'kept', from a channel's name and its `missing` and `variance` columns."""
+    is_flat = ~F.col(channel).isin(*SETTINGS) & (F.col("variance") < min_variance)
+    return F.when(F.col("missing") > 0, "has_missing").when(is_flat, "low_variance").otherwise("kept").alias("verdict")
 
 
 def screen_channels(telemetry: DataFrame, min_variance: float = MIN_VARIANCE) -> DataFrame:
     """Each channel's missing values, variance and verdict over the distinct readings."""
-    readings = telemetry.selectExpr(*KEY, *finite_columns(CHANNELS)).dropDuplicates(list(KEY))
-    verdicts = channel_verdicts(channel_moments(readings.groupBy(), CHANNELS), CHANNELS, min_variance)
-    return verdicts.select("channel", "missing", "variance", "verdict")
+    channels = summarize_every(telemetry.dropDuplicates(list(KEY)), CHANNELS, MISSING, VARIANCE, name="channel")
+    missing = F.zeroifnull("missing").alias("missing")
+    return channels.select("channel", missing, "variance", verdict("channel", min_variance))
 
 
 def choose_features(telemetry: DataFrame, min_variance: float = MIN_VARIANCE) -> FeatureSet:
@@ -98,37 +82,29 @@ def choose_features(telemetry: DataFrame, min_variance: float = MIN_VARIANCE) ->
     Repeated rows cannot hide a missing value, and if no reading has more than c copies they inflate a variance at
     most c times. So one plain scan settles most sensors, and only those near the limit are deduplicated.
     """
-    scan = channel_moments(telemetry.selectExpr(*finite_columns(CHANNELS)).groupBy(), CHANNELS).collect()[0]
-    variances = {
-        name: variance
-        for name, count, variance in zip(CHANNELS, scan.counts, scan.variances)
-        if count == scan.readings
-    }
-    complete = [name for name in SENSORS if name in variances]
-
-    def in_doubt(copies: int) -> list[str]:
-        return [name for name in complete if _below(variances[name], copies * min_variance)]
-
-    most_copies, exact = _distinct_variances(telemetry, in_doubt(EXPECTED_MAX_COPIES))
+    scan = collect_summary(telemetry, CHANNELS, MISSING, VARIANCE)
+    dropped = {name for name, found in scan.items() if found.missing}
+    variances = {name: found.variance for name, found in scan.items() if name in SENSORS and name not in dropped}
+
+    def below(limit: float) -> list[str]:
+        return sorted(name for name, variance in variances.items() if variance is not None and variance < limit)
+
+    most_copies, exact = _distinct_variances(telemetry, below(EXPECTED_MAX_COPIES * min_variance))
     if most_copies > EXPECTED_MAX_COPIES:
-        _, exact = _distinct_variances(telemetry, in_doubt(most_copies))
+        _, exact = _distinct_variances(telemetry, below(most_copies * min_variance))
+    variances.update(exact)
+    dropped.update(below(min_variance))
 
-    chosen = FeatureSet(
-        settings=tuple(name for name in SETTINGS if name in variances),
-        sensors=tuple(name for name in complete if not _below(exact.get(name), min_variance)),
-    )
+    chosen = FeatureSet(*(tuple(name for name in names if name not in dropped) for names in (SETTINGS, SENSORS)))
     log.info("Dropped for missing values or low variance: %s", ", ".join(chosen.dropped) or "nothing")
     return chosen
 
 
-def _below(variance: float | None, limit: float) -> bool:
-    return variance is not None and variance < limit
-
-
 def _distinct_variances(telemetry: DataFrame, sensors: Sequence[str]) -> tuple[int, dict[str, float | None]]:
     """The most copies of any reading, and the sensors' variances with each reading counted once."""
     readings = telemetry.groupBy(*KEY).agg(
         F.count("*").alias("copies"), *(F.expr(f"first({finite_sql(name)}) AS {name}") for name in sensors)
     )
-    most_copies, variances = readings.agg(F.max("copies"), array_of(f"var_samp({name})" for name in sensors)).collect()[0]
+    totals = readings.agg(F.max("copies"), array_of(f"var_samp({name})" for name in sensors))
+    most_copies, variances = totals.collect()[0]
     return most_copies or 0, dict(zip(sensors, variances))

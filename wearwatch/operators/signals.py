@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.functions.columns import array_of, double_sql, name_array, rounded
+from wearwatch.functions.columns import array_of, double_sql, rounded
 from wearwatch.operators.metrics import area_under_roc, ranked_scores
+from wearwatch.operators.reshape import collect_summary, melt, name_at, summarize
 from wearwatch.operators.screening import FeatureSet
 
 SIGNALS = ("raw", "roll_mean", "roll_std")
@@ -17,25 +18,23 @@ SIGNAL_DECIMALS = 6
 
 def window_contrast(features: DataFrame, chosen: FeatureSet) -> DataFrame:
     """Per unit, class and sensor, the average of the rolling mean and of the rolling deviation."""
-    groups = features.groupBy("unit_id", "failure").agg(
-        F.count("*").alias("readings"),
-        array_of(f"avg({name})" for name in chosen.means).alias("levels"),
-        array_of(f"avg({name})" for name in chosen.deviations).alias("spreads"),
-    )
-    return groups.select("*", F.posexplode(name_array(chosen.sensors)).alias("ordinal", "sensor")).selectExpr(
-        "unit_id", "failure", "sensor", "readings", "levels[ordinal] AS avg_roll_mean", "spreads[ordinal] AS avg_roll_std"
-    )
+    pairs = features.withColumn("deviations", array_of(chosen.deviations))
+    groups = melt(pairs, chosen.means, ["unit_id", "failure", "deviations"]).groupBy("unit_id", "failure", "ordinal")
+    return groups.agg(
+        name_at(chosen.sensors).alias("sensor"),
+        F.expr("count(*) AS readings"),
+        F.expr("avg(value) AS avg_roll_mean"),
+        F.expr("avg(deviations[ordinal]) AS avg_roll_std"),
+    ).drop("ordinal")
 
 
 def signal_separation(features: DataFrame, chosen: FeatureSet) -> DataFrame:
     """The exact AUC of each sensor's raw value, rolling mean and rolling deviation, each used alone as a score."""
-    signals = array_of([*chosen.sensors, *chosen.means, *chosen.deviations])
-    values = features.select("failure", F.posexplode(signals).alias("ordinal", "value"))
-    values = values.withColumn("value", rounded("value", SIGNAL_DECIMALS))
-    areas = area_under_roc(ranked_scores(values, ["ordinal"], "value"), ["ordinal"])
-    return areas.select(
-        F.get(name_array(chosen.sensors * len(SIGNALS)), "ordinal").alias("sensor"),
-        F.get(name_array(signal for signal in SIGNALS for _ in chosen.sensors), "ordinal").alias("signal"),
+    values = melt(features, [*chosen.sensors, *chosen.means, *chosen.deviations], ["failure"])
+    ranked = ranked_scores(values.withColumn("value", rounded("value", SIGNAL_DECIMALS)), ["ordinal"], "value")
+    return area_under_roc(ranked, ["ordinal"]).select(
+        name_at(chosen.sensors * len(SIGNALS)).alias("sensor"),
+        name_at([signal for signal in SIGNALS for _ in chosen.sensors]).alias("signal"),
         "auc",
         F.expr("greatest(auc, 1 - auc) AS separation"),
     )
@@ -47,57 +46,41 @@ def stealthy_units(features: DataFrame, chosen: FeatureSet, sigmas: float = 3.0)
     A unit is stealthy if only its volatility does, so that limits on levels would have missed it. The features are
     read twice: the healthy readings set the bands, and the others are held against them.
     """
-    rolling = [*chosen.means, *chosen.deviations]
-    baseline = features.where("failure = 0").agg(
-        array_of(f"avg({name})" for name in rolling), array_of(f"stddev_samp({name})" for name in rolling)
-    )
-    bands = {name: (mean, sigmas * spread) for name, mean, spread in zip(rolling, *baseline.collect()[0]) if spread}
-
-    def any_beyond(names: Sequence[str], distance: str) -> str:
-        tests = (
-            f"{distance.format(f'{name} - {double_sql(bands[name][0])}')} > {double_sql(bands[name][1])}"
-            for name in names
-            if name in bands
-        )
-        return " OR ".join(tests) or "false"
-
-    units = features.where("failure = 1").groupBy("unit_id").agg(
+    healthy, rolling = features.where("failure = 0"), chosen.means + chosen.deviations
+    baseline = collect_summary(healthy, rolling, "avg(value) AS mean", "stddev_samp(value) AS spread")
+
+    def count_beyond(names: Sequence[str], either_side: bool) -> Column:
+        tests = ["false"]
+        for name in names:
+            if name in baseline and baseline[name].spread:
+                excess = f"{name} - {double_sql(baseline[name].mean)}"
+                distance = f"abs({excess})" if either_side else excess
+                tests.append(f"{distance} > {double_sql(sigmas * baseline[name].spread)}")
+        return F.count_if(F.expr(" OR ".join(tests)))
+
+    units = features.where("failure = 1").groupBy("unit_id")
+    counts = units.agg(
         F.count("*").alias("window_readings"),
-        F.expr(f"count_if({any_beyond(chosen.means, 'abs({})')}) AS off_level_readings"),
-        F.expr(f"count_if({any_beyond(chosen.deviations, '{}')}) AS volatile_readings"),
+        count_beyond(chosen.means, either_side=True).alias("off_level_readings"),
+        count_beyond(chosen.deviations, either_side=False).alias("volatile_readings"),
     )
-    return units.selectExpr("*", "volatile_readings > 0 AND off_level_readings = 0 AS is_stealth")
+    return counts.selectExpr("*", "volatile_readings > 0 AND off_level_readings = 0 AS is_stealth")
 
 
 def condition_effects(labelled: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """Healthy and near-failure sensor means within each operating condition, found by rounding the settings."""
-
-    def of_class(function: str, failure: int):
-        return array_of(f"{function}({name}) FILTER (WHERE failure = {failure})" for name in sensors)
-
     condition = {
         "setting_1": F.expr("floor(op_setting_1 + 0.5D)"),
         "setting_2_tenths": F.expr("floor(10 * op_setting_2 + 0.5D)"),
         "setting_3": F.expr("floor(op_setting_3 + 0.5D)"),
     }
-    groups = (
-        labelled.withColumns(condition)
-        .dropna(subset=list(condition))
-        .groupBy(*condition)
-        .agg(
-            F.expr("count_if(failure = 0) AS healthy_readings"),
-            F.expr("count_if(failure = 1) AS failing_readings"),
-            of_class("avg", 0).alias("healthy_means"),
-            of_class("avg", 1).alias("failing_means"),
-            of_class("stddev_samp", 0).alias("healthy_deviations"),
-        )
-    )
-    return groups.select("*", F.posexplode(name_array(sensors)).alias("ordinal", "sensor")).selectExpr(
-        *condition,
-        "sensor",
-        "healthy_readings",
-        "failing_readings",
-        "healthy_means[ordinal] AS healthy_mean",
-        "failing_means[ordinal] AS failing_mean",
-        "healthy_deviations[ordinal] AS healthy_deviation",
+    return summarize(
+        labelled.withColumns(condition).dropna(subset=list(condition)),
+        sensors,
+        "count_if(failure = 0) AS healthy_readings",
+        "count_if(failure = 1) AS failing_readings",
+        "avg(value) FILTER (WHERE failure = 0) AS healthy_mean",
+        "avg(value) FILTER (WHERE failure = 1) AS failing_mean",
+        "stddev_samp(value) FILTER (WHERE failure = 0) AS healthy_deviation",
+        by=list(condition),
     )

@@ -1,15 +1,24 @@
 """Reading a table's files as a stream, and running a stream into stored tables."""
 
 import re
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearwatch.runtime import scratch_folder
 from wearwatch.schema import TABLES
 from wearwatch.sources import files
+from wearwatch.sources.stored_table import StoredTable
 from wearwatch.sources.tables import locate
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_start_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,12 +40,38 @@ def read_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataF
     return reader.parquet(path)
 
 
-def run_feed(stream: DataFrame, store: Callable[[DataFrame, int], None], output: str, pace: Pace) -> None:
-    """Hand each micro-batch of new or changed rows to `store` with its batch id, resuming from the last run."""
+def run_feed(stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
+    """Hand each micro-batch of new or changed rows to `store` with its batch id, resuming from the folder's last run."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
-    query = writer.start(checkpointLocation=files.join(output, "progress"))
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start(checkpointLocation=files.join(folder, "_progress"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def maintain(stream: DataFrame, name: str, key: Sequence[str], output: str | None, pace: Pace) -> DataFrame:
+    """Keep the stored table of this name equal to the stream's result, and return it. Without a key, rows are added."""
+    spark = stream.sparkSession
+    table = StoredTable(spark, files.join(output or scratch_folder(spark, "output"), name), stream.schema, key)
+    run_feed(stream, table.merge, table.folder, pace)
+    return table.read()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start queries with their state in RocksDB, unless the session names a store.
+
+    A repeat may come at any time, so every id seen is remembered, and the default store would hold them on the heap.
+    """
+    with _start_lock:
+        if spark.conf.get(STATE_STORE_SETTING, None):
+            yield
+            return
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+        try:
+            yield
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)

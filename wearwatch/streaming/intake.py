@@ -7,13 +7,11 @@ from wearwatch.functions.columns import finite_columns
 from wearwatch.operators.features import HAS_KEY
 from wearwatch.operators.keyed import newest_per_key
 from wearwatch.operators.parsing import count_lines, invalid_lines, parse_lines, valid_readings
-from wearwatch.runtime import cached, concurrently, scratch_folder
-from wearwatch.schema import BIGINT, CHANNEL_TYPES, CHANNELS, INT, KEY, MESSAGE_ORDER, TABLES, struct_of
+from wearwatch.runtime import concurrently, scratch_folder
+from wearwatch.schema import CHANNELS, KEY, MESSAGE_ORDER
 from wearwatch.sources import files
 from wearwatch.sources.stored_table import StoredTable
-from wearwatch.streaming.feed import Pace, read_feed, run_feed
-
-CURRENT_READINGS = struct_of(unit_id=BIGINT, cycle=INT, message_id=BIGINT, versions=BIGINT, **CHANNEL_TYPES)
+from wearwatch.streaming.feed import Pace, maintain, read_feed, run_feed
 
 
 def _sort_lines(lines: DataFrame) -> dict[str, DataFrame]:
@@ -46,19 +44,13 @@ def stream_upsert_readings(spark: SparkSession, source: str, output: str | None
     The message received last wins, and `versions` counts the distinct messages about a reading. Messages that name no
     unit or no cycle go to a `quarantine`.
     """
-    output = output or scratch_folder(spark, "output")
-    readings = StoredTable(spark, files.join(output, "readings"), CURRENT_READINGS, KEY)
-    quarantine = StoredTable(spark, files.join(output, "quarantine"), TABLES["live_readings"])
-
-    messages = read_feed(spark, source, "live_readings", pace).dropDuplicates(["message_id"])
-    # A message without a key is a group of its own, and so passes through exactly once.
-    grouped = messages.withColumn("stray", F.expr(f"if({HAS_KEY}, NULL, message_id)"))
-    current = newest_per_key(grouped, [*KEY, "stray"], MESSAGE_ORDER, F.count("*").alias("versions"))
-
-    def store(changes: DataFrame, batch: int) -> None:
-        with cached(changes):
-            readings.merge(changes.where(HAS_KEY).selectExpr(*KEY, "message_id", "versions", *finite_columns(CHANNELS)), batch)
-            quarantine.merge(changes.where("stray IS NOT NULL"), batch)
-
-    run_feed(current, store, output, pace)
-    return readings.read()
+    feed = read_feed(spark, source, "live_readings", pace)
+    messages, strays = (feed.where(kind).dropDuplicates(["message_id"]) for kind in (HAS_KEY, f"NOT ({HAS_KEY})"))
+    newest = newest_per_key(messages.drop("recorded_at"), KEY, MESSAGE_ORDER, F.count("*").alias("versions"))
+    current = newest.selectExpr(*KEY, "message_id", "versions", *finite_columns(CHANNELS))
+    readings, _ = concurrently(
+        spark,
+        lambda: maintain(current, "readings", KEY, output, pace),
+        lambda: maintain(strays, "quarantine", (), output, pace),
+    )
+    return readings

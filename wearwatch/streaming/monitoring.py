@@ -3,44 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.functions.columns import finite_columns, risk_band, risk_percent
+from wearwatch.functions.columns import risk_band, risk_percent
 from wearwatch.operators.metrics import MACRO_F1, confusion_counts, row_loss, usable_predictions
+from wearwatch.operators.reshape import summarize
 from wearwatch.operators.scenarios import fleet_ranges, scenario_features
 from wearwatch.operators.scoring import score_model
-from wearwatch.operators.screening import FeatureSet, channel_moments, channel_verdicts
-from wearwatch.runtime import scratch_folder
+from wearwatch.operators.screening import MISSING, VARIANCE, FeatureSet, verdict
 from wearwatch.schema import SENSORS
-from wearwatch.sources import files
 from wearwatch.sources.model_store import load_models
-from wearwatch.sources.stored_table import StoredTable
 from wearwatch.sources.text import read_histories
-from wearwatch.streaming.feed import Pace, read_feed, run_feed
-
-
-def _maintain(stream: DataFrame, name: str, key: list[str], output: str | None, pace: Pace) -> DataFrame:
-    """Keep a stored table equal to the stream's result, and return it."""
-    output = output or scratch_folder(stream.sparkSession, "output")
-    table = StoredTable(stream.sparkSession, files.join(output, name), stream.schema, key)
-    run_feed(stream, table.merge, output, pace)
-    return table.read()
+from wearwatch.streaming.feed import Pace, maintain, read_feed
 
 
 def stream_daily_sensor_health(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Screen the live feed's sensors day by day, to spot those that drop out or freeze. Each message counts once."""
     messages = read_feed(spark, source, "live_readings", pace).where("recorded_at IS NOT NULL")
-    values = messages.selectExpr("message_id", "date(recorded_at) AS recorded_day", *finite_columns(SENSORS))
-    days = channel_moments(values.dropDuplicates(["message_id"]).groupBy("recorded_day"), SENSORS)
-    health = channel_verdicts(days, SENSORS).selectExpr(
-        "recorded_day", "channel AS sensor", "readings AS messages", "missing", "mean_value", "variance", "verdict"
-    )
-    return _maintain(health, "sensor_health", ["recorded_day", "sensor"], output, pace)
+    values = messages.selectExpr("message_id", "date(recorded_at) AS recorded_day", *SENSORS)
+    statistics = ("count(*) AS messages", MISSING, "avg(value) AS mean_value", VARIANCE)
+    days = summarize(values.dropDuplicates(["message_id"]), SENSORS, *statistics, by=["recorded_day"])
+    health = days.select("*", verdict("sensor"))
+    return maintain(health, "sensor_health", ["recorded_day", "sensor"], output, pace)
 
 
 def stream_model_metrics(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep each model's confusion counts, macro F1 and log loss current as scored outcomes arrive."""
     predictions = usable_predictions(read_feed(spark, source, "prediction_log", pace))
     totals = predictions.groupBy("model").agg(*confusion_counts(), F.avg(row_loss()).alias("log_loss"))
-    return _maintain(totals.selectExpr("* EXCEPT (log_loss)", MACRO_F1, "log_loss"), "metrics", ["model"], output, pace)
+    return maintain(totals.selectExpr("* EXCEPT (log_loss)", MACRO_F1, "log_loss"), "metrics", ["model"], output, pace)
 
 
 def stream_scenario_scores(
@@ -51,4 +40,4 @@ def stream_scenario_scores(
     ranges = fleet_ranges(read_histories(spark, source), FeatureSet.behind(model_set.scaler.features))
     requests = read_feed(spark, source, "scenarios", pace).dropDuplicates(["scenario_id"])
     scored = score_model(scenario_features(requests, ranges), model_set, "boosted", ["scenario_id", "cycle"])
-    return _maintain(scored.select("*", risk_percent(), risk_band()), "answers", [], output, pace)
+    return maintain(scored.select("*", risk_percent(), risk_band()), "answers", [], output, pace)
