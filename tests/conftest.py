@@ -47,3 +47,17 @@ def awkward_fleet(tmp_path_factory, small_fleet) -> str:
 def empty_fleet(tmp_path_factory, small_fleet) -> str:
     """The stored models, and no rows in any other table."""
     return fleets.write_folder(tmp_path_factory.mktemp("empty"), **fleets.empty_tables(small_fleet))
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes a Spark setting for the length of the test."""
+    before = {}
+
+    def change(name: str, value) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

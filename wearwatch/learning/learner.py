@@ -18,6 +18,9 @@ class Fit(NamedTuple):
 class Learner(ABC):
     """A model family with its settings. Subclasses are frozen dataclasses."""
 
+    # The name that the family's models are stored under.
+    family: ClassVar[str]
+
     # Settings for which the model with a smaller value is a part of the model with a larger one.
     nested: ClassVar[tuple[str, ...]] = ()
 

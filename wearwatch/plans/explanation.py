@@ -14,15 +14,14 @@ from wearwatch.operators.screening import FeatureSet
 from wearwatch.plans.scoring import history_inputs, live_inputs
 from wearwatch.runtime import checkpoint, local_table
 from wearwatch.schema import KEY
-from wearwatch.sources.model_store import load_models, model_folder
+from wearwatch.sources.model_store import load_models
 from wearwatch.sources.tables import read_table
 from wearwatch.sources.text import read_histories
 
 
 def feature_importance(spark: SparkSession, source: str) -> DataFrame:
     """Rank features by their mean split gain in the boosted model, and mark the report's and the what-if shortlists."""
-    folder = model_folder(spark, source)
-    return explain.gain_importance(read_table(spark, folder, "tree_nodes"), read_table(spark, folder, "model_features"))
+    return explain.gain_importance(read_table(spark, source, "tree_nodes"), read_table(spark, source, "model_features"))
 
 
 def boosted_attributions(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:

@@ -18,19 +18,12 @@ from wearwatch.models.trees import TreeEnsemble
 from wearwatch.runtime import collect_within, concurrently
 from wearwatch.schema import TABLES
 from wearwatch.sources import files
-from wearwatch.sources.releases import Release, releases
-from wearwatch.sources.tables import table_path
+from wearwatch.sources.releases import Release, data_folder, table_path
 
 # Models are sent to every task, so their tables may not outgrow this many rows (some 300 MB of tree nodes).
 MAX_MODEL_ROWS = 4_000_000
 
 
-def model_folder(spark: SparkSession, source: str) -> str:
-    """The folder with the model tables: the latest release of a training job's output, or else `source` itself."""
-    published = releases(spark, source)
-    return published[-1].path if published else source
-
-
 def model_tables(spark: SparkSession, model_set: ModelSet) -> dict[str, DataFrame]:
     """The scaler and the models as rows of their tables, with node and tree ids that are unique across models."""
     parts = {"model_features": [model_set.scaler.to_table()], "tree_nodes": [], "network_weights": []}
@@ -62,7 +55,7 @@ def save_models(release: Release, model_set: ModelSet) -> None:
 
 def load_models(spark: SparkSession, source: str, required: Sequence[str], optional: Sequence[str] = ()) -> ModelSet:
     """The scaler and the named models. A missing scaler or required model is an error; an optional one a warning."""
-    folder = model_folder(spark, source)
+    folder = data_folder(spark, source)
     homes = {name: "tree_nodes" if name in TREE_MODELS else "network_weights" for name in (*required, *optional)}
     needed = ["model_features", *set(homes.values())]
     found = concurrently(spark, *(partial(_collect, spark, folder, table, list(homes)) for table in needed))

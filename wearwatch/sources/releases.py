@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from wearwatch.errors import MissingInputError
 from wearwatch.runtime import concurrently, scratch_folder
 from wearwatch.sources import files
-from wearwatch.sources.tables import table_path
 
 MARKERS = "_committed"
 
 
+def table_path(folder: str, table: str) -> str:
+    """Where a data folder keeps the table."""
+    return files.join(folder, f"{table}.parquet")
+
+
 @dataclass(frozen=True)
 class Release:
-    """The tables that one run wrote. Its `path` is a data folder, so it can be the source of another job."""
+    """The tables that one run wrote."""
 
     spark: SparkSession
     path: str
@@ -62,6 +66,12 @@ def current_release(spark: SparkSession, folder: str) -> Release:
     return complete[-1]
 
 
+def data_folder(spark: SparkSession, source: str) -> str:
+    """The latest release if `source` is a job's output folder, and otherwise `source` itself."""
+    complete = releases(spark, source)
+    return complete[-1].path if complete else str(source)
+
+
 @contextmanager
 def publish(
     spark: SparkSession, folder: str | None, number: int | None = None, kind: str = "full"

@@ -1,6 +1,7 @@
 """Finding a job's input and checking it against its declared schema.
 
-A job's `source` is either a data folder that holds tables as `<table>.parquet`, or the path of the one input itself.
+A job's `source` is a data folder that holds tables as `<table>.parquet`, the output folder of an earlier job, or the
+path of the one input itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +18,21 @@ from pyspark.sql.types import (
 from wearwatch.errors import InvalidInputError, MissingInputError
 from wearwatch.schema import TABLES
 from wearwatch.sources import files
+from wearwatch.sources.releases import data_folder, table_path
 
 PARQUET_SIGNATURE = b"PAR1"
 
 
-def table_path(folder: str, table: str) -> str:
-    """Where a data folder keeps the table."""
-    return files.join(folder, f"{table}.parquet")
-
-
 def locate(spark: SparkSession, source: str, table: str) -> str:
     """The path of a table that `source` holds or is."""
-    if files.exists(spark, table_path(source, table)):
-        return table_path(source, table)
-    holds_other_tables = any(files.exists(spark, table_path(source, other)) for other in TABLES)
-    if holds_other_tables or files.any_data_file(spark, source) is None:
+    folder = data_folder(spark, source)
+    for path in (table_path(folder, table), files.join(folder, f"{table}.csv")):
+        if files.exists(spark, path):
+            return path
+    is_data_folder = folder != str(source) or any(files.exists(spark, table_path(folder, other)) for other in TABLES)
+    if is_data_folder or files.any_data_file(spark, folder) is None:
         raise MissingInputError(f"No {table} input at {source}.")
-    return str(source)
+    return folder
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:

@@ -37,24 +37,23 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Files are read in splits of bounded size. Only one row per split is put in order, to learn how many lines come
     before it, so a very long file is still numbered in parallel.
     """
-    split = ["file_name", "file_path", "file_block_start"]
-    lines = checkpoint(
-        _scan_text(spark, path).selectExpr(
-            "line_text", *(f"_metadata.{field}" for field in split), "monotonically_increasing_id() AS place"
-        )
+    split = ["file_path", "file_block_start"]
+    position = [*(f"_metadata.{field}" for field in split), "monotonically_increasing_id() AS place"]
+    lines = checkpoint(_scan_text(spark, path).selectExpr("line_text", *position))
+    splits = lines.groupBy(*split).agg(
+        F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name"),
+        F.expr("count(*) AS lines"),
+        F.expr("max(place) AS last_place"),
     )
-    earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), (1 - F.min("place")).alias("shift"))
-        .select(
-            *split,
-            (F.zeroifnull(F.sum("lines").over(earlier)) + F.col("shift")).alias("id_offset"),
-            (F.zeroifnull(F.sum("lines").over(earlier.partitionBy("file_path"))) + F.col("shift")).alias("no_offset"),
-        )
+    so_far = Window.orderBy("file_name", *split)
+    offsets = splits.select(
+        *split,
+        "file_name",
+        (F.sum("lines").over(so_far) - F.col("last_place")).alias("id_offset"),
+        (F.sum("lines").over(so_far.partitionBy("file_path")) - F.col("last_place")).alias("number_offset"),
     )
     return lines.join(broadcast_if_small(offsets), split).selectExpr(
-        "place + id_offset AS line_id", "file_name", "int(place + no_offset) AS line_no", "line_text"
+        "place + id_offset AS line_id", "file_name", "int(place + number_offset) AS line_no", "line_text"
     )
 
 
