@@ -1,9 +1,25 @@
-"""Moving numbers between Arrow batches and NumPy inside tasks."""
+"""Moving numbers from Spark rows into NumPy inside tasks."""
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+
+from wearwatch.functions.columns import array_of
+
+PACKED = "packed_values"
+
+
+def packed(columns: Sequence[str]) -> Column:
+    """Numeric columns as one array, which Spark hands to Python several times faster than dozens of columns."""
+    return array_of(columns).alias(PACKED)
+
+
+def unpack(batch: pa.RecordBatch) -> np.ndarray:
+    """The `packed` columns as a matrix of shape (columns, rows), with NaN for null."""
+    values = batch.column(PACKED).flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(batch.num_rows, len(values) // batch.num_rows).T.copy()
 
 
 def to_vector(batch: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
@@ -11,14 +27,6 @@ def to_vector(batch: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
     return batch.column(column).to_numpy(zero_copy_only=False)
 
 
-def to_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """Numeric columns as doubles of shape (columns, rows), with NaN for null."""
-    matrix = np.empty((len(columns), batch.num_rows))
-    for position, column in enumerate(columns):
-        matrix[position] = to_vector(batch, column)
-    return matrix
-
-
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities; extreme ones give exactly 0 or 1."""
     with np.errstate(over="ignore"):

@@ -1,57 +1,82 @@
-"""Trailing mean and deviation of one sorted column.
+"""Trailing means and deviations of sorted columns.
 
 Spark's sliding frame aggregates all 20 rows again for every row and sensor. Here windows of 1, 2, 4, ... rows are
 merged pairwise (Chan, Golub and LeVeque, 1979), which takes five steps for 20 rows, stays accurate for sensors with a
 large level and little spread, and gives a deviation of exactly 0 for equal values.
 """
 
-import numpy as np
+from typing import NamedTuple
 
-# For the window ending at each row: its count of values, their mean and their sum of squared deviations.
-Moments = tuple[np.ndarray, np.ndarray, np.ndarray]
+import numpy as np
 
 
-def rows_since_start(*keys: np.ndarray) -> np.ndarray:
-    """For each row, how many rows directly before it have the same keys."""
-    position = np.arange(len(keys[0]))
-    starts = np.zeros(len(position), dtype=bool)
-    for key in keys:
-        starts[1:] |= key[1:] != key[:-1]
+def rows_since_start(keys: np.ndarray) -> np.ndarray:
+    """For each row of a (keys, rows) matrix, how many rows directly before it have the same keys."""
+    position = np.arange(keys.shape[1])
+    starts = np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))
     return position - np.maximum.accumulate(position * starts)
 
 
-def trailing_mean_and_deviation(values: np.ndarray, depth: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and sample deviation of the finite values in each row's trailing window.
+def trailing_statistics(sensors: np.ndarray, depth: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and sample deviation of the finite values in each trailing window of a (sensors, rows) matrix.
 
-    A window reaches back at most `depth` rows. The mean of no value is NaN; the deviation of fewer than two is 0.
+    A row's window reaches back at most `depth` rows. The mean of no value is NaN; the deviation of under two is 0.
     """
-    finite = np.isfinite(values)
-    doubling = (finite.astype(float), np.where(finite, values, 0.0), np.zeros(len(values)))
-    whole, covered = None, 0
+    means, deviations = np.empty(sensors.shape), np.empty(sensors.shape)
+    without_gaps = _Windows(np.ones(len(depth)), depth, window)
     with np.errstate(over="ignore", invalid="ignore"):
-        for span in (1 << bit for bit in range(window.bit_length())):
-            if span > 1:
-                doubling = _merge(doubling, doubling, span // 2, depth)
-            if window & span:
-                whole = _merge(whole, doubling, covered, depth) if covered else doubling
-                covered += span
-    count, mean, squares = whole
-    return np.where(count > 0, mean, np.nan), np.sqrt(squares / np.maximum(count - 1, 1))
-
-
-def _merge(recent: Moments, earlier: Moments, shift: int, depth: np.ndarray) -> Moments:
-    """Join each row's `recent` window with the `earlier` window that ends `shift` rows before it."""
-    out_of_reach = np.flatnonzero(depth < shift)
-    other_count, other_mean, other_squares = (_shifted(column, shift, out_of_reach) for column in earlier)
-    count, mean, squares = recent
-    total = count + other_count
-    gap = other_mean - mean
-    step = gap * (other_count / np.maximum(total, 1))
-    return total, mean + step, squares + other_squares + step * count * gap
-
-
-def _shifted(column: np.ndarray, shift: int, out_of_reach: np.ndarray) -> np.ndarray:
-    moved = np.empty_like(column)
-    moved[shift:] = column[:-shift]
-    moved[out_of_reach] = 0
-    return moved
+        for place, values in enumerate(sensors):
+            windows, finite = without_gaps, np.isfinite(values)
+            if not finite.all():
+                windows, values = _Windows(finite.astype(float), depth, window), np.where(finite, values, 0.0)
+            means[place], deviations[place] = windows.statistics(values)
+    return means, deviations
+
+
+class _Merge(NamedTuple):
+    """Joins the window of `recent` rows that ends at a row with the one of `earlier` rows before that.
+
+    The arrays start at row `recent`: the earlier window's `share` of the joint count, and the rows that are
+    `cut_off` from their earlier window by the start of their unit.
+    """
+
+    recent: int
+    earlier: int
+    share: np.ndarray
+    cut_off: np.ndarray
+
+
+class _Windows:
+    """The merges that build up the windows. They depend only on which values are present, so sensors share them."""
+
+    def __init__(self, present: np.ndarray, depth: np.ndarray, window: int):
+        self._window, self._counts, self._merges = window, {1: present}, []
+        self._plan(window, depth)
+
+    def _plan(self, span: int, depth: np.ndarray) -> None:
+        if span in self._counts:
+            return
+        recent, earlier = (span - 1, 1) if span % 2 else (span // 2, span // 2)
+        self._plan(recent, depth)
+        added = self._counts[earlier][:-recent] * (depth[recent:] >= recent)
+        count = self._counts[span] = self._counts[recent].copy()
+        count[recent:] += added
+        share = added / np.maximum(count[recent:], 1)
+        self._merges.append(_Merge(recent, earlier, share, np.flatnonzero(depth[recent:] < recent)))
+
+    def statistics(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mean, squares = values.copy(), np.zeros(len(values))
+        for recent, earlier, share, cut_off in self._merges:
+            doubles = recent == earlier
+            gap = (mean if doubles else values)[:-recent] - mean[recent:]
+            gap[cut_off] = 0
+            step = gap * share
+            added_squares = np.multiply(gap, step * self._counts[recent][recent:], out=gap)
+            if doubles:
+                added_squares += squares[:-recent]
+                added_squares[cut_off] = 0
+            mean[recent:] += step
+            squares[recent:] += added_squares
+        count = self._counts[self._window]
+        mean[count == 0] = np.nan
+        return mean, np.sqrt(squares / np.maximum(count - 1, 1))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 
-from wearwatch.functions.batches import to_matrix
+from wearwatch.functions.batches import packed, unpack
 from wearwatch.learning.data import TrainingData
 
 BLOCK_ROWS = 1 << 15
@@ -43,25 +43,25 @@ def cached_blocks(data: TrainingData, encode: Callable[[np.ndarray], np.ndarray]
     """
     columns = ["failure", "fold", *data.features]
 
-    def unpack(row) -> Block:
+    def to_block(row) -> Block:
         matrix = np.frombuffer(row[0]).reshape(len(columns), -1)
         return Block(encode(matrix[2:]), matrix[0].astype(np.int8), matrix[1].astype(np.int8))
 
-    packed = data.train.selectExpr(*columns).mapInArrow(partial(_pack, columns=columns), "block binary")
-    blocks = packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+    matrices = data.train.select(packed(columns)).mapInArrow(partial(_cut_blocks, width=len(columns)), "block binary")
+    blocks = matrices.rdd.map(to_block).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield blocks
     finally:
         blocks.unpersist()
 
 
-def _pack(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+def _cut_blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     def as_row(matrix: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"block": [matrix.tobytes()]})
 
-    waiting = np.empty((len(columns), 0))
+    waiting = np.empty((width, 0))
     for batch in batches:
-        waiting = np.hstack([waiting, to_matrix(batch, columns)])
+        waiting = np.hstack([waiting, unpack(batch)])
         while waiting.shape[1] >= BLOCK_ROWS:
             yield as_row(waiting[:, :BLOCK_ROWS])
             waiting = waiting[:, BLOCK_ROWS:]

@@ -30,7 +30,7 @@ VALIDATION_FOLD = 1
 def staged_features(telemetry: DataFrame) -> tuple[DataFrame, FeatureSet]:
     """Screen the channels and store the labelled features of those kept, for the many passes that fitting makes."""
     chosen = choose_features(telemetry)
-    return stage(history_features(telemetry, chosen).selectExpr(*KEY, "failure", *chosen.measures)), chosen
+    return stage(history_features(telemetry, chosen).select(*KEY, "failure", *chosen.measures)), chosen
 
 
 @dataclass(frozen=True)

@@ -32,6 +32,7 @@ class Scaler:
     def scale(self, values: np.ndarray) -> np.ndarray:
         """Standardise a matrix of shape (features, rows)."""
         with np.errstate(over="ignore"):
-            scaled = (values - self.center[:, None]) / self.spread[:, None]
+            scaled = values - self.center[:, None]
+            scaled /= self.spread[:, None]
         scaled[~np.isfinite(values)] = 0
         return scaled.clip(-MAX_SCALED, MAX_SCALED, out=scaled)

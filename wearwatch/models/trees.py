@@ -8,6 +8,9 @@ import pyarrow as pa
 from wearwatch.functions.batches import sigmoid
 from wearwatch.models.scaler import Scaler
 
+# Up to this size, testing all of a tree's splits on every row is quicker than following each row's own path.
+SMALL_TREE_NODES = 255
+
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
@@ -87,22 +90,38 @@ class TreeEnsemble:
 
     def output(self, scaled: np.ndarray) -> np.ndarray:
         """Log-odds or probability for a matrix of shape (features, rows)."""
-        rows = scaled.shape[1]
-        cells, row_numbers = scaled.ravel(), np.arange(rows)
-        first_cell = np.maximum(self.feature, 0) * rows
-        children = np.column_stack([self.left, self.right]).ravel()
-        heights = np.zeros(len(self.roots), dtype=self.depth.dtype)
-        np.maximum.at(heights, self.tree, self.depth)
-
-        total = np.zeros(rows)
+        sizes, total = np.bincount(self.tree), np.zeros(scaled.shape[1])
         for root in self.roots:
-            node = root
-            for _ in range(heights[self.tree[root]]):
-                goes_right = cells.take(first_cell.take(node) + row_numbers) > self.threshold.take(node)
-                node = children.take(2 * node + goes_right)
-            total += self.value.take(node)
+            reach = self._test_every_split if sizes[self.tree[root]] <= SMALL_TREE_NODES else self._follow_paths
+            total += reach(root, scaled)
         return total / self.divisor
 
+    def _test_every_split(self, root: int, scaled: np.ndarray) -> np.ndarray:
+        """The leaf values that rows reach in a small tree, by byte arithmetic on whole columns."""
+        leaves = []
+
+        def leaf_numbers(node: int) -> np.ndarray:
+            if self.feature[node] < 0:
+                leaves.append(node)
+                return np.uint8(len(leaves) - 1)
+            left, right = leaf_numbers(self.left[node]), leaf_numbers(self.right[node])
+            return left + (right - left) * (scaled[self.feature[node]] > self.threshold[node]).view(np.uint8)
+
+        reached = leaf_numbers(root)
+        return self.value[leaves].take(reached)
+
+    def _follow_paths(self, root: int, scaled: np.ndarray) -> np.ndarray:
+        """The leaf values that rows reach in a large tree, by stepping each row down until it arrives."""
+        reached = np.empty(scaled.shape[1], dtype=np.intp)
+        rows, node = np.arange(len(reached)), np.full(len(reached), root)
+        while len(rows):
+            goes_right = scaled.take(self.feature.take(node) * len(reached) + rows) > self.threshold.take(node)
+            left = self.left.take(node)
+            reached[rows] = node = left + (self.right.take(node) - left) * goes_right
+            on_the_way = np.flatnonzero(self.feature.take(node) >= 0)
+            rows, node = rows.take(on_the_way), node.take(on_the_way)
+        return self.value.take(reached)
+
     def probability(self, scaled: np.ndarray) -> np.ndarray:
         """The chance of failure for a matrix of shape (features, rows)."""
         return sigmoid(self.output(scaled)) if self.boosted else self.output(scaled)

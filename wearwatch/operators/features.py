@@ -1,15 +1,18 @@
 """Rolling sensor features: the trailing level and volatility that the models learn from."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wearwatch.functions.batches import to_vector
-from wearwatch.functions.columns import finite_columns
-from wearwatch.functions.rolling import rows_since_start, trailing_mean_and_deviation
+from wearwatch.functions.batches import PACKED, packed, to_vector, unpack
+from wearwatch.functions.rolling import rows_since_start, trailing_statistics
+from wearwatch.operators.feature_rows import FeatureBatches, FeatureRows
 from wearwatch.operators.labels import with_labels
 from wearwatch.operators.reshape import summarize_every
 from wearwatch.operators.screening import FeatureSet
@@ -23,30 +26,28 @@ HAS_KEY = "unit_id IS NOT NULL AND cycle IS NOT NULL"
 def rolling_stats(
     rows: DataFrame,
     sensors: Sequence[str],
-    keep: Sequence[str] = (),
+    raw: Sequence[str] = (),
     newest_by: Sequence[str] = (),
     window: int = ROLLING_WINDOW,
     latest_only: bool = False,
-) -> DataFrame:
-    """Each reading once, with its unit's `last_cycle`, the `keep` channels and every sensor's mean and deviation.
+) -> FeatureRows:
+    """Each reading once, with its unit's `last_cycle`, the `raw` channels and every sensor's mean and deviation.
 
     Both cover the finite values in the reading and the unit's `window - 1` readings before it. The mean of none is
     null, and the sample deviation of fewer than two is 0. `newest_by` is as in `ordered_readings`. With
     `latest_only`, just the highest cycle of each unit is computed.
     """
-    inputs = [name for name in sensors if name not in keep]
-    readings = ordered_readings(rows.selectExpr(*KEY, *newest_by, *finite_columns(keep), *inputs), window - 1, newest_by)
-    wanted = "NOT borrowed"
+    channels = list(dict.fromkeys([*sensors, *raw]))
+    readings = ordered_readings(rows.select(*KEY, *newest_by, packed(channels)), window - 1, newest_by)
     if latest_only:
         readings = _last_readings(readings, window)
-        wanted = "cycle = last_cycle"
-
-    carried = [*KEY, "last_cycle", "borrowed", *keep]
-    readings = readings.selectExpr(*carried, "segment", *inputs).sortWithinPartitions(*SEGMENT_KEY, "cycle")
-    results = dict.fromkeys([*map(mean_column, sensors), *map(deviation_column, sensors)], DOUBLE)
-    schema = StructType(readings.schema.fields[: len(carried)] + struct_of(**results).fields)
-    roll = partial(_roll_batches, carried=carried, sensors=list(sensors), names=schema.names, window=window)
-    return readings.mapInArrow(roll, schema).where(wanted).drop("borrowed")
+    wanted = F.expr("cycle = last_cycle" if latest_only else "NOT borrowed")
+    return FeatureRows(
+        rows=readings.withColumn("wanted", wanted).sortWithinPartitions(*SEGMENT_KEY, "cycle"),
+        features=["cycle", *raw, *map(mean_column, sensors), *map(deviation_column, sensors)],
+        inputs=[*SEGMENT_KEY, "cycle", "wanted", PACKED],
+        derives=partial(_roll, sensors=len(sensors), raw=[channels.index(name) for name in raw], window=window),
+    )
 
 
 def _last_readings(ordered: DataFrame, count: int) -> DataFrame:
@@ -55,30 +56,40 @@ def _last_readings(ordered: DataFrame, count: int) -> DataFrame:
     return last_segments.selectExpr("*", f"{beyond} AS beyond").where("beyond IS NULL")
 
 
-def _roll_batches(
-    batches: Iterable[pa.RecordBatch], carried: list[str], sensors: list[str], names: list[str], window: int
-) -> Iterator[pa.RecordBatch]:
+def _roll(batches: Iterable[pa.RecordBatch], sensors: int, raw: list[int], window: int) -> FeatureBatches:
     """Stream through a sorted partition, carrying the end of each batch over to the windows of the next."""
     overlap = []
     for batch in batches:
-        rows = pa.Table.from_batches([*overlap, batch])
-        known = rows.num_rows - batch.num_rows
-        depth = rows_since_start(*(to_vector(rows, name) for name in SEGMENT_KEY))
-        stats = [trailing_mean_and_deviation(to_vector(rows, name), depth, window) for name in sensors]
-        means = [pa.array(mean[known:], from_pandas=True) for mean, _ in stats]
-        deviations = [pa.array(deviation[known:]) for _, deviation in stats]
-        yield pa.RecordBatch.from_arrays([*batch.select(carried).columns, *means, *deviations], names)
-        overlap = rows.slice(max(rows.num_rows - window + 1, 0)).to_batches()
-
-
-def history_features(telemetry: DataFrame, chosen: FeatureSet, horizon: int = FAILURE_HORIZON) -> DataFrame:
-    """The labelled features of every reading in run-to-failure histories."""
-    return with_labels(rolling_stats(telemetry, chosen.sensors, chosen.settings), horizon)
+        rows = pa.concat_batches([*overlap, batch])
+        overlap = [rows.slice(max(rows.num_rows - window + 1, 0))]
+        channels = unpack(rows)
+        depth = rows_since_start(np.array([to_vector(rows, name) for name in SEGMENT_KEY]))
+        parts = [to_vector(rows, "cycle")[None], channels[raw], *trailing_statistics(channels[:sensors], depth, window)]
+        features = np.vstack([part[:, -batch.num_rows :] for part in parts], dtype=float)
+        wanted = to_vector(batch, "wanted")
+        if wanted.all():
+            yield batch, features
+        elif wanted.any():
+            yield batch.filter(wanted), features.compress(wanted, axis=1)
+
+
+def history_features(
+    telemetry: DataFrame, chosen: FeatureSet, raw: Sequence[str] = (), horizon: int = FAILURE_HORIZON
+) -> FeatureRows:
+    """The features of every reading in run-to-failure histories, with `rul`, `failure` and any `raw` sensors."""
+    features = rolling_stats(telemetry, chosen.sensors, [*chosen.settings, *raw])
+    return replace(features, rows=with_labels(features.rows, horizon))
+
+
+def live_features(messages: DataFrame, chosen: FeatureSet, latest_only: bool = False) -> FeatureRows:
+    """The features of the current readings of units in service, which have no labels."""
+    keyed = messages.where(HAS_KEY)
+    return rolling_stats(keyed, chosen.sensors, chosen.settings, MESSAGE_ORDER, latest_only=latest_only)
 
 
-def live_features(messages: DataFrame, chosen: FeatureSet, latest_only: bool = False) -> DataFrame:
-    """The features of the current readings of units in service, which have no labels."""
-    return rolling_stats(messages.where(HAS_KEY), chosen.sensors, chosen.settings, MESSAGE_ORDER, latest_only=latest_only)
+def feature_table(telemetry: DataFrame, chosen: FeatureSet) -> DataFrame:
+    """The labelled features of run-to-failure histories, as they are stored."""
+    return history_features(telemetry, chosen).select(*feature_table_schema(chosen).names)
 
 
 def feature_table_schema(chosen: FeatureSet) -> StructType:
@@ -93,7 +104,8 @@ def at_full_width(features: DataFrame, *extra: str) -> DataFrame:
     return features.selectExpr(*(name if name in present else f"double(NULL) AS {name}" for name in names), *extra)
 
 
-def profile_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature's place in the list and the minimum, maximum and mean of its finite values."""
+def profile_features(telemetry: DataFrame, chosen: FeatureSet) -> DataFrame:
+    """Each feature's place in the list and the minimum, maximum and mean of its finite values over all readings."""
+    rows = history_features(telemetry, chosen).select(*chosen.features)
     statistics = ("min(value) AS min_value", "max(value) AS max_value", "avg(value) AS mean_value")
-    return summarize_every(rows, features, *statistics, name="feature")
+    return summarize_every(rows, chosen.features, *statistics, name="feature")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.columns import finite_columns, finite_sql
-from wearwatch.operators.segments import OVER_SEGMENTS, ordered_readings, segment
+from wearwatch.operators.segments import OVER_SEGMENTS, distinct_readings, segment
 from wearwatch.policy import FAILURE_HORIZON
 from wearwatch.schema import CHANNELS, KEY
 
@@ -21,8 +21,7 @@ def labelled_readings(telemetry: DataFrame, channels: Sequence[str] = (), horizo
 
     A unit's highest cycle counts as its failure, so this suits complete lives only.
     """
-    readings = ordered_readings(telemetry.selectExpr(*KEY, *finite_columns(channels)))
-    return with_labels(readings.drop("segment", "borrowed", "previous_cycle"), horizon)
+    return with_labels(distinct_readings(telemetry.selectExpr(*KEY, *finite_columns(channels))), horizon)
 
 
 def audit_units(telemetry: DataFrame) -> DataFrame:

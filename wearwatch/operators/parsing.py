@@ -11,41 +11,49 @@ FIELD_COUNT = len(KEY) + len(CHANNELS)
 # The line format. Possessive quantifiers keep matching linear on very long lines.
 _GAP = r"[ \t\r]"
 _FIELD = r"[^ \t\r]++"
-_NUMBER = r"(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|[nN][aA][nN])"
 _KEY_FIELDS = rf"\A{_GAP}*+[0-9]{{1,18}}+{_GAP}++[0-9]{{1,9}}+(?!{_FIELD})"
-_WHOLE_LINE = rf"{_KEY_FIELDS}(?:{_GAP}++{_NUMBER}){{0,{len(CHANNELS)}}}+{_GAP}*+\z"
+_NUMBER = r"(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|[nN][aA][nN])"
+
+# Nearly all numbers have this form, which is quick to match and cannot overflow.
+_PLAIN_NUMBER = r"-?+[0-9]{1,99}+\.?+[0-9]{0,99}+"
+
+
+def _is_line_of(number: str) -> Column:
+    return F.col("line_text").rlike(rf"{_KEY_FIELDS}(?:{_GAP}++{number}){{0,{len(CHANNELS)}}}+{_GAP}*+\z")
+
+
+def _fields() -> Column:
+    """Splitting on a single character needs no regular expression."""
+    return F.expr("array_remove(split(replace(replace(line_text, chr(9), ' '), chr(13), ' '), ' '), '')")
+
+
+def _numbers(fields: Column) -> Column:
+    return F.slice(fields, len(KEY) + 1, len(CHANNELS)).try_cast("array<double>")
+
 
+def is_blank() -> Column:
+    """Whether `line_text` has no field."""
+    return ~F.col("line_text").rlike(_FIELD)
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add to each line its `fields`, their `numbers` and its `verdict`: 'valid', 'blank' or the reason to reject it.
 
-    The reasons, of which the first that applies counts, are 'field_count', 'bad_key' and 'bad_number'.
-    """
-    text, field_count = F.col("line_text"), F.size("fields")
-    overflows = F.expr("array_contains(numbers, double('inf')) OR array_contains(numbers, double('-inf'))")
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's `verdict`: 'valid', 'blank', or the first of 'field_count', 'bad_key' and 'bad_number'."""
+    overflows = F.arrays_overlap(_numbers(_fields()), F.expr("array(double('inf'), double('-inf'))"))
     verdict = (
-        F.when(field_count == 0, "blank")
-        .when(~field_count.between(len(KEY), FIELD_COUNT), "field_count")
-        .when(text.rlike(_WHOLE_LINE) & ~overflows, "valid")
-        .when(~text.rlike(_KEY_FIELDS), "bad_key")
+        F.when(_is_line_of(_PLAIN_NUMBER), "valid")
+        .when(is_blank(), "blank")
+        .when(~F.size(_fields()).between(len(KEY), FIELD_COUNT), "field_count")
+        .when(~F.col("line_text").rlike(_KEY_FIELDS), "bad_key")
+        .when(_is_line_of(_NUMBER) & ~overflows, "valid")
         .otherwise("bad_number")
     )
-    numbers = F.slice("fields", len(KEY) + 1, len(CHANNELS)).try_cast("array<double>")
-    return (
-        lines.withColumn("fields", _once(F.regexp_extract_all(text, F.lit(_FIELD), 0)))
-        .withColumn("numbers", _once(numbers))
-        .withColumn("verdict", verdict)
-    )
-
-
-def _once(value: Column) -> Column:
-    """Keep later filters from being pushed into an expression, which would evaluate it again for each use."""
-    return F.explode(F.array(value))
+    return lines.withColumn("verdict", verdict)
 
 
-def valid_readings(parsed: DataFrame, *keep: str) -> DataFrame:
+def valid_readings(judged: DataFrame, *keep: str) -> DataFrame:
     """One typed reading per valid line, followed by the `keep` columns. NaN and absent trailing fields give null."""
-    return parsed.where("verdict = 'valid'").selectExpr(
+    split = judged.where("verdict = 'valid'").select(*keep, _fields().alias("fields"))
+    return split.withColumn("numbers", _numbers(F.col("fields"))).selectExpr(
         "try_cast(get(fields, 0) AS bigint) AS unit_id",
         "try_cast(get(fields, 1) AS int) AS cycle",
         *(f"nanvl(get(numbers, {position}), NULL) AS {channel}" for position, channel in enumerate(CHANNELS)),
@@ -53,29 +61,24 @@ def valid_readings(parsed: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def delivered_readings(parsed: DataFrame) -> DataFrame:
+def delivered_readings(judged: DataFrame) -> DataFrame:
     """Per unit and cycle, the valid line that was delivered last, and how many valid `deliveries` there were."""
-    readings = valid_readings(parsed, "line_id", "file_name")
+    readings = valid_readings(judged, "line_id", "file_name")
     return newest_per_key(readings, KEY, ["line_id"], F.count("*").alias("deliveries"))
 
 
-def invalid_lines(parsed: DataFrame) -> DataFrame:
+def invalid_lines(judged: DataFrame) -> DataFrame:
     """The lines that are neither valid nor blank, with their place and the reason."""
-    return parsed.where("verdict NOT IN ('valid', 'blank')").selectExpr(
-        "line_id", "file_name", "line_no", "line_text", "size(fields) AS field_count", "verdict AS reason"
-    )
+    rejected = judged.where("verdict NOT IN ('valid', 'blank')").withColumnRenamed("verdict", "reason")
+    field_count = F.size(_fields()).alias("field_count")
+    return rejected.select("line_id", "file_name", "line_no", "line_text", field_count, "reason")
 
 
-def count_lines(parsed: DataFrame) -> DataFrame:
+def count_lines(judged: DataFrame) -> DataFrame:
     """Per file, its lines and how many of them are blank, valid and rejected."""
-    return parsed.groupBy("file_name").agg(
+    return judged.groupBy("file_name").agg(
         F.expr("count(*) AS total_lines"),
         F.expr("count_if(verdict = 'blank') AS blank_lines"),
         F.expr("count_if(verdict = 'valid') AS valid_lines"),
         F.expr("count_if(verdict NOT IN ('valid', 'blank')) AS rejected_lines"),
     )
-
-
-def is_blank() -> Column:
-    """Whether `line_text` has no field, found without parsing it."""
-    return ~F.col("line_text").rlike(_FIELD)

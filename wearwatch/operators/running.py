@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.batches import to_vector
 from wearwatch.policy import SEED
-from wearwatch.runtime import checkpoint
+from wearwatch.runtime import stage
 
-RANGE_ROWS = 200_000
+RANGE_ROWS = 65_536
 MAX_RANGES = 100_000
 SAMPLES_PER_RANGE = 32
 
@@ -29,7 +29,7 @@ def with_running_totals(
 
     `order` is numeric and distinct within a group, as it is after grouping by it. The rows are computed only once.
     """
-    rows = checkpoint(rows)
+    rows = stage(rows)
     direction = F.desc if descending else F.asc
     whole_group = Window.partitionBy(*group)
 

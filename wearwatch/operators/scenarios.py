@@ -5,15 +5,14 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Row
 
 from wearwatch.functions.columns import double_sql, finite_sql
-from wearwatch.operators.features import history_features, profile_features
+from wearwatch.operators.features import profile_features
 from wearwatch.operators.screening import FeatureSet
 from wearwatch.policy import DEFAULT_SCENARIO_CYCLE, SCENARIO_CYCLES
 
 
 def fleet_ranges(telemetry: DataFrame, chosen: FeatureSet = FeatureSet()) -> list[Row]:
     """For each of the at most 46 features, its `min_value`, `max_value` and `mean_value` over all readings."""
-    profile = profile_features(history_features(telemetry, chosen), chosen.features)
-    return sorted(profile.collect(), key=lambda row: row.ordinal)
+    return sorted(profile_features(telemetry, chosen).collect(), key=lambda row: row.ordinal)
 
 
 def scenario_features(requests: DataFrame, ranges: Sequence[Row], adjustable: Collection[str] | None = None) -> DataFrame:

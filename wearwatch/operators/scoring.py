@@ -1,49 +1,41 @@
 """Applying fitted models to feature rows. Features are bound by name, and nothing is shuffled."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from wearwatch.functions.batches import to_matrix
 from wearwatch.functions.columns import predicted_class, risk_band, risk_percent
 from wearwatch.models.model_set import ModelSet
 from wearwatch.models.scaler import Scaler
+from wearwatch.operators.feature_rows import FeatureRows
 from wearwatch.schema import DOUBLE, KEY, struct_of
 
+ModelInput = DataFrame | FeatureRows
+
 
 def map_scaled(
-    rows: DataFrame,
+    rows: ModelInput,
     scaler: Scaler,
     keep: Sequence[str],
     outputs: StructType,
     compute: Callable[[np.ndarray], Iterable[np.ndarray]],
 ) -> DataFrame:
     """The `keep` columns, followed by what `compute` makes of each batch's scaled (features, rows) matrix."""
-    inputs = rows.selectExpr(*dict.fromkeys([*keep, *scaler.features]))
-    schema = StructType(inputs.schema.fields[: len(keep)] + outputs.fields)
-    names, kept, types = schema.names, len(keep), [to_arrow_type(field.dataType) for field in outputs]
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = compute(scaler.scale(to_matrix(batch, scaler.features)))
-            arrays = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *arrays], names)
-
-    return inputs.mapInArrow(apply, schema)
+    inputs = FeatureRows.of(rows, scaler.features)
+    order = [inputs.features.index(name) for name in scaler.features]
+    return inputs.map(keep, outputs, lambda matrix: compute(scaler.scale(matrix[order])))
 
 
-def score_model(rows: DataFrame, model_set: ModelSet, name: str, keep: Sequence[str] = KEY) -> DataFrame:
+def score_model(rows: ModelInput, model_set: ModelSet, name: str, keep: Sequence[str] = KEY) -> DataFrame:
     """Each row's failure `probability` by one model."""
     model = model_set[name]
     return map_scaled(rows, model_set.scaler, keep, struct_of(probability=DOUBLE), lambda x: [model.probability(x)])
 
 
-def score_models(rows: DataFrame, model_set: ModelSet, keep: Sequence[str] = KEY) -> DataFrame:
+def score_models(rows: ModelInput, model_set: ModelSet, keep: Sequence[str] = KEY) -> DataFrame:
     """One row per input row and `model`, with its `probability` and `prediction`, in a single pass."""
     models = dict(model_set.models)
     outputs = struct_of(**dict.fromkeys(models, DOUBLE))

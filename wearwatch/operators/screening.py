@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wearwatch.errors import InvalidInputError
 from wearwatch.functions.columns import array_of, finite_sql
 from wearwatch.operators.reshape import collect_summary, summarize_every
+from wearwatch.operators.segments import distinct_readings
 from wearwatch.policy import MIN_VARIANCE
 from wearwatch.schema import CHANNELS, KEY, SENSORS, SETTINGS, deviation_column, mean_column
 
@@ -71,7 +72,7 @@ def verdict(channel: str, min_variance: float = MIN_VARIANCE) -> Column:
 
 def screen_channels(telemetry: DataFrame, min_variance: float = MIN_VARIANCE) -> DataFrame:
     """Each channel's missing values, variance and verdict over the distinct readings."""
-    channels = summarize_every(telemetry.dropDuplicates(list(KEY)), CHANNELS, MISSING, VARIANCE, name="channel")
+    channels = summarize_every(distinct_readings(telemetry), CHANNELS, MISSING, VARIANCE, name="channel")
     missing = F.zeroifnull("missing").alias("missing")
     return channels.select("channel", missing, "variance", verdict("channel", min_variance))
 

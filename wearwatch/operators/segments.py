@@ -70,6 +70,11 @@ def ordered_readings(rows: DataFrame, lookback: int = 0, newest_by: Sequence[str
     ).where("previous_cycle IS DISTINCT FROM cycle")
 
 
+def distinct_readings(rows: DataFrame) -> DataFrame:
+    """One of each reading's copies, with the unit's `last_cycle`."""
+    return ordered_readings(rows).drop("segment", "borrowed", "previous_cycle")
+
+
 def _index_of_long_units(rows: DataFrame, lookback: int) -> DataFrame:
     """One row for each segment that is crowded with repeats or is not its unit's only one.
 

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.columns import array_of, double_sql, rounded
+from wearwatch.operators.features import history_features
 from wearwatch.operators.metrics import area_under_roc, ranked_scores
 from wearwatch.operators.reshape import collect_summary, melt, name_at, summarize
 from wearwatch.operators.screening import FeatureSet
+from wearwatch.runtime import checkpoint
 
 SIGNALS = ("raw", "roll_mean", "roll_std")
 
@@ -16,8 +18,14 @@ SIGNALS = ("raw", "roll_mean", "roll_std")
 SIGNAL_DECIMALS = 6
 
 
-def window_contrast(features: DataFrame, chosen: FeatureSet) -> DataFrame:
+def _signals(telemetry: DataFrame, sensors: Sequence[str], raw: Sequence[str] = ()) -> tuple[DataFrame, FeatureSet]:
+    chosen = FeatureSet((), tuple(sensors))
+    return history_features(telemetry, chosen, raw).select("unit_id", "failure", *raw, *chosen.measures), chosen
+
+
+def window_contrast(telemetry: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """Per unit, class and sensor, the average of the rolling mean and of the rolling deviation."""
+    features, chosen = _signals(telemetry, sensors)
     pairs = features.withColumn("deviations", array_of(chosen.deviations))
     groups = melt(pairs, chosen.means, ["unit_id", "failure", "deviations"]).groupBy("unit_id", "failure", "ordinal")
     return groups.agg(
@@ -28,8 +36,9 @@ def window_contrast(features: DataFrame, chosen: FeatureSet) -> DataFrame:
     ).drop("ordinal")
 
 
-def signal_separation(features: DataFrame, chosen: FeatureSet) -> DataFrame:
+def signal_separation(telemetry: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """The exact AUC of each sensor's raw value, rolling mean and rolling deviation, each used alone as a score."""
+    features, chosen = _signals(telemetry, sensors, raw=sensors)
     values = melt(features, [*chosen.sensors, *chosen.means, *chosen.deviations], ["failure"])
     ranked = ranked_scores(values.withColumn("value", rounded("value", SIGNAL_DECIMALS)), ["ordinal"], "value")
     return area_under_roc(ranked, ["ordinal"]).select(
@@ -40,14 +49,15 @@ def signal_separation(features: DataFrame, chosen: FeatureSet) -> DataFrame:
     )
 
 
-def stealthy_units(features: DataFrame, chosen: FeatureSet, sigmas: float = 3.0) -> DataFrame:
+def stealthy_units(telemetry: DataFrame, sensors: Sequence[str], sigmas: float = 3.0) -> DataFrame:
     """Per unit, its near-failure readings that leave the healthy band in level or in volatility.
 
-    A unit is stealthy if only its volatility does, so that limits on levels would have missed it. The features are
-    read twice: the healthy readings set the bands, and the others are held against them.
+    A unit is stealthy if only its volatility does, so that limits on levels would have missed it.
     """
-    healthy, rolling = features.where("failure = 0"), chosen.means + chosen.deviations
-    baseline = collect_summary(healthy, rolling, "avg(value) AS mean", "stddev_samp(value) AS spread")
+    features, chosen = _signals(telemetry, sensors)
+    features = checkpoint(features)
+    healthy = features.where("failure = 0")
+    baseline = collect_summary(healthy, chosen.measures, "avg(value) AS mean", "stddev_samp(value) AS spread")
 
     def count_beyond(names: Sequence[str], either_side: bool) -> Column:
         tests = ["false"]

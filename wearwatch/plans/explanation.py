@@ -53,7 +53,8 @@ def sampled_attribution_importance(spark: SparkSession, source: str, models: str
     drawn = draw_to_explain(telemetry.select(*KEY).distinct()).drop("draw").collect()
     lives = telemetry.where(F.col("unit_id").isin(sorted({row.unit_id for row in drawn})))
     keys = local_table(spark, drawn, "unit_id bigint, cycle int")
-    sample = history_features(lives, FeatureSet.behind(features)).join(F.broadcast(keys), list(KEY), "left_semi")
+    chosen = FeatureSet.behind(features)
+    sample = history_features(lives, chosen).select(*KEY, *chosen.measures).join(F.broadcast(keys), list(KEY), "left_semi")
     means = explain.mean_attributions(explain.attribute(sample, model_set, "boosted", keep=()), features)
     return means.selectExpr("feature", "int(explained) AS sampled", "mean_abs_phi")
 

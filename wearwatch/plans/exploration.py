@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.operators import correlation, distributions, signals, trajectories
-from wearwatch.operators.features import history_features, rolling_stats
-from wearwatch.operators.labels import labelled_readings, with_labels
+from wearwatch.operators.labels import labelled_readings
 from wearwatch.operators.screening import choose_features
-from wearwatch.runtime import stage
 from wearwatch.schema import SETTINGS
 from wearwatch.sources.releases import publish
 from wearwatch.sources.text import read_histories
@@ -103,20 +101,16 @@ def degradation_curves(spark: SparkSession, source: str) -> DataFrame:
 def failure_window_contrast(spark: SparkSession, source: str) -> DataFrame:
     """Show for each unit how sensor level and volatility near failure differ from the rest of its life."""
     telemetry = read_histories(spark, source)
-    chosen = choose_features(telemetry)
-    return signals.window_contrast(with_labels(rolling_stats(telemetry, chosen.sensors)), chosen)
+    return signals.window_contrast(telemetry, choose_features(telemetry).sensors)
 
 
 def feature_separation(spark: SparkSession, source: str) -> DataFrame:
     """Compare how well each sensor's raw value, rolling mean and rolling deviation alone single out failures."""
     telemetry = read_histories(spark, source)
-    chosen = choose_features(telemetry)
-    return signals.signal_separation(with_labels(rolling_stats(telemetry, chosen.sensors, keep=chosen.sensors)), chosen)
+    return signals.signal_separation(telemetry, choose_features(telemetry).sensors)
 
 
 def stealth_failures(spark: SparkSession, source: str) -> DataFrame:
     """Find units that failed at normal sensor levels but with unusual volatility, which limits on levels would miss."""
     telemetry = read_histories(spark, source)
-    chosen = choose_features(telemetry)
-    features = history_features(telemetry, chosen).selectExpr("unit_id", "failure", *chosen.means, *chosen.deviations)
-    return signals.stealthy_units(stage(features), chosen)
+    return signals.stealthy_units(telemetry, choose_features(telemetry).sensors)

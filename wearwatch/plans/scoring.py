@@ -11,6 +11,7 @@ from wearwatch.functions.columns import rounded
 from wearwatch.models.model_set import NETWORK_MODELS, TREE_MODELS, ModelSet
 from wearwatch.operators.alerts import first_warnings, risk_profile
 from wearwatch.operators.explain import diagnose
+from wearwatch.operators.feature_rows import FeatureRows
 from wearwatch.operators.features import HAS_KEY, history_features, live_features
 from wearwatch.operators.metrics import ranked_scores, roc_points, scorecard
 from wearwatch.operators.scoring import score_model, score_models
@@ -23,12 +24,12 @@ from wearwatch.sources.tables import read_table
 from wearwatch.sources.text import read_histories
 
 
-def history_inputs(spark: SparkSession, source: str, model_set: ModelSet) -> DataFrame:
+def history_inputs(spark: SparkSession, source: str, model_set: ModelSet) -> FeatureRows:
     """The labelled readings of the histories, with the features that the models take."""
     return history_features(read_histories(spark, source), FeatureSet.behind(model_set.scaler.features))
 
 
-def live_inputs(spark: SparkSession, source: str, model_set: ModelSet, latest_only: bool = False) -> DataFrame:
+def live_inputs(spark: SparkSession, source: str, model_set: ModelSet, latest_only: bool = False) -> FeatureRows:
     """The current readings of the units in service, with the features that the models take."""
     messages = read_table(spark, source, "live_readings")
     return live_features(messages, FeatureSet.behind(model_set.scaler.features), latest_only)

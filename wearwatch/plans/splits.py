@@ -12,7 +12,7 @@ from wearwatch.models.model_set import ModelSet
 from wearwatch.operators.labels import labelled_readings
 from wearwatch.operators.sampling import draw_to_explain, is_held_out, quotas_for_test, split_rows, split_units
 from wearwatch.operators.scaling import class_weight, count_classes, fit_scaler, scaled_array
-from wearwatch.runtime import checkpoint, local_table
+from wearwatch.runtime import local_table, stage
 from wearwatch.schema import KEY
 from wearwatch.sources.model_store import save_models
 from wearwatch.sources.releases import publish
@@ -20,7 +20,7 @@ from wearwatch.sources.text import read_histories
 
 
 def _labelled_keys(spark: SparkSession, source: str) -> DataFrame:
-    return checkpoint(labelled_readings(read_histories(spark, source)).select(*KEY, "failure"))
+    return stage(labelled_readings(read_histories(spark, source)).select(*KEY, "failure"))
 
 
 def stratified_split(spark: SparkSession, source: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.errors import MissingInputError
 from wearwatch.operators.keyed import broadcast_if_small
-from wearwatch.operators.parsing import delivered_readings, parse_lines, valid_readings
+from wearwatch.operators.parsing import delivered_readings, judge_lines, valid_readings
 from wearwatch.runtime import checkpoint
 from wearwatch.schema import CHANNELS, KEY
 from wearwatch.sources import files
@@ -28,7 +28,7 @@ def _scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_text_readings(spark: SparkSession, path: str) -> DataFrame:
     """One typed row per valid line of a text file or folder, repeats included. Nothing is shuffled."""
-    return valid_readings(parse_lines(_scan_text(spark, path)))
+    return valid_readings(judge_lines(_scan_text(spark, path)))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,4 +68,4 @@ def read_histories(spark: SparkSession, source: str) -> DataFrame:
     path = locate(spark, source, "telemetry")
     if is_parquet(spark, path):
         return read_table(spark, source, "telemetry")
-    return checkpoint(delivered_readings(parse_lines(read_numbered_lines(spark, path))).select(*KEY, *CHANNELS))
+    return checkpoint(delivered_readings(judge_lines(read_numbered_lines(spark, path))).select(*KEY, *CHANNELS))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wearwatch.functions.columns import finite_columns
 from wearwatch.operators.features import HAS_KEY
 from wearwatch.operators.keyed import newest_per_key
-from wearwatch.operators.parsing import count_lines, invalid_lines, parse_lines, valid_readings
+from wearwatch.operators.parsing import count_lines, invalid_lines, judge_lines, valid_readings
 from wearwatch.runtime import concurrently, scratch_folder
 from wearwatch.schema import CHANNELS, KEY, MESSAGE_ORDER
 from wearwatch.sources import files
@@ -15,11 +15,11 @@ from wearwatch.streaming.feed import Pace, maintain, read_feed, run_feed
 
 
 def _sort_lines(lines: DataFrame) -> dict[str, DataFrame]:
-    parsed = parse_lines(lines)
+    judged = judge_lines(lines)
     return {
-        "readings": valid_readings(parsed, "line_id", "file_name"),
-        "quarantine": invalid_lines(parsed),
-        "line_counts": count_lines(parsed),
+        "readings": valid_readings(judged, "line_id", "file_name"),
+        "quarantine": invalid_lines(judged),
+        "line_counts": count_lines(judged),
     }
 
 

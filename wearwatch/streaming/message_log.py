@@ -8,7 +8,8 @@ and each micro-batch runs the batch operators, which split long units, on just t
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearwatch.operators.features import HAS_KEY, rolling_stats
+from wearwatch.operators.feature_rows import FeatureRows
+from wearwatch.operators.features import HAS_KEY, live_features, rolling_stats
 from wearwatch.operators.keyed import newest_per_key
 from wearwatch.operators.screening import FeatureSet
 from wearwatch.operators.segments import join_per_unit
@@ -38,12 +39,12 @@ class MessageLog:
         """The current features of every reading whose window holds a message of the batch that is now current."""
         # Rolling the flag like a sensor tells whether a window holds a new reading.
         stats = rolling_stats(self._context(batch), [*chosen.sensors, "is_new"], chosen.settings, MESSAGE_ORDER)
-        return stats.where(f"{mean_column('is_new')} > 0").selectExpr(*KEY, *chosen.measures)
+        new_share = mean_column("is_new")
+        return stats.select(*KEY, *chosen.measures, new_share).where(F.col(new_share) > 0).drop(new_share)
 
-    def latest_features(self, batch: int, chosen: FeatureSet) -> DataFrame:
+    def latest_features(self, batch: int, chosen: FeatureSet) -> FeatureRows:
         """The current features of each touched unit's highest cycle."""
-        messages = self._context(batch, latest_only=True)
-        return rolling_stats(messages, chosen.sensors, chosen.settings, MESSAGE_ORDER, latest_only=True)
+        return live_features(self._context(batch, latest_only=True), chosen, latest_only=True)
 
     def count_readings(self, batch: int) -> DataFrame:
         """How many current readings each touched unit has."""
