@@ -120,7 +120,7 @@ def _lines() -> list[dict]:
         "\t 00090 002 " + whole.split(" ", 2)[2].rsplit(" ", 2)[0],
         *(whole, whole, f"{whole} 1", " ".join([whole] * 200)),
         *("", " \t\r", "7", "unit cycle", "# Prüfstand №4", "1" * 19 + " 1", "1 1234567890", "-1 1", "1 1.0", "١ 1"),
-        *(f"91 1 {bad}" for bad in ("inf", "-Infinity", "1e999", "-nan", "1f", "1d", "0x1p3", ".", "1e", "--1", "1\v2")),
+        *(f"91 1 {bad}" for bad in "inf -Infinity 1e999 -nan 1f 1d 0x1p3 . 1e --1 1\v2".split(" ")),
     ]
     return [
         {"line_id": 10 * place, "file_name": f"drop {place // 30}.txt", "line_no": place % 30 + 1, "line_text": text}

@@ -137,7 +137,8 @@ def test_overlapping_trees_have_exact_leaves_and_cost_no_accuracy(data, table, t
     settings = [Boosted(max_depth=3, rounds=10, overlap=overlap) for overlap in (True, False)]
     quick, textbook = Boosted.fit_all(data, [Fit(learner) for learner in settings])
     test = table[table.subset == "test"]
-    assert auc(test.failure, quick.output(scaled(data, test))) > auc(test.failure, textbook.output(scaled(data, test))) - 0.01
+    quick_auc, textbook_auc = (auc(test.failure, model.output(scaled(data, test))) for model in (quick, textbook))
+    assert quick_auc > textbook_auc - 0.01
 
     weight, before = np.take(data.weights("ratio"), train.failure), quick.cut(trees=9).output(scaled(data, train))
     chance, step = sigmoid(before), quick.output(scaled(data, train)) - before
@@ -227,9 +228,12 @@ def test_a_journal_refuses_to_mix_searches(spark, table, data, tmp_path):
 
 
 def test_learners_work_under_mllib_cross_validation(spark, train):
-    rows, weak, strong = spark.createDataFrame(train), Perceptron((2,), 1e-6, epochs=1), Perceptron((8,), 0.05, epochs=2)
+    rows = spark.createDataFrame(train)
+    weak, strong = Perceptron((2,), 1e-6, epochs=1), Perceptron((8,), 0.05, epochs=2)
     classifier = FailureClassifier(weak, FEATURES)
     grid = ParamGridBuilder().addGrid(classifier.learner, [weak, strong]).build()
-    search = CrossValidator(estimator=classifier, estimatorParamMaps=grid, evaluator=MacroF1Evaluator(), numFolds=2, parallelism=2).fit(rows)
+    search = CrossValidator(
+        estimator=classifier, estimatorParamMaps=grid, evaluator=MacroF1Evaluator(), numFolds=2, parallelism=2
+    ).fit(rows)
     assert search.avgMetrics[1] > max(0.75, search.avgMetrics[0])
     assert search.transform(rows).columns == [*train.columns, "probability", "prediction"]

@@ -43,8 +43,14 @@ def test_running_totals_across_many_ranges(spark, monkeypatch, descending):
     monkeypatch.setattr(running, "RANGE_ROWS", 20)
     chance = random.Random(0)
     crowded = [0.5 + step * 1e-15 for step in range(300)]
-    groups = {"hot": [-math.inf, -1e300, *crowded, math.inf], "lone": [0.5], "wide": [2.0**step for step in range(-40, 40)]}
-    rows = sorted(((name, at, chance.randrange(9)) for name, values in groups.items() for at in values), reverse=descending)
+    groups = {
+        "hot": [-math.inf, -1e300, *crowded, math.inf],
+        "lone": [0.5],
+        "wide": [2.0**step for step in range(-40, 40)],
+    }
+    rows = sorted(
+        ((name, at, chance.randrange(9)) for name, values in groups.items() for at in values), reverse=descending
+    )
 
     table = local_table(spark, chance.sample(rows, len(rows)), "name string, at double, amount long")
     totals = running.with_running_totals(table, ["name"], "at", ["amount"], descending)

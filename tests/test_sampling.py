@@ -27,7 +27,13 @@ def frame(rows):
 
 @pytest.mark.parametrize(
     ("class_rows", "quotas"),
-    [({}, {}), ({1: 1}, {1: 1}), ({0: 5, 1: 5}, {0: 2, 1: 1}), ({0: 8, 1: 2}, {0: 2, 1: 1}), ({0: 90, 1: 11}, {0: 28, 1: 3})],
+    [
+        ({}, {}),
+        ({1: 1}, {1: 1}),
+        ({0: 5, 1: 5}, {0: 2, 1: 1}),
+        ({0: 8, 1: 2}, {0: 2, 1: 1}),
+        ({0: 90, 1: 11}, {0: 28, 1: 3}),
+    ],
 )
 def test_test_rows_go_by_largest_remainder_and_to_the_healthy_class_in_a_tie(class_rows, quotas):
     assert sampling.quotas_for_test(class_rows) == quotas
@@ -74,7 +80,8 @@ def test_all_jobs_agree_on_the_test_rows(spark, small_fleet):
 
 
 def test_unit_split_keeps_units_whole(spark, awkward_fleet):
-    units = splits.unit_split(spark, awkward_fleet).groupBy("unit_id").agg(F.collect_set("subset").alias("sides")).collect()
+    split = splits.unit_split(spark, awkward_fleet)
+    units = split.groupBy("unit_id").agg(F.collect_set("subset").alias("sides")).collect()
     assert all(len(unit.sides) == 1 for unit in units)
     assert sum(unit.sides == ["test"] for unit in units) == math.ceil(3 * len(units) / 10)
 
@@ -96,12 +103,19 @@ def test_sampled_units_come_with_their_whole_lives(spark, awkward_fleet, tmp_pat
     assert len({(row.unit_id, row.cycle) for row in draws}) == 10
     assert all(row.last_cycle == lives[row.unit_id]["last_cycle"] for row in draws)
     written = Counter(row.unit_id for row in current_release(spark, str(tmp_path)).read("trajectories").collect())
-    assert written == {row.unit_id: row.readings for row in draws} == {unit: lives[unit]["readings"] for unit in written}
+    assert written == {row.unit_id: row.readings for row in draws}
+    assert written == {unit: lives[unit]["readings"] for unit in written}
 
 
 @pytest.mark.parametrize(
     "job",
-    [splits.unit_split, splits.validation_holdout, splits.sample_test_rows, splits.standardize_features, exploration.sample_units],
+    [
+        splits.unit_split,
+        splits.validation_holdout,
+        splits.sample_test_rows,
+        splits.standardize_features,
+        exploration.sample_units,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_no_readings_give_no_rows(spark, empty_fleet, job):

@@ -29,7 +29,16 @@ def random_ensemble(random, features: int, depths: list[int], boosted: bool) ->
         if depth > 0:
             share, lower = random.uniform(0.05, 0.95), random.permutation([depth - 1, depth // 4])
             left, right = grow(tree, lower[0], cover * share), grow(tree, lower[1], cover * (1 - share))
-            nodes[node] = (node, tree, int(random.integers(features)), round(random.normal(), 1), left, right, cover, 0.0)
+            nodes[node] = (
+                node,
+                tree,
+                int(random.integers(features)),
+                round(random.normal(), 1),
+                left,
+                right,
+                cover,
+                0.0,
+            )
         return node
 
     for tree, depth in enumerate(depths):
@@ -51,7 +60,9 @@ def worth(model: TreeEnsemble, row: np.ndarray, known: tuple[int, ...]) -> float
 
 def shapley_by_definition(model: TreeEnsemble, row: np.ndarray) -> list[float]:
     count = len(row)
-    worths = {known: worth(model, row, known) for size in range(count + 1) for known in combinations(range(count), size)}
+    worths = {
+        known: worth(model, row, known) for size in range(count + 1) for known in combinations(range(count), size)
+    }
     return [
         sum(
             (worths[tuple(sorted([*known, feature]))] - alone) / (count * math.comb(count - 1, len(known)))

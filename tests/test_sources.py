@@ -78,7 +78,12 @@ def test_missing_trials_only_warn(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_trial_file_without_ids_is_one_search_in_file_order(spark, tmp_path, line_end):
-    lines = ["hidden_layers,learning_rate,dropout_rate,val_auc", '"(9, 3)",0.1,0.2,', '"(6, 2)",0.2,0.4,0.9', "x,1,0,0.9"]
+    lines = [
+        "hidden_layers,learning_rate,dropout_rate,val_auc",
+        '"(9, 3)",0.1,0.2,',
+        '"(6, 2)",0.2,0.4,0.9',
+        "x,1,0,0.9",
+    ]
     (tmp_path / "search.csv").write_bytes(line_end.join([*lines, ""]).encode())
     (report,) = trials.tuning_report(spark, str(tmp_path / "search.csv")).collect()
     assert (report.trials, report.best_hidden_layers, report.best_dropout_rate) == (3, "(6, 2)", 0.4)
@@ -90,7 +95,9 @@ def models_without(source: str, folder, table: str, model: str | None = None) ->
     return fleets.write_folder(folder, **tables)
 
 
-@pytest.mark.parametrize(("table", "model"), [("model_features", None), ("tree_nodes", "forest"), ("network_weights", "logistic")])
+@pytest.mark.parametrize(
+    ("table", "model"), [("model_features", None), ("tree_nodes", "forest"), ("network_weights", "logistic")]
+)
 def test_the_scaler_and_the_main_models_are_required(spark, small_fleet, tmp_path, table, model):
     with pytest.raises(MissingInputError, match=model or "scaler"):
         load_all_models(spark, models_without(small_fleet, tmp_path, table, model))

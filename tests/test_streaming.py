@@ -15,6 +15,7 @@ from wearwatch.schema import BIGINT, struct_of
 from wearwatch.sources.stored_table import StoredTable
 from wearwatch.streaming import intake, live_risk, monitoring
 from wearwatch.streaming.feed import Pace
+from wearwatch.streaming.message_log import last_window
 
 FEEDS = {
     live_risk.stream_critical_alerts: "live_readings",
@@ -31,7 +32,8 @@ FEEDS = {
 def run_with_a_crash(spark, job, whole: str, folder: Path):
     """Deliver the feed shuffled in four files. After two, lose the record that the last batch was finished."""
     feed, output = FEEDS[job], folder / "out"
-    source = fleets.write_folder(folder / "in", **{name: fleets.read_rows(whole, name) for name in ("telemetry", *fleets.MODEL_TABLES)})
+    standing_still = {name: fleets.read_rows(whole, name) for name in ("telemetry", *fleets.MODEL_TABLES)}
+    source = fleets.write_folder(folder / "in", **standing_still)
     arrivals, rows = Path(source, f"{feed}.parquet"), fleets.read_rows(whole, feed)
     arrivals.mkdir()
     random.Random(7).shuffle(rows)
@@ -52,7 +54,9 @@ def run_with_a_crash(spark, job, whole: str, folder: Path):
 @pytest.fixture(scope="module")
 def outcomes(request, spark, awkward_fleet, tmp_path_factory):
     jobs = dict.fromkeys(case["job"] for case in selected_cases(request))
-    yield from prefetched({job: partial(run_with_a_crash, spark, job, awkward_fleet, tmp_path_factory.mktemp("feed")) for job in jobs})
+    yield from prefetched(
+        {job: partial(run_with_a_crash, spark, job, awkward_fleet, tmp_path_factory.mktemp("feed")) for job in jobs}
+    )
 
 
 def stored_ids(spark, folder: Path, column: str) -> list[int]:
@@ -83,3 +87,9 @@ def test_late_messages_did_withdraw_alerts(spark, outcomes, job):
     final, output = outcomes[job].result()
     alerts = StoredTable(spark, str(output / "alerts"), live_risk.ALERTS, live_risk.ALERT_KEY)
     assert not alerts.read(before=2).join(final, live_risk.ALERT_KEY, "left_anti").isEmpty()
+
+
+def test_a_long_history_is_cut_to_its_last_window_before_the_shuffle(spark, capsys):
+    last_window(spark.range(99).selectExpr("id % 2 AS unit_id", "int(id) AS cycle")).explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "WindowGroupLimit" in before_shuffle

@@ -36,7 +36,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         about, takes = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("source", help="a data folder of <table>.parquet tables, or the path of the one input")
-        command.add_argument("--result", help="a new folder for the returned table; without it the first rows are shown")
+        command.add_argument("--result", help="a new folder for the returned table, which is otherwise shown")
         command.add_argument("--master", help="the Spark master, when not run by spark-submit")
         if "output" in takes:
             command.add_argument("--output", required=True, help="the folder that the job publishes its tables in")

@@ -27,6 +27,11 @@ def finite_columns(names: Iterable[str]) -> list[str]:
     return [f"{finite_sql(name)} AS {name}" for name in names]
 
 
+def spread_sql(aggregate: str, value: str = "value") -> str:
+    """SQL for a variance or deviation that is exactly 0 for equal values, which merging partial results may miss."""
+    return f"{aggregate}({value}) * int(max({value}) > min({value}))"
+
+
 def array_of(expressions: Iterable[str], element_type: str = "double") -> Column:
     """An array of SQL expressions that keeps its type when there are none, as when every sensor is dropped."""
     return F.expr(f"CAST(array({', '.join(expressions)}) AS array<{element_type}>)")
@@ -58,7 +63,9 @@ def status_label(failure: str = "failure", horizon: int = FAILURE_HORIZON) -> Co
     ).alias("status")
 
 
-def risk_band(probability: str = "probability", caution: float = CAUTION_FROM, critical: float = CRITICAL_FROM) -> Column:
+def risk_band(
+    probability: str = "probability", caution: float = CAUTION_FROM, critical: float = CRITICAL_FROM
+) -> Column:
     """The band that maintenance acts on: nominal, caution or critical; null without a probability."""
     value = F.col(probability)
     band = F.when(value < caution, "nominal").when(value < critical, "caution").when(value >= critical, "critical")

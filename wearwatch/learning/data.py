@@ -68,7 +68,9 @@ class TrainingData:
         fold = "fold" if "fold" in rows.columns else "0 AS fold"
         sharded = train.selectExpr(*dict.fromkeys([*KEY, "failure", fold, *features])).repartition(shards, order[0])
         laid_out, scaler = concurrently(
-            rows.sparkSession, lambda: checkpoint(sharded.sortWithinPartitions(*order)), lambda: fit_scaler(train, features)
+            rows.sparkSession,
+            lambda: checkpoint(sharded.sortWithinPartitions(*order)),
+            lambda: fit_scaler(train, features),
         )
         return cls(rows, laid_out, shards, scaler, class_rows)
 
@@ -93,7 +95,8 @@ class TrainingData:
 
     def with_holdout(self) -> "TrainingData":
         """The same data with two folds instead: the rows to fit on, and the validation rows."""
-        return replace(self, train=self.train.withColumn("fold", F.when(is_held_out(self.train), VALIDATION_FOLD).otherwise(0)))
+        fold = F.when(is_held_out(self.train), VALIDATION_FOLD).otherwise(0)
+        return replace(self, train=self.train.withColumn("fold", fold))
 
     def bundle(self, **models: Model) -> ModelSet:
         """Models fitted on this data, with its scaler."""

@@ -20,7 +20,9 @@ def risk_profile(scored: DataFrame, far: int = 100) -> DataFrame:
     )
 
 
-def first_warnings(scored: DataFrame, critical_from: float = CRITICAL_FROM, horizon: int = FAILURE_HORIZON) -> DataFrame:
+def first_warnings(
+    scored: DataFrame, critical_from: float = CRITICAL_FROM, horizon: int = FAILURE_HORIZON
+) -> DataFrame:
     """Per failed unit, when its risk first turned critical and whether that was 'timely', 'early' or 'missed'."""
     critical = F.col("probability") >= critical_from
     near_end = F.col("last_cycle") - F.col("cycle") <= horizon
@@ -47,7 +49,9 @@ def critical_runs(scored: DataFrame, critical_from: float = CRITICAL_FROM) -> Da
     segments = (
         readings.groupBy(*SEGMENT_KEY)
         .agg(F.count_if(calm).alias("calm"), F.max("cycle").alias("top_cycle"))
-        .selectExpr(*SEGMENT_KEY, f"sum(calm) {OVER_SEGMENTS} - calm AS calm_before", f"max(top_cycle) {OVER_UNIT} AS latest")
+        .selectExpr(
+            *SEGMENT_KEY, f"sum(calm) {OVER_SEGMENTS} - calm AS calm_before", f"max(top_cycle) {OVER_UNIT} AS latest"
+        )
     )
     in_segment = Window.partitionBy(*SEGMENT_KEY).orderBy("cycle")
     critical = readings.withColumn("calm_so_far", F.count_if(calm).over(in_segment)).where(~calm)

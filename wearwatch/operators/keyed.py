@@ -38,7 +38,15 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt: Co
     return salted.join(copies, [*key, "salt"], how).drop("salt")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
-    """Like `join_salted`, but the rows are not shuffled at all if the narrow lookup proves small."""
-    small = broadcast_if_small(lookup)
-    return join_salted(rows, lookup, key, salt, how) if small is lookup else rows.join(small, list(key), how)
+class Lookup:
+    """A narrow table with one row per key. It is broadcast if it proves small, and otherwise joined with a salt."""
+
+    def __init__(self, table: DataFrame, key: Sequence[str]):
+        self._table, self._key = broadcast_if_small(table), list(key)
+        self._is_small = self._table is not table
+
+    def join(self, rows: DataFrame, salt: Column, how: str = "inner") -> DataFrame:
+        """The rows joined to the table; `salt` is as in `join_salted`."""
+        if self._is_small:
+            return rows.join(self._table, self._key, how)
+        return join_salted(rows, self._table, self._key, salt, how)

@@ -13,7 +13,8 @@ from wearwatch.schema import CHANNELS, KEY
 
 def with_labels(readings: DataFrame, horizon: int = FAILURE_HORIZON) -> DataFrame:
     """Add `rul`, the cycles until `last_cycle`, and `failure`, which is 1 when they are at most the horizon."""
-    return readings.selectExpr("*", "last_cycle - cycle AS rul", f"int(bigint(last_cycle) - cycle <= {horizon}) AS failure")
+    cycles_left = "bigint(last_cycle) - cycle"
+    return readings.selectExpr("*", f"int({cycles_left}) AS rul", f"int({cycles_left} <= {horizon}) AS failure")
 
 
 def labelled_readings(telemetry: DataFrame, channels: Sequence[str] = (), horizon: int = FAILURE_HORIZON) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.functions.columns import double_sql, largest_first
+from wearwatch.operators.reshape import stacked
 from wearwatch.operators.running import with_running_totals
 from wearwatch.policy import DECISION_THRESHOLD
 
@@ -22,25 +23,24 @@ MACRO_F1 = f"({_F1_FAILURE} + {_F1_HEALTHY}) / 2 AS macro_f1"
 
 
 def usable_predictions(log: DataFrame) -> DataFrame:
-    """Each logged prediction once, if its outcome is known and its probability is one."""
+    """Each logged prediction once, if its outcome is known and its probability lies from 0 to 1."""
     return log.where(IS_USABLE).dropDuplicates(["row_id", "model"])
 
 
 def shared_predictions(log: DataFrame, models: Sequence[str]) -> DataFrame:
-    """The usable predictions of the given models for just the readings that all of them scored."""
-    sides = [
+    """The usable predictions of the given models for just the readings that all of them scored.
+
+    Putting a reading's predictions side by side also removes repeats, so this takes one shuffle.
+    """
+    side_by_side = [
         F.max(F.when(F.col("model") == model, F.col(name))).alias(f"{name}_{place}")
         for place, model in enumerate(models)
         for name in ("failure", "probability")
     ]
-    readings = log.where(IS_USABLE).where(F.col("model").isin(*models)).groupBy("row_id").agg(*sides).dropna()
-    rows = (
-        F.struct(F.lit(model), F.col(f"failure_{place}"), F.col(f"probability_{place}")).cast(
-            "struct<model: string, failure: int, probability: double>"
-        )
-        for place, model in enumerate(models)
-    )
-    return readings.select("row_id", F.inline(F.array(*rows)))
+    readings = log.where(IS_USABLE).where(F.col("model").isin(*models)).groupBy("row_id").agg(*side_by_side).dropna()
+    cells = [(place, f"failure_{place}", f"probability_{place}") for place in range(len(models))]
+    predictions = readings.select("row_id", stacked(cells, "model", "failure", "probability"))
+    return predictions.withColumn("model", F.get(F.lit(list(models)), "model"))
 
 
 def confusion_counts(threshold: float = DECISION_THRESHOLD) -> list[Column]:
@@ -99,7 +99,8 @@ def ranked_scores(scored: DataFrame, by: Sequence[str] = BY_MODEL, score: str =
 
 def _roc_counts(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     """The flagged rows at each threshold, after a point 0 at which nothing is flagged."""
-    return ranked.selectExpr("*", "explode(if(points_so_far = 1, array(0L, 1L), array(points_so_far))) AS point").selectExpr(
+    points = ranked.selectExpr("*", "explode(if(points_so_far = 1, array(0L, 1L), array(points_so_far))) AS point")
+    return points.selectExpr(
         *by,
         "point",
         "if(point = 0, NULL, threshold) AS threshold",
@@ -118,7 +119,9 @@ def roc_points(ranked: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     return _roc_counts(ranked, by).selectExpr(*by, "point", "threshold", *_RATES)
 
 
-def operating_point(ranked: DataFrame, false_alarms: Fraction = Fraction(1, 5), by: Sequence[str] = BY_MODEL) -> DataFrame:
+def operating_point(
+    ranked: DataFrame, false_alarms: Fraction = Fraction(1, 5), by: Sequence[str] = BY_MODEL
+) -> DataFrame:
     """The ROC point nearest a false-alarm rate, compared in whole numbers; ties go to fewer alarms, then more hits."""
     distance = f"abs(fp * {false_alarms.denominator} - negatives_total * {false_alarms.numerator})"
     nearest = F.expr(f"min_by(struct(threshold, {', '.join(_RATES)}), struct({distance}, fp, -tp)) AS nearest")

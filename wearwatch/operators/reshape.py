@@ -20,15 +20,24 @@ def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> D
     return melted.selectExpr(*keep, "ordinal", *finite_columns(["value"]))
 
 
+def stacked(cells: Sequence[Sequence], *names: str) -> Column:
+    """A generator that gives one row, with the named columns, for each tuple of SQL expressions."""
+    expressions = ", ".join(str(cell) for row in cells for cell in row)
+    return F.expr(f"stack({len(cells)}, {expressions}) AS ({', '.join(names)})")
+
+
 def name_at(columns: Sequence[str], ordinal: str = "ordinal") -> Column:
     """The name of the column that an ordinal stands for."""
     return F.get(name_array(columns), ordinal)
 
 
-def summarize(rows: DataFrame, columns: Sequence[str], *aggregates: str, by: Sequence[str] = (), name: str = "sensor") -> DataFrame:
+def summarize(
+    rows: DataFrame, columns: Sequence[str], *aggregates: str, by: Sequence[str] = (), name: str = "sensor"
+) -> DataFrame:
     """SQL aggregates of `value`, for each column and group that occur. The column is named in `name`."""
     groups = melt(rows, columns, [other for other in rows.columns if other not in columns]).groupBy(*by, "ordinal")
-    return groups.agg(*map(F.expr, aggregates)).withColumn("ordinal", name_at(columns)).withColumnRenamed("ordinal", name)
+    summary = groups.agg(*map(F.expr, aggregates))
+    return summary.withColumn("ordinal", name_at(columns)).withColumnRenamed("ordinal", name)
 
 
 def summarize_every(rows: DataFrame, columns: Sequence[str], *aggregates: str, name: str) -> DataFrame:

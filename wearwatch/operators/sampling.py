@@ -7,7 +7,7 @@ row then finds its part by comparing itself with those.
 
 import math
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -124,25 +124,30 @@ def _deal(rows: DataFrame, purpose: str, seed: int, key: Sequence[str], sizes: P
     """Each row's part, from 0, when every stratum is cut in shuffled order into parts of the given sizes."""
     ticket = _ticket(purpose, seed, key)
     tickets = rows.selectExpr(f"{stratum} AS stratum", f"{ticket} AS ticket", *key)
-
-    shift = HASH_BITS - BITS_PER_PASS
-    histogram = _count_prefixes(tickets, shift)
+    histogram = _count_prefixes(tickets, HASH_BITS - BITS_PER_PASS)
     totals = Counter()
     for label, _, count in histogram:
         totals[label] += count
-    ends = [(label, end) for label, parts in sizes(totals).items() for end in accumulate(parts[:-1])]
-    boundaries = [_Boundary(label, end).narrowed(histogram) for label, end in ends if end > 0]
+
+    # A row's part is the number of parts that end before it. One that ends at rank 0 is empty and precedes all rows.
+    ends = [_Boundary(label, rank) for label, parts in sizes(totals).items() for rank in accumulate(parts[:-1])]
+    passed = [f"{stratum} = {end.stratum}" for end in ends if not end.rank]
+    for label, *last_row in _find_rows(tickets, [end.narrowed(histogram) for end in ends if end.rank]):
+        passed.append(f"{_sorts_after([ticket, *key], last_row)} AND {stratum} = {label}")
+    return F.expr(" + ".join(f"int({condition})" for condition in passed) or "0")
+
+
+def _find_rows(tickets: DataFrame, boundaries: Sequence[_Boundary]) -> Iterator[tuple]:
+    """The boundary rows themselves, after narrowing them down by further hash bits until few candidates are left."""
+    shift = HASH_BITS - BITS_PER_PASS
     while shift >= BITS_PER_PASS and any(boundary.rows > MAX_CANDIDATES for boundary in boundaries):
         histogram = _count_prefixes(_around(tickets, boundaries, shift), shift - BITS_PER_PASS)
         boundaries = [boundary.narrowed(histogram) for boundary in boundaries]
         shift -= BITS_PER_PASS
-
     candidates = sorted(map(tuple, _around(tickets, boundaries, shift).collect()))
-    passed = [f"int({stratum} = {label})" for label, end in ends if end == 0]
     for boundary in boundaries:
-        peers = [row[1:] for row in candidates if (row[0], row[1] >> shift) == (boundary.stratum, boundary.prefix)]
-        passed.append(f"int({stratum} = {boundary.stratum} AND {_sorts_after([ticket, *key], peers[boundary.rank - 1])})")
-    return F.expr(" + ".join(passed) or "0")
+        peers = [row for row in candidates if (row[0], row[1] >> shift) == (boundary.stratum, boundary.prefix)]
+        yield peers[boundary.rank - 1]
 
 
 def _count_prefixes(tickets: DataFrame, shift: int) -> list[tuple[int, int, int]]:

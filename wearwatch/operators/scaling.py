@@ -15,8 +15,8 @@ def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:
     found = collect_summary(
         train,
         features,
-        "if(var_pop(value) > 0, avg(value), max(value)) AS center",
-        "if(var_pop(value) > 0, sqrt(var_pop(value)), 1) AS spread",
+        "if(max(value) > min(value), avg(value), max(value)) AS center",
+        "if(max(value) > min(value), stddev_pop(value), 1) AS spread",
     )
     pairs = [(found[name].center, found[name].spread) if found else (0.0, 1.0) for name in features]
     return Scaler(tuple(features), *np.array(pairs).T)
@@ -34,7 +34,7 @@ def count_classes(labelled: DataFrame) -> dict[int, int]:
 
 
 def class_weight(class_rows: Mapping[int, int], label: int, weighting: str) -> float:
-    """A class's row weight. 'ratio' lifts failures to the healthy total; 'balanced' gives each class half of all rows."""
+    """A class's row weight: 'ratio' lifts failures to the healthy total, 'balanced' gives each class half of all."""
     match weighting:
         case "none":
             return 1.0

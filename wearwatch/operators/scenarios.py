@@ -1,38 +1,56 @@
 """What-if requests as feature rows: the average unit, with some features changed within the range seen in the fleet."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from wearwatch.functions.columns import double_sql, finite_sql
+from wearwatch.functions.columns import array_of, double_sql, finite_sql
 from wearwatch.operators.features import profile_features
 from wearwatch.operators.screening import FeatureSet
 from wearwatch.policy import DEFAULT_SCENARIO_CYCLE, SCENARIO_CYCLES
 
+RANGE_SCHEMA = "feature string, ordinal int, min_value double, max_value double, mean_value double"
+
 
 def fleet_ranges(telemetry: DataFrame, chosen: FeatureSet = FeatureSet()) -> list[Row]:
     """For each of the at most 46 features, its `min_value`, `max_value` and `mean_value` over all readings."""
     return sorted(profile_features(telemetry, chosen).collect(), key=lambda row: row.ordinal)
 
 
-def scenario_features(requests: DataFrame, ranges: Sequence[Row], adjustable: Collection[str] | None = None) -> DataFrame:
+def scenario_features(requests: DataFrame, ranges: Sequence[Row], adjustable: Sequence[Row] | None = None) -> DataFrame:
     """One row of unscaled features per request. This is a plain projection, so it also applies to a stream.
 
     A feature starts at its fleet mean. The last override with its exact name and a finite amount replaces that,
-    clamped to the fleet's range, unless the feature is not `adjustable`. The request's own cycle is set last.
+    clamped to the fleet's range, unless only other features are `adjustable`. The request's own cycle is set last.
     """
 
     def value_of(known: Row) -> str:
-        mean = double_sql(known.mean_value)
-        if known.mean_value is None or (adjustable is not None and known.feature not in adjustable):
+        low, high, mean = map(double_sql, (known.min_value, known.max_value, known.mean_value))
+        if known.mean_value is None or (adjustable is not None and known not in adjustable):
             return mean
-        amount = f"get(entries.amount, int(array_position(entries.feature, '{known.feature}')) - 1)"
-        return f"least(greatest(coalesce({amount}, {mean}), {double_sql(known.min_value)}), {double_sql(known.max_value)})"
+        amount = f"get(amounts, int(array_position(names, '{known.feature}')) - 1)"
+        return f"least(greatest(coalesce({amount}, {mean}), {low}), {high})"
 
     first, last = SCENARIO_CYCLES
-    latest_first = f"reverse(filter(overrides, entry -> {finite_sql('entry.amount')} IS NOT NULL)) AS entries"
-    return requests.selectExpr("scenario_id", "cycle", latest_first).selectExpr(
+    latest_first = f"reverse(filter(overrides, entry -> {finite_sql('entry.amount')} IS NOT NULL))"
+    usable = requests.selectExpr("*", f"{latest_first}.feature AS names", f"{latest_first}.amount AS amounts")
+    return usable.selectExpr(
         "scenario_id",
         f"least(greatest(coalesce(cycle, {DEFAULT_SCENARIO_CYCLE}), {first}), {last}) AS cycle",
         *(f"{value_of(known)} AS {known.feature}" for known in ranges if known.feature != "cycle"),
     )
+
+
+def sweep_features(scenarios: DataFrame, ranges: Sequence[Row], steps: int = 5) -> DataFrame:
+    """Each scenario once per measured `feature` and `step`, with that feature set to an `amount` along its range."""
+    swept = [known for known in ranges if known.feature != "cycle" and known.mean_value is not None]
+    stops = (
+        f"struct('{known.feature}', {step}, {double_sql(amount)})"
+        for known in swept
+        for step, amount in enumerate(np.linspace(known.min_value, known.max_value, steps))
+    )
+    variants = scenarios.select("*", F.inline(array_of(stops, "struct<feature: string, step: int, amount: double>")))
+    names = [known.feature for known in swept]
+    return variants.withColumns({name: F.expr(f"if(feature = '{name}', amount, {name})") for name in names})

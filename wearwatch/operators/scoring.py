@@ -38,13 +38,16 @@ def score_model(rows: ModelInput, model_set: ModelSet, name: str, keep: Sequence
 def score_models(rows: ModelInput, model_set: ModelSet, keep: Sequence[str] = KEY) -> DataFrame:
     """One row per input row and `model`, with its `probability` and `prediction`, in a single pass."""
     models = dict(model_set.models)
-    outputs = struct_of(**dict.fromkeys(models, DOUBLE))
-    wide = map_scaled(rows, model_set.scaler, keep, outputs, lambda x: [model.probability(x) for model in models.values()])
+
+    def compute(scaled: np.ndarray) -> list[np.ndarray]:
+        return [model.probability(scaled) for model in models.values()]
+
+    wide = map_scaled(rows, model_set.scaler, keep, struct_of(**dict.fromkeys(models, DOUBLE)), compute)
     return wide.unpivot(list(keep), list(models), "model", "probability").select("*", predicted_class())
 
 
 def band_predictions(log: DataFrame) -> DataFrame:
-    """Each logged prediction once, as a percentage, a band and a class; all null if its probability is not one."""
+    """Each logged prediction once, as a percentage, a band and a class; all null without a valid probability."""
     checked = F.when(F.col("probability").between(0, 1), F.col("probability"))
     distinct = log.groupBy("row_id", "model").agg(F.max(checked).alias("probability"))
     return distinct.select("row_id", "model", risk_percent(), risk_band(), predicted_class())

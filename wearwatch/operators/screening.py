@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.errors import InvalidInputError
-from wearwatch.functions.columns import array_of, finite_sql
+from wearwatch.functions.columns import array_of, finite_sql, spread_sql
 from wearwatch.operators.reshape import collect_summary, summarize_every
 from wearwatch.operators.segments import distinct_readings
 from wearwatch.policy import MIN_VARIANCE
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 EXPECTED_MAX_COPIES = 100
 
 MISSING = "count_if(value IS NULL) AS missing"
-VARIANCE = "var_samp(value) AS variance"
+VARIANCE = f"{spread_sql('var_samp')} AS variance"
 
 
 @dataclass(frozen=True)

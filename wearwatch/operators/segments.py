@@ -24,6 +24,7 @@ SEGMENT_KEY = ("unit_id", "segment")
 # If repeats swell any segment beyond this many rows, they are collapsed in each task before the shuffle.
 MAX_SEGMENT_ROWS = 16 << SEGMENT_BITS
 
+# Windows for tables with one row per segment, never for readings.
 OVER_UNIT = "OVER (PARTITION BY unit_id ORDER BY segment ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 OVER_SEGMENTS = "OVER (PARTITION BY unit_id ORDER BY segment)"
 
@@ -33,9 +34,19 @@ def segment(cycle: str = "cycle") -> Column:
     return F.shiftright(cycle, SEGMENT_BITS).alias("segment")
 
 
-def join_per_unit(readings: DataFrame, units: DataFrame, how: str = "inner", cycle: str = "cycle") -> DataFrame:
-    """Join readings to a narrow table with one row per unit, however long a unit's history is."""
-    return keyed.join_lookup(readings, units, ["unit_id"], segment(cycle), how)
+class UnitLookup:
+    """A narrow table with one row per unit, to be joined to readings however long a unit's history is."""
+
+    def __init__(self, units: DataFrame):
+        self._lookup = keyed.Lookup(units, ["unit_id"])
+
+    def attach(self, readings: DataFrame, how: str = "inner") -> DataFrame:
+        """The readings with their unit's columns."""
+        return self._lookup.join(readings, segment(), how)
+
+    def restrict(self, rows: DataFrame, cycle: str = "cycle") -> DataFrame:
+        """Just the rows of these units."""
+        return self._lookup.join(rows, segment(cycle), "left_semi")
 
 
 def ordered_readings(rows: DataFrame, lookback: int = 0, newest_by: Sequence[str] = ()) -> DataFrame:
@@ -95,6 +106,7 @@ def _index_of_long_units(rows: DataFrame, lookback: int) -> DataFrame:
         f"sum(readings) {OVER_SEGMENTS} AS readings_so_far",
         f"lead(segment) {OVER_SEGMENTS} AS next_segment",
     ).where("segments > 1 OR crowded")
-    within_reach = f"PARTITION BY unit_id ORDER BY readings_so_far RANGE BETWEEN CURRENT ROW AND {lookback - 1} FOLLOWING"
+    frame = f"RANGE BETWEEN CURRENT ROW AND {lookback - 1} FOLLOWING"
+    within_reach = f"PARTITION BY unit_id ORDER BY readings_so_far {frame}"
     loans = ["tail_from", f"collect_list(next_segment) OVER ({within_reach}) AS borrowers"] if lookback else []
     return index.selectExpr(*SEGMENT_KEY, "crowded", "last_cycle", *loans)

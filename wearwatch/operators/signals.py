@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.functions.columns import array_of, double_sql, rounded
+from wearwatch.functions.columns import array_of, double_sql, finite_sql, rounded, spread_sql
 from wearwatch.operators.features import history_features
 from wearwatch.operators.metrics import area_under_roc, ranked_scores
 from wearwatch.operators.reshape import collect_summary, melt, name_at, summarize
@@ -17,6 +17,9 @@ SIGNALS = ("raw", "roll_mean", "roll_std")
 # Signals that agree to this many decimals tie, whatever order their windows were summed in.
 SIGNAL_DECIMALS = 6
 
+# An operating condition is these three numbers, each rounded to a whole one.
+CONDITION = {"setting_1": "op_setting_1", "setting_2_tenths": "10 * op_setting_2", "setting_3": "op_setting_3"}
+
 
 def _signals(telemetry: DataFrame, sensors: Sequence[str], raw: Sequence[str] = ()) -> tuple[DataFrame, FeatureSet]:
     chosen = FeatureSet((), tuple(sensors))
@@ -56,8 +59,8 @@ def stealthy_units(telemetry: DataFrame, sensors: Sequence[str], sigmas: float =
     """
     features, chosen = _signals(telemetry, sensors)
     features = checkpoint(features)
-    healthy = features.where("failure = 0")
-    baseline = collect_summary(healthy, chosen.measures, "avg(value) AS mean", "stddev_samp(value) AS spread")
+    statistics = ("avg(value) AS mean", f"{spread_sql('stddev_samp')} AS spread")
+    baseline = collect_summary(features.where("failure = 0"), chosen.measures, *statistics)
 
     def count_beyond(names: Sequence[str], either_side: bool) -> Column:
         tests = ["false"]
@@ -77,20 +80,22 @@ def stealthy_units(telemetry: DataFrame, sensors: Sequence[str], sigmas: float =
     return counts.selectExpr("*", "volatile_readings > 0 AND off_level_readings = 0 AS is_stealth")
 
 
+def with_condition(readings: DataFrame) -> DataFrame:
+    """Add the `CONDITION` columns, leaving out readings that lack a setting."""
+    condition = (F.floor(F.expr(finite_sql(setting)) + 0.5) for setting in CONDITION.values())
+    return readings.withColumns(dict(zip(CONDITION, condition))).dropna(subset=list(CONDITION))
+
+
 def condition_effects(labelled: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """Healthy and near-failure sensor means within each operating condition, found by rounding the settings."""
-    condition = {
-        "setting_1": F.expr("floor(op_setting_1 + 0.5D)"),
-        "setting_2_tenths": F.expr("floor(10 * op_setting_2 + 0.5D)"),
-        "setting_3": F.expr("floor(op_setting_3 + 0.5D)"),
-    }
+    """Healthy and near-failure sensor means within each operating condition."""
+    healthy_value = "if(failure = 0, value, NULL)"
     return summarize(
-        labelled.withColumns(condition).dropna(subset=list(condition)),
+        with_condition(labelled),
         sensors,
         "count_if(failure = 0) AS healthy_readings",
         "count_if(failure = 1) AS failing_readings",
-        "avg(value) FILTER (WHERE failure = 0) AS healthy_mean",
-        "avg(value) FILTER (WHERE failure = 1) AS failing_mean",
-        "stddev_samp(value) FILTER (WHERE failure = 0) AS healthy_deviation",
-        by=list(condition),
+        f"avg({healthy_value}) AS healthy_mean",
+        "avg(if(failure = 1, value, NULL)) AS failing_mean",
+        f"{spread_sql('stddev_samp', healthy_value)} AS healthy_deviation",
+        by=list(CONDITION),
     )

@@ -15,6 +15,9 @@ FEATURES = ("cycle", *MEASURES)
 STATUS = "if(failure = 1, 'Imminent Failure (RUL <= 30)', 'Healthy (RUL > 30)') AS status"
 BAND = """CASE WHEN probability < 0.3::DOUBLE THEN 'nominal' WHEN probability < 0.7::DOUBLE THEN 'caution'
     WHEN probability IS NOT NULL THEN 'critical' END AS band"""
+CONDITION = """
+    floor(op_setting_1 + 0.5)::BIGINT AS setting_1, floor(10 * op_setting_2 + 0.5)::BIGINT AS setting_2_tenths,
+    floor(op_setting_3 + 0.5)::BIGINT AS setting_3"""
 CONFUSION = """
     count(*) FILTER (failure = 1 AND probability > 0.5) AS tp,
     count(*) FILTER (failure = 0 AND probability > 0.5) AS fp,
@@ -166,7 +169,8 @@ STEPS = {
             ordinal: parent.ordinal, threshold: parent.threshold,
             is_left: child.node_id = parent.left_id, share: child.cover / parent.cover})
         FROM paths
-        JOIN (SELECT *, unnest([left_id, right_id]) AS child_id FROM tree_nodes WHERE NOT is_leaf) parent USING (node_id)
+        JOIN (SELECT *, unnest([left_id, right_id]) AS child_id FROM tree_nodes WHERE NOT is_leaf) parent
+            USING (node_id)
         JOIN tree_nodes child ON child.node_id = child_id""",
     "conditions": """
         SELECT node_id, ordinal, product(share) AS share,
@@ -214,7 +218,8 @@ STEPS = {
     "coalitions": """
         SELECT node_id, met, known, width,
             worth * product(if(known & flag = 0, share, (met & flag != 0)::DOUBLE)) AS payoff
-        FROM (SELECT *, unnest(range(1 << width)) AS known FROM (SELECT *, unnest(range(1 << width)) AS met FROM leaves))
+        FROM (
+            SELECT *, unnest(range(1 << width)) AS known FROM (SELECT *, unnest(range(1 << width)) AS met FROM leaves))
         JOIN conditions USING (node_id)
         GROUP BY node_id, met, known, width, worth""",
     "credits": """

@@ -1,6 +1,7 @@
 """The numbers behind a fleet overview."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,10 @@ from wearwatch.operators.correlation import correlate, rank_correlations
 from wearwatch.operators.distributions import box_statistics, fleet_summary, rank_median_shifts
 from wearwatch.operators.features import feature_table_schema
 from wearwatch.operators.labels import labelled_readings
-from wearwatch.operators.screening import choose_features
+from wearwatch.operators.screening import FeatureSet, choose_features
 from wearwatch.operators.trajectories import life_trends
-from wearwatch.runtime import checkpoint, concurrently, local_table
-from wearwatch.sources.releases import publish
+from wearwatch.runtime import checkpoint, concurrently
+from wearwatch.sources.releases import Release, publish
 from wearwatch.sources.text import read_histories
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,7 @@ HEADLINES = (
     "units bigint, readings bigint, positive_rows bigint, imbalance_ratio double, kept_sensors int, "
     "shift_sensor string, median_shift double, correlated_sensor string, correlation double"
 )
+NO_SENSOR = (None, None)
 
 
 def fleet_dashboard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -35,28 +37,32 @@ def fleet_dashboard(spark: SparkSession, source: str, output: str | None = None)
     telemetry = read_histories(spark, source)
     chosen = choose_features(telemetry)
     labelled = checkpoint(labelled_readings(telemetry, chosen.sensors))
-
     with publish(spark, output) as release:
-
-        def counts() -> tuple:
-            summary = fleet_summary(labelled).collect()[0]
-            shape = (summary.readings, len(feature_table_schema(chosen)))
-            log.info("The feature table has %d rows and %d columns.", *shape)
-            release.write("table_shape", local_table(spark, [shape], "rows bigint, columns int"))
-            return summary
-
-        def largest_shift() -> tuple:
-            boxes = release.write("box_stats", box_statistics(labelled, chosen.sensors)[0])
-            medians = release.write("status_medians", rank_median_shifts(boxes, chosen.sensors))
-            compared = medians.where(F.col("sensor").isin(list(chosen.sensors[:OVERVIEW_SENSORS])))
-            return compared.orderBy("shift_rank").select("sensor", "median_shift").first() or (None, None)
-
-        def strongest_link() -> tuple:
-            matrix = release.write("correlations", correlate(labelled, [*chosen.sensors, "failure"]))
-            links = matrix.where("var_b = 'failure' AND var_a != var_b").selectExpr("var_a AS sensor", "correlation")
-            return rank_correlations(links, chosen.sensors).where("strength_rank = 1").drop("strength_rank").first() or (None, None)
-
-        summary, shift, link, _ = concurrently(
-            spark, counts, largest_shift, strongest_link, lambda: release.write("sensor_trends", life_trends(telemetry))
+        counts, shift, link, _ = concurrently(
+            spark,
+            *(partial(view, labelled, chosen, release) for view in (_counts, _largest_shift, _strongest_link)),
+            partial(release.write, "sensor_trends", life_trends(telemetry)),
         )
-        return release.write("headlines", local_table(spark, [(*summary, len(chosen.sensors), *shift, *link)], HEADLINES))
+        return release.write_rows("headlines", [(*counts, *shift, *link)], HEADLINES)
+
+
+def _counts(labelled: DataFrame, chosen: FeatureSet, release: Release) -> tuple:
+    (summary,) = fleet_summary(labelled).collect()
+    shape = (summary.readings, len(feature_table_schema(chosen)))
+    log.info("The feature table has %d rows and %d columns.", *shape)
+    release.write_rows("table_shape", [shape], "rows bigint, columns int")
+    return *summary, len(chosen.sensors)
+
+
+def _largest_shift(labelled: DataFrame, chosen: FeatureSet, release: Release) -> tuple:
+    boxes = release.write("box_stats", box_statistics(labelled, chosen.sensors))
+    medians = release.write("status_medians", rank_median_shifts(boxes, chosen.sensors))
+    compared = medians.where(F.col("sensor").isin(list(chosen.sensors[:OVERVIEW_SENSORS])))
+    return compared.orderBy("shift_rank").select("sensor", "median_shift").first() or NO_SENSOR
+
+
+def _strongest_link(labelled: DataFrame, chosen: FeatureSet, release: Release) -> tuple:
+    matrix = release.write("correlations", correlate(labelled, [*chosen.sensors, "failure"]))
+    links = matrix.where("var_b = 'failure' AND var_a != var_b").withColumnRenamed("var_a", "sensor")
+    strongest = rank_correlations(links, chosen.sensors).where("strength_rank = 1")
+    return strongest.select("sensor", "correlation").first() or NO_SENSOR

@@ -54,7 +54,8 @@ def sampled_attribution_importance(spark: SparkSession, source: str, models: str
     lives = telemetry.where(F.col("unit_id").isin(sorted({row.unit_id for row in drawn})))
     keys = local_table(spark, drawn, "unit_id bigint, cycle int")
     chosen = FeatureSet.behind(features)
-    sample = history_features(lives, chosen).select(*KEY, *chosen.measures).join(F.broadcast(keys), list(KEY), "left_semi")
+    readings = history_features(lives, chosen).select(*KEY, *chosen.measures)
+    sample = readings.join(F.broadcast(keys), list(KEY), "left_semi")
     means = explain.mean_attributions(explain.attribute(sample, model_set, "boosted", keep=()), features)
     return means.selectExpr("feature", "int(explained) AS sampled", "mean_abs_phi")
 
@@ -72,4 +73,5 @@ def top_drivers(spark: SparkSession, source: str, models: str | None = None) ->
     """Count which feature dominates each of the boosted model's predictions, by class and direction."""
     model_set = load_models(spark, models or source, ["boosted"])
     readings = history_inputs(spark, source, model_set)
-    return explain.count_top_features(explain.diagnose(readings, model_set, "boosted", "boosted", ["unit_id", "failure"]))
+    diagnoses = explain.diagnose(readings, model_set, "boosted", "boosted", ["unit_id", "failure"])
+    return explain.count_top_features(diagnoses)

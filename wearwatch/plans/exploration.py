@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wearwatch.operators import correlation, distributions, signals, trajectories
 from wearwatch.operators.labels import labelled_readings
 from wearwatch.operators.screening import choose_features
+from wearwatch.runtime import checkpoint
 from wearwatch.schema import SETTINGS
 from wearwatch.sources.releases import publish
 from wearwatch.sources.text import read_histories
 
 
-def _kept_sensor_readings(spark: SparkSession, source: str, also: Sequence[str] = ()) -> tuple[DataFrame, Sequence[str]]:
+def _kept_sensor_readings(
+    spark: SparkSession, source: str, also: Sequence[str] = ()
+) -> tuple[DataFrame, Sequence[str]]:
     """The labelled readings of the sensors that survive screening, and those sensors."""
     telemetry = read_histories(spark, source)
     sensors = choose_features(telemetry).sensors
@@ -36,9 +39,12 @@ def sensor_readings_long(spark: SparkSession, source: str) -> DataFrame:
 
 def sensor_box_stats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Give exact quartiles, whiskers and outlier counts per kept sensor and class, and publish the outliers."""
-    boxes, outliers = distributions.box_statistics(*_kept_sensor_readings(spark, source))
+    labelled, sensors = _kept_sensor_readings(spark, source)
+    labelled = checkpoint(labelled)
     with publish(spark, output) as release:
-        return release.write_all(box_stats=boxes, outliers=outliers)["box_stats"]
+        boxes = release.write("box_stats", distributions.box_statistics(labelled, sensors))
+        release.write("outliers", distributions.outlying_readings(labelled, sensors, boxes))
+    return boxes
 
 
 def approx_sensor_quartiles(spark: SparkSession, source: str) -> DataFrame:

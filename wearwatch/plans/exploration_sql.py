@@ -1,6 +1,6 @@
 """The results of the exploration jobs and of the fleet overview, stated in DuckDB's SQL."""
 
-from wearwatch.plans.common_sql import STATUS, auc_of, each, statement, to_long
+from wearwatch.plans.common_sql import CONDITION, STATUS, auc_of, each, statement, to_long
 from wearwatch.schema import SENSORS
 
 CLASS_SHARES = statement("""
@@ -72,9 +72,8 @@ FLEET_HEADLINES = statement(
     closest_link=f"FROM ({_LINKS}) WHERE strength_rank = 1",
 )
 
-CONDITION_EFFECTS = statement("""
-    SELECT floor(op_setting_1 + 0.5)::BIGINT AS setting_1, floor(10 * op_setting_2 + 0.5)::BIGINT AS setting_2_tenths,
-        floor(op_setting_3 + 0.5)::BIGINT AS setting_3, sensor,
+CONDITION_EFFECTS = statement(f"""
+    SELECT {CONDITION}, sensor,
         count(*) FILTER (failure = 0) AS healthy_readings, count(*) FILTER (failure = 1) AS failing_readings,
         avg(value) FILTER (failure = 0) AS healthy_mean, avg(value) FILTER (failure = 1) AS failing_mean,
         stddev_samp(value) FILTER (failure = 0) AS healthy_deviation

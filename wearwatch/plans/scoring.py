@@ -4,6 +4,8 @@
 The stored feature list decides which features are built. Nothing is screened or refitted.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from wearwatch.operators.features import HAS_KEY, history_features, live_feature
 from wearwatch.operators.metrics import ranked_scores, roc_points, scorecard
 from wearwatch.operators.scoring import score_model, score_models
 from wearwatch.operators.screening import FeatureSet
+from wearwatch.operators.signals import CONDITION, with_condition
 from wearwatch.policy import RANK_DECIMALS
-from wearwatch.schema import KEY
+from wearwatch.schema import KEY, SETTINGS
 from wearwatch.sources.model_store import load_all_models, load_models, save_models
 from wearwatch.sources.releases import publish
 from wearwatch.sources.tables import read_table
@@ -47,7 +50,9 @@ def score_network_models(spark: SparkSession, source: str, models: str | None =
     return score_models(history_inputs(spark, source, model_set), model_set)
 
 
-def evaluate_saved_models(spark: SparkSession, source: str, output: str | None = None, models: str | None = None) -> DataFrame:
+def evaluate_saved_models(
+    spark: SparkSession, source: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
     """Measure the stored classifiers on labelled histories they have never seen, and publish their ROC points."""
     model_set = load_all_models(spark, models or source)
     scored = score_models(history_inputs(spark, source, model_set), model_set, ["failure"])
@@ -57,6 +62,16 @@ def evaluate_saved_models(spark: SparkSession, source: str, output: str | None =
         return release.write_all(scorecards=cards, roc_points=roc_points(ranked))["scorecards"]
 
 
+def metrics_by_condition(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
+    """Measure the boosted model within each operating condition, to see whether any of them masks wear from it."""
+    model_set = load_models(spark, models or source, ["boosted"])
+    chosen = replace(FeatureSet.behind(model_set.scaler.features), settings=SETTINGS)
+    readings = history_features(read_histories(spark, source), chosen)
+    scored = with_condition(score_model(readings, model_set, "boosted", ["failure", *SETTINGS]))
+    ranked = ranked_scores(scored.withColumn("probability", rounded("probability", RANK_DECIMALS)), list(CONDITION))
+    return scorecard(ranked, list(CONDITION)).withColumnRenamed("scored", "readings")
+
+
 def risk_by_remaining_life(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Check the warning horizon: show how the boosted model's risk climbs over the last hundred cycles."""
     model_set = load_models(spark, models or source, ["boosted"])
@@ -64,13 +79,16 @@ def risk_by_remaining_life(spark: SparkSession, source: str, models: str | None
 
 
 def warning_lead_time(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
-    """Replay the boosted model over each failed unit's life: how early would it have warned, and how often too early?"""
+    """Replay the boosted model over each failed unit's life to see how early it warns, and how often too early."""
     model_set = load_models(spark, models or source, ["boosted"])
-    return first_warnings(score_model(history_inputs(spark, source, model_set), model_set, "boosted", [*KEY, "last_cycle"]))
+    readings = history_inputs(spark, source, model_set)
+    return first_warnings(score_model(readings, model_set, "boosted", [*KEY, "last_cycle"]))
 
 
-def reload_and_score_models(spark: SparkSession, source: str, output: str | None = None, models: str | None = None) -> DataFrame:
-    """Deploy the models to a folder, load them from there alone, and give each one's verdict on every unit in service."""
+def reload_and_score_models(
+    spark: SparkSession, source: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
+    """Deploy the models to a folder, load them from there alone, and give their verdicts on each unit in service."""
     with publish(spark, output) as release:
         save_models(release, load_all_models(spark, models or source))
     deployed = load_all_models(spark, release.path)
@@ -78,7 +96,9 @@ def reload_and_score_models(spark: SparkSession, source: str, output: str | None
     return verdicts.select("unit_id", "model", "cycle", "probability", "prediction")
 
 
-def diagnose_live_units(spark: SparkSession, source: str, output: str | None = None, models: str | None = None) -> DataFrame:
+def diagnose_live_units(
+    spark: SparkSession, source: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
     """Score, band and explain every current reading of the units in service with the boosted model.
 
     Publishes the diagnoses, and a quarantine of the messages that name no unit or no cycle.

@@ -1,6 +1,6 @@
 """The scores of the stored models, stated in DuckDB's SQL."""
 
-from wearwatch.plans.common_sql import BAND, CONFUSION, MACRO_F1, auc_of, models, statement
+from wearwatch.plans.common_sql import BAND, CONDITION, CONFUSION, MACRO_F1, auc_of, models, statement
 
 _ALL_MODELS = models("logistic", "tree", "forest", "boosted", "mlp")
 _VERDICT = "probability, (probability > 0.5)::INT AS prediction"
@@ -24,6 +24,17 @@ SCORECARDS = statement(
     judged="SELECT model, failure, round(probability, 9) AS probability FROM numbered JOIN all_scores USING (row_no)",
 )
 
+_CONDITION = "setting_1, setting_2_tenths, setting_3"
+
+CONDITION_SCORECARDS = statement(
+    f"""
+    SELECT * EXCLUDE (positives, negatives)
+    FROM (SELECT {_CONDITION}, count(*) AS readings, {CONFUSION}, {MACRO_F1} FROM judged GROUP BY {_CONDITION})
+    JOIN ({auc_of("judged", _CONDITION)}) USING ({_CONDITION})""",
+    judged=f"""
+    SELECT {CONDITION}, failure, round(probability, 9) AS probability FROM numbered JOIN tree_scores USING (row_no)""",
+)
+
 RISK_PROFILE = statement(f"""
     SELECT least(rul, 100) AS cycles_left, count(*) AS readings, avg(probability) AS mean_probability,
         count(*) FILTER (band = 'nominal') AS nominal, count(*) FILTER (band = 'caution') AS caution,

@@ -42,7 +42,8 @@ def validation_holdout(spark: SparkSession, source: str) -> DataFrame:
     """Hold out a fifth of the train rows for stopping and ranking network fits: 'fit', 'validation' or 'test'."""
     split = stratified_split(spark, source)
     held_out = is_held_out(split.where("subset = 'train'"))
-    return split.withColumn("subset", F.when(F.col("subset") == "test", "test").when(held_out, "validation").otherwise("fit"))
+    subset = F.when(F.col("subset") == "test", "test").when(held_out, "validation").otherwise("fit")
+    return split.withColumn("subset", subset)
 
 
 def sample_test_rows(spark: SparkSession, source: str) -> DataFrame:

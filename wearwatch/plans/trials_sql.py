@@ -29,7 +29,8 @@ SCORE_HEATMAP = statement(
         avg(mean_test_score) AS mean_score
     FROM (
         FROM trials WHERE hidden_layers IS NOT NULL AND learning_rate + dropout_rate + mean_test_score IS NOT NULL
-        QUALIFY dropout_rate = first(dropout_rate) OVER (PARTITION BY search_id ORDER BY mean_test_score DESC, trial_id))
+        QUALIFY dropout_rate =
+            first(dropout_rate) OVER (PARTITION BY search_id ORDER BY mean_test_score DESC, trial_id))
     GROUP BY ALL""",
     trials=_TRIALS,
 )
@@ -37,7 +38,8 @@ SCORE_HEATMAP = statement(
 LAYER_CODES = statement(
     """
     SELECT trial_id, search_id, hidden_layers,
-        if(first_use IS NULL, NULL, dense_rank() OVER (PARTITION BY search_id ORDER BY first_use) - 1)::INT AS layer_code
+        if(first_use IS NULL, NULL, dense_rank() OVER (PARTITION BY search_id ORDER BY first_use) - 1)::INT
+            AS layer_code
     FROM (
         SELECT *, min(trial_id) FILTER (hidden_layers IS NOT NULL) OVER same_layers AS first_use
         FROM trials WINDOW same_layers AS (PARTITION BY search_id, hidden_layers))""",

@@ -1,12 +1,15 @@
 """Answering what-if requests in bulk: how risky is an average unit at this cycle, with these features changed?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from wearwatch.functions.columns import risk_band
+from wearwatch.models.model_set import ModelSet
 from wearwatch.operators.explain import diagnose, waterfall
-from wearwatch.operators.scenarios import fleet_ranges, scenario_features
+from wearwatch.operators.scenarios import RANGE_SCHEMA, fleet_ranges, scenario_features, sweep_features
+from wearwatch.operators.scoring import score_model
 from wearwatch.operators.screening import FeatureSet
 from wearwatch.plans.explanation import feature_importance
-from wearwatch.runtime import concurrently, local_table
+from wearwatch.runtime import concurrently
 from wearwatch.sources.model_store import load_models
 from wearwatch.sources.releases import publish
 from wearwatch.sources.tables import read_table
@@ -17,6 +20,23 @@ def _requests(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "scenarios").dropDuplicates(["scenario_id"])
 
 
+def model_ranges(spark: SparkSession, source: str, model_set: ModelSet) -> list[Row]:
+    """The range and mean in the histories of each feature that the models take."""
+    return fleet_ranges(read_histories(spark, source), FeatureSet.behind(model_set.scaler.features))
+
+
+def _ranges_and_shortlist(
+    spark: SparkSession, source: str, models: str, model_set: ModelSet
+) -> tuple[list[Row], list[Row]]:
+    """The ranges of all features, and of just those that a request may adjust."""
+    ranges, important = concurrently(
+        spark,
+        lambda: model_ranges(spark, source, model_set),
+        lambda: {row.feature for row in feature_importance(spark, models).where("is_adjustable").collect()},
+    )
+    return ranges, [known for known in ranges if known.feature in important]
+
+
 def build_scenarios(spark: SparkSession, source: str) -> DataFrame:
     """Turn requests into full feature rows: fleet means, with the requested features changed within their range."""
     return scenario_features(_requests(spark, source), fleet_ranges(read_histories(spark, source)))
@@ -25,32 +45,37 @@ def build_scenarios(spark: SparkSession, source: str) -> DataFrame:
 def attribution_waterfall(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Walk each scenario from the forest's base value to its prediction, largest contribution first."""
     model_set = load_models(spark, models or source, ["forest"])
-    ranges = fleet_ranges(read_histories(spark, source), FeatureSet.behind(model_set.scaler.features))
-    return waterfall(scenario_features(_requests(spark, source), ranges), model_set, "forest", ["scenario_id"])
+    scenarios = scenario_features(_requests(spark, source), model_ranges(spark, source, model_set))
+    return waterfall(scenarios, model_set, "forest", ["scenario_id"])
 
 
-def whatif_diagnosis(spark: SparkSession, source: str, output: str | None = None, models: str | None = None) -> DataFrame:
+def whatif_diagnosis(
+    spark: SparkSession, source: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
     """Give each request its risk by the boosted model, and the feature that weighs most in the forest's view of it.
 
     Only the boosted model's five most important features can be adjusted. Publishes those with their ranges, the
     diagnoses, and each scenario's waterfall.
     """
     model_set = load_models(spark, models or source, ["boosted", "forest"])
-    ranges, shortlist = concurrently(
-        spark,
-        lambda: fleet_ranges(read_histories(spark, source), FeatureSet.behind(model_set.scaler.features)),
-        lambda: feature_importance(spark, models or source).where("is_adjustable").collect(),
-    )
-    adjustable = {row.feature for row in shortlist}
-    limits = local_table(
-        spark,
-        [known for known in ranges if known.feature in adjustable],
-        "feature string, ordinal int, min_value double, max_value double, mean_value double",
-    )
+    ranges, adjustable = _ranges_and_shortlist(spark, source, models or source, model_set)
     scenarios = scenario_features(_requests(spark, source), ranges, adjustable)
     with publish(spark, output) as release:
+        release.write_rows("adjustable_features", adjustable, RANGE_SCHEMA)
         return release.write_all(
             diagnoses=diagnose(scenarios, model_set, "boosted", "forest", ["scenario_id", "cycle"]),
             waterfalls=waterfall(scenarios, model_set, "forest", ["scenario_id"]),
-            adjustable_features=limits.coalesce(1),
         )["diagnoses"]
+
+
+def whatif_sensitivity(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
+    """Show how each request's risk would move if one adjustable feature went through its whole range.
+
+    Each of the five features takes five even steps from the fleet's minimum to its maximum while the others stay as
+    requested, which tells how near a scenario is to the next risk band.
+    """
+    model_set = load_models(spark, models or source, ["boosted"])
+    ranges, adjustable = _ranges_and_shortlist(spark, source, models or source, model_set)
+    swept = sweep_features(scenario_features(_requests(spark, source), ranges, adjustable), adjustable)
+    scored = score_model(swept, model_set, "boosted", ["scenario_id", "feature", "step", "amount"])
+    return scored.select("*", risk_band())

@@ -1,13 +1,14 @@
 """The answers to what-if requests, stated in DuckDB's SQL."""
 
-from wearwatch.plans.common_sql import BAND, models, statement
+from wearwatch.plans.common_sql import BAND, MEASURES, each, models, statement
 
 SCENARIO_FEATURES = statement("SELECT * FROM scenario_features")
 
 WATERFALLS = statement(
     """
     SELECT scenario_id, step, feature, phi, end_value - phi AS start_value, end_value
-    FROM (SELECT *, (FROM baseline) + sum(phi) OVER (PARTITION BY scenario_id ORDER BY step) AS end_value FROM moves)""",
+    FROM (
+        SELECT *, (FROM baseline) + sum(phi) OVER (PARTITION BY scenario_id ORDER BY step) AS end_value FROM moves)""",
     model_rows="FROM scenario_features",
     applied=models("forest"),
     moves="""
@@ -31,3 +32,16 @@ _CAUSES = "SELECT scenario_id, top_feature, contribution, direction FROM numbere
 SCENARIO_DIAGNOSES = f"""
     SELECT * FROM ({statement(_RISKS, **_SHORTLISTED)})
     JOIN ({statement(_CAUSES, **_SHORTLISTED, applied=models("forest"))}) USING (scenario_id)"""
+
+SWEPT_RISKS = statement(
+    f"SELECT scenario_id, swept AS feature, step, amount, probability, {BAND} FROM numbered NATURAL JOIN tree_scores",
+    adjustable=_SHORTLISTED["adjustable"],
+    model_rows=f"""
+    SELECT * REPLACE ({each("if(swept = '{0}', amount, {0}) AS {0}", MEASURES)})
+    FROM (
+        SELECT *, unnest((
+            SELECT list({{swept: feature, step: step, amount: min_value + (max_value - min_value) * step / 4}})
+            FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS step FROM fleet_ranges SEMI JOIN adjustable USING (feature))
+            WHERE feature != 'cycle' AND mean_value IS NOT NULL), recursive := true)
+        FROM scenario_features)""",
+)

@@ -20,8 +20,8 @@ from wearwatch.schema import TABLES
 from wearwatch.sources import files
 from wearwatch.sources.releases import Release, data_folder, table_path
 
-# Models are sent to every task, so their tables may not outgrow this many rows (some 300 MB of tree nodes).
-MAX_MODEL_ROWS = 4_000_000
+# Models are sent to every task, so their tables may not outgrow this many rows (some 700 MB of tree nodes).
+MAX_MODEL_ROWS = 10_000_000
 
 
 def model_tables(spark: SparkSession, model_set: ModelSet) -> dict[str, DataFrame]:
@@ -87,7 +87,9 @@ def _collect(spark: SparkSession, folder: str, table: str, names: list[str]) ->
     if not files.exists(spark, path):
         return to_arrow_schema(TABLES[table]).empty_table()
     rows = spark.read.schema(TABLES[table]).parquet(path)
-    collected = collect_within(rows.where(F.col("model").isin(names)) if "model" in rows.columns else rows, MAX_MODEL_ROWS)
+    if "model" in rows.columns:
+        rows = rows.where(F.col("model").isin(names))
+    collected = collect_within(rows, MAX_MODEL_ROWS)
     if collected is None:
         raise InvalidInputError(f"{path} has over {MAX_MODEL_ROWS:,} rows, too many to send to every task.")
     if incomplete := [name for name in collected.column_names if collected[name].null_count]:

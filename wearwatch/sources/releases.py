@@ -6,7 +6,7 @@ changes nothing, and no job ever has to delete or rename a file.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.errors import MissingInputError
-from wearwatch.runtime import concurrently, scratch_folder
+from wearwatch.runtime import concurrently, local_table, scratch_folder
 from wearwatch.sources import files
 
 MARKERS = "_committed"
@@ -39,6 +39,10 @@ class Release:
         rows.write.parquet(table_path(self.path, table))
         return self.spark.read.schema(rows.schema).parquet(table_path(self.path, table))
 
+    def write_rows(self, table: str, rows: Iterable[Sequence], schema: str) -> DataFrame:
+        """Write a few summary rows as one file and return them as read back."""
+        return self.write(table, local_table(self.spark, rows, schema).coalesce(1))
+
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write several tables side by side and return them as read back."""
         written = concurrently(self.spark, *(partial(self.write, table, rows) for table, rows in tables.items()))

@@ -1,11 +1,13 @@
 """Telemetry as delivered: headerless text files with 26 numbers to a line."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearwatch.errors import MissingInputError
 from wearwatch.operators.keyed import broadcast_if_small
-from wearwatch.operators.parsing import delivered_readings, judge_lines, valid_readings
+from wearwatch.operators.parsing import delivered_readings, invalid_lines, judge_lines, valid_readings
 from wearwatch.runtime import checkpoint
 from wearwatch.schema import CHANNELS, KEY
 from wearwatch.sources import files
@@ -68,4 +70,7 @@ def read_histories(spark: SparkSession, source: str) -> DataFrame:
     path = locate(spark, source, "telemetry")
     if is_parquet(spark, path):
         return read_table(spark, source, "telemetry")
-    return checkpoint(delivered_readings(judge_lines(read_numbered_lines(spark, path))).select(*KEY, *CHANNELS))
+    judged = judge_lines(read_numbered_lines(spark, path))
+    if skipped := invalid_lines(judged).count():
+        warnings.warn(f"Skipping {skipped} invalid lines in {path}; the rejected_lines job lists them.", stacklevel=2)
+    return checkpoint(delivered_readings(judged).select(*KEY, *CHANNELS))

@@ -41,7 +41,7 @@ def read_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataF
 
 
 def run_feed(stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
-    """Hand each micro-batch of new or changed rows to `store` with its batch id, resuming from the folder's last run."""
+    """Hand each micro-batch of new or changed rows to `store` with its batch id, resuming where it left off."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
     with _state_on_disk(stream.sparkSession):

@@ -1,5 +1,7 @@
 """Taking in delivered lines and live messages as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,18 +29,21 @@ def stream_ingest_lines(spark: SparkSession, source: str, output: str | None = N
     """Append valid lines to `readings` and invalid ones to a `quarantine`, and account for every line of every file."""
     output = output or scratch_folder(spark, "output")
     feed = read_feed(spark, source, "telemetry_lines", pace)
-    tables = {name: StoredTable(spark, files.join(output, name), rows.schema) for name, rows in _sort_lines(feed).items()}
+    tables = {
+        name: StoredTable(spark, files.join(output, name), rows.schema) for name, rows in _sort_lines(feed).items()
+    }
 
     def store(lines: DataFrame, batch: int) -> None:
-        parts = _sort_lines(lines)
-        concurrently(spark, *(lambda name=name: tables[name].merge(parts[name], batch) for name in tables))
+        concurrently(spark, *(partial(tables[name].merge, rows, batch) for name, rows in _sort_lines(lines).items()))
 
     run_feed(feed, store, output, pace)
     counts = tables["line_counts"].read()
     return counts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
 
 
-def stream_upsert_readings(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_upsert_readings(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep a table of current readings up to date from a feed with repeats, corrections and late messages.
 
     The message received last wins, and `versions` counts the distinct messages about a reading. Messages that name no

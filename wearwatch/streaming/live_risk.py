@@ -1,19 +1,20 @@
 """Features, risk and alerts of the units in service, revised as late and corrected messages arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.functions.columns import risk_band, risk_percent
 from wearwatch.operators.alerts import critical_runs
 from wearwatch.operators.scoring import score_model
 from wearwatch.operators.screening import FeatureSet
-from wearwatch.operators.segments import join_per_unit
 from wearwatch.runtime import scratch_folder
 from wearwatch.schema import BIGINT, BOOLEAN, DOUBLE, INT, KEY, STRING, struct_of
 from wearwatch.sources import files
 from wearwatch.sources.model_store import load_models
 from wearwatch.sources.stored_table import StoredTable
 from wearwatch.streaming.feed import Pace, read_feed, run_feed
-from wearwatch.streaming.message_log import MessageLog
+from wearwatch.streaming.message_log import log_batch
 
 ALL_SENSORS = FeatureSet(settings=())
 ALERT_KEY = ["unit_id", "first_cycle"]
@@ -21,17 +22,21 @@ ALERT_KEY = ["unit_id", "first_cycle"]
 FEATURES = struct_of(unit_id=BIGINT, cycle=INT, **dict.fromkeys(ALL_SENSORS.measures, DOUBLE))
 STATUS = struct_of(unit_id=BIGINT, readings=BIGINT, cycle=INT, probability=DOUBLE, percent=DOUBLE, band=STRING)
 SCORES = struct_of(unit_id=BIGINT, cycle=INT, probability=DOUBLE)
-ALERTS = struct_of(unit_id=BIGINT, first_cycle=INT, last_cycle=INT, readings=BIGINT, peak_probability=DOUBLE, is_open=BOOLEAN)
+ALERTS = struct_of(
+    unit_id=BIGINT, first_cycle=INT, last_cycle=INT, readings=BIGINT, peak_probability=DOUBLE, is_open=BOOLEAN
+)
 
 
-def stream_rolling_features(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_rolling_features(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Maintain every current reading's rolling sensor features; a late or corrected one revises the 19 after it."""
     output = output or scratch_folder(spark, "output")
-    log, features = MessageLog(spark, output), StoredTable(spark, files.join(output, "features"), FEATURES, KEY)
+    features = StoredTable(spark, files.join(output, "features"), FEATURES, KEY)
 
-    def store(messages: DataFrame, batch: int) -> None:
-        log.append(messages, batch)
-        features.merge(log.revised_features(batch, ALL_SENSORS), batch)
+    def store(messages: DataFrame, number: int) -> None:
+        batch = log_batch(spark, output, messages, number)
+        features.merge(batch.revised_features(ALL_SENSORS), number)
 
     run_feed(read_feed(spark, source, "live_readings", pace), store, output, pace)
     return features.read()
@@ -44,12 +49,12 @@ def stream_unit_risk(
     output = output or scratch_folder(spark, "output")
     model_set = load_models(spark, models or source, ["boosted"])
     chosen = FeatureSet.behind(model_set.scaler.features)
-    log, board = MessageLog(spark, output), StoredTable(spark, files.join(output, "status"), STATUS, ["unit_id"])
+    board = StoredTable(spark, files.join(output, "status"), STATUS, ["unit_id"])
 
-    def store(messages: DataFrame, batch: int) -> None:
-        log.append(messages, batch)
-        latest = score_model(log.latest_features(batch, chosen), model_set, "boosted")
-        board.merge(latest.join(log.count_readings(batch), "unit_id").select("*", risk_percent(), risk_band()), batch)
+    def store(messages: DataFrame, number: int) -> None:
+        batch = log_batch(spark, output, messages, number)
+        latest = score_model(batch.latest_features(chosen), model_set, "boosted")
+        board.merge(latest.join(batch.count_readings(), "unit_id").select("*", risk_percent(), risk_band()), number)
 
     run_feed(read_feed(spark, source, "live_readings", pace), store, output, pace)
     return board.read()
@@ -62,19 +67,15 @@ def stream_critical_alerts(
     output = output or scratch_folder(spark, "output")
     model_set = load_models(spark, models or source, ["boosted"])
     chosen = FeatureSet.behind(model_set.scaler.features)
-    log, scores = MessageLog(spark, output), StoredTable(spark, files.join(output, "scores"), SCORES, KEY)
+    scores = StoredTable(spark, files.join(output, "scores"), SCORES, KEY)
     alerts = StoredTable(spark, files.join(output, "alerts"), ALERTS, ALERT_KEY)
 
-    def store(messages: DataFrame, batch: int) -> None:
-        log.append(messages, batch)
-        scores.merge(score_model(log.revised_features(batch, chosen), model_set, "boosted"), batch)
-        if not alerts.exists(before=batch):
-            alerts.merge(critical_runs(scores.read()), batch)
-            return
-        units = log.touched_units(batch)
-        standing = critical_runs(join_per_unit(scores.read(), units, "left_semi"))
-        raised = join_per_unit(alerts.read(before=batch), units, "left_semi", cycle="first_cycle")
-        alerts.merge(standing, batch, withdrawn=raised.join(standing, ALERT_KEY, "left_anti"))
+    def store(messages: DataFrame, number: int) -> None:
+        batch = log_batch(spark, output, messages, number)
+        scores.merge(score_model(batch.revised_features(chosen), model_set, "boosted"), number)
+        standing = critical_runs(scores.read(only=batch.units.restrict))
+        raised = alerts.read(before=number, only=partial(batch.units.restrict, cycle="first_cycle"))
+        alerts.merge(standing, number, withdrawn=raised.join(standing, ALERT_KEY, "left_anti"))
 
     run_feed(read_feed(spark, source, "live_readings", pace), store, output, pace)
     return alerts.read()

@@ -5,6 +5,8 @@ needed again. As streaming state that would be one ever-growing value per unit.
 and each micro-batch runs the batch operators, which split long units, on just the stretch that it touches.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from wearwatch.operators.feature_rows import FeatureRows
 from wearwatch.operators.features import HAS_KEY, live_features, rolling_stats
 from wearwatch.operators.keyed import newest_per_key
 from wearwatch.operators.screening import FeatureSet
-from wearwatch.operators.segments import join_per_unit
+from wearwatch.operators.segments import UnitLookup
 from wearwatch.policy import ROLLING_WINDOW
 from wearwatch.schema import BIGINT, CHANNEL_TYPES, INT, KEY, MESSAGE_ORDER, TIMESTAMP, mean_column, struct_of
 from wearwatch.sources import files
@@ -21,45 +23,56 @@ from wearwatch.sources.stored_table import StoredTable
 MESSAGES = struct_of(unit_id=BIGINT, cycle=INT, received_at=TIMESTAMP, message_id=BIGINT, **CHANNEL_TYPES)
 
 
-class MessageLog:
-    """Per micro-batch, the newest message about each reading that it named."""
+def log_batch(spark: SparkSession, output: str, messages: DataFrame, number: int) -> "LoggedBatch":
+    """Add to the log a micro-batch's newest message about each reading that it names."""
+    log = StoredTable(spark, files.join(output, "messages"), MESSAGES)
+    log.merge(newest_per_key(messages.where(HAS_KEY).selectExpr(*MESSAGES.names), KEY, MESSAGE_ORDER), number)
+    return LoggedBatch(log, number)
+
 
-    def __init__(self, spark: SparkSession, output: str):
-        self._table = StoredTable(spark, files.join(output, "messages"), MESSAGES)
+class LoggedBatch:
+    """What the latest micro-batch in the log changes."""
 
-    def append(self, messages: DataFrame, batch: int) -> None:
-        """Store a micro-batch, without the messages that name no unit or no cycle."""
-        self._table.merge(newest_per_key(messages.where(HAS_KEY).selectExpr(*MESSAGES.names), KEY, MESSAGE_ORDER), batch)
+    def __init__(self, log: StoredTable, number: int):
+        self._log, self._number = log, number
+        self._messages = log.read_changes(number)
 
-    def touched_units(self, batch: int) -> DataFrame:
-        """The units that the batch named, each with the lowest cycle that it named `since`."""
-        return self._table.read_changes(batch).groupBy("unit_id").agg(F.min("cycle").alias("since"))
+    @cached_property
+    def units(self) -> UnitLookup:
+        """The units that the batch names, each with the lowest cycle that it names, `since`."""
+        return UnitLookup(self._messages.groupBy("unit_id").agg(F.min("cycle").alias("since")))
 
-    def revised_features(self, batch: int, chosen: FeatureSet) -> DataFrame:
+    def revised_features(self, chosen: FeatureSet) -> DataFrame:
         """The current features of every reading whose window holds a message of the batch that is now current."""
         # Rolling the flag like a sensor tells whether a window holds a new reading.
-        stats = rolling_stats(self._context(batch), [*chosen.sensors, "is_new"], chosen.settings, MESSAGE_ORDER)
+        stats = rolling_stats(self._context(), [*chosen.sensors, "is_new"], chosen.settings, MESSAGE_ORDER)
         new_share = mean_column("is_new")
         return stats.select(*KEY, *chosen.measures, new_share).where(F.col(new_share) > 0).drop(new_share)
 
-    def latest_features(self, batch: int, chosen: FeatureSet) -> FeatureRows:
-        """The current features of each touched unit's highest cycle."""
-        return live_features(self._context(batch, latest_only=True), chosen, latest_only=True)
+    def latest_features(self, chosen: FeatureSet) -> FeatureRows:
+        """The current features of each named unit's highest cycle."""
+        return live_features(self._context(latest_only=True), chosen, latest_only=True)
 
-    def count_readings(self, batch: int) -> DataFrame:
-        """How many current readings each touched unit has."""
-        keys = join_per_unit(self._table.read().select(*KEY), self.touched_units(batch), "left_semi")
-        return keys.distinct().groupBy("unit_id").agg(F.count("*").alias("readings"))
+    def count_readings(self) -> DataFrame:
+        """How many current readings each named unit has."""
+        keys = self._log.read(only=self.units.restrict).select(*KEY).distinct()
+        return keys.groupBy("unit_id").agg(F.count("*").alias("readings"))
 
-    def _context(self, batch: int, latest_only: bool = False) -> DataFrame:
+    def _context(self, latest_only: bool = False) -> DataFrame:
         """The batch's messages, and the earlier ones that share a window with them or with a unit's latest reading."""
-        arrived = self._table.read_changes(batch).withColumn("is_new", F.lit(1.0))
-        if not self._table.exists(before=batch):
+        arrived = self._messages.withColumn("is_new", F.lit(1.0))
+        if not self._log.exists(before=self._number):
             return arrived
-        known = join_per_unit(self._table.read(before=batch), self.touched_units(batch))
-        in_reach = F.lit(False) if latest_only else F.expr("cycle >= since")
-        # Spark applies a limit on a rank within each task first, so only a window's worth per unit is shuffled.
-        recency = F.dense_rank().over(Window.partitionBy("unit_id").orderBy(F.desc("cycle")))
-        lead_in = known.where(~in_reach).withColumn("recency", recency).where(f"recency <= {ROLLING_WINDOW}")
-        earlier = known.where(in_reach).unionByName(lead_in.drop("recency"))
+        known = self.units.attach(self._log.read(before=self._number))
+        may_change = F.lit(False) if latest_only else F.expr("cycle >= since")
+        earlier = known.where(may_change).unionByName(last_window(known.where(~may_change)))
         return arrived.unionByName(earlier.drop("since").withColumn("is_new", F.lit(0.0)))
+
+
+def last_window(messages: DataFrame) -> DataFrame:
+    """The messages about each unit's 20 highest cycles.
+
+    Spark applies a limit on a rank within each task first, so a task shuffles only a window's worth of any unit.
+    """
+    recency = F.dense_rank().over(Window.partitionBy("unit_id").orderBy(F.desc("cycle")))
+    return messages.withColumn("recency", recency).where(F.col("recency") <= ROLLING_WINDOW).drop("recency")

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from wearwatch.functions.columns import risk_band, risk_percent
 from wearwatch.operators.metrics import MACRO_F1, confusion_counts, row_loss, usable_predictions
 from wearwatch.operators.reshape import summarize
-from wearwatch.operators.scenarios import fleet_ranges, scenario_features
+from wearwatch.operators.scenarios import scenario_features
 from wearwatch.operators.scoring import score_model
-from wearwatch.operators.screening import MISSING, VARIANCE, FeatureSet, verdict
+from wearwatch.operators.screening import MISSING, VARIANCE, verdict
+from wearwatch.plans.whatif import model_ranges
 from wearwatch.schema import SENSORS
 from wearwatch.sources.model_store import load_models
-from wearwatch.sources.text import read_histories
 from wearwatch.streaming.feed import Pace, maintain, read_feed
 
 
-def stream_daily_sensor_health(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_daily_sensor_health(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Screen the live feed's sensors day by day, to spot those that drop out or freeze. Each message counts once."""
     messages = read_feed(spark, source, "live_readings", pace).where("recorded_at IS NOT NULL")
     values = messages.selectExpr("message_id", "date(recorded_at) AS recorded_day", *SENSORS)
@@ -37,7 +39,7 @@ def stream_scenario_scores(
 ) -> DataFrame:
     """Answer each what-if request once, however often it is sent, with the boosted model's risk."""
     model_set = load_models(spark, models or source, ["boosted"])
-    ranges = fleet_ranges(read_histories(spark, source), FeatureSet.behind(model_set.scaler.features))
+    ranges = model_ranges(spark, source, model_set)
     requests = read_feed(spark, source, "scenarios", pace).dropDuplicates(["scenario_id"])
     scored = score_model(scenario_features(requests, ranges), model_set, "boosted", ["scenario_id", "cycle"])
     return maintain(scored.select("*", risk_percent(), risk_band()), "answers", [], output, pace)
