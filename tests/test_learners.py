@@ -65,8 +65,8 @@ def auc(failure, scores) -> float:
 
 
 def test_logistic_reaches_the_minimum_of_its_stated_objective(data, train):
-    model, objective = Logistic(tolerance=1e-12).solve(data)
-    inputs, coefficients = scaled(data, train), model.coefficients.toArray()
+    model = Logistic().solve(data)
+    inputs, coefficients, objective = scaled(data, train), model.coefficients, Logistic().objective(data, model)
     weight, log_odds = np.take(data.weights("balanced"), train.failure), coefficients @ inputs + model.intercept
     residual = weight * (sigmoid(log_odds) - train.failure)
     np.testing.assert_allclose([*(inputs @ residual + coefficients), residual.sum()], 0, atol=1e-4)
@@ -74,6 +74,14 @@ def test_logistic_reaches_the_minimum_of_its_stated_objective(data, train):
     assert objective == pytest.approx(weight @ losses + coefficients @ coefficients / 2, rel=1e-10)
 
 
+def test_logistic_copes_with_separable_classes_and_constant_or_equal_features(spark, table):
+    data = prepare(spark, table.assign(b=table.a, c=7.0, failure=(table.a > 8).astype("int32")))
+    (first, twin, constant), _, iterations = Logistic().solve(data)
+    assert (twin, constant) == pytest.approx((first, 0), abs=1e-6)
+    assert first > 1
+    assert iterations < 30
+
+
 def test_logistic_warns_when_it_runs_out_of_iterations(data):
     with pytest.warns(UserWarning, match="did not converge"):
         Logistic(max_iterations=2).fit(data)

@@ -4,21 +4,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wearwatch.errors import InvalidInputError
-from wearwatch.functions.columns import array_of, finite_sql, spread_sql
+from wearwatch.functions.columns import spread_sql
 from wearwatch.operators.reshape import collect_summary, summarize_every
 from wearwatch.operators.segments import distinct_readings
 from wearwatch.policy import MIN_VARIANCE
+from wearwatch.runtime import concurrently
 from wearwatch.schema import CHANNELS, KEY, SENSORS, SETTINGS, deviation_column, mean_column
 
 log = logging.getLogger(__name__)
 
-# How many times a reading is expected to be repeated at most. More copies cost another pass, never accuracy.
-EXPECTED_MAX_COPIES = 100
-
 MISSING = "count_if(value IS NULL) AS missing"
 VARIANCE = f"{spread_sql('var_samp')} AS variance"
 
@@ -78,34 +76,50 @@ def screen_channels(telemetry: DataFrame, min_variance: float = MIN_VARIANCE) ->
 
 
 def choose_features(telemetry: DataFrame, min_variance: float = MIN_VARIANCE) -> FeatureSet:
-    """The channels that `screen_channels` keeps, found without shuffling them all.
+    """The channels that `screen_channels` keeps, found without shuffling the readings if at all possible.
 
-    Repeated rows cannot hide a missing value, and if no reading has more than c copies they inflate a variance at
-    most c times. So one plain scan settles most sensors, and only those near the limit are deduplicated.
+    Repeated rows cannot hide a missing value, and their number limits how far they can move a variance. So plain
+    scans settle nearly every sensor, and only one that is too close to call is measured on the distinct readings.
     """
-    scan = collect_summary(telemetry, CHANNELS, MISSING, VARIANCE)
+    reach = "greatest(max(value) - avg(value), avg(value) - min(value)) AS reach"
+    scan, repeats = concurrently(
+        telemetry.sparkSession,
+        lambda: collect_summary(telemetry, CHANNELS, MISSING, VARIANCE, reach),
+        lambda: _count_repeats(telemetry),
+    )
     dropped = {name for name, found in scan.items() if found.missing}
-    variances = {name: found.variance for name, found in scan.items() if name in SENSORS and name not in dropped}
-
-    def below(limit: float) -> list[str]:
-        return sorted(name for name, variance in variances.items() if variance is not None and variance < limit)
-
-    most_copies, exact = _distinct_variances(telemetry, below(EXPECTED_MAX_COPIES * min_variance))
-    if most_copies > EXPECTED_MAX_COPIES:
-        _, exact = _distinct_variances(telemetry, below(most_copies * min_variance))
-    variances.update(exact)
-    dropped.update(below(min_variance))
+    if repeats.readings > 1:
+        bounds = {name: variance_bounds(scan[name], repeats) for name in SENSORS if name not in dropped}
+        dropped.update(name for name, (_, high) in bounds.items() if high < min_variance)
+        if close := [name for name, (low, high) in bounds.items() if low < min_variance <= high]:
+            exact = collect_summary(telemetry.dropDuplicates(list(KEY)), close, VARIANCE)
+            dropped.update(name for name in close if exact[name].variance < min_variance)
 
     chosen = FeatureSet(*(tuple(name for name in names if name not in dropped) for names in (SETTINGS, SENSORS)))
     log.info("Dropped for missing values or low variance: %s", ", ".join(chosen.dropped) or "nothing")
     return chosen
 
 
-def _distinct_variances(telemetry: DataFrame, sensors: Sequence[str]) -> tuple[int, dict[str, float | None]]:
-    """The most copies of any reading, and the sensors' variances with each reading counted once."""
-    readings = telemetry.groupBy(*KEY).agg(
-        F.count("*").alias("copies"), *(F.expr(f"first({finite_sql(name)}) AS {name}") for name in sensors)
+def _count_repeats(telemetry: DataFrame) -> Row:
+    """All `rows`, the distinct `readings` among them, and a bound on the `copies` of any one.
+
+    Each cycle sets one bit in a word that covers 64 of its unit's cycles, so tasks shuffle words instead of rows.
+    """
+    words = telemetry.groupBy("unit_id", F.shiftright("cycle", 6)).agg(
+        F.expr("count(*) AS rows"), F.expr("bit_count(bit_or(shiftleft(1L, cycle & 63))) AS readings")
     )
-    totals = readings.agg(F.max("copies"), array_of(f"var_samp({name})" for name in sensors))
-    most_copies, variances = totals.collect()[0]
-    return most_copies or 0, dict(zip(sensors, variances))
+    totals = ("sum(rows) AS rows", "coalesce(sum(readings), 0) AS readings", "max(rows - readings) + 1 AS copies")
+    return words.selectExpr(*totals).collect()[0]
+
+
+def variance_bounds(found: Row, repeats: Row) -> tuple[float, float]:
+    """The range of a channel's variance over the distinct readings, given that over all rows.
+
+    Removing repeats cannot raise the sum of squared deviations. It divides it by at most the number of copies, and
+    lowers it by at most what the repeats would add if each lay as far from the mean as any value does.
+    """
+    squares = found.variance * (repeats.rows - 1)
+    surplus = repeats.rows - repeats.readings
+    most_removed = surplus * found.reach * found.reach * repeats.rows / repeats.readings
+    least_left = max(squares / repeats.copies, squares - most_removed)
+    return least_left / (repeats.readings - 1), squares / (repeats.readings - 1)
