@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Jobs this short end before the optimising compiler would pay for itself.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from wearwatch.errors import InvalidInputError
@@ -174,6 +175,21 @@ def test_a_fit_ignores_partitioning_test_rows_and_its_held_out_fold(spark, table
     np.testing.assert_allclose(first, second, atol=1e-5)
 
 
+@pytest.mark.parametrize("learner", [Boosted(max_depth=2, rounds=6), Perceptron((6,), dropout_rate=0.2, epochs=3)])
+def test_a_fit_is_the_same_when_all_cached_blocks_are_lost_before_every_pass(spark, data, train, monkeypatch, learner):
+    def reduce_after_loss(partials, add):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            losses.append(cached.unpersist(True))
+        return reduce(partials, add)
+
+    undisturbed, reduce, losses = learner.fit(data), RDD.reduce, []
+    monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 3)
+    monkeypatch.setattr(RDD, "reduce", reduce_after_loss)
+    inputs = scaled(data, train)
+    np.testing.assert_array_equal(learner.fit(data).output(inputs), undisturbed.output(inputs))
+    assert losses
+
+
 @pytest.mark.parametrize(("batch_norm", "dropout"), [(False, 0.0), (True, 0.0), (True, 0.3)])
 def test_gradients_match_finite_differences(batch_norm, dropout):
     random = np.random.default_rng(0)

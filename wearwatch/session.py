@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more classes than the default cache holds, and would compile them again on every pass.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column is slow for tables with dozens of features.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

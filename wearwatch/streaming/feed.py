@@ -1,11 +1,13 @@
-"""Reading a table's files as a stream, and running a stream into stored tables."""
+"""Reading a table's files as a stream, and running streams into stored tables."""
 
 import re
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.runtime import scratch_folder
@@ -28,6 +30,22 @@ class Pace:
     interval: str | None = None
 
 
+class Flow(NamedTuple):
+    """A stream, what stores each micro-batch of its new or changed rows, and the folder that keeps its progress."""
+
+    stream: DataFrame
+    store: Callable[[DataFrame, int], None]
+    folder: str
+
+
+class Maintained(NamedTuple):
+    """A stream whose result is kept in the stored table of this name. Without a key, rows are only ever added."""
+
+    name: str
+    stream: DataFrame
+    key: Sequence[str] = ()
+
+
 def read_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
     """The table's files as a stream with its declared schema."""
     path = locate(spark, source, table)
@@ -40,24 +58,42 @@ def read_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataF
     return reader.parquet(path)
 
 
-def run_feed(stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
-    """Hand each micro-batch of new or changed rows to `store` with its batch id, resuming where it left off."""
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row once, however late and however often it is sent again.
+
+    On a stream, `dropDuplicates` shuffles every copy to the task that owns the key. Thinning out each Arrow batch
+    first keeps a storm of redeliveries from landing on that one task.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_repeat = batch.select(list(key)).to_pandas().duplicated().to_numpy()
+            yield batch.filter(~is_repeat)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
+def run_flows(pace: Pace, *flows: Flow) -> None:
+    """Run the flows side by side, each resuming where it left off. If one fails, all stop."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
-    with _state_on_disk(stream.sparkSession):
-        query = writer.start(checkpointLocation=files.join(folder, "_progress"))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def maintain(stream: DataFrame, name: str, key: Sequence[str], output: str | None, pace: Pace) -> DataFrame:
-    """Keep the stored table of this name equal to the stream's result, and return it. Without a key, rows are added."""
-    spark = stream.sparkSession
-    table = StoredTable(spark, files.join(output or scratch_folder(spark, "output"), name), stream.schema, key)
-    run_feed(stream, table.merge, table.folder, pace)
-    return table.read()
+    with ExitStack() as cleanup:
+        running = []
+        for stream, store, folder in flows:
+            writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
+            with _state_on_disk(stream.sparkSession):
+                running.append(writer.start(checkpointLocation=files.join(folder, "_progress")))
+            cleanup.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+
+
+def maintain(output: str | None, pace: Pace, main: Maintained, *others: Maintained) -> DataFrame:
+    """Keep stored tables equal to their streams' results, and return the main one."""
+    spark, wanted = main.stream.sparkSession, (main, *others)
+    output = output or scratch_folder(spark, "output")
+    tables = [StoredTable(spark, files.join(output, name), stream.schema, key) for name, stream, key in wanted]
+    run_flows(pace, *(Flow(kept.stream, table.merge, table.folder) for kept, table in zip(wanted, tables)))
+    return tables[0].read()
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from wearwatch.runtime import concurrently, scratch_folder
 from wearwatch.schema import CHANNELS, KEY, MESSAGE_ORDER
 from wearwatch.sources import files
 from wearwatch.sources.stored_table import StoredTable
-from wearwatch.streaming.feed import Pace, maintain, read_feed, run_feed
+from wearwatch.streaming.feed import Flow, Maintained, Pace, first_arrivals, maintain, read_feed, run_flows
 
 
 def _sort_lines(lines: DataFrame) -> dict[str, DataFrame]:
@@ -36,7 +36,7 @@ def stream_ingest_lines(spark: SparkSession, source: str, output: str | None = N
     def store(lines: DataFrame, batch: int) -> None:
         concurrently(spark, *(partial(tables[name].merge, rows, batch) for name, rows in _sort_lines(lines).items()))
 
-    run_feed(feed, store, output, pace)
+    run_flows(pace, Flow(feed, store, output))
     counts = tables["line_counts"].read()
     return counts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
 
@@ -50,12 +50,8 @@ def stream_upsert_readings(
     unit or no cycle go to a `quarantine`.
     """
     feed = read_feed(spark, source, "live_readings", pace)
-    messages, strays = (feed.where(kind).dropDuplicates(["message_id"]) for kind in (HAS_KEY, f"NOT ({HAS_KEY})"))
-    newest = newest_per_key(messages.drop("recorded_at"), KEY, MESSAGE_ORDER, F.count("*").alias("versions"))
+    messages = first_arrivals(feed.where(HAS_KEY).drop("recorded_at"), ["message_id"])
+    strays = first_arrivals(feed.where(f"NOT ({HAS_KEY})"), ["message_id"])
+    newest = newest_per_key(messages, KEY, MESSAGE_ORDER, F.count("*").alias("versions"))
     current = newest.selectExpr(*KEY, "message_id", "versions", *finite_columns(CHANNELS))
-    readings, _ = concurrently(
-        spark,
-        lambda: maintain(current, "readings", KEY, output, pace),
-        lambda: maintain(strays, "quarantine", (), output, pace),
-    )
-    return readings
+    return maintain(output, pace, Maintained("readings", current, KEY), Maintained("quarantine", strays))

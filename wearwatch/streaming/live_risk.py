@@ -13,7 +13,7 @@ from wearwatch.schema import BIGINT, BOOLEAN, DOUBLE, INT, KEY, STRING, struct_o
 from wearwatch.sources import files
 from wearwatch.sources.model_store import load_models
 from wearwatch.sources.stored_table import StoredTable
-from wearwatch.streaming.feed import Pace, read_feed, run_feed
+from wearwatch.streaming.feed import Flow, Pace, read_feed, run_flows
 from wearwatch.streaming.message_log import log_batch
 
 ALL_SENSORS = FeatureSet(settings=())
@@ -38,7 +38,7 @@ def stream_rolling_features(
         batch = log_batch(spark, output, messages, number)
         features.merge(batch.revised_features(ALL_SENSORS), number)
 
-    run_feed(read_feed(spark, source, "live_readings", pace), store, output, pace)
+    run_flows(pace, Flow(read_feed(spark, source, "live_readings", pace), store, output))
     return features.read()
 
 
@@ -56,7 +56,7 @@ def stream_unit_risk(
         latest = score_model(batch.latest_features(chosen), model_set, "boosted")
         board.merge(latest.join(batch.count_readings(), "unit_id").select("*", risk_percent(), risk_band()), number)
 
-    run_feed(read_feed(spark, source, "live_readings", pace), store, output, pace)
+    run_flows(pace, Flow(read_feed(spark, source, "live_readings", pace), store, output))
     return board.read()
 
 
@@ -77,5 +77,5 @@ def stream_critical_alerts(
         raised = alerts.read(before=number, only=partial(batch.units.restrict, cycle="first_cycle"))
         alerts.merge(standing, number, withdrawn=raised.join(standing, ALERT_KEY, "left_anti"))
 
-    run_feed(read_feed(spark, source, "live_readings", pace), store, output, pace)
+    run_flows(pace, Flow(read_feed(spark, source, "live_readings", pace), store, output))
     return alerts.read()

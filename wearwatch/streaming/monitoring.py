@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.functions.columns import risk_band, risk_percent
-from wearwatch.operators.metrics import MACRO_F1, confusion_counts, row_loss, usable_predictions
+from wearwatch.operators.metrics import IS_USABLE, MACRO_F1, confusion_counts, row_loss
 from wearwatch.operators.reshape import summarize
 from wearwatch.operators.scenarios import scenario_features
 from wearwatch.operators.scoring import score_model
@@ -12,7 +12,7 @@ from wearwatch.operators.screening import MISSING, VARIANCE, verdict
 from wearwatch.plans.whatif import model_ranges
 from wearwatch.schema import SENSORS
 from wearwatch.sources.model_store import load_models
-from wearwatch.streaming.feed import Pace, maintain, read_feed
+from wearwatch.streaming.feed import Maintained, Pace, first_arrivals, maintain, read_feed
 
 
 def stream_daily_sensor_health(
@@ -22,16 +22,17 @@ def stream_daily_sensor_health(
     messages = read_feed(spark, source, "live_readings", pace).where("recorded_at IS NOT NULL")
     values = messages.selectExpr("message_id", "date(recorded_at) AS recorded_day", *SENSORS)
     statistics = ("count(*) AS messages", MISSING, "avg(value) AS mean_value", VARIANCE)
-    days = summarize(values.dropDuplicates(["message_id"]), SENSORS, *statistics, by=["recorded_day"])
+    days = summarize(first_arrivals(values, ["message_id"]), SENSORS, *statistics, by=["recorded_day"])
     health = days.select("*", verdict("sensor"))
-    return maintain(health, "sensor_health", ["recorded_day", "sensor"], output, pace)
+    return maintain(output, pace, Maintained("sensor_health", health, ["recorded_day", "sensor"]))
 
 
 def stream_model_metrics(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep each model's confusion counts, macro F1 and log loss current as scored outcomes arrive."""
-    predictions = usable_predictions(read_feed(spark, source, "prediction_log", pace))
+    predictions = first_arrivals(read_feed(spark, source, "prediction_log", pace).where(IS_USABLE), ["row_id", "model"])
     totals = predictions.groupBy("model").agg(*confusion_counts(), F.avg(row_loss()).alias("log_loss"))
-    return maintain(totals.selectExpr("* EXCEPT (log_loss)", MACRO_F1, "log_loss"), "metrics", ["model"], output, pace)
+    metrics = totals.selectExpr("* EXCEPT (log_loss)", MACRO_F1, "log_loss")
+    return maintain(output, pace, Maintained("metrics", metrics, ["model"]))
 
 
 def stream_scenario_scores(
@@ -40,6 +41,6 @@ def stream_scenario_scores(
     """Answer each what-if request once, however often it is sent, with the boosted model's risk."""
     model_set = load_models(spark, models or source, ["boosted"])
     ranges = model_ranges(spark, source, model_set)
-    requests = read_feed(spark, source, "scenarios", pace).dropDuplicates(["scenario_id"])
+    requests = first_arrivals(read_feed(spark, source, "scenarios", pace), ["scenario_id"])
     scored = score_model(scenario_features(requests, ranges), model_set, "boosted", ["scenario_id", "cycle"])
-    return maintain(scored.select("*", risk_percent(), risk_band()), "answers", [], output, pace)
+    return maintain(output, pace, Maintained("answers", scored.select("*", risk_percent(), risk_band())))
