@@ -38,7 +38,7 @@ class TrainingData:
     """All `rows` with their `subset`, and what was learnt from the `train` rows among them.
 
     The train rows are sharded and sorted by a hash of their key. The number of shards depends on the row count only,
-    so a fit is the same however the input was partitioned and however large the cluster is.
+    so but for rounding a fit is the same however the input was partitioned and however large the cluster is.
     """
 
     rows: DataFrame
@@ -84,6 +84,11 @@ class TrainingData:
         """The features in the order that models see them."""
         return self.scaler.features
 
+    @property
+    def train_rows(self) -> int:
+        """The number of train rows."""
+        return sum(self.class_rows.values())
+
     @property
     def test(self) -> DataFrame:
         """The rows that no fit and no choice of settings may use."""
