@@ -243,10 +243,10 @@ def test_early_stopping_restores_the_best_epoch(data):
     assert training.best.val_auc == pytest.approx(auc(held_out.failure, chance), abs=2e-4)
 
 
-def test_a_journal_refuses_to_mix_searches(spark, table, data, tmp_path):
+def test_a_journal_knows_its_rows_when_they_are_prepared_again_and_refuses_others(spark, table, data, tmp_path):
     grid = Grid(Tree(max_depth=1), {"min_leaf": (5, 10)})
     SearchJournal(data, grid, str(tmp_path)).advance(max_fits=1)
-    assert list(SearchJournal(data, grid, str(tmp_path)).entries()) == [0]
+    assert list(SearchJournal(prepare(spark, table[::-1], partitions=5), grid, str(tmp_path)).entries()) == [0]
     with pytest.raises(InvalidInputError, match="other rows"):
         SearchJournal(prepare(spark, table[1:]), grid, str(tmp_path)).advance()
 

@@ -1,4 +1,4 @@
-"""Batch boundaries, arrival order, restarts and replayed batches never change what a stream ends up with."""
+"""Batch boundaries, arrival order, restarts, replays and compaction never change what a stream ends up with."""
 
 import random
 from functools import partial
@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.prefetch import prefetched, selected_cases
 from tests.stated_results import STATED_RESULTS
 from wearwatch.schema import BIGINT, struct_of
+from wearwatch.sources import stored_table
 from wearwatch.sources.stored_table import StoredTable
 from wearwatch.streaming import intake, live_risk, monitoring
 from wearwatch.streaming.feed import Pace
@@ -30,7 +31,7 @@ FEEDS = {
 
 
 def run_with_a_crash(spark, job, whole: str, folder: Path):
-    """Deliver the feed shuffled in four files. After two, lose the record that the last batch was finished."""
+    """Deliver the feed shuffled in four files. After three, lose the record that the last batch was finished."""
     feed, output = FEEDS[job], folder / "out"
     standing_still = {name: fleets.read_rows(whole, name) for name in ("telemetry", *fleets.MODEL_TABLES)}
     source = fleets.write_folder(folder / "in", **standing_still)
@@ -43,20 +44,21 @@ def run_with_a_crash(spark, job, whole: str, folder: Path):
             pq.write_table(fleets.as_table(feed, rows[part::4]), arrivals / f"{part}.parquet")
         return job(spark, source, str(output), pace=Pace(files_per_batch=1))
 
-    deliver_and_run(0, 1)
-    records = [*output.glob("**/_progress/commits/1"), *output.glob("**/_progress/commits/.1.crc")]
+    deliver_and_run(0, 1, 2)
+    records = [*output.glob("**/_progress/commits/2"), *output.glob("**/_progress/commits/.2.crc")]
     assert records
     for record in records:
         record.unlink()
-    return deliver_and_run(2, 3), output
+    return deliver_and_run(3), output
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, awkward_fleet, tmp_path_factory):
     jobs = dict.fromkeys(case["job"] for case in selected_cases(request))
-    yield from prefetched(
-        {job: partial(run_with_a_crash, spark, job, awkward_fleet, tmp_path_factory.mktemp("feed")) for job in jobs}
-    )
+    work = {job: partial(run_with_a_crash, spark, job, awkward_fleet, tmp_path_factory.mktemp("feed")) for job in jobs}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stored_table, "MAX_PENDING_CHANGES", 2)
+        yield from prefetched(work, threads=len(FEEDS))
 
 
 def stored_ids(spark, folder: Path, column: str) -> list[int]:

@@ -17,7 +17,7 @@ from wearwatch.schema import CHANNELS, KEY, SENSORS, SETTINGS, deviation_column,
 
 log = logging.getLogger(__name__)
 
-MISSING = "count_if(value IS NULL) AS missing"
+MISSING = "count(*) - count(value) AS missing"
 VARIANCE = f"{spread_sql('var_samp')} AS variance"
 
 

@@ -27,7 +27,7 @@ def table_path(folder: str, table: str) -> str:
 
 @dataclass(frozen=True)
 class Release:
-    """The tables that one run wrote."""
+    """The tables that one run wrote. Its `kind` is 'full', or 'changes' if it only amends the releases before it."""
 
     spark: SparkSession
     path: str
@@ -54,7 +54,7 @@ class Release:
 
 
 def releases(spark: SparkSession, folder: str) -> list[Release]:
-    """The complete releases in a folder, oldest first. Of repeated attempts at one number, one counts."""
+    """The complete releases in a folder, oldest first. Of several with one number, one counts: a full one if any."""
     by_number = {}
     for name in files.list_names(spark, files.join(folder, MARKERS)):
         number, kind, _ = name.split("-")
@@ -62,6 +62,11 @@ def releases(spark: SparkSession, folder: str) -> list[Release]:
     return list(by_number.values())
 
 
+def next_number(spark: SparkSession, folder: str) -> int:
+    """The number that follows the folder's last complete release."""
+    return max((release.number + 1 for release in releases(spark, folder)), default=0)
+
+
 def current_release(spark: SparkSession, folder: str) -> Release:
     """The output of the last run that finished."""
     complete = releases(spark, folder)
@@ -86,7 +91,7 @@ def publish(
     """
     folder = folder or scratch_folder(spark, "output")
     if number is None:
-        number = max((release.number + 1 for release in releases(spark, folder)), default=0)
+        number = next_number(spark, folder)
     name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
     yield Release(spark, files.join(folder, name), number, kind)
     files.touch(spark, files.join(folder, MARKERS, name))

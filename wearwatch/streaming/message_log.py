@@ -26,6 +26,7 @@ MESSAGES = struct_of(unit_id=BIGINT, cycle=INT, received_at=TIMESTAMP, message_i
 def log_batch(spark: SparkSession, output: str, messages: DataFrame, number: int) -> "LoggedBatch":
     """Add to the log a micro-batch's newest message about each reading that it names."""
     log = StoredTable(spark, files.join(output, "messages"), MESSAGES)
+    log.compact(before=number)
     log.merge(newest_per_key(messages.where(HAS_KEY).selectExpr(*MESSAGES.names), KEY, MESSAGE_ORDER), number)
     return LoggedBatch(log, number)
 
