@@ -34,6 +34,12 @@ def test_lines_are_numbered_across_file_splits(spark, awkward_fleet, text_folder
     assert sorted(read_numbered_lines(spark, text_folder).collect()) == [(n, *line) for n, line in enumerate(lines, 1)]
 
 
+def test_a_text_folder_is_read_where_it_lies(spark, awkward_fleet, text_folder):
+    readings = ingestion.read_telemetry_text(spark, text_folder)
+    assert all(text_folder in path for path in readings.inputFiles())
+    assert_same_rows(readings, run_sql(awkward_fleet, ingestion_sql.TEXT_READINGS))
+
+
 def test_text_files_give_the_same_features_as_a_table_of_their_lines(spark, awkward_fleet, text_folder, tmp_path):
     features = preparation.text_to_features(spark, text_folder, str(tmp_path / "out"))
     assert_same_rows(features, run_sql(awkward_fleet, preparation_sql.FEATURE_TABLE_FROM_TEXT))
@@ -60,7 +66,9 @@ def test_columns_are_bound_by_name_and_checked(spark, small_fleet, tmp_path):
         read_histories(spark, str(tmp_path / "wrong"))
 
 
-@pytest.mark.parametrize("job", [read_text_readings, preparation.text_to_features, dashboard.fleet_dashboard])
+@pytest.mark.parametrize(
+    "job", [read_text_readings, ingestion.read_telemetry_text, preparation.text_to_features, dashboard.fleet_dashboard]
+)
 def test_a_missing_input_is_named(spark, tmp_path, job):
     with pytest.raises(MissingInputError, match="nowhere"):
         job(spark, str(tmp_path / "nowhere"))
