@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from wearwatch.functions.shapley import TreeExplainer
+from wearwatch.models import trees
 from wearwatch.models.trees import TreeEnsemble
 from wearwatch.plans import explanation
 
@@ -102,6 +103,17 @@ def test_attributions_match_the_definition(features, depths, boosted):
     np.testing.assert_allclose(model.base_value + phi.sum(axis=0), model.output(rows), atol=1e-12)
 
 
+def test_both_ways_of_reaching_leaves_agree_with_walking_the_stored_nodes(monkeypatch):
+    random = np.random.default_rng(1)
+    model, rows = random_ensemble(random, 5, [12, 0, 4], boosted=False), random.normal(size=(5, 200)).round(1)
+    expected = [worth(model, row, known=tuple(range(5))) for row in rows.T]
+    stored = model.to_table("forest", first_node=70, first_tree=3)
+    reloaded = TreeEnsemble.from_table(stored.take(random.permutation(stored.num_rows)), boosted=False)
+    for small_up_to in (trees.SMALL_TREE_NODES, 0):
+        monkeypatch.setattr(trees, "SMALL_TREE_NODES", small_up_to)
+        np.testing.assert_allclose(reloaded.output(rows), expected)
+
+
 def test_a_sample_estimates_the_mean_attributions(spark, small_fleet):
     sizes = explanation.boosted_attributions(spark, small_fleet).toPandas().abs()
     estimates = explanation.sampled_attribution_importance(spark, small_fleet).collect()

@@ -20,8 +20,11 @@ class Network:
     def from_table(cls, neurons: pa.Table) -> "Network":
         """From one model's rows of a `network_weights` table."""
         rows = neurons.sort_by([("layer_no", "ascending"), ("neuron_no", "ascending")]).to_pylist()
-        layers = (list(layer) for _, layer in groupby(rows, key=lambda row: row["layer_no"]))
-        return cls([tuple(np.array([row[part] for row in layer]) for part in ("weights", "bias")) for layer in layers])
+        layers = []
+        for _, layer in groupby(rows, key=lambda row: row["layer_no"]):
+            weights, biases = zip(*((neuron["weights"], neuron["bias"]) for neuron in layer))
+            layers.append((np.array(weights), np.array(biases)))
+        return cls(layers)
 
     def to_table(self, name: str) -> pa.Table:
         """As rows of a `network_weights` table."""

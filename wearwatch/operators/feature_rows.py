@@ -56,7 +56,7 @@ class FeatureRows:
                 yield pa.RecordBatch.from_arrays(kept + results, names)
 
         sent = dict.fromkeys([*self.inputs, *(name for name in keep if name in stored)])
-        return self.rows.selectExpr(*sent).mapInArrow(run, schema)
+        return self.rows.select(*sent).mapInArrow(run, schema)
 
 
 def _unpack_all(batches: Iterable[pa.RecordBatch]) -> FeatureBatches:

@@ -42,8 +42,9 @@ def summarize(
 
 def summarize_every(rows: DataFrame, columns: Sequence[str], *aggregates: str, name: str) -> DataFrame:
     """Like `summarize` without groups, but with each column's `ordinal`, and with nulls for it if there are no rows."""
+    one_row_per_column = F.broadcast(summarize(rows, columns, *aggregates, name=name))
     listed = local_table(rows.sparkSession, zip(columns, range(len(columns))), f"{name} string, ordinal int")
-    return listed.join(F.broadcast(summarize(rows, columns, *aggregates, name=name)), name, "left")
+    return listed.join(one_row_per_column, name, "left")
 
 
 def collect_summary(rows: DataFrame, columns: Sequence[str], *aggregates: str) -> dict[str, Row]:

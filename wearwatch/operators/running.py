@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.functions.batches import to_vector
@@ -29,32 +29,35 @@ def with_running_totals(
 
     `order` is numeric and distinct within a group, as it is after grouping by it. The rows are computed only once.
     """
-    rows = stage(rows)
-    direction = F.desc if descending else F.asc
-    whole_group = Window.partitionBy(*group)
-
-    def accumulate(table: DataFrame, along: str, suffix: str, last_row: int) -> DataFrame:
-        ordered = whole_group.orderBy(direction(along))
-        frames = {suffix: last_row, "total": Window.unboundedFollowing}
-        sums = [
-            F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, end)).alias(f"{amount}_{name}")
-            for amount in amounts
-            for name, end in frames.items()
-        ]
-        return table.select("*", *sums)
-
+    rows, direction = stage(rows), F.desc if descending else F.asc
     cuts = _range_cuts(rows, order)
     if not cuts:
-        return accumulate(rows, order, "so_far", Window.currentRow)
+        return _accumulate(rows, group, direction(order), amounts)
 
     ranged = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="range", handleInvalid="keep")
     rows = ranged.transform(rows).withColumn("range", F.col("range").cast("int"))
     range_sums = rows.groupBy(*group, "range").agg(*(F.sum(amount).alias(amount) for amount in amounts))
-    offsets = accumulate(range_sums, "range", "before", -1).drop(*amounts)
+    offsets = _accumulate(range_sums, group, direction("range"), amounts).selectExpr(
+        *group,
+        "range",
+        *(f"{amount}_so_far - {amount} AS {amount}_so_far" for amount in amounts),
+        *(f"{amount}_total" for amount in amounts),
+    )
     in_range = Window.partitionBy(*group, "range").orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {f"{amount}_so_far": F.zeroifnull(f"{amount}_before") + F.sum(amount).over(in_range) for amount in amounts}
-    helpers = ["range", *(f"{amount}_before" for amount in amounts)]
-    return rows.join(offsets, [*group, "range"]).withColumns(so_far).drop(*helpers)
+    so_far = {f"{amount}_so_far": F.col(f"{amount}_so_far") + F.sum(amount).over(in_range) for amount in amounts}
+    return rows.join(offsets, [*group, "range"]).withColumns(so_far)
+
+
+def _accumulate(rows: DataFrame, group: Sequence[str], order: Column, amounts: Sequence[str]) -> DataFrame:
+    """The same totals by a plain window, for groups of at most `RANGE_ROWS` rows or `MAX_RANGES` ranges."""
+    in_order = Window.partitionBy(*group).orderBy(order)
+    frames = {"so_far": Window.currentRow, "total": Window.unboundedFollowing}
+    sums = [
+        F.sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, end)).alias(f"{amount}_{name}")
+        for amount in amounts
+        for name, end in frames.items()
+    ]
+    return rows.select("*", *sums)
 
 
 def _range_cuts(rows: DataFrame, order: str) -> list[float]:

@@ -45,8 +45,9 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
         entry = entries.next()
         if entry.getPath().getName().startswith(("_", ".")):
             continue
-        found = entry.getPath().toString()
-        if found := found if entry.isFile() else any_data_file(spark, found):
+        if entry.isFile():
+            return entry.getPath().toString()
+        if found := any_data_file(spark, entry.getPath().toString()):
             return found
     return None
 
