@@ -30,18 +30,38 @@ FEEDS = {
 }
 
 
-def run_with_a_crash(spark, job, whole: str, folder: Path):
-    """Deliver the feed shuffled in four files. After three, lose the record that the last batch was finished."""
+def shuffled(rows: list[dict]) -> list[dict]:
+    return random.Random(7).sample(rows, len(rows))
+
+
+def mostly_in_order(rows: list[dict]) -> list[dict]:
+    """All units fly at once and send in cycle order, but a few messages are held up for part of a life."""
+    chance = random.Random(8)
+
+    def arrival(row: dict) -> float:
+        life = list(fleets.LIVES.get(row["unit_id"], ()))
+        sent = life.index(row["cycle"]) / len(life) if row["cycle"] in life else 0.0
+        return sent + (chance.uniform(0.1, 0.4) if chance.random() < 0.04 else 0.0)
+
+    return sorted(rows, key=arrival)
+
+
+HISTORY_KEEPERS = [live_risk.stream_critical_alerts, live_risk.stream_rolling_features, live_risk.stream_unit_risk]
+CASES = [(job, mostly_in_order) for job in HISTORY_KEEPERS] + [(job, shuffled) for job in FEEDS]
+
+
+def run_with_a_crash(spark, job, order, whole: str, folder: Path):
+    """Deliver the feed in four files. After three, lose the record that the last batch was finished."""
     feed, output = FEEDS[job], folder / "out"
     standing_still = {name: fleets.read_rows(whole, name) for name in ("telemetry", *fleets.MODEL_TABLES)}
     source = fleets.write_folder(folder / "in", **standing_still)
-    arrivals, rows = Path(source, f"{feed}.parquet"), fleets.read_rows(whole, feed)
+    arrivals, rows = Path(source, f"{feed}.parquet"), order(fleets.read_rows(whole, feed))
     arrivals.mkdir()
-    random.Random(7).shuffle(rows)
 
     def deliver_and_run(*parts: int):
         for part in parts:
-            pq.write_table(fleets.as_table(feed, rows[part::4]), arrivals / f"{part}.parquet")
+            quarter = rows[len(rows) * part // 4 : len(rows) * (part + 1) // 4]
+            pq.write_table(fleets.as_table(feed, quarter), arrivals / f"{part}.parquet")
         return job(spark, source, str(output), pace=Pace(files_per_batch=1))
 
     deliver_and_run(0, 1, 2)
@@ -54,8 +74,10 @@ def run_with_a_crash(spark, job, whole: str, folder: Path):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, awkward_fleet, tmp_path_factory):
-    jobs = dict.fromkeys(case["job"] for case in selected_cases(request))
-    work = {job: partial(run_with_a_crash, spark, job, awkward_fleet, tmp_path_factory.mktemp("feed")) for job in jobs}
+    cases = dict.fromkeys((case["job"], case.get("order", shuffled)) for case in selected_cases(request))
+    work = {
+        case: partial(run_with_a_crash, spark, *case, awkward_fleet, tmp_path_factory.mktemp("feed")) for case in cases
+    }
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(stored_table, "MAX_PENDING_CHANGES", 2)
         yield from prefetched(work, threads=len(FEEDS))
@@ -65,14 +87,14 @@ def stored_ids(spark, folder: Path, column: str) -> list[int]:
     return sorted(row[0] for row in StoredTable(spark, str(folder), struct_of(**{column: BIGINT})).read().collect())
 
 
-@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
-def test_the_final_table_is_that_of_one_batch(outcomes, awkward_fleet, job):
-    assert_same_rows(outcomes[job].result()[0], run_sql(awkward_fleet, STATED_RESULTS[job]))
+@pytest.mark.parametrize(("job", "order"), CASES)
+def test_the_final_table_is_that_of_one_batch(outcomes, awkward_fleet, job, order):
+    assert_same_rows(outcomes[job, order].result()[0], run_sql(awkward_fleet, STATED_RESULTS[job]))
 
 
 @pytest.mark.parametrize("job", [intake.stream_ingest_lines])
 def test_every_line_with_fields_is_stored_exactly_once(spark, outcomes, awkward_fleet, job):
-    _, output = outcomes[job].result()
+    _, output = outcomes[job, shuffled].result()
     lines = fleets.read_rows(awkward_fleet, "telemetry_lines")
     stored = stored_ids(spark, output / "readings", "line_id") + stored_ids(spark, output / "quarantine", "line_id")
     assert sorted(stored) == [line["line_id"] for line in lines if line["line_text"].strip()]
@@ -80,13 +102,13 @@ def test_every_line_with_fields_is_stored_exactly_once(spark, outcomes, awkward_
 
 @pytest.mark.parametrize("job", [intake.stream_upsert_readings])
 def test_messages_without_a_key_are_quarantined_once(spark, outcomes, job):
-    _, output = outcomes[job].result()
+    _, output = outcomes[job, shuffled].result()
     assert stored_ids(spark, output / "quarantine", "message_id") == [1, 2]
 
 
 @pytest.mark.parametrize("job", [live_risk.stream_critical_alerts])
 def test_late_messages_did_withdraw_alerts(spark, outcomes, job):
-    final, output = outcomes[job].result()
+    final, output = outcomes[job, shuffled].result()
     alerts = StoredTable(spark, str(output / "alerts"), live_risk.ALERTS, live_risk.ALERT_KEY)
     assert not alerts.read(before=2).join(final, live_risk.ALERT_KEY, "left_anti").isEmpty()
 

@@ -40,13 +40,13 @@ class UnitLookup:
     def __init__(self, units: DataFrame):
         self._lookup = keyed.Lookup(units, ["unit_id"])
 
-    def attach(self, readings: DataFrame, how: str = "inner") -> DataFrame:
-        """The readings with their unit's columns."""
-        return self._lookup.join(readings, segment(), how)
+    def attach(self, rows: DataFrame, how: str = "inner", cycle: str = "cycle") -> DataFrame:
+        """The rows with their unit's columns."""
+        return self._lookup.join(rows, segment(cycle), how)
 
-    def restrict(self, rows: DataFrame, cycle: str = "cycle") -> DataFrame:
+    def restrict(self, rows: DataFrame) -> DataFrame:
         """Just the rows of these units."""
-        return self._lookup.join(rows, segment(cycle), "left_semi")
+        return self.attach(rows, "left_semi")
 
 
 def ordered_readings(rows: DataFrame, lookback: int = 0, newest_by: Sequence[str] = ()) -> DataFrame:

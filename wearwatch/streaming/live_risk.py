@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearwatch.functions.columns import risk_band, risk_percent
 from wearwatch.operators.alerts import critical_runs
@@ -14,7 +15,7 @@ from wearwatch.sources import files
 from wearwatch.sources.model_store import load_models
 from wearwatch.sources.stored_table import StoredTable
 from wearwatch.streaming.feed import Flow, Pace, read_feed, run_flows
-from wearwatch.streaming.message_log import log_batch
+from wearwatch.streaming.message_log import LoggedBatch, log_batch, rows_since
 
 ALL_SENSORS = FeatureSet(settings=())
 ALERT_KEY = ["unit_id", "first_cycle"]
@@ -54,7 +55,10 @@ def stream_unit_risk(
     def store(messages: DataFrame, number: int) -> None:
         batch = log_batch(spark, output, messages, number)
         latest = score_model(batch.latest_features(chosen), model_set, "boosted")
-        board.merge(latest.join(batch.count_readings(), "unit_id").select("*", risk_percent(), risk_band()), number)
+        counted = board.read(before=number, only=batch.units.restrict).select("unit_id", "readings")
+        added = batch.new_readings().selectExpr("unit_id", "1L AS readings")
+        counts = counted.unionByName(added).groupBy("unit_id").agg(F.sum("readings").alias("readings"))
+        board.merge(latest.join(counts, "unit_id").select("*", risk_percent(), risk_band()), number)
 
     run_flows(pace, Flow(read_feed(spark, source, "live_readings", pace), store, output))
     return board.read()
@@ -73,9 +77,17 @@ def stream_critical_alerts(
     def store(messages: DataFrame, number: int) -> None:
         batch = log_batch(spark, output, messages, number)
         scores.merge(score_model(batch.revised_features(chosen), model_set, "boosted"), number)
-        standing = critical_runs(scores.read(only=batch.units.restrict))
-        raised = alerts.read(before=number, only=partial(batch.units.restrict, cycle="first_cycle"))
-        alerts.merge(standing, number, withdrawn=raised.join(standing, ALERT_KEY, "left_anti"))
+        _revise_alerts(alerts, scores, batch, number)
 
     run_flows(pace, Flow(read_feed(spark, source, "live_readings", pace), store, output))
     return alerts.read()
+
+
+def _revise_alerts(alerts: StoredTable, scores: StoredTable, batch: LoggedBatch, number: int) -> None:
+    """Redo each named unit's alerts from the last one that began before the batch's changes; older ones stand."""
+    raised = alerts.read(before=number)
+    begun = batch.units.attach(raised, cycle="first_cycle").where("first_cycle < since")
+    restart = batch.units_reaching_back(begun.groupBy("unit_id").agg(F.max("first_cycle").alias("since")))
+    standing = critical_runs(scores.read(only=partial(rows_since, restart)))
+    withdrawn = rows_since(restart, raised, "first_cycle").join(standing, ALERT_KEY, "left_anti")
+    alerts.merge(standing, number, withdrawn)

@@ -37,11 +37,16 @@ class LoggedBatch:
     def __init__(self, log: StoredTable, number: int):
         self._log, self._number = log, number
         self._messages = log.read_changes(number)
+        self._touched = self._messages.select("unit_id", F.col("cycle").alias("since"))
 
     @cached_property
     def units(self) -> UnitLookup:
         """The units that the batch names, each with the lowest cycle that it names, `since`."""
-        return UnitLookup(self._messages.groupBy("unit_id").agg(F.min("cycle").alias("since")))
+        return _earliest(self._touched)
+
+    def units_reaching_back(self, earlier: DataFrame) -> UnitLookup:
+        """Like `units`, with `since` moved back for the units that have one in `earlier`."""
+        return _earliest(self._touched.unionByName(earlier))
 
     def revised_features(self, chosen: FeatureSet) -> DataFrame:
         """The current features of every reading whose window holds a message of the batch that is now current."""
@@ -54,10 +59,10 @@ class LoggedBatch:
         """The current features of each named unit's highest cycle."""
         return live_features(self._context(latest_only=True), chosen, latest_only=True)
 
-    def count_readings(self) -> DataFrame:
-        """How many current readings each named unit has."""
-        keys = self._log.read(only=self.units.restrict).select(*KEY).distinct()
-        return keys.groupBy("unit_id").agg(F.count("*").alias("readings"))
+    def new_readings(self) -> DataFrame:
+        """The keys that no earlier batch named."""
+        known = rows_since(self.units, self._log.read(before=self._number))
+        return self._messages.join(known, list(KEY), "left_anti").select(*KEY)
 
     def _context(self, latest_only: bool = False) -> DataFrame:
         """The batch's messages, and the earlier ones that share a window with them or with a unit's latest reading."""
@@ -70,6 +75,15 @@ class LoggedBatch:
         return arrived.unionByName(earlier.drop("since").withColumn("is_new", F.lit(0.0)))
 
 
+def _earliest(cycles: DataFrame) -> UnitLookup:
+    return UnitLookup(cycles.groupBy("unit_id").agg(F.min("since").alias("since")))
+
+
+def rows_since(units: UnitLookup, rows: DataFrame, cycle: str = "cycle") -> DataFrame:
+    """The rows of these units from each one's `since` on."""
+    return units.attach(rows, cycle=cycle).where(F.col(cycle) >= F.col("since")).drop("since")
+
+
 def last_window(messages: DataFrame) -> DataFrame:
     """The messages about each unit's 20 highest cycles.
 
