@@ -111,6 +111,13 @@ def test_the_scaler_and_the_main_models_are_required(spark, small_fleet, tmp_pat
         load_all_models(spark, models_without(small_fleet, tmp_path, table, model))
 
 
+def test_models_must_fit_their_scaler(spark, small_fleet, tmp_path):
+    tables = {name: fleets.read_rows(small_fleet, name) for name in fleets.MODEL_TABLES}
+    tables["model_features"] = [row for row in tables["model_features"] if row["ordinal"] < 10]
+    with pytest.raises(InvalidInputError, match="logistic, tree, forest, boosted, mlp"):
+        load_all_models(spark, fleets.write_folder(tmp_path, **tables))
+
+
 def test_the_network_is_optional(spark, small_fleet, tmp_path):
     with pytest.warns(UserWarning, match="mlp"):
         loaded = load_all_models(spark, models_without(small_fleet, tmp_path, "network_weights", "mlp"))

@@ -36,6 +36,11 @@ class Network:
             ]
         )
 
+    def accepts(self, feature_count: int) -> bool:
+        """Whether the first layer takes this many features."""
+        weights, _ = self.layers[0]
+        return weights.shape[1] == feature_count
+
     def output(self, scaled: np.ndarray) -> np.ndarray:
         """The log-odds of failure for a matrix of shape (features, rows)."""
         signal = scaled

@@ -88,6 +88,10 @@ class TreeEnsemble:
         root_cover[self.tree[self.roots]] = self.cover[self.roots]
         return float((self.value * self.cover / root_cover[self.tree])[self.feature < 0].sum() / self.divisor)
 
+    def accepts(self, feature_count: int) -> bool:
+        """Whether every split is on one of this many features."""
+        return self.feature.max() < feature_count
+
     def output(self, scaled: np.ndarray) -> np.ndarray:
         """Log-odds or probability for a matrix of shape (features, rows)."""
         sizes, total = np.bincount(self.tree), np.zeros(scaled.shape[1])

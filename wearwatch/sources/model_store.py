@@ -74,7 +74,11 @@ def load_models(spark: SparkSession, source: str, required: Sequence[str], optio
             models[name] = TreeEnsemble.from_table(rows, boosted=name == "boosted")
         else:
             models[name] = Network.from_table(rows)
-    return ModelSet(Scaler.from_table(tables["model_features"]), models)
+
+    scaler = Scaler.from_table(tables["model_features"])
+    if misfits := [name for name, model in models.items() if not model.accepts(len(scaler.features))]:
+        raise InvalidInputError(f"In {source}, the scaler's features are not those of: {', '.join(misfits)}.")
+    return ModelSet(scaler, models)
 
 
 def load_all_models(spark: SparkSession, source: str) -> ModelSet:
