@@ -1,7 +1,12 @@
 """The command line."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow.parquet as pq
 import pytest
 
+from tests import fleets
 from tests.stated_results import STATED_RESULTS
 from wearwatch.cli import find_jobs, main
 
@@ -24,6 +29,34 @@ def test_a_stream_runs_and_its_result_is_saved(spark, small_fleet, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() > 0
 
 
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    feed, result = tmp_path / "feed", tmp_path / "result"
+    feed.mkdir()
+
+    def deliver(row_id: int) -> None:
+        hit = {"row_id": row_id, "model": "tree", "failure": 1, "probability": 0.9}
+        pq.write_table(fleets.as_table("prediction_log", [hit]), feed / "_unfinished")
+        (feed / "_unfinished").rename(feed / f"{row_id}.parquet")
+
+    deliver(1)
+    options = ["--output", str(tmp_path / "out"), "--interval", "200 milliseconds", "--result", str(result)]
+    with ThreadPoolExecutor(1) as pool:
+        status = pool.submit(main, ["stream_model_metrics", str(feed), *options])
+        while not (spark.streams.active or status.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(2)
+            while query.isActive and query.lastProgress.batchId < 1:
+                time.sleep(0.1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert status.result() == 0
+    assert spark.read.parquet(str(result)).first().tp == 2
+
+
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["train_suite", str(tmp_path / "nowhere"), "--output", str(tmp_path / "out")]) == 1
     assert "No telemetry input" in capsys.readouterr().err
