@@ -45,10 +45,11 @@ def name_array(names: Iterable[str]) -> Column:
 def rounded(value: str, decimals: int) -> Column:
     """The value rounded half away from zero in floating point, many times faster than the decimal `round`.
 
-    The scale is enlarged by one unit in the last place, which tips the exact halves that `rint` would make even.
+    The scale is enlarged by a few units in the last place. That tips the halves which `rint` would make even, also
+    where summing has left them a hair short.
     """
     scale = 10.0**decimals
-    return F.expr(f"rint({value} * {double_sql(scale)} * {double_sql(1 + 2.0**-52)}) / {double_sql(scale)}")
+    return F.expr(f"rint({value} * {double_sql(scale)} * {double_sql(1 + 2.0**-50)}) / {double_sql(scale)}")
 
 
 def largest_first(value: str) -> Column:

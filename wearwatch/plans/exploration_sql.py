@@ -114,10 +114,11 @@ WINDOW_CONTRAST = statement(
     signals=_SIGNALS,
 )
 
+# Going through decimals keeps float noise from deciding a mean that lies exactly halfway.
 SIGNAL_SEPARATION = statement(
     f"""
     SELECT sensor, signal, auc, greatest(auc, 1 - auc) AS separation
-    FROM ({auc_of("scores", "sensor, signal", "round(value, 6)")})""",
+    FROM ({auc_of("scores", "sensor, signal", "round(value::DECIMAL(38, 12), 6)")})""",
     signals=_SIGNALS,
     scores=to_long("signals", ["raw", "roll_mean", "roll_std"], "signal"),
 )
