@@ -38,13 +38,16 @@ _BETWEEN_NUMBERS = re.compile(r"[ ,.()-]{1,3}| ?[\[({<]? ?(?:dot|point) ?[\])}>]
 _PLUS = re.compile(r"(?:\bplus|\+) ?$", re.IGNORECASE)
 _BRACKETED = re.compile(r" ?[\[({<] ?(?:(at|@)|dot|\.) ?[\])}>] ?", re.IGNORECASE)
 _SPOKEN_JOINT = re.compile(r" (?:(at|@)|dot|point|\.) ", re.IGNORECASE)
+_DISGUISED_DOT = r"(?: (?:dot|point|\.) | ?[\[({<] ?(?:dot|\.) ?[\])}>] ?)"
+_ANY_DOT, _LABEL = rf"(?:{_DISGUISED_DOT}|\.)", "[a-z0-9-]++"
 # A bare "at" or "dot" is a disguise only inside something that has the shape of an address.
 _SPOKEN_ADDRESS = re.compile(
-    r"""(?<=[a-z0-9]) \ at\ [a-z0-9-]++ (?:\.[a-z0-9-]++)*+ \ dot\ [a-z0-9-]++ (?:(?:\ dot\ |\.)[a-z0-9-]++)*+
-      | (?<=[a-z0-9]) (?:@|\ @\ ) [a-z0-9-]++ (?:(?:\ dot\ |\ \.\ |\.)[a-z0-9-]++)++
-      | (?<![0-9]) [0-9]{1,3} (?:(?:\ dot\ |\ point\ |\ \.\ |\.)[0-9]{1,3}){3} (?![0-9])""",
-    re.IGNORECASE | re.VERBOSE | re.ASCII,
+    rf"(?<=[a-z0-9])( at {_LABEL}(?:\.{_LABEL})*+{_DISGUISED_DOT}|@| @ ){_LABEL}(?:{_ANY_DOT}{_LABEL})*+"
+    rf"|(?<![0-9])[0-9]{{1,3}}(?:{_ANY_DOT}[0-9]{{1,3}}){{3}}(?![0-9])",
+    re.IGNORECASE | re.ASCII,
 )
+_SPOKEN_MAILBOX = re.compile(r"(?: dot [a-z0-9_+-]++)++\Z", re.IGNORECASE | re.ASCII)
+_MAX_MAILBOX_CHARS = 128
 
 # For RE2: matches somewhere in every text that a transducer would change, and in few others.
 MAYBE_DISGUISED = (
@@ -106,8 +109,11 @@ def bracketed_joints(text: str) -> Iterator[Edit]:
 
 def spoken_joints(text: str) -> Iterator[Edit]:
     """Turn 'at' and 'dot' into signs in 'jo at example dot com' and '10 dot 0 dot 0 dot 1', but not in prose."""
+    read = 0
     for address in _SPOKEN_ADDRESS.finditer(text):
-        for found in _SPOKEN_JOINT.finditer(text, *address.span()):
+        reach = max(read, address.start() - _MAX_MAILBOX_CHARS)
+        mailbox, read = address[1] and _SPOKEN_MAILBOX.search(text, reach, address.start()), address.end()
+        for found in _SPOKEN_JOINT.finditer(text, (mailbox or address).start(), read):
             yield Edit(*found.span(), "@" if found[1] else ".")
 
 
