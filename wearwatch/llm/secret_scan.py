@@ -91,7 +91,8 @@ def labelled_samples(docs: DataFrame, documents: int = 1000, phrases: int = 32)
     """Training rows for a corpus that has no labels of its own, from at most `documents` texts drawn by their hash.
 
     Up to `phrases` word pairs of each text are joined with `IDENTIFIER_WORDS` in the usual styles of identifiers, and
-    digests of the pairs are written in the usual encodings of keys.
+    digests of the pairs are written in the usual encodings of keys. Runs of one character, as in rulers and
+    placeholders, are ordinary too.
     """
     drawn = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text", "doc_id").alias("draw"), "text")
     excerpts = drawn.select("draw", F.substring("text", 1, 64 * phrases).alias("excerpt"))
@@ -111,8 +112,9 @@ def labelled_samples(docs: DataFrame, documents: int = 1000, phrases: int = 32)
     base64 = F.base64(F.unhex(digest))
     plain = F.translate(base64, "+/", "")
     encodings = (digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), plain, F.upper(plain), F.lower(plain))
-    both = F.stack(F.lit(2), identifier, F.lit(False), pick(F.array(*encodings), "encoding"), F.lit(True))
-    return rows.select(both).toDF("sample", "is_random")
+    filler = F.repeat(pick(F.split(F.lit(ALPHABET), ""), "filler"), 3)
+    made = F.posexplode(F.array(pick(F.array(*encodings), "encoding"), identifier, filler)).alias("kind", "sample")
+    return rows.select(made).select("sample", (F.col("kind") == 0).alias("is_random"))
 
 
 def find_secrets(
