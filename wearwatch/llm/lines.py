@@ -129,7 +129,26 @@ def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     )
     pairs = variants.groupBy("shard").applyInArrow(_pair_with_earliest, f"place {_PLACE_TYPE}, earlier {_PLACE_TYPE}")
     texts = pairs.distinct().join(lines, "place").join(lines.toDF("earlier", "earlier_line"), "earlier")
-    return texts.where(F.levenshtein("line", "earlier_line", edits) >= 0).select("place")
+
+    @F.arrow_udf("boolean")
+    def is_near(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array([within_edits(*map(_symbols, pair), edits) for pair in zip(ones, others)], pa.bool_())
+
+    return texts.where(is_near("line", "earlier_line")).select("place")
+
+
+def _symbols(line: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(line.as_py().encode("utf-32-le"), "<u4").astype(np.uint64)
+
+
+def within_edits(one: np.ndarray, other: np.ndarray, edits: int) -> bool:
+    """Whether the edit distance is at most `edits`, in linear time; SQL's `levenshtein` is quadratic on long lines."""
+    shorter = min(len(one), len(other))
+    differences = np.flatnonzero(one[:shorter] != other[:shorter])
+    if not len(differences):
+        return abs(len(one) - len(other)) <= edits
+    rests = ((one[differences[0] + a :], other[differences[0] + b :]) for a, b in ((1, 1), (1, 0), (0, 1)))
+    return edits > 0 and any(within_edits(*rest, edits - 1) for rest in rests)
 
 
 def variant_hashes(symbols: np.ndarray, marks: int, first: int = 0) -> Iterator[np.ndarray]:
@@ -155,8 +174,7 @@ def _deal_variants(batches: Iterator[pa.RecordBatch], edits: int, shards: int) -
     for batch in batches:
         held, count = [], 0
         for row, line in enumerate(batch.column("line")):
-            symbols = np.frombuffer(line.as_py().encode("utf-32-le"), "<u4").astype(np.uint64)
-            for hashes in variant_hashes(symbols, edits):
+            for hashes in variant_hashes(_symbols(line), edits):
                 if count >= _VARIANTS_AT_ONCE:
                     yield _by_shard(batch.column("place"), held, shards)
                     held, count = [], 0
