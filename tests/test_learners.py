@@ -1,6 +1,7 @@
 """Each model family against a plain single-machine statement of what it should compute."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from wearwatch.errors import InvalidInputError
 from wearwatch.functions.batches import sigmoid
-from wearwatch.learning import blocks, boosting
+from wearwatch.learning import blocks, boosting, search
 from wearwatch.learning import data as training_data
 from wearwatch.learning.backprop import Replica
 from wearwatch.learning.boosting import Boosted
@@ -42,7 +43,7 @@ def table() -> pd.DataFrame:
 
 def prepare(spark, table: pd.DataFrame, partitions: int = 2) -> TrainingData:
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(training_data, "SHARD_ROWS", (400, 400))
+        patch.setattr(training_data, "MAX_PARTITION_ROWS", 400)
         return TrainingData.from_split(spark.createDataFrame(table).repartition(partitions), FEATURES)
 
 
@@ -102,15 +103,38 @@ def test_a_tree_cut_from_a_deeper_one_scores_like_one_fitted_to_that_depth(data)
     assert both[0] != both[1]
 
 
-def test_the_forest_grid_needs_one_fit_per_leaf_size():
+def test_the_forest_grid_fits_every_depth_and_leaf_size_for_itself():
     fits = FOREST_GRID.shared_fits()
-    assert list(fits) == [Forest(max_depth=None, min_leaf=size, trees=100) for size in (1, 5, 10)]
-    assert sorted(sum(fits.values(), [])) == list(range(18))
+    assert list(fits) == [Forest(depth, size, trees=100) for depth in (5, 8, None) for size in (1, 5, 10)]
+    assert sum(fits.values(), []) == list(range(18))
 
 
-def textbook_boosting(rows: pd.DataFrame, weight: np.ndarray, settings: Boosted) -> np.ndarray:
-    """The train rows' log-odds after exact greedy boosting."""
-    inputs, failure = rows[FEATURES].to_numpy(), rows.failure.to_numpy()
+def test_a_forest_of_unlimited_depth_stops_growing_at_its_bound_but_every_row_is_scored(spark, table, monkeypatch):
+    noisy = table.assign(c=np.random.default_rng(1).random(len(table)), failure=table.failure.to_numpy()[::-1])
+    fewer, more = prepare(spark, noisy[:300]), prepare(spark, noisy)
+    bounded = Forest(max_depth=None, trees=4, unlimited_depth_rows=100)
+    sizes = [len(bounded.fit(rows).tree) for rows in (fewer, more)]
+    assert max(sizes) < min(1.5 * min(sizes), 4 * 2 * 100)
+    assert len(replace(bounded, unlimited_depth_rows=1200).fit(more).tree) > 5 * max(sizes)
+
+    def counting(scored):
+        counts.append(scored.count())
+        return report(scored)
+
+    counts, report = [], search.classification_report
+    monkeypatch.setattr(search, "classification_report", counting)
+    cross_validate(more, Grid(bounded, {"min_leaf": (1,)}))
+    assert counts == [400] * 3
+
+
+@pytest.mark.parametrize(("max_depth", "rows"), [(None, 100), (12, 1200)])
+def test_the_row_bound_holds_exactly_and_only_without_a_depth_limit(data, max_depth, rows):
+    assert Tree(max_depth, weighting="none", unlimited_depth_rows=100).fit(data).cover.max() == rows
+
+
+def textbook_boosting(rows: pd.DataFrame, weight: np.ndarray, settings: Boosted) -> tuple[np.ndarray, list[list]]:
+    """The train rows' log-odds after exact greedy boosting, and each tree's split gains."""
+    inputs, failure, gains = rows[FEATURES].to_numpy(), rows.failure.to_numpy(), []
     log_odds = np.full(len(rows), math.log((weight @ failure) / (weight @ (1 - failure))))
 
     def grow(node: np.ndarray, depth: int, slope: np.ndarray, curvature: np.ndarray) -> None:
@@ -120,7 +144,8 @@ def textbook_boosting(rows: pd.DataFrame, weight: np.ndarray, settings: Boosted)
         splits = [(node & (column <= level), node & (column > level)) for column in inputs.T for level in range(12)]
         splits = [sides for sides in splits if depth and all(curvature[side].sum() >= 1 for side in sides)]
         best = max(splits, key=lambda sides: sum(map(worth, sides)), default=())
-        if sum(map(worth, best)) - worth(node) > 1e-6:
+        if (gain := sum(map(worth, best)) - worth(node)) > 1e-6:
+            gains[-1].append(gain)
             for side in best:
                 grow(side, depth - 1, slope, curvature)
         else:
@@ -128,33 +153,35 @@ def textbook_boosting(rows: pd.DataFrame, weight: np.ndarray, settings: Boosted)
 
     for _ in range(settings.rounds):
         chance = sigmoid(log_odds)
+        gains.append([])
         grow(np.ones(len(rows), bool), settings.max_depth, weight * (chance - failure), weight * chance * (1 - chance))
-    return log_odds
+    return log_odds, gains
 
 
 @pytest.mark.parametrize("weighting", ["none", "ratio"])
-def test_boosting_without_overlap_is_the_textbook_algorithm(data, train, monkeypatch, weighting):
-    monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 4)
+def test_boosting_gives_the_outputs_and_gains_of_the_textbook_algorithm(data, train, monkeypatch, weighting):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 150)
     monkeypatch.setattr(blocks, "FAN_IN", 2)
-    settings = Boosted(max_depth=3, rounds=5, overlap=False, weighting=weighting)
-    expected = textbook_boosting(train, np.take(data.weights(weighting), train.failure), settings)
-    np.testing.assert_allclose(settings.fit(data).output(scaled(data, train)), expected, atol=1e-4)
+    settings = Boosted(max_depth=3, rounds=5, weighting=weighting)
+    weight, model = np.take(data.weights(weighting), train.failure), settings.fit(data)
+    log_odds, gains = textbook_boosting(train, weight, settings)
+    np.testing.assert_allclose(model.output(scaled(data, train)), log_odds, atol=1e-4)
+    np.testing.assert_allclose(model.cover[model.roots], weight.sum())
+    for tree, expected in enumerate(gains):
+        found = model.gain[(model.tree == tree) & (model.feature >= 0)]
+        np.testing.assert_allclose(sorted(found), sorted(expected), atol=1e-3)
+
 
+def test_boosting_a_table_without_any_signal_gives_lone_leaves(spark, table):
+    model = Boosted(rounds=2).fit(prepare(spark, table.assign(a=1.0, b=2.0, c=3.0)))
+    assert list(model.feature) == [-1, -1]
 
-def test_overlapping_trees_have_exact_leaves_and_cost_no_accuracy(data, table, train):
-    settings = [Boosted(max_depth=3, rounds=10, overlap=overlap) for overlap in (True, False)]
-    quick, textbook = Boosted.fit_all(data, [Fit(learner) for learner in settings])
-    test = table[table.subset == "test"]
-    quick_auc, textbook_auc = (auc(test.failure, model.output(scaled(data, test))) for model in (quick, textbook))
-    assert quick_auc > textbook_auc - 0.01
 
-    weight, before = np.take(data.weights("ratio"), train.failure), quick.cut(trees=9).output(scaled(data, train))
-    chance, step = sigmoid(before), quick.output(scaled(data, train)) - before
-    for leaf in np.flatnonzero((quick.tree == 9) & (quick.feature < 0)):
-        inside = weight * np.isclose(step, quick.value[leaf], rtol=0, atol=1e-12)
-        newton_step = inside @ (train.failure - chance) / (inside @ (chance * (1 - chance)) + 1)
-        assert (quick.cover[leaf], quick.value[leaf]) == pytest.approx((inside.sum(), 0.3 * newton_step), abs=1e-4)
+def test_bin_edges_are_exact_quantiles_of_all_train_rows(spark):
+    columns = "id AS unit_id", "1 AS cycle", "int(id % 2) AS failure", "'train' AS subset", "double(id * id) AS a"
+    (edges,) = boosting._bin_edges(TrainingData.from_split(spark.range(128_000).selectExpr(*columns), ["a"]))
+    assert edges.tolist() == [(2000 * step - 1) ** 2 for step in range(1, 64)]
 
 
 def test_boosting_splits_only_on_the_features_it_is_given(data):
@@ -163,7 +190,7 @@ def test_boosting_splits_only_on_the_features_it_is_given(data):
 
 @pytest.mark.parametrize(
     "learner",
-    [Tree(weighting="none"), Forest(max_depth=3, trees=4), Boosted(max_depth=2, rounds=3), Perceptron((6,), epochs=2)],
+    [Tree(weighting="none"), Forest(max_depth=3, trees=4), Boosted(max_depth=2, rounds=3), Perceptron((6,), epochs=2, shards=3)],
     ids=lambda learner: learner.family,
 )
 def test_a_fit_ignores_partitioning_test_rows_and_its_held_out_fold(spark, table, data, learner):
@@ -175,7 +202,7 @@ def test_a_fit_ignores_partitioning_test_rows_and_its_held_out_fold(spark, table
     np.testing.assert_allclose(first, second, atol=1e-5)
 
 
-@pytest.mark.parametrize("learner", [Boosted(max_depth=2, rounds=6), Perceptron((6,), dropout_rate=0.2, epochs=3)])
+@pytest.mark.parametrize("learner", [Boosted(max_depth=2, rounds=6), Perceptron((6,), dropout_rate=0.2, epochs=3, shards=3)])
 def test_a_fit_is_the_same_when_all_cached_blocks_are_lost_before_every_pass(spark, data, train, monkeypatch, learner):
     def reduce_after_loss(partials, add):
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
@@ -183,7 +210,7 @@ def test_a_fit_is_the_same_when_all_cached_blocks_are_lost_before_every_pass(spa
         return reduce(partials, add)
 
     undisturbed, reduce, losses = learner.fit(data), RDD.reduce, []
-    monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 3)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 3)
     monkeypatch.setattr(RDD, "reduce", reduce_after_loss)
     inputs = scaled(data, train)
     np.testing.assert_array_equal(learner.fit(data).output(inputs), undisturbed.output(inputs))
@@ -240,7 +267,21 @@ def test_early_stopping_restores_the_best_epoch(data):
     losses = -np.log(np.where(held_out.failure == 1, chance, 1 - chance).clip(1e-7, 1 - 1e-7))
     assert len(held_out) == 240
     assert training.best.val_loss == pytest.approx(losses.mean(), rel=1e-4)
-    assert training.best.val_auc == pytest.approx(auc(held_out.failure, chance), abs=2e-4)
+    assert training.best.val_auc == pytest.approx(auc(held_out.failure, chance), abs=1e-9)
+
+    (one_epoch,) = train_with_validation(data, [replace(settings, epochs=1)])
+    first_chance = one_epoch.network.probability(scaled(data, held_out))
+    assert training.history[0].val_auc == pytest.approx(auc(held_out.failure, first_chance), abs=1e-9)
+
+
+def test_only_the_shard_setting_and_not_the_layout_of_the_rows_changes_a_network(data, train):
+    fits = [Fit(Perceptron((6,), epochs=2, shards=shards)) for shards in (1, 8)]
+    outputs = [
+        [network.output(scaled(data, train)) for network in Perceptron.fit_all(rows, fits)]
+        for rows in (data, data.in_partitions(5))
+    ]
+    np.testing.assert_array_equal(*outputs)
+    assert not np.allclose(*outputs[0])
 
 
 def test_a_journal_knows_its_rows_when_they_are_prepared_again_and_refuses_others(spark, table, data, tmp_path):

@@ -24,16 +24,20 @@ FAN_IN = 24
 
 
 class Block(NamedTuple):
-    """Consecutive train rows of a shard: their encoded features, labels and folds."""
+    """Consecutive train rows of a shard: their encoded features, targets and folds."""
 
     features: np.ndarray
-    failure: np.ndarray
+    target: np.ndarray
     fold: np.ndarray
 
     def outside(self, fold: int | None) -> np.ndarray:
         """The positions of the rows that are not in the fold."""
         return np.flatnonzero(self.fold != (-1 if fold is None else fold))
 
+    def weights(self, class_weights: np.ndarray) -> np.ndarray:
+        """Each row's weight, given those for the targets 0 and 1."""
+        return class_weights[0] * (1 - self.target) + class_weights[1] * self.target
+
 
 @contextmanager
 def cached_blocks(data: TrainingData, encode: Callable[[np.ndarray], np.ndarray]) -> Iterator[RDD]:
@@ -41,11 +45,11 @@ def cached_blocks(data: TrainingData, encode: Callable[[np.ndarray], np.ndarray]
 
     A block that is lost with its executor is rebuilt from the checkpointed rows.
     """
-    columns = ["failure", "fold", *data.features]
+    columns = [data.target, "fold", *data.features]
 
     def to_block(row) -> Block:
         matrix = np.frombuffer(row[0]).reshape(len(columns), -1)
-        return Block(encode(matrix[2:]), matrix[0].astype(np.int8), matrix[1].astype(np.int8))
+        return Block(encode(matrix[2:]), matrix[0].astype(np.float32), matrix[1].astype(np.int8))
 
     matrices = data.train.select(packed(columns)).mapInArrow(partial(_cut_blocks, width=len(columns)), "block binary")
     blocks = matrices.rdd.map(to_block).persist(StorageLevel.MEMORY_AND_DISK)

@@ -19,9 +19,9 @@ from wearwatch.operators.screening import FeatureSet, choose_features
 from wearwatch.runtime import checkpoint, concurrently, stage
 from wearwatch.schema import KEY
 
-# Train rows are spread over a few shards as soon as each gets the smaller size, and over more to stay under the larger.
-FEW_SHARDS = 8
-SHARD_ROWS = (4096, 1 << 20)
+# Train rows get more and larger partitions as they grow, until a partition holds this many.
+MAX_PARTITION_ROWS = 1 << 20
+SINGLE_PARTITION_ROWS = 2500
 
 # The `fold` of the validation rows in `TrainingData.with_holdout`; the rows to fit on have 0.
 VALIDATION_FOLD = 1
@@ -33,19 +33,25 @@ def staged_features(telemetry: DataFrame) -> tuple[DataFrame, FeatureSet]:
     return stage(history_features(telemetry, chosen).select(*KEY, "failure", *chosen.measures)), chosen
 
 
+def _laid_out(train: DataFrame, partitions: int) -> DataFrame:
+    order = shuffled_order("shard")
+    return train.repartition(partitions, order[0]).sortWithinPartitions(*order)
+
+
 @dataclass(frozen=True)
 class TrainingData:
     """All `rows` with their `subset`, and what was learnt from the `train` rows among them.
 
-    The train rows are sharded and sorted by a hash of their key. The number of shards depends on the row count only,
-    so but for rounding a fit is the same however the input was partitioned and however large the cluster is.
+    The train rows are partitioned and sorted by a hash of their key. The number of `partitions` depends on the row
+    count only, so but for rounding a fit is the same however the input was laid out and however large the cluster is.
     """
 
     rows: DataFrame
     train: DataFrame
-    shards: int
+    partitions: int
     scaler: Scaler
     class_rows: dict[int, int]
+    target: str = "failure"
 
     @classmethod
     def from_histories(cls, telemetry: DataFrame) -> "TrainingData":
@@ -54,25 +60,25 @@ class TrainingData:
         return cls.from_split(split_rows(features), chosen.features)
 
     @classmethod
-    def from_split(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingData":
-        """From stored feature rows that have a `failure` label, a `subset` and, for cross-validation, a `fold`."""
+    def from_split(cls, rows: DataFrame, features: Sequence[str], target: str = "failure") -> "TrainingData":
+        """From stored feature rows that have a `failure` label, a `subset` and, for cross-validation, a `fold`.
+
+        Networks can also learn another `target` from 0 to 1, which does not need both classes.
+        """
         train = rows.where("subset = 'train'")
         class_rows = count_classes(train)
-        if len(class_rows) < 2:
+        if len(class_rows) < (2 if target == "failure" else 1):
             found = f"only readings with failure {min(class_rows)}" if class_rows else "no readings"
             raise InvalidInputError(f"Fitting needs train rows of both classes, but they hold {found}.")
 
-        smallest, largest = (math.ceil(sum(class_rows.values()) / size) for size in SHARD_ROWS)
-        shards = max(min(smallest, FEW_SHARDS), largest)
-        order = shuffled_order("shard")
+        count = sum(class_rows.values())
+        partitions = math.ceil(max(math.sqrt(count / SINGLE_PARTITION_ROWS), count / MAX_PARTITION_ROWS))
         fold = "fold" if "fold" in rows.columns else "0 AS fold"
-        sharded = train.selectExpr(*dict.fromkeys([*KEY, "failure", fold, *features])).repartition(shards, order[0])
+        needed = train.selectExpr(*dict.fromkeys([*KEY, "failure", target, fold, *features]))
         laid_out, scaler = concurrently(
-            rows.sparkSession,
-            lambda: checkpoint(sharded.sortWithinPartitions(*order)),
-            lambda: fit_scaler(train, features),
+            rows.sparkSession, lambda: checkpoint(_laid_out(needed, partitions)), lambda: fit_scaler(train, features)
         )
-        return cls(rows, laid_out, shards, scaler, class_rows)
+        return cls(rows, laid_out, partitions, scaler, class_rows, target)
 
     @property
     def spark(self) -> SparkSession:
@@ -98,6 +104,10 @@ class TrainingData:
         """The weights of a healthy and of a near-failure train row."""
         return class_weight(self.class_rows, 0, weighting), class_weight(self.class_rows, 1, weighting)
 
+    def in_partitions(self, count: int) -> "TrainingData":
+        """The same data with the train rows dealt into this many partitions."""
+        return self if count == self.partitions else replace(self, train=_laid_out(self.train, count), partitions=count)
+
     def with_holdout(self) -> "TrainingData":
         """The same data with two folds instead: the rows to fit on, and the validation rows."""
         fold = F.when(is_held_out(self.train), VALIDATION_FOLD).otherwise(0)

@@ -1,11 +1,15 @@
 """What all model families have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from typing import ClassVar, NamedTuple
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import ClassVar, NamedTuple, TypeVar
 
 from wearwatch.learning.data import TrainingData
 from wearwatch.models.model_set import Model
+from wearwatch.runtime import concurrently
+
+Verdict = TypeVar("Verdict")
 
 
 class Fit(NamedTuple):
@@ -29,6 +33,13 @@ class Learner(ABC):
     def fit_all(cls, data: TrainingData, fits: Sequence[Fit]) -> list[Model]:
         """Fit several models of this family, sharing passes over the rows where the family can."""
 
+    @classmethod
+    def judge_all(
+        cls, data: TrainingData, fits: Sequence[Fit], judge: Callable[[Fit, Model], Verdict]
+    ) -> list[Verdict]:
+        """Fit several models and keep only what `judge` makes of each."""
+        return concurrently(data.spark, *(partial(judge, *pair) for pair in zip(fits, cls.fit_all(data, fits))))
+
     def fit(self, data: TrainingData) -> Model:
         """Fit on all train rows. The model takes features scaled by `data.scaler`."""
         return self.fit_all(data, [Fit(self)])[0]

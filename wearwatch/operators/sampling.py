@@ -88,9 +88,14 @@ def split_units(readings: DataFrame, share: Fraction = TEST_SHARE, seed: int = S
     return readings.withColumn("subset", F.when(part == 0, "test").otherwise("train"))
 
 
-def is_held_out(train: DataFrame, share: Fraction = VALIDATION_SHARE, seed: int = SEED) -> Column:
+def is_drawn(rows: DataFrame, share: Fraction, purpose: str, seed: int = SEED) -> Column:
     """A condition that is true for exactly the share of these rows, rounded up, whatever their class."""
-    return _deal(train, "holdout", seed, KEY, _leading_share(share)) == 0
+    return _deal(rows, purpose, seed, KEY, _leading_share(share)) == 0
+
+
+def is_held_out(train: DataFrame, share: Fraction = VALIDATION_SHARE, seed: int = SEED) -> Column:
+    """A condition that is true for the validation rows among the train rows."""
+    return is_drawn(train, share, "holdout", seed)
 
 
 def _leading_share(share: Fraction) -> PartSizes:

@@ -20,7 +20,7 @@ from wearwatch.schema import TABLES
 from wearwatch.sources import files
 from wearwatch.sources.releases import Release, data_folder, table_path
 
-# Models are sent to every task, so their tables may not outgrow this many rows (some 700 MB of tree nodes).
+# Models are sent to every task, so tables of unknown origin may have at most this many rows (some 700 MB of nodes).
 MAX_MODEL_ROWS = 10_000_000
 
 
@@ -53,12 +53,18 @@ def save_models(release: Release, model_set: ModelSet) -> None:
     concurrently(release.spark, *(partial(write, table, rows) for table, rows in tables.items()))
 
 
-def load_models(spark: SparkSession, source: str, required: Sequence[str], optional: Sequence[str] = ()) -> ModelSet:
+def load_models(
+    spark: SparkSession,
+    source: str,
+    required: Sequence[str],
+    optional: Sequence[str] = (),
+    max_rows: int = MAX_MODEL_ROWS,
+) -> ModelSet:
     """The scaler and the named models. A missing scaler or required model is an error; an optional one a warning."""
     folder = data_folder(spark, source)
     homes = {name: "tree_nodes" if name in TREE_MODELS else "network_weights" for name in (*required, *optional)}
     needed = ["model_features", *set(homes.values())]
-    found = concurrently(spark, *(partial(_collect, spark, folder, table, list(homes)) for table in needed))
+    found = concurrently(spark, *(partial(_collect, spark, folder, table, list(homes), max_rows) for table in needed))
     tables = dict(zip(needed, found))
     if not tables["model_features"].num_rows:
         raise MissingInputError(f"No scaler (model_features) in {source}.")
@@ -81,21 +87,28 @@ def load_models(spark: SparkSession, source: str, required: Sequence[str], optio
     return ModelSet(scaler, models)
 
 
+def save_and_reload(release: Release, model_set: ModelSet) -> ModelSet:
+    """Store the models, whatever their size, and return them as read back."""
+    save_models(release, model_set)
+    nodes = sum(len(model.tree) for model in model_set.models.values() if isinstance(model, TreeEnsemble))
+    return load_models(release.spark, release.path, list(model_set.models), max_rows=max(nodes, MAX_MODEL_ROWS))
+
+
 def load_all_models(spark: SparkSession, source: str) -> ModelSet:
     """The five classifiers, of which only the neural network may be absent."""
     return load_models(spark, source, MAIN_MODELS, optional=["mlp"])
 
 
-def _collect(spark: SparkSession, folder: str, table: str, names: list[str]) -> pa.Table:
+def _collect(spark: SparkSession, folder: str, table: str, names: list[str], max_rows: int) -> pa.Table:
     path = table_path(folder, table)
     if not files.exists(spark, path):
         return to_arrow_schema(TABLES[table]).empty_table()
     rows = spark.read.schema(TABLES[table]).parquet(path)
     if "model" in rows.columns:
         rows = rows.where(F.col("model").isin(names))
-    collected = collect_within(rows, MAX_MODEL_ROWS)
+    collected = collect_within(rows, max_rows)
     if collected is None:
-        raise InvalidInputError(f"{path} has over {MAX_MODEL_ROWS:,} rows, too many to send to every task.")
+        raise InvalidInputError(f"{path} has over {max_rows:,} rows, too many to send to every task.")
     if incomplete := [name for name in collected.column_names if collected[name].null_count]:
         raise InvalidInputError(f"{path} lacks values in {', '.join(incomplete)}.")
     return collected
