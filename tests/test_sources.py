@@ -10,7 +10,7 @@ from wearwatch.errors import InvalidInputError, MissingInputError, SetupError
 from wearwatch.plans import dashboard, ingestion, ingestion_sql, preparation, preparation_sql, trials
 from wearwatch.runtime import local_table, shared_folder
 from wearwatch.schema import TABLES
-from wearwatch.sources import stored_table
+from wearwatch.sources import releases, stored_table
 from wearwatch.sources.model_store import load_all_models
 from wearwatch.sources.releases import current_release, publish
 from wearwatch.sources.stored_table import StoredTable
@@ -97,6 +97,14 @@ def test_a_trial_file_without_ids_is_one_search_in_file_order(spark, tmp_path, l
     assert (report.trials, report.best_hidden_layers, report.best_dropout_rate) == (3, "(6, 2)", 0.4)
 
 
+def test_trial_files_of_one_name_in_subfolders_are_separate_searches_however_long_their_header(spark, tmp_path):
+    for search, score in (("a", 0.7), ("b", 0.8)):
+        (tmp_path / search).mkdir()
+        (tmp_path / search / "results.csv").write_text(f'{"note" * 2000},hidden_layers,val_auc\n,"(9, 3)",{score}\n')
+    reports = trials.tuning_report(spark, str(tmp_path)).collect()
+    assert [(report.trials, report.best_hidden_layers) for report in reports] == [(1, "(9, 3)")] * 2
+
+
 def models_without(source: str, folder, table: str, model: str | None = None) -> str:
     tables = {name: fleets.read_rows(source, name) for name in fleets.MODEL_TABLES}
     tables[table] = [row for row in tables[table] if row.get("model") != model]
@@ -150,6 +158,23 @@ def test_a_stored_table_follows_changes_through_compaction_and_replays(spark, tm
     assert sorted(table.read().collect()) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("key", [["id"], []], ids=["keyed", "appended"])
+def test_small_changes_are_combined_with_each_other_and_leave_a_large_table_alone(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(stored_table, "MAX_PENDING_CHANGES", 2)
+    monkeypatch.setattr(releases, "MARKERS_PER_PAGE", 2)
+
+    def rows(*bounds: int):
+        return spark.range(*bounds, numPartitions=1).selectExpr("id", "xxhash64(id) AS value")
+
+    table = StoredTable(spark, str(tmp_path), rows(0, 0).schema, key)
+    table.replace(rows(0, 20_000))
+    for number in range(1, 6):
+        table.merge(rows(-number, 1 - number), number, withdrawn=rows(number, number + 1) if key else None)
+    in_force = [(part.since, part.number) for part in releases.releases_in_force(spark, str(tmp_path))]
+    assert in_force == [(5, 5), (1, 4), (None, 0)]
+    assert_same_rows(table.read().where("id < 9"), rows(-5, 1).union(rows(6 if key else 1, 9)))
+
+
 def test_applying_a_delivery_again_or_after_a_stop_gives_the_same_tables(spark, awkward_fleet, tmp_path, monkeypatch):
     merge = StoredTable.merge
 

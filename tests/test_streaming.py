@@ -1,6 +1,7 @@
 """Batch boundaries, arrival order, restarts, replays and compaction never change what a stream ends up with."""
 
 import random
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -11,12 +12,14 @@ from tests import fleets
 from tests.compare import assert_same_rows, run_sql
 from tests.prefetch import prefetched, selected_cases
 from tests.stated_results import STATED_RESULTS
-from wearwatch.schema import BIGINT, struct_of
+from wearwatch.errors import InvalidInputError
+from wearwatch.runtime import local_table
+from wearwatch.schema import BIGINT, CHANNELS, struct_of
 from wearwatch.sources import stored_table
 from wearwatch.sources.stored_table import StoredTable
 from wearwatch.streaming import intake, live_risk, monitoring
 from wearwatch.streaming.feed import Pace
-from wearwatch.streaming.message_log import last_window
+from wearwatch.streaming.message_log import LoggedBatch, Stretches, last_window
 
 FEEDS = {
     live_risk.stream_critical_alerts: "live_readings",
@@ -74,7 +77,8 @@ def run_with_a_crash(spark, job, order, whole: str, folder: Path):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, awkward_fleet, tmp_path_factory):
-    cases = dict.fromkeys((case["job"], case.get("order", shuffled)) for case in selected_cases(request))
+    selected = (case for case in selected_cases(request) if "job" in case)
+    cases = dict.fromkeys((case["job"], case.get("order", shuffled)) for case in selected)
     work = {
         case: partial(run_with_a_crash, spark, *case, awkward_fleet, tmp_path_factory.mktemp("feed")) for case in cases
     }
@@ -117,3 +121,52 @@ def test_a_long_history_is_cut_to_its_last_window_before_the_shuffle(spark, caps
     last_window(spark.range(99).selectExpr("id % 2 AS unit_id", "int(id) AS cycle")).explain()
     _, before_shuffle = capsys.readouterr().out.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
+
+
+def rig_messages(spark, first: int, last: int, day: int = 1):
+    """Made-up messages of one unit about a range of cycles."""
+    values = (f"double(hash(id, {day}) % 100) AS {channel}" for channel in CHANNELS)
+    key = "7L AS unit_id", "int(id) AS cycle", f"timestamp_ntz'2024-01-0{day}' AS received_at", "id AS message_id"
+    return spark.range(first, last + 1).selectExpr(*key, *values)
+
+
+def test_one_late_message_of_a_long_unit_sends_only_its_neighbours_to_the_rolling_step(spark, tmp_path):
+    LoggedBatch(spark, str(tmp_path), rig_messages(spark, 1, 50_000), 0).store_units()
+    batch = LoggedBatch(spark, str(tmp_path), rig_messages(spark, 4100, 4100, day=2), 1)
+    assert sorted(row.cycle for row in batch.context().collect()) == sorted([*range(4081, 4120), 4100])
+    assert sorted(row.cycle for row in batch.revised_features(live_risk.ALL_SENSORS).collect()) == [*range(4100, 4120)]
+
+
+def test_the_stretches_around_late_messages_reach_the_scan(spark, tmp_path, capsys, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    rig_messages(spark, 1, 9000).write.parquet(f"{tmp_path}/log")
+    keys = local_table(spark, [(7, 4100), (7, 4110), (8, -3)], "unit_id long, cycle int")
+    selected = Stretches(keys).select(spark.read.parquet(f"{tmp_path}/log"))
+    selected.explain()
+    assert "GreaterThanOrEqual(cycle,4096),LessThanOrEqual(cycle,8191)),EqualTo(unit_id,7)" in capsys.readouterr().out
+    assert selected.count() == 11
+
+
+@pytest.mark.parametrize("keeper", HISTORY_KEEPERS)
+def test_messages_that_come_in_order_need_neither_the_log_nor_old_scores(spark, small_fleet, tmp_path, keeper):
+    """The feed replays failed units' lives and is cut while their alerts are open."""
+    histories = fleets.read_rows(small_fleet, "telemetry")
+    ends = dict(sorted((row["unit_id"], row["cycle"]) for row in histories))
+    messages = [row | {"message_id": at, "received_at": datetime(2024, 1, 1)} for at, row in enumerate(histories)]
+    models = {name: fleets.read_rows(small_fleet, name) for name in fleets.MODEL_TABLES}
+    source, output = fleets.write_folder(tmp_path / "in", **models), tmp_path / "out"
+    Path(source, "live_readings.parquet").mkdir()
+
+    for part, cycles_left in enumerate([range(9, 10_000), range(9)]):
+        for stored in (*output.glob("messages/*/*/*.parquet"), *output.glob("scores/*/*/*.parquet")):
+            stored.write_text("made unreadable for the test")
+        rows = [row for row in messages if ends[row["unit_id"]] - row["cycle"] in cycles_left]
+        pq.write_table(fleets.as_table("live_readings", rows), Path(source, "live_readings.parquet", f"{part}.parquet"))
+        result = keeper(spark, source, str(output))
+    assert_same_rows(result, run_sql(source, STATED_RESULTS[keeper]))
+
+
+def test_a_stream_refuses_text_files_clearly(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("1 1 0.5\n")
+    with pytest.raises(InvalidInputError, match="Streams take Parquet"):
+        intake.stream_ingest_lines(spark, str(tmp_path))

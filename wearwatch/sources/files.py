@@ -52,6 +52,20 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """A file's bytes up to its first line feed."""
+    count = 4096
+    while b"\n" not in (start := leading_bytes(spark, path, count)) and len(start) == count:
+        count *= 4
+    return start.partition(b"\n")[0]
+
+
 def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """The first bytes of a file, to tell its format."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -5,6 +5,7 @@ in `_committed`. Readers see only marked subfolders, so a rerun replaces the ear
 changes nothing, and no job ever has to delete or rename a file.
 """
 
+import math
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,9 @@ from wearwatch.sources import files
 
 MARKERS = "_committed"
 
+# Markers lie in subfolders of this many numbers each, so that a long-running stream never has to list them all.
+MARKERS_PER_PAGE = 1000
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a data folder keeps the table."""
@@ -27,12 +31,12 @@ def table_path(folder: str, table: str) -> str:
 
 @dataclass(frozen=True)
 class Release:
-    """The tables that one run wrote. Its `kind` is 'full', or 'changes' if it only amends the releases before it."""
+    """The tables that one run wrote. It is full, unless it holds only the changes from number `since` to its own."""
 
     spark: SparkSession
     path: str
     number: int
-    kind: str
+    since: int | None
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
@@ -53,37 +57,50 @@ class Release:
         return self.spark.read.parquet(table_path(self.path, table))
 
 
-def releases(spark: SparkSession, folder: str) -> list[Release]:
-    """The complete releases in a folder, oldest first. Of several with one number, one counts: a full one if any."""
-    by_number = {}
-    for name in files.list_names(spark, files.join(folder, MARKERS)):
+def releases_in_force(spark: SparkSession, folder: str, before: int | None = None) -> Iterator[Release]:
+    """The releases that make up the folder's state now or before a number: newest first, back to a full one.
+
+    Of several with one number, the one that reaches furthest back counts.
+    """
+    limit = math.inf if before is None else before
+    for page in reversed(files.list_names(spark, files.join(folder, MARKERS))):
+        for release in _marked(spark, folder, page) if int(page) < limit else ():
+            if release.number < limit:
+                yield release
+                if release.since is None:
+                    return
+                limit = release.since
+
+
+def _marked(spark: SparkSession, folder: str, page: str) -> list[Release]:
+    found = []
+    for name in files.list_names(spark, files.join(folder, MARKERS, page)):
         number, kind, _ = name.split("-")
-        by_number[int(number)] = Release(spark, files.join(folder, name), int(number), kind)
-    return list(by_number.values())
+        since = None if kind == "full" else int(kind.removeprefix("since"))
+        found.append(Release(spark, files.join(folder, name), int(number), since))
+    return sorted(found, key=lambda release: (-release.number, -1 if release.since is None else release.since))
 
 
 def next_number(spark: SparkSession, folder: str) -> int:
     """The number that follows the folder's last complete release."""
-    return max((release.number + 1 for release in releases(spark, folder)), default=0)
+    return next((release.number + 1 for release in releases_in_force(spark, folder)), 0)
 
 
 def current_release(spark: SparkSession, folder: str) -> Release:
     """The output of the last run that finished."""
-    complete = releases(spark, folder)
-    if not complete:
-        raise MissingInputError(f"No finished output in {folder}.")
-    return complete[-1]
+    if latest := next(releases_in_force(spark, folder), None):
+        return latest
+    raise MissingInputError(f"No finished output in {folder}.")
 
 
 def data_folder(spark: SparkSession, source: str) -> str:
     """The latest release if `source` is a job's output folder, and otherwise `source` itself."""
-    complete = releases(spark, source)
-    return complete[-1].path if complete else str(source)
+    return next((release.path for release in releases_in_force(spark, source)), str(source))
 
 
 @contextmanager
 def publish(
-    spark: SparkSession, folder: str | None, number: int | None = None, kind: str = "full"
+    spark: SparkSession, folder: str | None, number: int | None = None, since: int | None = None
 ) -> Iterator[Release]:
     """A new release that becomes visible when the block ends without an error.
 
@@ -92,6 +109,6 @@ def publish(
     folder = folder or scratch_folder(spark, "output")
     if number is None:
         number = next_number(spark, folder)
-    name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-    yield Release(spark, files.join(folder, name), number, kind)
-    files.touch(spark, files.join(folder, MARKERS, name))
+    name = f"{number:010d}-{'full' if since is None else f'since{since}'}-{uuid.uuid4().hex[:12]}"
+    yield Release(spark, files.join(folder, name), number, since)
+    files.touch(spark, files.join(folder, MARKERS, f"{number - number % MARKERS_PER_PAGE:010d}", name))

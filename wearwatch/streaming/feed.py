@@ -10,11 +10,12 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wearwatch.errors import InvalidInputError
 from wearwatch.runtime import scratch_folder
 from wearwatch.schema import TABLES
 from wearwatch.sources import files
 from wearwatch.sources.stored_table import StoredTable
-from wearwatch.sources.tables import locate
+from wearwatch.sources.tables import is_parquet, locate
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,8 +48,10 @@ class Maintained(NamedTuple):
 
 
 def read_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
-    """The table's files as a stream with its declared schema."""
+    """The table's Parquet files as a stream with its declared schema."""
     path = locate(spark, source, table)
+    if not is_parquet(spark, path):
+        raise InvalidInputError(f"Streams take Parquet files, but {path} holds others; load text with a batch job.")
     if files.is_file(spark, path):
         # Spark streams from folders and patterns only, so a lone file is named by a pattern that matches just it.
         path = re.sub(r"(\w)$", r"[\1]", path)

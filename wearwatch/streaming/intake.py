@@ -9,15 +9,14 @@ from wearwatch.functions.columns import finite_columns
 from wearwatch.operators.features import HAS_KEY
 from wearwatch.operators.keyed import newest_per_key
 from wearwatch.operators.parsing import count_lines, invalid_lines, judge_lines, valid_readings
-from wearwatch.runtime import concurrently, scratch_folder
+from wearwatch.runtime import cached, concurrently, scratch_folder
 from wearwatch.schema import CHANNELS, KEY, MESSAGE_ORDER
 from wearwatch.sources import files
 from wearwatch.sources.stored_table import StoredTable
 from wearwatch.streaming.feed import Flow, Maintained, Pace, first_arrivals, maintain, read_feed, run_flows
 
 
-def _sort_lines(lines: DataFrame) -> dict[str, DataFrame]:
-    judged = judge_lines(lines)
+def _sort_lines(judged: DataFrame) -> dict[str, DataFrame]:
     return {
         "readings": valid_readings(judged, "line_id", "file_name"),
         "quarantine": invalid_lines(judged),
@@ -28,13 +27,15 @@ def _sort_lines(lines: DataFrame) -> dict[str, DataFrame]:
 def stream_ingest_lines(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Append valid lines to `readings` and invalid ones to a `quarantine`, and account for every line of every file."""
     output = output or scratch_folder(spark, "output")
-    feed = read_feed(spark, source, "telemetry_lines", pace)
+    feed = judge_lines(read_feed(spark, source, "telemetry_lines", pace))
     tables = {
         name: StoredTable(spark, files.join(output, name), rows.schema) for name, rows in _sort_lines(feed).items()
     }
 
     def store(lines: DataFrame, batch: int) -> None:
-        concurrently(spark, *(partial(tables[name].merge, rows, batch) for name, rows in _sort_lines(lines).items()))
+        with cached(lines):
+            merges = (partial(tables[name].merge, rows, batch) for name, rows in _sort_lines(lines).items())
+            concurrently(spark, *merges)
 
     run_flows(pace, Flow(feed, store, output))
     counts = tables["line_counts"].read()

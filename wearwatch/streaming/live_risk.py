@@ -1,7 +1,5 @@
 """Features, risk and alerts of the units in service, revised as late and corrected messages arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +7,13 @@ from wearwatch.functions.columns import risk_band, risk_percent
 from wearwatch.operators.alerts import critical_runs
 from wearwatch.operators.scoring import score_model
 from wearwatch.operators.screening import FeatureSet
-from wearwatch.runtime import scratch_folder
+from wearwatch.runtime import checkpoint, scratch_folder
 from wearwatch.schema import BIGINT, BOOLEAN, DOUBLE, INT, KEY, STRING, struct_of
 from wearwatch.sources import files
 from wearwatch.sources.model_store import load_models
 from wearwatch.sources.stored_table import StoredTable
-from wearwatch.streaming.feed import Flow, Pace, read_feed, run_flows
-from wearwatch.streaming.message_log import LoggedBatch, log_batch, rows_since
+from wearwatch.streaming.feed import Pace
+from wearwatch.streaming.message_log import LoggedBatch, Stretches, follow_messages
 
 ALL_SENSORS = FeatureSet(settings=())
 ALERT_KEY = ["unit_id", "first_cycle"]
@@ -35,11 +33,10 @@ def stream_rolling_features(
     output = output or scratch_folder(spark, "output")
     features = StoredTable(spark, files.join(output, "features"), FEATURES, KEY)
 
-    def store(messages: DataFrame, number: int) -> None:
-        batch = log_batch(spark, output, messages, number)
-        features.merge(batch.revised_features(ALL_SENSORS), number)
+    def revise(batch: LoggedBatch) -> None:
+        features.merge(batch.revised_features(ALL_SENSORS), batch.number)
 
-    run_flows(pace, Flow(read_feed(spark, source, "live_readings", pace), store, output))
+    follow_messages(spark, source, output, pace, revise)
     return features.read()
 
 
@@ -52,15 +49,14 @@ def stream_unit_risk(
     chosen = FeatureSet.behind(model_set.scaler.features)
     board = StoredTable(spark, files.join(output, "status"), STATUS, ["unit_id"])
 
-    def store(messages: DataFrame, number: int) -> None:
-        batch = log_batch(spark, output, messages, number)
+    def revise(batch: LoggedBatch) -> None:
         latest = score_model(batch.latest_features(chosen), model_set, "boosted")
-        counted = board.read(before=number, only=batch.units.restrict).select("unit_id", "readings")
+        counted = board.read(before=batch.number, only=batch.previous_ends.restrict).select("unit_id", "readings")
         added = batch.new_readings().selectExpr("unit_id", "1L AS readings")
         counts = counted.unionByName(added).groupBy("unit_id").agg(F.sum("readings").alias("readings"))
-        board.merge(latest.join(counts, "unit_id").select("*", risk_percent(), risk_band()), number)
+        board.merge(latest.join(counts, "unit_id").select("*", risk_percent(), risk_band()), batch.number)
 
-    run_flows(pace, Flow(read_feed(spark, source, "live_readings", pace), store, output))
+    follow_messages(spark, source, output, pace, revise)
     return board.read()
 
 
@@ -74,20 +70,34 @@ def stream_critical_alerts(
     scores = StoredTable(spark, files.join(output, "scores"), SCORES, KEY)
     alerts = StoredTable(spark, files.join(output, "alerts"), ALERTS, ALERT_KEY)
 
-    def store(messages: DataFrame, number: int) -> None:
-        batch = log_batch(spark, output, messages, number)
-        scores.merge(score_model(batch.revised_features(chosen), model_set, "boosted"), number)
-        _revise_alerts(alerts, scores, batch, number)
+    def revise(batch: LoggedBatch) -> None:
+        scores.merge(score_model(batch.revised_features(chosen), model_set, "boosted"), batch.number)
+        _revise_alerts(alerts, scores, batch)
 
-    run_flows(pace, Flow(read_feed(spark, source, "live_readings", pace), store, output))
+    follow_messages(spark, source, output, pace, revise)
     return alerts.read()
 
 
-def _revise_alerts(alerts: StoredTable, scores: StoredTable, batch: LoggedBatch, number: int) -> None:
-    """Redo each named unit's alerts from the last one that began before the batch's changes; older ones stand."""
-    raised = alerts.read(before=number)
-    begun = batch.units.attach(raised, cycle="first_cycle").where("first_cycle < since")
-    restart = batch.units_reaching_back(begun.groupBy("unit_id").agg(F.max("first_cycle").alias("since")))
-    standing = critical_runs(scores.read(only=partial(rows_since, restart)))
-    withdrawn = rows_since(restart, raised, "first_cycle").join(standing, ALERT_KEY, "left_anti")
-    alerts.merge(standing, number, withdrawn)
+def _revise_alerts(alerts: StoredTable, scores: StoredTable, batch: LoggedBatch) -> None:
+    """Redo the alerts that the batch touches; the others stand.
+
+    Earlier scores are read only for units with late messages. For the others, an open alert takes part as a single
+    critical reading, and gets the rest of its length back afterwards.
+    """
+    touched = batch.around_late.select(*KEY).union(batch.arrived.select(*KEY))
+    raised = Stretches(touched).units.attach(alerts.read(before=batch.number), cycle="first_cycle")
+    affected = checkpoint(raised.where("first_cycle <= until AND (last_cycle >= since OR is_open)"))
+    continued = affected.where("last_cycle < since")
+
+    extents = touched.union(affected.selectExpr("unit_id", "explode(array(first_cycle, last_cycle))"))
+    redone = Stretches(extents, among=batch.around_late.select("unit_id").distinct())
+    revised = scores.read_changes(batch.number)
+    unrevised = scores.read(before=batch.number, only=redone.select).join(revised, list(KEY), "left_anti")
+    runs = critical_runs(revised.union(unrevised).union(continued.select(*ALERT_KEY, "peak_probability")))
+
+    rests = continued.selectExpr(*ALERT_KEY, "last_cycle", "readings - 1", "peak_probability", "false")
+    totals = (F.sum(name) if name == "readings" else F.max(name) for name in ALERTS.names[len(ALERT_KEY) :])
+    whole = checkpoint(runs.union(rests).groupBy(*ALERT_KEY).agg(*totals).toDF(*ALERTS.names))
+    reaches_the_end = F.expr("is_open AND coalesce(last_cycle >= previous_end, true)")
+    standing = batch.previous_ends.attach(whole, "left", "first_cycle").withColumn("is_open", reaches_the_end)
+    alerts.merge(standing, batch.number, withdrawn=affected.join(whole, ALERT_KEY, "left_anti"))

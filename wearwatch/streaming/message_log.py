@@ -1,87 +1,167 @@
 """The stored messages of the live feed, and the part of them that a new micro-batch has a bearing on.
 
 A correction may arrive however late and revises the readings after it, so any stretch of a unit's history can be
-needed again. As streaming state that would be one ever-growing value per unit. The history is kept as a table instead,
-and each micro-batch runs the batch operators, which split long units, on just the stretch that it touches.
+needed again. As streaming state that would be one ever-growing value per unit, so two tables are kept instead. `units`
+has one row per unit with its latest readings, which is all that messages arriving in order need. The log of
+`messages` is read only for late ones, and only around them. Its older parts are sorted by unit and cycle, so that
+Parquet's statistics skip the rest.
 """
 
-from functools import cached_property
+from collections import defaultdict
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wearwatch.operators.feature_rows import FeatureRows
 from wearwatch.operators.features import HAS_KEY, live_features, rolling_stats
-from wearwatch.operators.keyed import newest_per_key
+from wearwatch.operators.keyed import broadcast_if_small, newest_per_key
 from wearwatch.operators.screening import FeatureSet
-from wearwatch.operators.segments import UnitLookup
+from wearwatch.operators.segments import SEGMENT_BITS, SEGMENT_KEY, UnitLookup, ordered_readings, segment
 from wearwatch.policy import ROLLING_WINDOW
+from wearwatch.runtime import checkpoint, collect_within, concurrently
 from wearwatch.schema import BIGINT, CHANNEL_TYPES, INT, KEY, MESSAGE_ORDER, TIMESTAMP, mean_column, struct_of
 from wearwatch.sources import files
 from wearwatch.sources.stored_table import StoredTable
+from wearwatch.streaming.feed import Flow, Pace, read_feed, run_flows
 
 MESSAGES = struct_of(unit_id=BIGINT, cycle=INT, received_at=TIMESTAMP, message_id=BIGINT, **CHANNEL_TYPES)
+UNITS = struct_of(unit_id=BIGINT, segments=ArrayType(INT), tail=ArrayType(MESSAGES))
 
+# The most units, and different ranges of their cycles, that are written out as a filter for a scan.
+MAX_FILTER_UNITS = 10_000
+MAX_FILTER_RANGES = 32
 
-def log_batch(spark: SparkSession, output: str, messages: DataFrame, number: int) -> "LoggedBatch":
-    """Add to the log a micro-batch's newest message about each reading that it names."""
-    log = StoredTable(spark, files.join(output, "messages"), MESSAGES)
-    log.compact(before=number)
-    log.merge(newest_per_key(messages.where(HAS_KEY).selectExpr(*MESSAGES.names), KEY, MESSAGE_ORDER), number)
-    return LoggedBatch(log, number)
 
+def follow_messages(
+    spark: SparkSession, source: str, output: str, pace: Pace, revise: Callable[["LoggedBatch"], None]
+) -> None:
+    """Run the live feed into the tables in `output`, and have `revise` bring its own up to date with each batch."""
+
+    def store(messages: DataFrame, number: int) -> None:
+        batch = LoggedBatch(spark, output, messages, number)
+        concurrently(spark, batch.store_units, partial(revise, batch))
+
+    run_flows(pace, Flow(read_feed(spark, source, "live_readings", pace), store, output))
 
-class LoggedBatch:
-    """What the latest micro-batch in the log changes."""
 
-    def __init__(self, log: StoredTable, number: int):
-        self._log, self._number = log, number
-        self._messages = log.read_changes(number)
-        self._touched = self._messages.select("unit_id", F.col("cycle").alias("since"))
+class Stretches:
+    """For each unit in some keys, or just for those `among` the given, the cycles from its lowest to its highest."""
+
+    def __init__(self, keys: DataFrame, among: DataFrame | None = None):
+        self._ranges = keys.groupBy("unit_id").agg(F.min("cycle").alias("since"), F.max("cycle").alias("until"))
+        if among is not None:
+            self._ranges = self._ranges.join(among, "unit_id", "left_semi")
+        self._listed = collect_within(self._ranges, MAX_FILTER_UNITS)
+        if self._listed is not None:
+            self._ranges = keys.sparkSession.createDataFrame(self._listed, self._ranges.schema)
 
     @cached_property
     def units(self) -> UnitLookup:
-        """The units that the batch names, each with the lowest cycle that it names, `since`."""
-        return _earliest(self._touched)
+        """The units, each with its `since` and `until`."""
+        return UnitLookup(self._ranges)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows within the stretches. Without any, nothing is scanned."""
+        inside = self.units.attach(rows.where(self._scan_filter())).where("cycle BETWEEN since AND until")
+        return inside.drop("since", "until")
 
-    def units_reaching_back(self, earlier: DataFrame) -> UnitLookup:
-        """Like `units`, with `since` moved back for the units that have one in `earlier`."""
-        return _earliest(self._touched.unionByName(earlier))
+    def _scan_filter(self) -> str:
+        if self._listed is None:
+            return "true"
+        by_range, in_segment = defaultdict(list), (1 << SEGMENT_BITS) - 1
+        for unit, since, until in zip(*self._listed.to_pydict().values()):
+            by_range[f"cycle BETWEEN {since & ~in_segment} AND {until | in_segment}"].append(f"{unit}L")
+        if len(by_range) > MAX_FILTER_RANGES:
+            by_range = {"true": [unit for units in by_range.values() for unit in units]}
+        return " OR ".join(f"{cycles} AND unit_id IN ({', '.join(ids)})" for cycles, ids in by_range.items()) or "false"
+
+
+class LoggedBatch:
+    """A micro-batch, added to the log as its newest message about each reading, and what it changes.
+
+    A message is *late* unless its cycle is above all that its unit sent in earlier batches.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, messages: DataFrame, number: int):
+        self.number = number
+        self._log = StoredTable(spark, files.join(output, "messages"), MESSAGES, sorted_by=KEY)
+        self._units = StoredTable(spark, files.join(output, "units"), UNITS, ["unit_id"])
+        self._log.merge(newest_per_key(messages.where(HAS_KEY).selectExpr(*MESSAGES.names), KEY, MESSAGE_ORDER), number)
+        self.arrived = self._log.read_changes(number)
+
+        named = self.arrived.select("unit_id").distinct()
+        self._known = self._units.read(number, only=lambda units: units.join(named, "unit_id", "left_semi"))
+        if self._units.exists(number):
+            self._known = checkpoint(self._known)
+        self._tails = self._known.select(F.inline("tail"))
+
+    @cached_property
+    def previous_ends(self) -> UnitLookup:
+        """The named units that earlier batches named too, each with its highest cycle then as `previous_end`."""
+        return UnitLookup(self._known.select("unit_id", F.array_max("tail.cycle").alias("previous_end")))
+
+    def store_units(self) -> None:
+        """Record for each named unit the segments in which it has readings, and the latest of those readings."""
+        current = newest_per_key(last_window(self._tails.unionByName(self.arrived)), KEY, MESSAGE_ORDER)
+        tails = current.groupBy("unit_id").agg(F.collect_list(F.struct(*MESSAGES.names)).alias("tail"))
+        filled = self.arrived.select("unit_id", segment()).union(self._known.select("unit_id", F.explode("segments")))
+        segments = filled.groupBy("unit_id").agg(F.sort_array(F.collect_set("segment")).alias("segments"))
+        self._units.merge(tails.join(segments, "unit_id"), self.number)
 
     def revised_features(self, chosen: FeatureSet) -> DataFrame:
         """The current features of every reading whose window holds a message of the batch that is now current."""
         # Rolling the flag like a sensor tells whether a window holds a new reading.
-        stats = rolling_stats(self._context(), [*chosen.sensors, "is_new"], chosen.settings, MESSAGE_ORDER)
+        stats = rolling_stats(self.context(), [*chosen.sensors, "is_new"], chosen.settings, MESSAGE_ORDER)
         new_share = mean_column("is_new")
         return stats.select(*KEY, *chosen.measures, new_share).where(F.col(new_share) > 0).drop(new_share)
 
     def latest_features(self, chosen: FeatureSet) -> FeatureRows:
         """The current features of each named unit's highest cycle."""
-        return live_features(self._context(latest_only=True), chosen, latest_only=True)
+        return live_features(self._tails.unionByName(self.arrived), chosen, latest_only=True)
 
     def new_readings(self) -> DataFrame:
         """The keys that no earlier batch named."""
-        known = rows_since(self.units, self._log.read(before=self._number))
-        return self._messages.join(known, list(KEY), "left_anti").select(*KEY)
-
-    def _context(self, latest_only: bool = False) -> DataFrame:
-        """The batch's messages, and the earlier ones that share a window with them or with a unit's latest reading."""
-        arrived = self._messages.withColumn("is_new", F.lit(1.0))
-        if not self._log.exists(before=self._number):
-            return arrived
-        known = self.units.attach(self._log.read(before=self._number))
-        may_change = F.lit(False) if latest_only else F.expr("cycle >= since")
-        earlier = known.where(may_change).unionByName(last_window(known.where(~may_change)))
-        return arrived.unionByName(earlier.drop("since").withColumn("is_new", F.lit(0.0)))
+        return self.arrived.select(*KEY).join(self._logged(self._late), list(KEY), "left_anti")
 
+    def context(self) -> DataFrame:
+        """The batch's messages, and the earlier ones that share a window with any of them."""
+        moved_on = self.previous_ends.attach(self.arrived).where("cycle > previous_end").select("unit_id").distinct()
+        neighbours = self.around_late.where("shares_window")
+        earlier = self._tails.join(moved_on, "unit_id", "left_semi").unionByName(
+            self._logged(neighbours).join(broadcast_if_small(neighbours), list(KEY), "left_semi")
+        )
+        return self.arrived.withColumn("is_new", F.lit(1.0)).unionByName(earlier.withColumn("is_new", F.lit(0.0)))
 
-def _earliest(cycles: DataFrame) -> UnitLookup:
-    return UnitLookup(cycles.groupBy("unit_id").agg(F.min("since").alias("since")))
+    @cached_property
+    def around_late(self) -> DataFrame:
+        """The keys from 19 readings before a late one to 20 after it; all but that last one `shares_window` with it."""
+        if self._late.isEmpty():
+            return self._late.limit(0).withColumn("shares_window", F.lit(True))
+        # Every listed segment has a reading, so a window's worth of them on either side is always enough.
+        touched = self._late.groupBy("unit_id").agg(F.min(segment()).alias("low"), F.max(segment()).alias("high"))
+        below = f"slice(reverse(filter(segments, other -> other < low)), 1, {ROLLING_WINDOW})"
+        above = f"slice(filter(segments, other -> other > high), 1, {ROLLING_WINDOW})"
+        first = f"shiftleft(least(low, array_min({below})), {SEGMENT_BITS})"
+        last = f"shiftleft(greatest(high, array_max({above})), {SEGMENT_BITS}) | {(1 << SEGMENT_BITS) - 1}"
+        ends = touched.join(self._known, "unit_id").selectExpr("unit_id", f"explode(array({first}, {last})) AS cycle")
+
+        keys = self._logged(ends).selectExpr(*KEY, "false AS is_late").union(self._late.selectExpr(*KEY, "true"))
+        ordered = ordered_readings(keys.withColumn("wins", F.col("is_late")), ROLLING_WINDOW, ["wins"])
+        by_cycle, reach = Window.partitionBy(*SEGMENT_KEY).orderBy("cycle"), ROLLING_WINDOW - 1
+        near, shares = (F.max("is_late").over(by_cycle.rowsBetween(-back, reach)) for back in (reach + 1, reach))
+        marked = ordered.select(*KEY, near.alias("near"), shares.alias("shares")).where("near")
+        return checkpoint(marked.groupBy(*KEY).agg(F.max("shares").alias("shares_window")))
 
+    @cached_property
+    def _late(self) -> DataFrame:
+        return self.previous_ends.attach(self.arrived).where("cycle <= previous_end").select(*KEY)
 
-def rows_since(units: UnitLookup, rows: DataFrame, cycle: str = "cycle") -> DataFrame:
-    """The rows of these units from each one's `since` on."""
-    return units.attach(rows, cycle=cycle).where(F.col(cycle) >= F.col("since")).drop("since")
+    def _logged(self, keys: DataFrame) -> DataFrame:
+        """The messages of earlier batches within the `Stretches` of the keys."""
+        return self.arrived.limit(0) if keys.isEmpty() else self._log.read(self.number, only=Stretches(keys).select)
 
 
 def last_window(messages: DataFrame) -> DataFrame:
