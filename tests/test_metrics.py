@@ -61,6 +61,14 @@ def test_running_totals_across_many_ranges(spark, monkeypatch, descending):
         assert [found[row[:2]] for row in own] == [(so_far, sums[-1]) for so_far in sums]
 
 
+@pytest.mark.parametrize("count", [running.RANGE_ROWS, running.RANGE_ROWS + 2])
+def test_a_null_group_keeps_its_rows_with_and_without_ranges(spark, count):
+    rows = spark.range(count).selectExpr("nullif(id % 2, 0) AS name", "id AS at", "1 AS amount")
+    totals = running.with_running_totals(rows, ["name"], "at", ["amount"])
+    assert totals.columns == ["name", "at", "amount", "amount_so_far", "amount_total"]
+    assert totals.where(f"amount_so_far = at div 2 + 1 AND amount_total = {count // 2}").count() == count
+
+
 @pytest.mark.parametrize(
     "job",
     [evaluation.roc_curve, exploration.sensor_box_stats, exploration.feature_separation, trials.trial_layer_codes],

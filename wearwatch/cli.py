@@ -7,6 +7,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,22 +16,36 @@ from wearwatch.errors import WearwatchError
 from wearwatch.session import build_session
 from wearwatch.streaming.feed import Pace
 
+_PATH_OPTIONS = {
+    "models": "the output folder of a training job; by default the source",
+    "delivery": "the delivered lines or text files; by default those in the source",
+    "ranges": "the output folder of a whatif_diagnosis, whose feature ranges to use instead of measuring them",
+    "tokenizer": "a .tiktoken, .json or .model file; by default one in the folder that TOKENIZER_DIR names",
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `plans` and `streaming` that need nothing but a session and a source."""
+    """The jobs of `plans` and `streaming`."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-                if function.__module__ == found.name and not name.startswith("_") and required == ["spark", "source"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
+    return jobs
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The module's public functions that need nothing but a session and a source."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        parameters = inspect.signature(function).parameters.values()
+        required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+        if function.__module__ == module.__name__ and not name.startswith("_") and required == ["spark", "source"]:
+            jobs[name] = function
     return jobs
 
 
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wearwatch", description="Predictive maintenance jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="wearwatch", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         about, takes = inspect.getdoc(job), inspect.signature(job).parameters
@@ -40,19 +55,17 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         command.add_argument("--master", help="the Spark master, when not run by spark-submit")
         if "output" in takes:
             command.add_argument("--output", required=True, help="the folder that the job publishes its tables in")
-        if "models" in takes:
-            command.add_argument("--models", help="the output folder of a training job; by default the source")
-        if "delivery" in takes:
-            command.add_argument("--delivery", help="the delivered lines or text files; by default those in the source")
+        for option in sorted(_PATH_OPTIONS.keys() & takes):
+            command.add_argument(f"--{option}", help=_PATH_OPTIONS[option])
         if "pace" in takes:
             command.add_argument("--files-per-batch", type=int, help="the most files to take in one micro-batch")
             command.add_argument("--interval", help="keep running and look for new files this often, as in '1 minute'")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name, and return the exit status."""
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None) -> int:
+    """Run the job that the arguments name, by default one of the fleet's, and return the exit status."""
+    jobs = jobs or find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job, destination, master = jobs[options.pop("job")], options.pop("result"), options.pop("master")
     if "interval" in options:

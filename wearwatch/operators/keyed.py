@@ -22,9 +22,9 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *t
     return reduced.selectExpr(*("newest.*" if name == "newest" else name for name in reduced.columns))
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """A narrow table marked for broadcast if its row count allows that, and otherwise unchanged."""
-    collected = collect_within(lookup, MAX_BROADCAST_ROWS)
+def broadcast_if_small(lookup: DataFrame, width: int = 1) -> DataFrame:
+    """The table marked for broadcast if its row count allows that, each row counting as `width` narrow ones."""
+    collected = collect_within(lookup, MAX_BROADCAST_ROWS // width)
     return lookup if collected is None else F.broadcast(lookup.sparkSession.createDataFrame(collected, lookup.schema))
 
 
@@ -39,10 +39,10 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt: Co
 
 
 class Lookup:
-    """A narrow table with one row per key. It is broadcast if it proves small, and otherwise joined with a salt."""
+    """A table with one row per key. It is broadcast if it proves small, and otherwise joined with a salt."""
 
-    def __init__(self, table: DataFrame, key: Sequence[str]):
-        self._table, self._key = broadcast_if_small(table), list(key)
+    def __init__(self, table: DataFrame, key: Sequence[str], width: int = 1):
+        self._table, self._key = broadcast_if_small(table, width), list(key)
         self._is_small = self._table is not table
 
     def join(self, rows: DataFrame, salt: Column, how: str = "inner") -> DataFrame:

@@ -31,7 +31,7 @@ def _numbers(fields: Column) -> Column:
     return F.slice(fields, len(KEY) + 1, len(CHANNELS)).try_cast("array<double>")
 
 
-def is_blank() -> Column:
+def _is_blank() -> Column:
     """Whether `line_text` has no field."""
     return ~F.col("line_text").rlike(_FIELD)
 
@@ -41,7 +41,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     overflows = F.arrays_overlap(_numbers(_fields()), F.expr("array(double('inf'), double('-inf'))"))
     verdict = (
         F.when(_is_line_of(_PLAIN_NUMBER), "valid")
-        .when(is_blank(), "blank")
+        .when(_is_blank(), "blank")
         .when(~F.size(_fields()).between(len(KEY), FIELD_COUNT), "field_count")
         .when(~F.col("line_text").rlike(_KEY_FIELDS), "bad_key")
         .when(_is_line_of(_NUMBER) & ~overflows, "valid")

@@ -27,7 +27,8 @@ def with_running_totals(
 ) -> DataFrame:
     """Add `<amount>_so_far`, which includes the row itself, and `<amount>_total` within each group.
 
-    `order` is numeric and distinct within a group, as it is after grouping by it. The rows are computed only once.
+    `order` is numeric and distinct within a group, as it is after grouping by it. Null is a group like any other.
+    The rows are computed only once.
     """
     rows, direction = stage(rows), F.desc if descending else F.asc
     cuts = _range_cuts(rows, order)
@@ -38,14 +39,14 @@ def with_running_totals(
     rows = ranged.transform(rows).withColumn("range", F.col("range").cast("int"))
     range_sums = rows.groupBy(*group, "range").agg(*(F.sum(amount).alias(amount) for amount in amounts))
     offsets = _accumulate(range_sums, group, direction("range"), amounts).selectExpr(
-        *group,
-        "range",
+        f"struct({', '.join([*group, 'range'])}) AS offset_key",
         *(f"{amount}_so_far - {amount} AS {amount}_so_far" for amount in amounts),
         *(f"{amount}_total" for amount in amounts),
     )
     in_range = Window.partitionBy(*group, "range").orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, 0)
     so_far = {f"{amount}_so_far": F.col(f"{amount}_so_far") + F.sum(amount).over(in_range) for amount in amounts}
-    return rows.join(offsets, [*group, "range"]).withColumns(so_far)
+    same_range = [F.col(name).eqNullSafe(F.col("offset_key")[name]) for name in (*group, "range")]
+    return rows.join(offsets, same_range).withColumns(so_far).drop("range", "offset_key")
 
 
 def _accumulate(rows: DataFrame, group: Sequence[str], order: Column, amounts: Sequence[str]) -> DataFrame:

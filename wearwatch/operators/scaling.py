@@ -9,15 +9,13 @@ from wearwatch.functions.columns import array_of, double_sql
 from wearwatch.models.scaler import Scaler
 from wearwatch.operators.reshape import collect_summary
 
+CENTER = "if(max(value) > min(value), avg(value), max(value)) AS center"
+SPREAD = "if(max(value) > min(value), stddev_pop(value), 1) AS spread"
+
 
 def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:
     """Each feature's mean and population deviation. A constant feature gets spread 1, and so scales to 0."""
-    found = collect_summary(
-        train,
-        features,
-        "if(max(value) > min(value), avg(value), max(value)) AS center",
-        "if(max(value) > min(value), stddev_pop(value), 1) AS spread",
-    )
+    found = collect_summary(train, features, CENTER, SPREAD)
     pairs = [(found[name].center, found[name].spread) if found else (0.0, 1.0) for name in features]
     return Scaler(tuple(features), *np.array(pairs).T)
 

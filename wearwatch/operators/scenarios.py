@@ -44,13 +44,17 @@ def scenario_features(requests: DataFrame, ranges: Sequence[Row], adjustable: Se
 
 
 def sweep_features(scenarios: DataFrame, ranges: Sequence[Row], steps: int = 5) -> DataFrame:
-    """Each scenario once per measured `feature` and `step`, with that feature set to an `amount` along its range."""
-    swept = [known for known in ranges if known.feature != "cycle" and known.mean_value is not None]
+    """Each scenario once per measured `feature` and `step`, with that feature set to an `amount` along its range.
+
+    The range of `cycle` is the one that requests may ask for.
+    """
+    swept = {known.feature: (known.min_value, known.max_value) for known in ranges if known.mean_value is not None}
+    if any(known.feature == "cycle" for known in ranges):
+        swept["cycle"] = SCENARIO_CYCLES
     stops = (
-        f"struct('{known.feature}', {step}, {double_sql(amount)})"
-        for known in swept
-        for step, amount in enumerate(np.linspace(known.min_value, known.max_value, steps))
+        f"struct('{feature}', {step}, {double_sql(amount)})"
+        for feature, ends in swept.items()
+        for step, amount in enumerate(np.linspace(*ends, steps))
     )
     variants = scenarios.select("*", F.inline(array_of(stops, "struct<feature: string, step: int, amount: double>")))
-    names = [known.feature for known in swept]
-    return variants.withColumns({name: F.expr(f"if(feature = '{name}', amount, {name})") for name in names})
+    return variants.withColumns({name: F.expr(f"if(feature = '{name}', amount, {name})") for name in swept})

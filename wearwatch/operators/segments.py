@@ -21,7 +21,7 @@ from wearwatch.schema import KEY
 SEGMENT_BITS = 12
 SEGMENT_KEY = ("unit_id", "segment")
 
-# If repeats swell any segment beyond this many rows, they are collapsed in each task before the shuffle.
+# If repeats swell a segment beyond this many rows, they are collapsed in each task before the shuffle.
 MAX_SEGMENT_ROWS = 16 << SEGMENT_BITS
 
 # Windows for tables with one row per segment, never for readings.
@@ -59,12 +59,17 @@ def ordered_readings(rows: DataFrame, lookback: int = 0, newest_by: Sequence[str
     columns = [name for name in rows.columns if name not in newest_by]
     index = _index_of_long_units(rows, lookback)
     collected = collect_within(index, keyed.MAX_BROADCAST_ROWS)
-    if collected is None or to_vector(collected, "crowded").any():
-        rows = keyed.newest_per_key(rows, KEY, newest_by) if newest_by else rows.dropDuplicates(list(KEY))
-    if collected is not None:
-        index = F.broadcast(rows.sparkSession.createDataFrame(collected, index.schema))
 
+    def collapsed(repeats: DataFrame) -> DataFrame:
+        return keyed.newest_per_key(repeats, KEY, newest_by) if newest_by else repeats.dropDuplicates(list(KEY))
+
+    if collected is None:
+        rows = collapsed(rows)
+    else:
+        index = F.broadcast(rows.sparkSession.createDataFrame(collected, index.schema))
     routed = rows.select("*", segment()).join(index, list(SEGMENT_KEY), "left")
+    if collected is not None and to_vector(collected, "crowded").any():
+        routed = routed.where("crowded IS NOT TRUE").unionByName(collapsed(routed.where("crowded")))
     if lookback:
         homes = "if(cycle >= tail_from, array_append(borrowers, segment), array(segment))"
         routed = routed.withColumn("segment", F.explode(F.expr(homes)))

@@ -80,10 +80,15 @@ def stealthy_units(telemetry: DataFrame, sensors: Sequence[str], sigmas: float =
     return counts.selectExpr("*", "volatile_readings > 0 AND off_level_readings = 0 AS is_stealth")
 
 
+def condition_columns() -> list[Column]:
+    """The `CONDITION` of a reading; all null if it lacks a setting."""
+    is_known = F.expr(" AND ".join(f"{finite_sql(setting)} IS NOT NULL" for setting in CONDITION.values()))
+    return [F.when(is_known, F.floor(F.expr(setting) + 0.5)).alias(name) for name, setting in CONDITION.items()]
+
+
 def with_condition(readings: DataFrame) -> DataFrame:
     """Add the `CONDITION` columns, leaving out readings that lack a setting."""
-    condition = (F.floor(F.expr(finite_sql(setting)) + 0.5) for setting in CONDITION.values())
-    return readings.withColumns(dict(zip(CONDITION, condition))).dropna(subset=list(CONDITION))
+    return readings.select("*", *condition_columns()).dropna(subset=list(CONDITION))
 
 
 def condition_effects(labelled: DataFrame, sensors: Sequence[str]) -> DataFrame:

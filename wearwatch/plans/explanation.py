@@ -21,7 +21,8 @@ from wearwatch.sources.text import read_histories
 
 def feature_importance(spark: SparkSession, source: str) -> DataFrame:
     """Rank features by their mean split gain in the boosted model, and mark the report's and the what-if shortlists."""
-    return explain.gain_importance(read_table(spark, source, "tree_nodes"), read_table(spark, source, "model_features"))
+    tables = (read_table(spark, source, table) for table in ("tree_nodes", "model_features"))
+    return explain.gain_importance(*tables).drop("ordinal")
 
 
 def boosted_attributions(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:

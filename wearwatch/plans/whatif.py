@@ -1,17 +1,22 @@
-"""Answering what-if requests in bulk: how risky is an average unit at this cycle, with these features changed?"""
+"""Answering what-if requests in bulk: how risky is an average unit at this cycle, with these features changed?
+
+Requests start from the fleet's feature means and stay within its ranges. Finding those takes a pass over all histories;
+to skip it, give as `ranges` the output folder of an earlier `whatif_diagnosis`.
+"""
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from wearwatch.errors import InvalidInputError
 from wearwatch.functions.columns import risk_band
 from wearwatch.models.model_set import ModelSet
-from wearwatch.operators.explain import diagnose, waterfall
+from wearwatch.operators.explain import diagnose_with_waterfalls, waterfall
 from wearwatch.operators.scenarios import RANGE_SCHEMA, fleet_ranges, scenario_features, sweep_features
 from wearwatch.operators.scoring import score_model
 from wearwatch.operators.screening import FeatureSet
 from wearwatch.plans.explanation import feature_importance
-from wearwatch.runtime import concurrently
+from wearwatch.runtime import concurrently, local_table
 from wearwatch.sources.model_store import load_models
-from wearwatch.sources.releases import publish
+from wearwatch.sources.releases import current_release, publish
 from wearwatch.sources.tables import read_table
 from wearwatch.sources.text import read_histories
 
@@ -20,21 +25,26 @@ def _requests(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "scenarios").dropDuplicates(["scenario_id"])
 
 
-def model_ranges(spark: SparkSession, source: str, model_set: ModelSet) -> list[Row]:
-    """The range and mean in the histories of each feature that the models take."""
-    return fleet_ranges(read_histories(spark, source), FeatureSet.behind(model_set.scaler.features))
+def model_ranges(spark: SparkSession, source: str, model_set: ModelSet, ranges: str | None = None) -> list[Row]:
+    """The range and mean in the histories of each feature that the models take: stored ones, or else measured."""
+    if ranges is None:
+        return fleet_ranges(read_histories(spark, source), FeatureSet.behind(model_set.scaler.features))
+    stored = current_release(spark, ranges).read("feature_ranges").sort("ordinal").collect()
+    if absent := sorted(set(model_set.scaler.features) - {known.feature for known in stored}):
+        raise InvalidInputError(f"{ranges} has no ranges for {', '.join(absent)}.")
+    return stored
 
 
 def _ranges_and_shortlist(
-    spark: SparkSession, source: str, models: str, model_set: ModelSet
+    spark: SparkSession, source: str, models: str, model_set: ModelSet, ranges: str | None
 ) -> tuple[list[Row], list[Row]]:
     """The ranges of all features, and of just those that a request may adjust."""
-    ranges, important = concurrently(
+    measured, important = concurrently(
         spark,
-        lambda: model_ranges(spark, source, model_set),
+        lambda: model_ranges(spark, source, model_set, ranges),
         lambda: {row.feature for row in feature_importance(spark, models).where("is_adjustable").collect()},
     )
-    return ranges, [known for known in ranges if known.feature in important]
+    return measured, [known for known in measured if known.feature in important]
 
 
 def build_scenarios(spark: SparkSession, source: str) -> DataFrame:
@@ -42,40 +52,46 @@ def build_scenarios(spark: SparkSession, source: str) -> DataFrame:
     return scenario_features(_requests(spark, source), fleet_ranges(read_histories(spark, source)))
 
 
-def attribution_waterfall(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
+def attribution_waterfall(
+    spark: SparkSession, source: str, models: str | None = None, ranges: str | None = None
+) -> DataFrame:
     """Walk each scenario from the forest's base value to its prediction, largest contribution first."""
     model_set = load_models(spark, models or source, ["forest"])
-    scenarios = scenario_features(_requests(spark, source), model_ranges(spark, source, model_set))
+    scenarios = scenario_features(_requests(spark, source), model_ranges(spark, source, model_set, ranges))
     return waterfall(scenarios, model_set, "forest", ["scenario_id"])
 
 
 def whatif_diagnosis(
-    spark: SparkSession, source: str, output: str | None = None, models: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, models: str | None = None, ranges: str | None = None
 ) -> DataFrame:
     """Give each request its risk by the boosted model, and the feature that weighs most in the forest's view of it.
 
-    Only the boosted model's five most important features can be adjusted. Publishes those with their ranges, the
-    diagnoses, and each scenario's waterfall.
+    Only the boosted model's five most important features can be adjusted. Publishes those, the ranges of all
+    features, the diagnoses, and each scenario's waterfall.
     """
     model_set = load_models(spark, models or source, ["boosted", "forest"])
-    ranges, adjustable = _ranges_and_shortlist(spark, source, models or source, model_set)
-    scenarios = scenario_features(_requests(spark, source), ranges, adjustable)
+    measured, adjustable = _ranges_and_shortlist(spark, source, models or source, model_set, ranges)
+    rows = scenario_features(_requests(spark, source), measured, adjustable)
+    diagnoses, waterfalls = diagnose_with_waterfalls(rows, model_set, "boosted", "forest", ["scenario_id", "cycle"])
     with publish(spark, output) as release:
-        release.write_rows("adjustable_features", adjustable, RANGE_SCHEMA)
         return release.write_all(
-            diagnoses=diagnose(scenarios, model_set, "boosted", "forest", ["scenario_id", "cycle"]),
-            waterfalls=waterfall(scenarios, model_set, "forest", ["scenario_id"]),
+            feature_ranges=local_table(spark, measured, RANGE_SCHEMA).coalesce(1),
+            adjustable_features=local_table(spark, adjustable, RANGE_SCHEMA).coalesce(1),
+            diagnoses=diagnoses,
+            waterfalls=waterfalls.drop("cycle"),
         )["diagnoses"]
 
 
-def whatif_sensitivity(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
+def whatif_sensitivity(
+    spark: SparkSession, source: str, models: str | None = None, ranges: str | None = None
+) -> DataFrame:
     """Show how each request's risk would move if one adjustable feature went through its whole range.
 
-    Each of the five features takes five even steps from the fleet's minimum to its maximum while the others stay as
-    requested, which tells how near a scenario is to the next risk band.
+    Each of the five features takes five even steps from the fleet's minimum to its maximum, or `cycle` from 1 to 400,
+    while the others stay as requested. That tells how near a scenario is to the next risk band.
     """
     model_set = load_models(spark, models or source, ["boosted"])
-    ranges, adjustable = _ranges_and_shortlist(spark, source, models or source, model_set)
-    swept = sweep_features(scenario_features(_requests(spark, source), ranges, adjustable), adjustable)
+    measured, adjustable = _ranges_and_shortlist(spark, source, models or source, model_set, ranges)
+    swept = sweep_features(scenario_features(_requests(spark, source), measured, adjustable), adjustable)
     scored = score_model(swept, model_set, "boosted", ["scenario_id", "feature", "step", "amount"])
     return scored.select("*", risk_band())

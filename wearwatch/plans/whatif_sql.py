@@ -1,6 +1,6 @@
 """The answers to what-if requests, stated in DuckDB's SQL."""
 
-from wearwatch.plans.common_sql import BAND, MEASURES, each, models, statement
+from wearwatch.plans.common_sql import BAND, FEATURES, each, models, statement
 
 SCENARIO_FEATURES = statement("SELECT * FROM scenario_features")
 
@@ -37,11 +37,14 @@ SWEPT_RISKS = statement(
     f"SELECT scenario_id, swept AS feature, step, amount, probability, {BAND} FROM numbered NATURAL JOIN tree_scores",
     adjustable=_SHORTLISTED["adjustable"],
     model_rows=f"""
-    SELECT * REPLACE ({each("if(swept = '{0}', amount, {0}) AS {0}", MEASURES)})
+    SELECT * REPLACE ({each("if(swept = '{0}', amount, {0}) AS {0}", FEATURES)})
     FROM (
         SELECT *, unnest((
-            SELECT list({{swept: feature, step: step, amount: min_value + (max_value - min_value) * step / 4}})
-            FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS step FROM fleet_ranges SEMI JOIN adjustable USING (feature))
-            WHERE feature != 'cycle' AND mean_value IS NOT NULL), recursive := true)
+            SELECT list({{swept: feature, step: step, amount: low + (high - low) * step / 4}})
+            FROM (
+                SELECT feature, if(feature = 'cycle', 1, min_value) AS low,
+                    if(feature = 'cycle', 400, max_value) AS high, unnest([0, 1, 2, 3, 4]) AS step
+                FROM adjustable LEFT JOIN fleet_ranges USING (feature))
+            WHERE low IS NOT NULL), recursive := true)
         FROM scenario_features)""",
 )

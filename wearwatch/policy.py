@@ -5,6 +5,9 @@ from fractions import Fraction
 # A reading is near failure when its unit has at most this many cycles left.
 FAILURE_HORIZON = 30
 
+# Remaining life is forecast up to this many cycles; wear does not show earlier.
+FORECAST_HORIZON = 100
+
 # Readings in the trailing window of a rolling feature.
 ROLLING_WINDOW = 20
 

@@ -36,11 +36,16 @@ def stream_model_metrics(spark: SparkSession, source: str, output: str | None =
 
 
 def stream_scenario_scores(
-    spark: SparkSession, source: str, output: str | None = None, models: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    models: str | None = None,
+    ranges: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Answer each what-if request once, however often it is sent, with the boosted model's risk."""
     model_set = load_models(spark, models or source, ["boosted"])
-    ranges = model_ranges(spark, source, model_set)
+    measured = model_ranges(spark, source, model_set, ranges)
     requests = first_arrivals(read_feed(spark, source, "scenarios", pace), ["scenario_id"])
-    scored = score_model(scenario_features(requests, ranges), model_set, "boosted", ["scenario_id", "cycle"])
+    scored = score_model(scenario_features(requests, measured), model_set, "boosted", ["scenario_id", "cycle"])
     return maintain(output, pace, Maintained("answers", scored.select("*", risk_percent(), risk_band())))
