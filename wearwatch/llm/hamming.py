@@ -78,7 +78,8 @@ def _finer_masks(mask: Column, ways: int) -> Column:
 
 
 def _link_shard(table: pa.Table, radius: int) -> pa.Table:
-    table = table.sort_by([(name, "ascending") for name in _BUCKET])
+    """The rows are put in a total order, so that a task that is run again returns the very same links."""
+    table = table.sort_by([(name, "ascending") for name in (*_BUCKET, "fingerprint")])
     fingerprints = to_vector(table, "fingerprint")
     starts, lengths = group_bounds(*(to_vector(table, name) for name in _BUCKET))
     root = np.arange(len(fingerprints))
