@@ -78,6 +78,12 @@ def with_findings(
     return docs.join(found, same_document, "left").withColumns(derive(F.col(name))).drop(name)
 
 
+def bounded_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """At most `size` rows, picked by the hash `draw`. Thinning them first keeps each task from sending that many."""
+    one_in = max(1, rows.count() // (2 * size))
+    return rows.where(F.pmod(draw, F.lit(one_in)) == 0).orderBy(draw).limit(size)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts in UTF-8."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

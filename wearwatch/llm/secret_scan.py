@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm.columns import let
+from wearwatch.llm.corpus import bounded_sample
+from wearwatch.runtime import stage
 
 ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/_-"
 _CHARACTER = "[A-Za-z0-9+/_-]"
@@ -94,27 +96,27 @@ def labelled_samples(docs: DataFrame, documents: int = 1000, phrases: int = 32)
     digests of the pairs are written in the usual encodings of keys. Runs of one character, as in rulers and
     placeholders, are ordinary too.
     """
-    drawn = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text", "doc_id").alias("draw"), "text")
-    excerpts = drawn.select("draw", F.substring("text", 1, 64 * phrases).alias("excerpt"))
-    pairs = F.slice(F.regexp_extract_all("excerpt", F.lit(r"[A-Za-z]+ [A-Za-z]+"), 0), 1, phrases)
-    rows = excerpts.orderBy("draw").limit(documents).select(F.explode(pairs).alias("pair"), "draw")
+    excerpts = docs.select(F.xxhash64("text", "doc_id"), F.left("text", F.lit(64 * phrases))).toDF("draw", "text")
+    pair = F.explode(F.slice(F.regexp_extract_all("text", F.lit("[A-Za-z]+ [A-Za-z]+"), 0), 1, phrases))
+    pairs = bounded_sample(excerpts, F.col("draw"), documents).select("draw", pair.alias("pair"))
+    pairs = stage(pairs.select("pair", F.xxhash64("pair", "draw").alias("dice")))
 
-    def pick(options: Column, purpose: str) -> Column:
-        return options[F.pmod(F.hash("pair", "draw", F.lit(purpose)), F.size(options))]
+    def pick(options: Column, die: int) -> Column:
+        return options[F.pmod(F.shiftright("dice", 10 * die), F.size(options))]
 
     common = F.split(F.lit(" ".join(IDENTIFIER_WORDS)), " ")
-    number = F.when(F.pmod(F.hash("pair"), F.lit(8)) == 0, F.pmod(F.hash("pair", "draw"), F.lit(2100)).cast("string"))
-    words = F.lower(F.concat_ws(" ", pick(common, "verb"), "pair", pick(common, "noun"), pick(common, "end"), number))
-    cased = pick(F.array(words, words, F.initcap(words), F.initcap(words), F.upper(words)), "case")
-    identifier = F.replace(cased, F.lit(" "), pick(F.lit(["", "", "_", "_", "-", "/"]), "joint"))
-
-    digest = F.sha2(F.concat("pair", F.col("draw").cast("string")), 256)
-    base64 = F.base64(F.unhex(digest))
-    plain = F.translate(base64, "+/", "")
-    encodings = (digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), plain, F.upper(plain), F.lower(plain))
-    filler = F.repeat(pick(F.split(F.lit(ALPHABET), ""), "filler"), 3)
-    made = F.posexplode(F.array(pick(F.array(*encodings), "encoding"), identifier, filler)).alias("kind", "sample")
-    return rows.select(made).select("sample", (F.col("kind") == 0).alias("is_random"))
+    number = F.when(F.col("dice") % 11 == 0, F.pmod("dice", F.lit(2100)))
+    phrase = F.concat_ws(" ", pick(common, 0), F.lower("pair"), pick(common, 1), pick(common, 2), number)
+    cases = F.array("words", "words", F.initcap("words"), F.initcap("words"), F.upper("words"))
+    identifier = F.replace(pick(cases, 3), F.lit(" "), pick(F.lit(["", "", "_", "_", "-", "/"]), 4))
+    filler = F.repeat(pick(F.split(F.lit(ALPHABET), ""), 0), 3)
+    ordinary = pairs.withColumn("words", phrase).select(identifier.alias("sample")).union(pairs.select(filler))
+
+    keys = pairs.withColumn("hex", F.sha2(F.col("dice").cast("string"), 256))
+    keys = keys.withColumn("base64", F.base64(F.unhex("hex"))).withColumn("plain", F.translate("base64", "+/", ""))
+    url_safe = F.translate("base64", "+/", "-_")
+    encodings = F.array("hex", F.upper("hex"), "base64", url_safe, "plain", F.upper("plain"), F.lower("plain"))
+    return ordinary.withColumn("is_random", F.lit(False)).union(keys.select(pick(encodings, 0), F.lit(True)))
 
 
 def find_secrets(
