@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wearwatch.llm.arrays import weighted_slices
@@ -90,8 +90,17 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def shard_count(rows: DataFrame, total: float, per_shard: int) -> int:
-    """Enough shards for each to hold about `per_shard` of the total at most, and for every shuffle partition to work."""
-    return max(math.ceil(total / per_shard), 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Enough shards for each to hold about `per_shard` of the total at most, and for all shuffle partitions to work."""
+    return max(math.ceil(total / per_shard), _shuffle_partitions(rows))
+
+
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """The rows grouped by their int `shard`. Shards are dealt to tasks in turn; hashing would give some several."""
+    return rows.repartitionById(min(shards, 4 * _shuffle_partitions(rows)), "shard").groupBy("shard")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wearwatch.errors import InvalidInputError
 from wearwatch.llm.arrays import group_bounds, scramble
 from wearwatch.llm.columns import let
-from wearwatch.llm.corpus import KEY, key_columns, shard_count, with_findings
+from wearwatch.llm.corpus import KEY, by_shard, key_columns, shard_count, with_findings
 from wearwatch.runtime import stage
 
 MAX_EDITS = 1
@@ -125,9 +125,10 @@ def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     """The places of the distinct lines that have an earlier one within `edits`."""
     shards = shard_count(lines, lines.agg(F.sum(F.pow(2 * F.length("line"), edits))).first()[0] or 0, SHARD_VARIANTS)
     variants = lines.mapInArrow(
-        lambda batches: _deal_variants(batches, edits, shards), f"shard long, place {_PLACE_TYPE}, variants array<long>"
+        lambda batches: _deal_variants(batches, edits, shards),
+        f"shard int, lines array<struct<place: {_PLACE_TYPE}, variants: array<long>>>",
     )
-    pairs = variants.groupBy("shard").applyInArrow(_pair_with_earliest, f"place {_PLACE_TYPE}, earlier {_PLACE_TYPE}")
+    pairs = by_shard(variants, shards).applyInArrow(_pair_with_earliest, f"place {_PLACE_TYPE}, earlier {_PLACE_TYPE}")
     texts = pairs.distinct().join(lines, "place").join(lines.toDF("earlier", "earlier_line"), "earlier")
 
     @F.arrow_udf("boolean")
@@ -176,28 +177,32 @@ def _deal_variants(batches: Iterator[pa.RecordBatch], edits: int, shards: int) -
         for row, line in enumerate(batch.column("line")):
             for hashes in variant_hashes(_symbols(line), edits):
                 if count >= _VARIANTS_AT_ONCE:
-                    yield _by_shard(batch.column("place"), held, shards)
+                    yield _shard_rows(batch.column("place"), held, shards)
                     held, count = [], 0
                 held.append((row, hashes))
                 count += len(hashes)
         if held:
-            yield _by_shard(batch.column("place"), held, shards)
+            yield _shard_rows(batch.column("place"), held, shards)
 
 
-def _by_shard(places: pa.Array, held: list[tuple[int, np.ndarray]], shards: int) -> pa.RecordBatch:
-    """One row for each line and shard, with the line's variants that fall to the shard."""
+def _shard_rows(places: pa.Array, held: list[tuple[int, np.ndarray]], shards: int) -> pa.RecordBatch:
+    """One row for each shard, with the lines that have variants in it and those variants."""
     rows, portions = zip(*held)
     hashes = np.concatenate(portions).view(np.int64)
-    slots = np.repeat(rows, [len(portion) for portion in portions]) * shards + hashes % shards
+    slots = hashes % shards * len(places) + np.repeat(rows, [len(portion) for portion in portions])
     order = np.argsort(slots)
-    starts, _ = group_bounds(slots[order])
-    row, shard = np.divmod(slots[order[starts]], shards)
-    variants = pa.ListArray.from_arrays(np.append(starts, len(order)), hashes[order])
-    return pa.record_batch({"shard": shard, "place": places.take(row), "variants": variants})
-
-
-def _pair_with_earliest(shard: pa.Table) -> pa.Table:
-    shard = shard.flatten().sort_by([(f"place.{name}", "ascending") for name in _PLACE])
+    line_starts, _ = group_bounds(slots[order])
+    shard, row = np.divmod(slots[order[line_starts]], len(places))
+    variants = pa.ListArray.from_arrays(np.append(line_starts, len(order)), hashes[order])
+    lines = pa.StructArray.from_arrays([places.take(row), variants], ["place", "variants"])
+    starts, _ = group_bounds(shard)
+    grouped = pa.ListArray.from_arrays([*starts, len(lines)], lines)
+    return pa.record_batch({"shard": shard[starts].astype(np.int32), "lines": grouped})
+
+
+def _pair_with_earliest(portions: pa.Table) -> pa.Table:
+    shard = pa.Table.from_struct_array(portions["lines"].combine_chunks().flatten()).flatten()
+    shard = shard.sort_by([(f"place.{name}", "ascending") for name in _PLACE])
     fields = [shard[f"place.{name}"].to_numpy() for name in _PLACE]
     variants = shard["variants"].combine_chunks()
     line = np.repeat(*group_bounds(*fields))[variants.value_parent_indices().to_numpy()]
