@@ -190,7 +190,12 @@ def test_boosting_splits_only_on_the_features_it_is_given(data):
 
 @pytest.mark.parametrize(
     "learner",
-    [Tree(weighting="none"), Forest(max_depth=3, trees=4), Boosted(max_depth=2, rounds=3), Perceptron((6,), epochs=2, shards=3)],
+    [
+        Tree(weighting="none"),
+        Forest(max_depth=3, trees=4),
+        Boosted(max_depth=2, rounds=3),
+        Perceptron((6,), epochs=2, shards=3),
+    ],
     ids=lambda learner: learner.family,
 )
 def test_a_fit_ignores_partitioning_test_rows_and_its_held_out_fold(spark, table, data, learner):
@@ -202,7 +207,9 @@ def test_a_fit_ignores_partitioning_test_rows_and_its_held_out_fold(spark, table
     np.testing.assert_allclose(first, second, atol=1e-5)
 
 
-@pytest.mark.parametrize("learner", [Boosted(max_depth=2, rounds=6), Perceptron((6,), dropout_rate=0.2, epochs=3, shards=3)])
+@pytest.mark.parametrize(
+    "learner", [Boosted(max_depth=2, rounds=6), Perceptron((6,), dropout_rate=0.2, epochs=3, shards=3)]
+)
 def test_a_fit_is_the_same_when_all_cached_blocks_are_lost_before_every_pass(spark, data, train, monkeypatch, learner):
     def reduce_after_loss(partials, add):
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):

@@ -42,8 +42,8 @@ def normalise_by_condition(labelled: DataFrame, sensors: Sequence[str]) -> DataF
     )
     salt = F.pmod(F.hash(*KEY), F.lit(_CONDITION_SALTS))
     matched = Lookup(baselines, list(CONDITION), width=len(sensors)).join(readings, salt, "left")
-    scores = (f"({name} - baseline[{at}].center) / baseline[{at}].spread AS z_{name}" for at, name in enumerate(sensors))
-    return matched.selectExpr(*KEY, "failure", *CONDITION, *scores)
+    score = "({1} - baseline[{0}].center) / baseline[{0}].spread AS z_{1}"
+    return matched.selectExpr(*KEY, "failure", *CONDITION, *(score.format(*sensor) for sensor in enumerate(sensors)))
 
 
 def drift_onsets(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
@@ -59,9 +59,9 @@ def drift_onsets(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
     )
     backward = f"OVER (PARTITION BY {', '.join(_SERIES_SEGMENT)} ORDER BY cycle DESC)"
     terms = {"n": "1", "u": "u", "uu": "u * u", "y": "y", "uy": "u * y"}
-    sums = centred.selectExpr("*", *(f"later_{name} + sum({of}) {backward} AS sum_{name}" for name, of in terms.items()))
+    sums = (f"later_{name} + sum({term}) {backward} AS sum_{name}" for name, term in terms.items())
     # From an onset that lies u before the top, the hinge of a later value is that u less its own.
-    fits = sums.selectExpr(
+    fits = centred.selectExpr("*", *sums).selectExpr(
         "*",
         "sum_n * u - sum_u AS hinge",
         "u * sum_y - sum_uy AS covariation",
@@ -141,7 +141,8 @@ class Components:
         """Each reading's `scores` on the fewest components that hold this share, and the `residual` that they miss."""
         held = self.shares.cumsum()
         count = min(int(np.searchsorted(held.round(12), kept_variance)) + 1, len(held))
-        scores = (" + ".join(f"{double_sql(by)} * z[{at}]" for at, by in enumerate(row)) for row in self.loadings[:count])
+        leading = self.loadings[:count]
+        scores = (" + ".join(f"{double_sql(loading)} * z[{at}]" for at, loading in enumerate(row)) for row in leading)
         squares = [F.aggregate(name, F.lit(0.0), lambda total, x: total + x * x) for name in ("z", "scores")]
         return labelled.withColumn("z", scaled_array(self.scaler)).withColumn("scores", array_of(scores)).select(
             *KEY,
