@@ -82,7 +82,10 @@ def homoglyphs(text: str) -> Iterator[Edit]:
 
 
 def spelled_digits(text: str) -> Iterator[Edit]:
-    """Write digit names as digits where several numbers follow each other, as in 'plus four four 20 seven'."""
+    """Write digit names as digits where several numbers follow each other, as in 'plus four four 20 seven'.
+
+    A lone name before or after written numbers is taken for a word of the sentence.
+    """
     rows = []
     for number in _NUMBER.finditer(text):
         if rows and _BETWEEN_NUMBERS.fullmatch(text, rows[-1][-1].end(), number.start()):
@@ -91,7 +94,7 @@ def spelled_digits(text: str) -> Iterator[Edit]:
             rows.append([number])
     for row in rows:
         spelled = [number for number in row if number[0].lower() in _DIGIT_FOR]
-        if len(row) < MIN_NUMBERS_IN_A_ROW or not spelled:
+        if len(row) < MIN_NUMBERS_IN_A_ROW or spelled in ([], row[:1], row[-1:]):
             continue
         if plus := _PLUS.search(text, max(0, row[0].start() - len("plus ")), row[0].start()):
             yield Edit(*plus.span(), "+")
