@@ -22,7 +22,7 @@ from wearwatch.errors import InvalidInputError
 from wearwatch.functions.batches import to_vector
 from wearwatch.llm.arrays import group_bounds, opens_group, weighted_slices
 from wearwatch.llm.columns import let
-from wearwatch.llm.corpus import KEY, keyed_texts, shard_count, slices, text_bytes, with_findings
+from wearwatch.llm.corpus import KEY, by_shard, keyed_texts, shard_count, slices, text_bytes, with_findings
 from wearwatch.llm.suffixes import ANCHOR_BYTES, RUN, Runs, cut_into_runs, split_off_repeats
 from wearwatch.runtime import stage
 
@@ -50,10 +50,8 @@ def drop_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES, **tuni
         data = F.coalesce("text", F.lit("")).cast("binary")
         removed = F.coalesce(found["spans"], F.array())
         starts, ends = F.array_prepend(removed["end"], 0), F.array_append(removed["start"], F.length(data))
-        pieces = let(
-            data, lambda own: F.zip_with(starts, ends, lambda at, end: F.substring(own, at + 1, end - at).cast("string"))
-        )
-        kept = F.concat_ws("", pieces)
+        pieces = let(data, lambda own: F.zip_with(starts, ends, lambda at, end: F.substring(own, at + 1, end - at)))
+        kept = F.concat_ws("", pieces.cast("array<string>"))
         return {"removed": removed, "kept": kept.cast("binary"), "kept_text": F.make_valid_utf8(kept)}
 
     return with_findings(docs, stage(repeated_spans(docs, min_bytes, **tuning)), remainder, F.size("spans"))
@@ -67,6 +65,8 @@ def repeated_spans(
     A byte of the UTF-8 text is repeated if a string of `min_bytes` covers it that also starts earlier: in an earlier
     document or earlier in the same, overlapping or not, and whether or not that occurrence stays. Strings never cross
     documents. Rows equal in id and text are one document, and do not repeat each other.
+
+    `docs` should come from a table or checkpoint, so that a task which is run again meets its rows in the same order.
     """
     if min_bytes < ANCHOR_BYTES:
         raise InvalidInputError(f"Repeats must be at least {ANCHOR_BYTES} bytes long.")
@@ -74,13 +74,14 @@ def repeated_spans(
     buckets, anchors = shard_count(docs, text_bytes(docs), bucket_bytes), _crowded_anchors(texts, min_bytes, crowded)
     dealt = texts.mapInArrow(
         lambda batches: _deal(batches, min_bytes, anchors, buckets),
-        "bucket long, records binary, pieces binary, settled binary",
+        "shard int, records binary, pieces binary, settled binary",
     )
-    spans = dealt.groupBy("bucket").applyInArrow(
+    spans = by_shard(dealt, buckets).applyInArrow(
         lambda bucket: _sort_bucket(bucket, min_bytes), "doc_key long, text_key long, start int, end int"
     )
     gathered = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    ordered = gathered.select(*KEY, F.sort_array("spans.start").alias("starts"), F.sort_array("spans.end").alias("ends"))
+    # With starts and ends sorted apart, the covered bytes break off wherever a start lies beyond the end before it.
+    ordered = gathered.withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
     opening = F.filter("starts", lambda start, at: F.coalesce(F.get("ends", at - 1) < start, F.lit(True)))
     closing = F.filter("ends", lambda end, at: F.coalesce(end < F.get("starts", at + 1), F.lit(True)))
     return ordered.select(*KEY, F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("spans"))
@@ -127,18 +128,20 @@ def _crowded_anchors(texts: DataFrame, depth: int, crowded: int) -> np.ndarray:
 
 def _deal(batches: Iterator[pa.RecordBatch], depth: int, crowded: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Rows of compressed runs for each bucket. The repeats that are `settled` already ride along with them."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=3).compress
     for runs in _runs_of(batches, depth):
         runs, settled = _thin_out(runs, depth)
         runs = _scatter(runs, depth, crowded)
-        bucket = (runs.records["anchor"] % buckets).astype(np.int64)
+        bucket = (runs.records["anchor"] % buckets).astype(np.int32)
+        # Within a bucket half an anchor is enough: groups that it fails to tell apart split in the first pass.
+        runs.records["anchor"] >>= 32
         order = np.argsort(bucket, kind="stable")
         starts, lengths = group_bounds(bucket[order])
         for part in weighted_slices(lengths, _WINDOWS_AT_ONCE):
             shares = [runs.take(order[start : start + length]) for start, length in zip(starts[part], lengths[part])]
             yield pa.record_batch(
                 {
-                    "bucket": bucket[order[starts[part]]],
+                    "shard": bucket[order[starts[part]]],
                     "records": [compress(share.records.tobytes()) for share in shares],
                     "pieces": [compress(b"".join(share.pieces(depth))) for share in shares],
                     "settled": [settled[row :: len(starts)].tobytes() for row in range(part.start, part.stop)],
