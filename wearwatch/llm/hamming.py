@@ -21,7 +21,7 @@ from wearwatch.errors import InvalidInputError
 from wearwatch.functions.batches import to_vector
 from wearwatch.llm.arrays import group_bounds, ragged_range, weighted_slices
 from wearwatch.llm.components import lowest_reachable
-from wearwatch.llm.corpus import shard_count
+from wearwatch.llm.corpus import by_shard, shard_count
 from wearwatch.runtime import stage
 
 BITS = 64
@@ -42,9 +42,9 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_rows: int = BUCK
     if not 0 <= radius <= math.log2(bucket_rows):
         raise InvalidInputError(f"The radius must be from 0 to log2 of the {bucket_rows} rows of a bucket.")
     rows, count = _bounded_buckets(fingerprints, radius, bucket_rows)
-    shard = F.pmod(F.xxhash64(*_BUCKET), F.lit(shard_count(rows, count, SHARD_ROWS)))
-    shards = rows.withColumn("shard", shard).groupBy("shard")
-    return shards.applyInArrow(lambda table: _link_shard(table, radius), "left long, right long")
+    shards = shard_count(rows, count, SHARD_ROWS)
+    rows = rows.withColumn("shard", F.pmod(F.hash(*_BUCKET), F.lit(shards)))
+    return by_shard(rows, shards).applyInArrow(lambda table: _link_shard(table, radius), "left long, right long")
 
 
 def _bounded_buckets(fingerprints: DataFrame, radius: int, bucket_rows: int) -> tuple[DataFrame, int]:
