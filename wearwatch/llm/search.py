@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.batches import to_vector
 from wearwatch.llm.arrays import ragged_range
+from wearwatch.llm.corpus import bounded_sample
 from wearwatch.runtime import stage
 
 CELL_ROWS = 2048
@@ -66,7 +67,7 @@ class PivotIndex:
         """
         usable = stage(_usable(vectors, "vec_id"))
         count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-        sample = usable.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()
+        sample = bounded_sample(usable, F.xxhash64("id"), sample_rows).toArrow()
         wanted = int(np.clip(math.ceil(count / cell_rows), *PIVOT_RANGE))
         pivots = _fit_pivots(_matrix(sample["vector"], width or 1).astype(float), wanted)
 
