@@ -16,7 +16,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +43,11 @@ def shingle_hashes(texts: Sequence[str], shingle_words: int) -> tuple[np.ndarray
 
     Words are runs of letters and digits, compared without regard to case.
     """
-    hashed = []
-    for text in texts:
-        folded = text.casefold() if text.isascii() else _OTHER_SEPARATORS.sub(" ", text.casefold())
-        words = folded.encode().translate(_ASCII_SEPARATORS).split()
-        hashed.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
-    lengths = np.array([len(words) for words in hashed], np.int64)
-    words = np.concatenate([*hashed, np.zeros(shingle_words, np.uint64)])
+    folded = (text.casefold() if text.isascii() else _OTHER_SEPARATORS.sub(" ", text.casefold()) for text in texts)
+    encoded = [text.encode() for text in folded]
+    places, hashes = _word_hashes(b" ".join([b"", *encoded, b" " * 8]).translate(_ASCII_SEPARATORS))
+    lengths = np.diff(np.searchsorted(places, np.cumsum([0, *(len(text) + 1 for text in encoded)])))
+    words = np.append(hashes, np.zeros(shingle_words, np.uint64))
     chained = np.zeros(lengths.sum(), np.uint64)
     for offset in range(shingle_words):
         chained = chained * np.uint64(0x9E3779B97F4A7C15) + words[offset : offset + len(chained)]
@@ -58,6 +55,25 @@ def shingle_hashes(texts: Sequence[str], shingle_words: int) -> tuple[np.ndarray
     return scramble(chained[ragged_range(np.cumsum(lengths) - lengths, counts)]), counts
 
 
+def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The place and hash of every word in data that begin with one space and end with eight.
+
+    A word's hash is a sum with one term for each eight of its bytes.
+    """
+    in_word = np.frombuffer(data, np.uint8) != ord(" ")
+    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T + 1
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def terms(places: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        return scramble(eights[places] << (8 * np.maximum(places + 8 - limits, 0)).view(np.uint64))
+
+    hashes, long = terms(starts, ends), np.flatnonzero(ends - starts > 8)
+    further = (ends[long] - starts[long] - 1) // 8
+    word, number = np.repeat(long, further), ragged_range(1, further)
+    np.add.at(hashes, word, scramble(terms(starts[word] + 8 * number, ends[word]) + number.view(np.uint64)))
+    return starts, hashes
+
+
 def fingerprint_of(shingles: np.ndarray) -> np.uint64:
     """The bits set in over half the shingle hashes."""
     votes = np.unpackbits(shingles.view(np.uint8)).reshape(-1, BITS).sum(axis=0)
@@ -89,7 +105,11 @@ class ItemIndex:
         near = self.fingerprints.view(np.uint16).reshape(-1, _BLOCKS, 1) ^ _block_flips(radius)
         keys = _block_key(size_no[:, None, None], np.arange(_BLOCKS)[:, None], near).ravel()
         self._items = (np.argsort(keys) // (_BLOCKS * near.shape[2])).astype(np.int32)
-        self._keys, key_counts = np.unique(keys, return_counts=True)
+        keys, key_counts = np.unique(keys, return_counts=True)
+        # One bit for each possible key; counting the set bits before a key's own gives its place among the keys.
+        self._key_bits = np.zeros(len(self.sizes) * _BLOCKS * 2**_BLOCK_BITS // BITS, np.uint64)
+        np.bitwise_or.at(self._key_bits, keys // BITS, 1 << (keys % BITS).astype(np.uint64))
+        self._keys_before = np.searchsorted(keys, np.arange(len(self._key_bits)) * BITS)
         self._bounds = np.append(0, np.cumsum(key_counts)).astype(np.int32)
         self._flags = np.zeros((len(self.sizes), 2**_BLOCK_BITS), np.uint8)
         for block in range(_BLOCKS):
@@ -115,9 +135,10 @@ class ItemIndex:
                 closing = balances[size : size + step]
                 fingerprints = np.packbits(closing > balances[: len(closing)]).view(np.uint64)
                 flags = self._flags[size_no].take(fingerprints.view(np.uint16), mode="wrap").view(np.uint32)
-                places = np.flatnonzero((flags & _OWN_BLOCK_FLAGS) != 0)
-                probes.append((places, np.full(len(places), size_no), fingerprints[places]))
-            for place, item, distance in self._look_up(*map(np.concatenate, zip(*probes))):
+                (places,) = ((flags & _OWN_BLOCK_FLAGS) != 0).nonzero()
+                probes.append((places, fingerprints[places]))
+            size_no = np.repeat(np.arange(len(probes)), [len(places) for places, _ in probes])
+            for place, item, distance in self._look_up(*map(np.concatenate, zip(*probes)), size_no):
                 text = np.searchsorted(ends, first + place, side="right")
                 if first + place + self.item_sizes[item] <= ends[text]:
                     yield text, first + place - starts[text], item, distance
@@ -125,16 +146,18 @@ class ItemIndex:
         short = np.flatnonzero((counts > 0) & (counts < longest))
         whole = np.array([fingerprint_of(shingles[starts[text] : ends[text]]) for text in short], np.uint64)
         row, size_no = np.nonzero(counts[short, None] < self.sizes)
-        for text, item, distance in self._look_up(short[row], size_no, whole[row]):
+        for text, item, distance in self._look_up(short[row], whole[row], size_no):
             yield text, 0, item, distance
 
-    def _look_up(self, labels: np.ndarray, size_no: np.ndarray, fingerprints: np.ndarray) -> Iterator[tuple]:
+    def _look_up(self, labels: np.ndarray, fingerprints: np.ndarray, size_no: np.ndarray) -> Iterator[tuple]:
         """(label, item, distance) for every fingerprint and every item of its size within the radius."""
         values = fingerprints.view(np.uint16)
         flags = self._flags.take(np.repeat(size_no << _BLOCK_BITS, _BLOCKS) | values).view(np.uint32)
         hits = np.flatnonzero((flags & _OWN_BLOCK_FLAGS).view(np.uint8) != 0)
-        probes, blocks = np.divmod(hits, _BLOCKS)
-        slots = np.searchsorted(self._keys, _block_key(size_no[probes], blocks, values[hits]))
+        probes = hits // _BLOCKS
+        keys = _block_key(size_no[probes], hits - probes * _BLOCKS, values[hits])
+        up_to_own = self._key_bits[keys // BITS] << (~keys & BITS - 1).view(np.uint64)
+        slots = self._keys_before[keys // BITS] + np.bitwise_count(up_to_own) - 1
         firsts = self._bounds[slots]
         counts = self._bounds[slots + 1] - firsts
         for part in weighted_slices(counts, _CANDIDATES_AT_ONCE):
