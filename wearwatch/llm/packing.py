@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.errors import InvalidInputError
 from wearwatch.llm.arrays import ragged_range
-from wearwatch.llm.corpus import KEY, doc_id_of, keyed_texts, slices
+from wearwatch.llm.corpus import KEY, by_shard, doc_id_of, keyed_texts, slices
 from wearwatch.llm.vocabulary import Vocabulary
 
 ROW_TOKENS = 2048
@@ -100,9 +100,10 @@ def pack_documents(
         lambda batches: _segments(batches, vocabulary, row_tokens),
         "doc_key long, text_key long, copy long, part int, ids binary",
     )
-    shard = F.pmod(F.xxhash64(*KEY, "copy", "part"), F.lit(math.ceil(size / shard_bytes))).cast("int")
-    shards = segments.withColumns({"shard": shard, "doc_id": doc_id_of("doc_key")}).groupBy("shard")
-    return shards.applyInArrow(lambda table: _pack_shard(table, row_tokens, end_id, dtype), _PACKED)
+    shards = math.ceil(size / shard_bytes)
+    shard = F.pmod(F.hash(*KEY, "copy", "part"), F.lit(shards))
+    dealt = by_shard(segments.withColumns({"shard": shard, "doc_id": doc_id_of("doc_key")}), shards)
+    return dealt.applyInArrow(lambda table: _pack_shard(table, row_tokens, end_id, dtype), _PACKED)
 
 
 def _segments(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, row_tokens: int) -> Iterator[pa.RecordBatch]:
