@@ -10,10 +10,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, numbered, prose, stored
+from wearwatch.cli import jobs_in, main
 from wearwatch.errors import InvalidInputError, MissingInputError
 from wearwatch.llm import jobs
 from wearwatch.llm.packing import as_matrix, best_fit_decreasing, pack_documents, unpack_segments
 from wearwatch.llm.vocabulary import STRETCH_CHARS, Vocabulary
+from wearwatch.sources.releases import current_release
 
 
 def vocabulary(name: str) -> Vocabulary:
@@ -100,8 +102,11 @@ def test_unusable_tokenizer_files_are_named(tmp_path):
         Vocabulary.read(f"{tmp_path}/words.txt")
 
 
-def test_the_job_packs_the_whole_table_densely(spark, small_corpus):
-    packed, codec = jobs.pack_token_ids(spark, small_corpus), Vocabulary.read().load()
-    ids = ids_by_document(packed, 2048)
+def test_the_job_publishes_the_whole_table_densely_packed(spark, small_corpus, tmp_path):
+    assert main(["pack_token_ids", small_corpus, "--output", str(tmp_path)], jobs_in(jobs)) == 0
+    release, codec = current_release(spark, str(tmp_path)), Vocabulary.read().load()
+    ids = ids_by_document(release.read("packed"), 2048)
     assert {doc_id: codec.decode(tokens[:-1]) for doc_id, tokens in ids.items()} == stored(small_corpus, "documents")
-    assert sum(map(len, ids.values())) > 0.98 * 2048 * packed.count()
+    rows, tokens, *layout = release.read("manifest").first()
+    assert tokens == sum(map(len, ids.values())) > 0.98 * 2048 * rows
+    assert layout == [2048, "<u2", 50_256, 50_257]

@@ -4,7 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.errors import MissingInputError
-from wearwatch.llm import decontamination, language, lines, mixing, packing, pii, search, secret_scan, simhash, substrings
+from wearwatch.llm import (
+    decontamination,
+    language,
+    lines,
+    mixing,
+    packing,
+    pii,
+    search,
+    secret_scan,
+    simhash,
+    substrings,
+)
 from wearwatch.llm.columns import count_of_kind, span_list
 from wearwatch.llm.vocabulary import Vocabulary
 from wearwatch.sources import files
@@ -29,9 +40,15 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
-def pack_token_ids(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
-    """Tokenize all documents and pack them into binary rows of 2,048 ids, with segment bounds and positions."""
-    return packing.pack_documents(read_table(spark, source, "documents"), Vocabulary.read(tokenizer))
+def pack_token_ids(
+    spark: SparkSession, source: str, output: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
+    """Tokenize all documents and pack them into binary rows of 2,048 ids, with segment bounds and positions.
+
+    With an `output`, the rows are also published there, beside a manifest.
+    """
+    docs, vocabulary = read_table(spark, source, "documents"), Vocabulary.read(tokenizer)
+    return packing.publish_packed(docs, vocabulary, output) if output else packing.pack_documents(docs, vocabulary)
 
 
 def group_near_duplicates(spark: SparkSession, source: str) -> DataFrame:

@@ -18,6 +18,7 @@ from wearwatch.errors import InvalidInputError
 from wearwatch.llm.arrays import ragged_range
 from wearwatch.llm.corpus import KEY, by_shard, doc_id_of, keyed_texts, slices
 from wearwatch.llm.vocabulary import Vocabulary
+from wearwatch.sources.releases import publish
 
 ROW_TOKENS = 2048
 SHARD_BYTES = 8 << 20
@@ -106,6 +107,17 @@ def pack_documents(
     return dealt.applyInArrow(lambda table: _pack_shard(table, row_tokens, end_id, dtype), _PACKED)
 
 
+def publish_packed(docs: DataFrame, vocabulary: Vocabulary, output: str, row_tokens: int = ROW_TOKENS) -> DataFrame:
+    """Write `pack_documents` as the table `packed`, with a `manifest` of what a loader must know; return the first."""
+    codec = vocabulary.load()
+    layout = {"row_tokens": row_tokens, "id_type": codec.dtype.str, "end_id": codec.end_id, "vocabulary": codec.size}
+    with publish(docs.sparkSession, output) as release:
+        packed = release.write("packed", pack_documents(docs, vocabulary, row_tokens))
+        totals = packed.selectExpr("count(*) AS rows", "coalesce(sum(n_tokens), 0) AS tokens")
+        release.write("manifest", totals.withColumns({name: F.lit(value) for name, value in layout.items()}))
+    return packed
+
+
 def _segments(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, row_tokens: int) -> Iterator[pa.RecordBatch]:
     """Repeats of a row are numbered as its `copy`, so that they do not all land in the same shard."""
     codec, copies = vocabulary.load(), Counter()
