@@ -18,7 +18,7 @@ def dictionaries(spark) -> dict[str, bytes]:
 
 
 def test_unseen_texts_of_any_length_and_case_get_their_language(spark, dictionaries):
-    texts = [(prose(900 + words, words, lang).upper(), lang) for words in (12, 200, 30_000) for lang in SYLLABLES]
+    texts = [(prose(900 + words, words, lang).upper(), lang) for words in (4, 12, 200, 30_000) for lang in SYLLABLES]
     for row in identify_language(documents(spark, texts, LABELLED), dictionaries).collect():
         assert (row.lang_pred, row.rejected) == (row.lang, False)
         assert 0.05 < row.score < 1
@@ -41,7 +41,8 @@ def test_learning_is_bounded_and_ignores_order_repeats_and_unusable_rows(spark,
     noisy = [*EXAMPLES[::-1], *[EXAMPLES[0]] * 200, (None, "dd"), ("123", "ee"), (prose(7), None)]
     assert learn_dictionaries(documents(spark, noisy, LABELLED)) == dictionaries
     small = learn_dictionaries(documents(spark, EXAMPLES, LABELLED), excerpts=4, excerpt_chars=50)
-    assert [len(content.decode()) for content in small.values()] == [4 * 50 + 3] * 3
+    for content in small.values():
+        assert [48 <= len(excerpt.strip()) <= 50 for excerpt in content.decode().split("\n")] == [True] * 4
 
 
 def test_no_language_one_language_and_tied_languages(spark, dictionaries):
@@ -57,7 +58,8 @@ def test_labels_that_cannot_be_languages_are_refused(spark, monkeypatch):
 
 
 def test_the_job_is_accurate_on_held_out_documents_whose_labels_it_never_reads(spark, medium_corpus, tmp_path):
-    judged, truth = sorted(jobs.identify_languages(spark, medium_corpus).collect()), stored(medium_corpus, "documents", column="lang")
+    judged = sorted(jobs.identify_languages(spark, medium_corpus).collect())
+    truth = stored(medium_corpus, "documents", column="lang")
     unseen = [row for row in judged if row.held_out]
     assert 200 < len(unseen) < 300
     assert sum(row.lang_pred == truth[row.doc_id] for row in unseen) > 0.97 * len(unseen)

@@ -22,9 +22,12 @@ MAX_LANGUAGES = 256
 
 # A long text would soon compress against itself instead of the dictionary, so it is encoded in pieces of this size.
 PIECE_BYTES = 4096
+# Zstandard stores a piece as it is unless it gains much. This tail ensures that gain, so short texts still differ.
+_TAIL = bytes(64)
 
 _VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 _WORD_CHARACTER = re.compile(r"[^\W\d_]")
+_ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
 
 def learn_dictionaries(labelled: DataFrame, excerpts: int = 512, excerpt_chars: int = 512) -> dict[str, bytes]:
@@ -74,8 +77,7 @@ def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callabl
         if not (languages and text and any(found[0].isalpha() for found in _WORD_CHARACTER.finditer(text))):
             return UNDETERMINED, 0.0, True
         data = _normalised(text)
-        pieces = [data[start : start + PIECE_BYTES] for start in range(0, len(data), PIECE_BYTES)]
-        *sizes, unaided = (sum(len(compressor.compress(piece)) for piece in pieces) for compressor in compressors)
+        *sizes, unaided = (_encoded_size(data, compressor) for compressor in compressors)
         best, *others = sorted(sizes)
         margin = max(0.0, 1 - best / min([*others, unaided]))
         return languages[sizes.index(best)], margin, margin < min_margin
@@ -90,7 +92,13 @@ def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callabl
 
 
 def _normalised(text: str) -> bytes:
-    return text.lower().encode()
+    """Case, digits and ASCII punctuation say little about a language, but would sway the sizes."""
+    return b" ".join([b"", *text.lower().encode().translate(_ONLY_LETTERS).split(), b""])
+
+
+def _encoded_size(data: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    overhead, starts = len(compressor.compress(_TAIL)), range(0, len(data), PIECE_BYTES)
+    return max(1, sum(len(compressor.compress(data[at : at + PIECE_BYTES] + _TAIL)) - overhead for at in starts))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
