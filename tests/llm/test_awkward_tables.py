@@ -31,7 +31,7 @@ ODD_ROWS = [
 
 
 def flag_contaminated(docs):
-    benchmark = documents(docs.sparkSession, [(1, prose(5))], "item_id long, text string").withColumn("doc_key", F.lit(1))
+    benchmark = documents(docs.sparkSession, [(1, prose(5), 9)], "item_id long, text string, doc_key long")
     return decontamination.flag_contaminated(docs, decontamination.find_leaks(docs, benchmark))
 
 
@@ -53,14 +53,16 @@ STAGES = dict(corpus_pipeline.STAGES)
 every_step = pytest.mark.parametrize("name", [*OPERATORS, *STAGES])
 
 # Every name that the package's code writes in quotes, and so every helper and result column.
-QUOTED = {name for path in Path(llm.__file__).parent.glob("*.py") for name in re.findall(r'"([a-z_]+)"', path.read_text())}
+SOURCE = "".join(path.read_text() for path in Path(llm.__file__).parent.glob("*.py"))
+QUOTED = set(re.findall(r'"([a-z_]+)"', SOURCE))
 EXTRAS = sorted((QUOTED | {"salt", "count"}) - set(COLUMNS))
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, small_corpus):
     odd = stage(documents(spark, ODD_ROWS, DOCUMENTS))
-    tables = {"odd": odd, "empty": stage(odd.limit(0)), "wide": stage(odd.withColumns(dict.fromkeys(EXTRAS, F.lit("own"))))}
+    wide = odd.withColumns(dict.fromkeys(EXTRAS, F.lit("own")))
+    tables = {"odd": odd, "empty": stage(odd.limit(0)), "wide": stage(wide)}
 
     def run(name: str, docs) -> tuple[list[str], list[dict]]:
         result = OPERATORS[name](docs) if name in OPERATORS else STAGES[name](spark, docs, small_corpus)

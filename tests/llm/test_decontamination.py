@@ -71,13 +71,14 @@ def test_quoted_and_lightly_edited_items_are_found_and_fragments_are_not(spark):
 def test_an_item_longer_than_a_short_counter_is_found(spark):
     item = "again and " * 20_000
     docs = numbered(spark, [f"{prose(1)} {item}", prose(2, 50_000)])
-    assert find_leaks(docs, documents(spark, [(1, item)], ITEMS)).select("doc_key", "similarity").collect() == [(0, 1.0)]
+    leaks = find_leaks(docs, documents(spark, [(1, item)], ITEMS))
+    assert leaks.select("doc_key", "similarity").collect() == [(0, 1.0)]
 
 
 @pytest.mark.parametrize("part_bytes", [decontamination.PART_BYTES, 20_000])
 def test_odd_items_and_documents_give_the_same_flags_in_any_number_of_parts(spark, part_bytes):
-    items = [(1, prose(1)), (1, prose(1)), (2, prose(1)), (None, prose(2)), (3, None), (4, ""), (5, "four words are few")]
-    rows = [(1, prose(1)), (1, prose(1)), (None, prose(2)), (None, prose(3)), (2, None), (3, ""), (4, "four words are few")]
+    items = [(1, prose(1)), (1, prose(1)), (2, prose(1)), (None, prose(2)), (3, None), (4, ""), (5, "too few words")]
+    rows = [(1, prose(1)), (1, prose(1)), (None, prose(2)), (None, prose(3)), (2, None), (3, ""), (4, "too few words")]
     docs = documents(spark, rows)
     leaks = find_leaks(docs, documents(spark, items, ITEMS), part_bytes=part_bytes)
     expected = [(*row, bool(count), count, float(bool(count))) for row, count in zip(rows, [2, 2, 1, 0, 0, 0, 0])]

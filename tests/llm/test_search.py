@@ -45,9 +45,9 @@ def test_scores_too_large_for_floats_short_vectors_and_fewer_candidates_than_k(s
 
 def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
     good = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5])]
-    bad = [(2, None), (3, [1.0, None]), (4, [math.nan, 1.0]), (5, [math.inf, 1.0]), (6, [1e30, 0.0]), (None, [1.0, 1.0])]
-    rows = documents(spark, good + bad, "vec_id long, embedding array<float>").withColumn("vector", quantise("embedding"))
-    rows = rows.selectExpr("*", "1 AS id", "2 AS pivot", "3 AS distance", "4 AS score", "5 AS floor", "vec_id AS query_id")
+    bad = [*enumerate([None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e30, 0.0]], start=2), (None, [1.0, 1.0])]
+    rows = documents(spark, good + bad, "vec_id long, embedding array<float>").selectExpr("*", "vec_id AS query_id")
+    rows = rows.withColumns(dict.fromkeys(["vector", "id", "pivot", "distance", "score"], quantise("embedding")))
     assert sorted(PivotIndex.build(rows).search(rows, 5).collect()) == [(0, 1, 1, 32640), (1, 1, 0, 32640)]
 
 

@@ -34,11 +34,13 @@ def model(spark, medium_corpus):
 
 def test_pattern_spans_are_those_of_leftmost_matching_in_code_points(spark, model):
     chance = random.Random(3)
-    bits = ["Token", "api_key", "SECRET", "paſſword", " ", "=", ": ", '"', "'", "AKIA", "ABC123XY", "deadbeef" * 2, "😀", "\n"]
+    bits = ["Token", "api_key", "SECRET", "paſſword", " ", "=", ": ", '"', "'"]
+    bits += ["AKIA", "ABC123XY", "deadbeef" * 2, "😀", "\n"]
     texts = ["".join(chance.choices(bits, k=30)) for _ in range(300)]
     texts += [None, "", "token: secret: abcdefghij", "a" * 32, "é" + " token=0123456789" * 4000]
     found = by_id(find_secrets(numbered(spark, texts), model), "secrets")
-    assert [[span for span in found[at] if span.kind != "random"] for at in range(len(texts))] == list(map(plain_spans, texts))
+    for at, text in enumerate(texts):
+        assert [span for span in found[at] if span.kind != "random"] == plain_spans(text)
     assert {span.kind for spans in found.values() for span in spans} >= set(RULES)
 
 

@@ -45,7 +45,7 @@ def patchwork(seed: int) -> list[str | None]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"a", b"\xff", b"\0", b"abababababab"]), max_size=40).map(b"".join), st.integers(1, 24))
+@given(st.lists(st.sampled_from([b"a", b"\xff", b"\0", b"ab" * 6]), max_size=40).map(b"".join), st.integers(1, 24))
 def test_the_radix_sort_orders_and_groups_exactly_the_windows_that_occur_twice(data, depth):
     places = np.arange(max(len(data) - depth + 1, 0))
     members, groups = suffixes.equal_suffixes(data + bytes(8), places, np.zeros(len(places)), depth)

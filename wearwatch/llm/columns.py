@@ -13,7 +13,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def span_list(spans: Column) -> Column:
     """An array of (kind, start, end) as the text 'kind:start:end,kind:start:end'."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def count_of_kind(spans: Column, kind: str) -> Column:

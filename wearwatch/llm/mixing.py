@@ -125,7 +125,7 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None,
 
 
 def _turn(epoch: Column, seed: int) -> Column:
-    """When a row's block is read in an epoch. The number of blocks is a power of two, so an odd stride permutes them."""
+    """When a row's block is read in an epoch. Blocks number a power of two, so any odd stride permutes them."""
     blocks = F.col("blocks")
     stride, shift = (F.pmod(F.xxhash64("source_key", epoch, F.lit(seed), F.lit(use)), blocks) for use in (0, 1))
     return (F.pmod("draw", blocks) * stride.bitwiseOR(1) + shift) % blocks
