@@ -122,7 +122,10 @@ def _crowded_anchors(texts: DataFrame, depth: int, crowded: int) -> np.ndarray:
     one_in = max(1, crowded // _FREQUENT_WINDOWS)
     counts = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(one_in)) == 0).mapInArrow(count, "anchor long, windows long")
     totals = counts.groupBy("anchor").agg((F.sum("windows") * one_in).alias("windows"))
-    fullest = totals.where(F.col("windows") > crowded).orderBy(F.desc("windows")).limit(MAX_CROWDED_ANCHORS)
+    fullest = stage(totals.where(F.col("windows") > crowded))
+    while fullest.count() > MAX_CROWDED_ANCHORS:
+        crowded *= 2
+        fullest = fullest.where(F.col("windows") > crowded)
     return to_vector(fullest.toArrow(), "anchor").view(np.uint64)
 
 
