@@ -65,14 +65,13 @@ def repeated_spans(
     A byte of the UTF-8 text is repeated if a string of `min_bytes` covers it that also starts earlier: in an earlier
     document or earlier in the same, overlapping or not, and whether or not that occurrence stays. Strings never cross
     documents. Rows equal in id and text are one document, and do not repeat each other.
-
-    `docs` should come from a table or checkpoint, so that a task which is run again meets its rows in the same order.
     """
     if min_bytes < ANCHOR_BYTES:
         raise InvalidInputError(f"Repeats must be at least {ANCHOR_BYTES} bytes long.")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     buckets, anchors = shard_count(docs, text_bytes(docs), bucket_bytes), _crowded_anchors(texts, min_bytes, crowded)
-    dealt = texts.mapInArrow(
+    # What a task settles itself depends on the order of its rows, which must not change if it has to run again.
+    dealt = texts.sortWithinPartitions(*KEY).mapInArrow(
         lambda batches: _deal(batches, min_bytes, anchors, buckets),
         "shard int, records binary, pieces binary, settled binary",
     )
