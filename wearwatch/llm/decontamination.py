@@ -76,14 +76,21 @@ def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def fingerprint_of(shingles: np.ndarray) -> np.uint64:
     """The bits set in over half the shingle hashes."""
-    votes = np.unpackbits(shingles.view(np.uint8)).reshape(-1, BITS).sum(axis=0)
-    return np.packbits(2 * votes > len(shingles)).view(np.uint64)[0]
+    return _from_bits(2 * _to_bits(shingles).sum(axis=0) > len(shingles))[0]
+
+
+def _to_bits(values: np.ndarray) -> np.ndarray:
+    return np.unpackbits(values.view(np.uint8), bitorder="little").reshape(-1, BITS)
+
+
+def _from_bits(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, bitorder="little").view(np.uint64)
 
 
 def _vote_balances(shingles: np.ndarray) -> np.ndarray:
     """Row i holds, for each bit, how many more of the first i hashes have it set than clear."""
     balances = np.zeros((len(shingles) + 1, BITS), np.int16 if len(shingles) < 2**14 else np.int32)
-    balances[1:] = np.unpackbits(shingles.view(np.uint8)).reshape(-1, BITS)
+    balances[1:] = _to_bits(shingles)
     several_at_once = balances.view(np.uint64)
     np.cumsum(several_at_once, axis=0, out=several_at_once)
     balances += balances
@@ -133,7 +140,7 @@ class ItemIndex:
             balances, probes = _vote_balances(shingles[first : first + step + longest - 1]), []
             for size_no, size in enumerate(self.sizes.tolist()):
                 closing = balances[size : size + step]
-                fingerprints = np.packbits(closing > balances[: len(closing)]).view(np.uint64)
+                fingerprints = _from_bits(closing > balances[: len(closing)])
                 flags = self._flags[size_no].take(fingerprints.view(np.uint16), mode="wrap").view(np.uint32)
                 (places,) = ((flags & _OWN_BLOCK_FLAGS) != 0).nonzero()
                 probes.append((places, fingerprints[places]))
