@@ -2,7 +2,7 @@
 
 Each step merges every node into the neighbour that a fresh hash ranks first. That shrinks any graph, long chains
 included, by a constant share (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A step is
-one pre-aggregated grouping and two joins, so no task has to hold the neighbours of a hub.
+one pre-aggregated grouping and two salted joins, so no task has to hold the neighbours of a hub.
 """
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.batches import to_vector
+from wearwatch.llm.corpus import join_groups
 from wearwatch.runtime import stage
 
 # Contraction goes on until the graph has at most this many links, 16 bytes each; one task then finishes it.
@@ -42,9 +43,7 @@ def connected_components(links: DataFrame, remnant_links: int = REMNANT_LINKS) -
 
     labels = links.groupBy().applyInArrow(_finish, "node long, component long")
     for merged in reversed(merges):
-        later = labels.toDF("target", "component")
-        labels = merged.join(later, "target", "left").select("node", F.coalesce("component", "target"))
-        labels = stage(labels.toDF("node", "component"))
+        labels = stage(_handed_down(labels, merged.drop("count")))
     return labels
 
 
@@ -57,11 +56,19 @@ def _distinct(links: DataFrame) -> DataFrame:
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     first = F.when(F.xxhash64("left", F.lit(seed)) < F.xxhash64("right", F.lit(seed)), F.col("left"))
     ends = links.select(F.explode(F.array("left", "right")).alias("node"), first.otherwise(F.col("right")).alias("end"))
-    return ends.groupBy("node").agg(F.min_by("end", F.xxhash64("end", F.lit(seed))).alias("target"))
+    target = F.min_by("end", F.xxhash64("end", F.lit(seed)))
+    return ends.groupBy("node").agg(target.alias("target"), F.count("*").alias("count"))
 
 
 def _renamed(links: DataFrame, merged: DataFrame, end: str) -> DataFrame:
-    return links.join(merged.toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
+    return join_groups(links, merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("target", end)
+
+
+def _handed_down(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """Undo one step: a node gets its target's label, or the target itself if that had no links left."""
+    targets = merged.groupBy("target").count().join(labels.toDF("target", "component"), "target", "left")
+    targets = stage(targets.withColumn("component", F.coalesce("component", "target")))
+    return join_groups(merged, targets, "target").select("node", "component")
 
 
 def _finish(links: pa.Table) -> pa.Table:

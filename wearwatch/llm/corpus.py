@@ -19,6 +19,9 @@ NULL_ID = 2**63 - 1
 
 # The most entries, of a few numbers each, that are sent to every executor.
 MAX_BROADCAST_ENTRIES = 1_000_000
+# A key with more rows than this is hot, and is joined in several shares. The limit rises to keep the hot keys this few.
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 100_000
 # How much text a task works on at a time.
 SLICE_BYTES = 1 << 20
 
@@ -78,6 +81,22 @@ def with_findings(
     return docs.join(found, same_document, "left").withColumns(derive(F.col(name))).drop(name)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Inner join with a stored table that has one row per `key`, whose `count` of rows is used up here.
+
+    Hot keys are salted in proportion to their count, and each share meets its own copy of the group's row. Only those
+    keys are broadcast: fewer than `MAX_HOT_KEYS`, since each holds more than one in that many of all rows.
+    """
+    total = groups.agg(F.sum("count")).first()[0] or 0
+    share = max(HOT_KEY_ROWS, math.ceil(total / MAX_HOT_KEYS))
+    salts = F.ceil(F.col("count") / share)
+    hot = F.broadcast(groups.where(F.col("count") > share).select(key, salts.alias("salts")))
+    salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "salts"), F.lit(0))
+    salted = rows.join(hot, key, "left").withColumn("salt", salt).drop("salts")
+    copies = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("count")
+    return salted.join(copies, [key, "salt"]).drop("salt")
+
+
 def bounded_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
     """At most `size` rows, picked by the hash `draw`. Thinning them first keeps each task from sending that many."""
     one_in = max(1, rows.count() // (2 * size))

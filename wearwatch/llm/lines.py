@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wearwatch.errors import InvalidInputError
 from wearwatch.llm.arrays import group_bounds, scramble
 from wearwatch.llm.columns import let
-from wearwatch.llm.corpus import KEY, by_shard, key_columns, shard_count, with_findings
+from wearwatch.llm.corpus import KEY, by_shard, join_groups, key_columns, shard_count, with_findings
 from wearwatch.runtime import stage
 
 MAX_EDITS = 1
@@ -76,7 +76,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
 
     by_text = F.min("place").alias("first"), F.count("*").alias("count"), F.first("stretches").alias("stretches")
     distinct = stage(lines.groupBy("digest").agg(*by_text))
-    copies = lines.select("digest", "place").join(distinct.where(F.col("count") > 1), "digest")
+    copies = join_groups(lines.select("digest", "place"), distinct.where(F.col("count") > 1), "digest")
     repeats = copies.where(F.col("place") != F.col("first")).select("place")
     if max_edits:
         repeats = repeats.unionByName(_near_repeats(_lines_sharing_a_stretch(docs, distinct), max_edits))
@@ -108,8 +108,8 @@ def _stretch_keys(line: Column, chars: Column, edits: int) -> Column:
 def _lines_sharing_a_stretch(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """A stored table of their `place` and their text as `line`."""
     keys = distinct.select("first", F.explode("stretches").alias("key"))
-    shared = keys.groupBy("key").count().where(F.col("count") > 1)
-    wanted = keys.join(shared, "key", "left_semi").select("first.*").groupBy(*KEY)
+    shared = stage(keys.groupBy("key").count().where(F.col("count") > 1))
+    wanted = join_groups(keys, shared, "key").select("first.*").groupBy(*KEY)
     wanted = stage(wanted.agg(F.collect_set("line_no").alias("numbers")))
     texts = with_findings(docs.select("doc_id", "text"), wanted, lambda found: {"found": found}, F.size("numbers"))
 

@@ -1,6 +1,7 @@
 """Near-duplicate documents by SimHash (Charikar, "Similarity estimation techniques from rounding algorithms", 2002).
 
 Only distinct fingerprints are compared and linked, so a group of copies of any size costs one row from there on.
+On the way back to the documents, large groups are salted over many tasks.
 """
 
 from itertools import repeat
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm.components import connected_components
-from wearwatch.llm.corpus import KEY, doc_id_of, key_columns, spare_name, with_findings
+from wearwatch.llm.corpus import KEY, doc_id_of, join_groups, key_columns, spare_name, with_findings
 from wearwatch.llm.hamming import BITS, spanning_links
 from wearwatch.runtime import stage
 
@@ -58,7 +59,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     `component_id` only where a group has no other. Further input columns are ignored.
     """
     rows, leaders = _groups(docs, shingle_words, radius)
-    return rows.join(leaders, "fingerprint").select(
+    return join_groups(rows, leaders, "fingerprint").select(
         doc_id_of("doc_key").alias("doc_id"), "fingerprint", doc_id_of("leader.doc_key").alias("component_id")
     )
 
@@ -66,7 +67,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, that of its first document, with all its columns."""
     rows, leaders = _groups(docs, shingle_words, radius)
-    documents = rows.groupBy(*KEY, "fingerprint").count().join(leaders, "fingerprint")
+    documents = join_groups(rows.groupBy(*KEY, "fingerprint").count(), leaders, "fingerprint")
     documents = documents.withColumn("leads", F.struct(*KEY) == F.col("leader"))
     surplus = stage(documents.where(~F.col("leads") | (F.col("count") > 1)).select(*KEY, "leads"))
 
@@ -79,11 +80,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
 
 
 def _groups(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's key and fingerprint, and every fingerprint's `leader`: the key of its group's first document."""
+    """Every row's key and fingerprint, and every fingerprint's `count` and `leader`: its group's first key."""
     rows = stage(docs.select(*key_columns(), fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
-    distinct = stage(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")))
+    count = F.count("*").alias("count")
+    distinct = stage(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"), count))
     components = connected_components(spanning_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    linked = stage(distinct.join(components, "fingerprint"))
-    led = linked.drop("first").join(linked.groupBy("component").agg(F.min("first").alias("leader")), "component")
+    linked = stage(distinct.drop("count").join(components, "fingerprint"))
+    firsts = stage(linked.groupBy("component").agg(F.min("first").alias("leader"), count))
+    led = join_groups(linked.drop("first"), firsts, "component")
     leader = F.coalesce("leader", "first").alias("leader")
-    return rows, distinct.join(led, "fingerprint", "left").select("fingerprint", leader)
+    return rows, stage(distinct.join(led, "fingerprint", "left").select("fingerprint", "count", leader))
