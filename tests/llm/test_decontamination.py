@@ -30,7 +30,7 @@ def plain_similarity(one: list[str], other: list[str]) -> float:
     return (first & second).total() / (first | second).total()
 
 
-@pytest.mark.parametrize("radius", [0, 3, 11, 18])
+@pytest.mark.parametrize("radius", [0, 3, 11, 15, 18, 30])
 def test_the_index_returns_exactly_the_windows_within_the_radius(radius, monkeypatch):
     monkeypatch.setattr(decontamination, "_WINDOWS_AT_ONCE", 64)
     chance, items = random.Random(radius), [prose(seed, 8 + seed % 5 * 7) for seed in range(12)]
@@ -68,6 +68,19 @@ def test_quoted_and_lightly_edited_items_are_found_and_fragments_are_not(spark):
     ]
 
 
+def test_nearly_all_items_with_one_word_changed_dropped_or_added_are_found(spark):
+    items, texts = [prose(seed, 55 + seed % 7).split() for seed in range(300)], []
+    for at, words in enumerate(items):
+        put_in, taken_out = [(["changed"], 1), ([], 1), (["added"], 0)][at % 3]
+        edited = [*words[:25], *put_in, *words[25 + taken_out :], *prose(1000 + at).split()]
+        assert 0.8 <= plain_similarity(edited[: len(words)], words) < 0.9
+        texts.append(" ".join([prose(2000 + at), *edited]))
+    benchmark = documents(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = find_leaks(numbered(spark, texts), benchmark).collect()
+    assert all(row.doc_key == row.item_id for row in found)
+    assert len(found) >= 0.97 * len(items)
+
+
 def test_an_item_longer_than_a_short_counter_is_found(spark):
     item = "again and " * 20_000
     docs = numbered(spark, [f"{prose(1)} {item}", prose(2, 50_000)])

@@ -3,7 +3,8 @@
 For every size that an item has, every window of that many word shingles in every document gets a SimHash fingerprint.
 A multi-index over four 16-bit blocks returns all items of that size within the radius, since one block must then lie
 within a quarter of it (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012).
-Each candidate is verified by the weighted Jaccard similarity of the shingles, weighted by how often they occur.
+Few windows get as far as the index: the distances of their blocks to the nearest item's blocks must sum to the radius
+at most. Each candidate is verified by the Jaccard similarity of the shingles, weighted by how often they occur.
 
 Documents are scanned where they lie. The benchmark comes to them in parts of bounded size, one scan for each.
 """
@@ -26,13 +27,19 @@ from wearwatch.runtime import stage
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 11
+# At a similarity of 0.8, fingerprints differ in about 10 bits, give or take 3.
+RADIUS = 15
 PART_BYTES = 32 << 20
 
 _BLOCKS, _BLOCK_BITS = 4, 16
-_WINDOWS_AT_ONCE = 4096
+_WINDOWS_AT_ONCE = 8192
 _CANDIDATES_AT_ONCE = 1 << 20
-_OWN_BLOCK_FLAGS = np.array([1 << block for block in range(_BLOCKS)], np.uint8).view(np.uint32)[0]
+_BLOCK_VALUES = np.arange(2**_BLOCK_BITS, dtype=np.uint16)
+# An entry of a gap table has four bits for each block. Of a fingerprint's four entries, read as one number, the mask
+# leaves each block's own gap, 12 bits apart; the factor then adds them up in the highest 12 bits.
+_MAX_GAP, _GAP_SHIFTS = 15, np.array([12, 8, 4, 0], np.uint16)
+_OWN_GAPS = (_MAX_GAP << _GAP_SHIFTS).view(np.uint64)[0]
+_GAP_SUM_FACTOR, _GAP_SUM_SHIFT = np.uint64(0x010_010_010_010), 52
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
 _ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 _LEAKS = "doc_key long, text_key long, item_id long, first_word long, distance long, similarity double"
@@ -118,9 +125,7 @@ class ItemIndex:
         np.bitwise_or.at(self._key_bits, keys // BITS, 1 << (keys % BITS).astype(np.uint64))
         self._keys_before = np.searchsorted(keys, np.arange(len(self._key_bits)) * BITS)
         self._bounds = np.append(0, np.cumsum(key_counts)).astype(np.int32)
-        self._flags = np.zeros((len(self.sizes), 2**_BLOCK_BITS), np.uint8)
-        for block in range(_BLOCKS):
-            self._flags[size_no[:, None], near[:, block]] |= 1 << block
+        self._gaps = np.array([_gap_table(self.fingerprints[self.item_sizes == size]) for size in self.sizes])
 
     def shingles(self, item: int) -> np.ndarray:
         """An item's shingle hashes."""
@@ -141,8 +146,8 @@ class ItemIndex:
             for size_no, size in enumerate(self.sizes.tolist()):
                 closing = balances[size : size + step]
                 fingerprints = _from_bits(closing > balances[: len(closing)])
-                flags = self._flags[size_no].take(fingerprints.view(np.uint16), mode="wrap").view(np.uint32)
-                (places,) = ((flags & _OWN_BLOCK_FLAGS) != 0).nonzero()
+                gaps = self._gaps[size_no].take(fingerprints.view(np.uint16), mode="wrap").view(np.uint64) & _OWN_GAPS
+                (places,) = (gaps * _GAP_SUM_FACTOR < (self.radius + 1) << _GAP_SUM_SHIFT).nonzero()
                 probes.append((places, fingerprints[places]))
             size_no = np.repeat(np.arange(len(probes)), [len(places) for places, _ in probes])
             for place, item, distance in self._look_up(*map(np.concatenate, zip(*probes)), size_no):
@@ -159,8 +164,8 @@ class ItemIndex:
     def _look_up(self, labels: np.ndarray, fingerprints: np.ndarray, size_no: np.ndarray) -> Iterator[tuple]:
         """(label, item, distance) for every fingerprint and every item of its size within the radius."""
         values = fingerprints.view(np.uint16)
-        flags = self._flags.take(np.repeat(size_no << _BLOCK_BITS, _BLOCKS) | values).view(np.uint32)
-        hits = np.flatnonzero((flags & _OWN_BLOCK_FLAGS).view(np.uint8) != 0)
+        gaps = self._gaps[size_no[:, None], values.reshape(-1, _BLOCKS)] >> _GAP_SHIFTS & _MAX_GAP
+        hits = np.flatnonzero(gaps <= self.radius // _BLOCKS)
         probes = hits // _BLOCKS
         keys = _block_key(size_no[probes], hits - probes * _BLOCKS, values[hits])
         up_to_own = self._key_bits[keys // BITS] << (~keys & BITS - 1).view(np.uint64)
@@ -175,8 +180,15 @@ class ItemIndex:
 
 
 def _block_flips(radius: int) -> np.ndarray:
-    values = np.arange(2**_BLOCK_BITS, dtype=np.uint16)
-    return values[np.bitwise_count(values) <= radius // _BLOCKS]
+    return _BLOCK_VALUES[np.bitwise_count(_BLOCK_VALUES) <= radius // _BLOCKS]
+
+
+def _gap_table(fingerprints: np.ndarray) -> np.ndarray:
+    """For every value and each block, its gap: the fewest bits in which that block of a fingerprint differs from it."""
+    gaps = np.full((_BLOCKS, len(_BLOCK_VALUES)), _MAX_GAP, np.uint8)
+    for blocks in fingerprints.view(np.uint16).reshape(-1, _BLOCKS, 1):
+        np.minimum(gaps, np.bitwise_count(blocks ^ _BLOCK_VALUES), out=gaps)
+    return np.bitwise_or.reduce(gaps << _GAP_SHIFTS[:, None])
 
 
 def _block_key(size_no: np.ndarray, block: np.ndarray, value: np.ndarray) -> np.ndarray:
