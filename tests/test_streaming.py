@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from tests import fleets
 from tests.compare import assert_same_rows, run_sql
@@ -166,7 +167,37 @@ def test_messages_that_come_in_order_need_neither_the_log_nor_old_scores(spark,
     assert_same_rows(result, run_sql(source, STATED_RESULTS[keeper]))
 
 
-def test_a_stream_refuses_text_files_clearly(spark, tmp_path):
+def test_a_stream_of_messages_refuses_text_files_clearly(spark, tmp_path):
     (tmp_path / "lines.txt").write_text("1 1 0.5\n")
-    with pytest.raises(InvalidInputError, match="Streams take Parquet"):
-        intake.stream_ingest_lines(spark, str(tmp_path))
+    with pytest.raises(InvalidInputError, match="live_readings takes Parquet"):
+        intake.stream_upsert_readings(spark, str(tmp_path))
+
+
+def test_text_files_are_ingested_once_and_numbered_by_arrival_across_a_crash(spark, tmp_path, configure):
+    source, output = tmp_path / "in", tmp_path / "out"
+    (source / "later").mkdir(parents=True)
+    # The faulty lines are made up for the test.
+    (source / "b.txt").write_bytes(b"unit cycle\n1 1 0.5\r\n\n1 2 0.25")
+    intake.stream_ingest_lines(spark, str(source), str(output))
+    configure("spark.sql.files.maxPartitionBytes", 16)
+    (source / "later" / "a 1.txt").write_bytes(b"1 2 0.75\n1 3 0,5\n2 1 1.5\n2 2 2.5\n")
+    intake.stream_ingest_lines(spark, str(source), str(output))
+    for record in (output / "_progress" / "commits").glob("*1*"):
+        record.unlink()
+    counts = intake.stream_ingest_lines(spark, str(source), str(output))
+    assert sorted(counts.collect()) == [("a 1.txt", 4, 0, 3, 1), ("b.txt", 4, 1, 2, 1)]
+
+    def by_line(table: str, columns: str) -> list:
+        stored = StoredTable(spark, str(output / table), StructType.fromDDL(f"line_id long, {columns}"))
+        return stored.read().sort("line_id").drop("line_id").collect()
+
+    readings = by_line("readings", "unit_id long, cycle int, op_setting_1 double")
+    assert readings == [(1, 1, 0.5), (1, 2, 0.25), (1, 2, 0.75), (2, 1, 1.5), (2, 2, 2.5)]
+    faults = by_line("quarantine", "file_name string, line_no int, reason string")
+    assert faults == [("b.txt", 1, "bad_key"), ("a 1.txt", 2, "bad_number")]
+
+
+def test_a_lone_text_file_is_streamed_without_its_neighbours(spark, tmp_path):
+    for name in ("one.txt", "other.txt"):
+        (tmp_path / name).write_text("1 1 0.5\n")
+    assert intake.stream_ingest_lines(spark, str(tmp_path / "one.txt")).collect() == [("one.txt", 1, 0, 1, 0)]

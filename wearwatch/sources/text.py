@@ -2,8 +2,9 @@
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wearwatch.errors import MissingInputError
 from wearwatch.operators.keyed import broadcast_if_small
@@ -16,16 +17,24 @@ from wearwatch.sources.tables import is_parquet, locate, read_table
 # A carriage return separates fields; it does not end a line.
 LINE_END = "\n"
 
+_SPLIT = ["file_path", "file_block_start"]
+
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Lay the `line_text` column out as UTF-8 text files in a new folder."""
     lines.select("line_text").write.text(folder, lineSep=LINE_END)
 
 
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The `line_text` of all files below a path, each line with the file and the split that it was read from."""
+    lines = reader.schema("line_text string").text(path, lineSep=LINE_END, recursiveFileLookup=True)
+    return lines.select("line_text", *(f"_metadata.{field}" for field in _SPLIT))
+
+
 def _scan_text(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, path):
         raise MissingInputError(f"No telemetry text at {path}.")
-    return spark.read.schema("line_text string").text(path, lineSep=LINE_END, recursiveFileLookup=True)
+    return scan_lines(spark.read, path)
 
 
 def read_text_readings(spark: SparkSession, path: str) -> DataFrame:
@@ -34,27 +43,30 @@ def read_text_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as a table of lines, in which later file names and later lines have higher `line_id`.
+    """Text files as a table of lines, in which later file names and later lines have higher `line_id`."""
+    return number_lines(_scan_text(spark, path))
+
+
+def number_lines(scanned: DataFrame, after: int = 0) -> DataFrame:
+    """Give whole files from `scan_lines` their `file_name`, `line_no`, and a `line_id` that counts on from `after`.
 
     Files are read in splits of bounded size. Only one row per split is put in order, to learn how many lines come
     before it, so a very long file is still numbered in parallel.
     """
-    split = ["file_path", "file_block_start"]
-    position = [*(f"_metadata.{field}" for field in split), "monotonically_increasing_id() AS place"]
-    lines = checkpoint(_scan_text(spark, path).selectExpr("line_text", *position))
-    splits = lines.groupBy(*split).agg(
+    lines = checkpoint(scanned.withColumn("place", F.monotonically_increasing_id()))
+    splits = lines.groupBy(*_SPLIT).agg(
         F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name"),
         F.expr("count(*) AS lines"),
         F.expr("max(place) AS last_place"),
     )
-    so_far = Window.orderBy("file_name", *split)
+    so_far = Window.orderBy("file_name", *_SPLIT)
     offsets = splits.select(
-        *split,
+        *_SPLIT,
         "file_name",
-        (F.sum("lines").over(so_far) - F.col("last_place")).alias("id_offset"),
+        (F.sum("lines").over(so_far) - F.col("last_place") + after).alias("id_offset"),
         (F.sum("lines").over(so_far.partitionBy("file_path")) - F.col("last_place")).alias("number_offset"),
     )
-    return lines.join(broadcast_if_small(offsets), split).selectExpr(
+    return lines.join(broadcast_if_small(offsets), _SPLIT).selectExpr(
         "place + id_offset AS line_id", "file_name", "int(place + number_offset) AS line_no", "line_text"
     )
 

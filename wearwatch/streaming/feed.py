@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from wearwatch.errors import InvalidInputError
 from wearwatch.runtime import scratch_folder
@@ -16,6 +17,7 @@ from wearwatch.schema import TABLES
 from wearwatch.sources import files
 from wearwatch.sources.stored_table import StoredTable
 from wearwatch.sources.tables import is_parquet, locate
+from wearwatch.sources.text import scan_lines
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,14 +53,23 @@ def read_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataF
     """The table's Parquet files as a stream with its declared schema."""
     path = locate(spark, source, table)
     if not is_parquet(spark, path):
-        raise InvalidInputError(f"Streams take Parquet files, but {path} holds others; load text with a batch job.")
-    if files.is_file(spark, path):
-        # Spark streams from folders and patterns only, so a lone file is named by a pattern that matches just it.
-        path = re.sub(r"(\w)$", r"[\1]", path)
-    reader = spark.readStream.schema(TABLES[table])
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(path)
+        raise InvalidInputError(f"A stream of {table} takes Parquet files, but {path} holds others.")
+    return _paced_reader(spark, pace).schema(TABLES[table]).parquet(_watched(spark, path))
+
+
+def read_text_feed(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """Text files as a stream of `scan_lines`. A micro-batch holds whole files."""
+    return scan_lines(_paced_reader(spark, pace), _watched(spark, path))
+
+
+def _paced_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", pace.files_per_batch) if pace.files_per_batch else reader
+
+
+def _watched(spark: SparkSession, path: str) -> str:
+    """Spark streams from folders and patterns only, so a lone file is named by a pattern that matches just it."""
+    return re.sub(r"(\w)$", r"[\1]", path) if files.is_file(spark, path) else path
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -9,11 +9,25 @@ from wearwatch.functions.columns import finite_columns
 from wearwatch.operators.features import HAS_KEY
 from wearwatch.operators.keyed import newest_per_key
 from wearwatch.operators.parsing import count_lines, invalid_lines, judge_lines, valid_readings
-from wearwatch.runtime import cached, concurrently, scratch_folder
-from wearwatch.schema import CHANNELS, KEY, MESSAGE_ORDER
+from wearwatch.runtime import cached, concurrently, local_table, scratch_folder
+from wearwatch.schema import CHANNELS, KEY, MESSAGE_ORDER, TABLES
 from wearwatch.sources import files
 from wearwatch.sources.stored_table import StoredTable
-from wearwatch.streaming.feed import Flow, Maintained, Pace, first_arrivals, maintain, read_feed, run_flows
+from wearwatch.sources.tables import is_parquet, locate
+from wearwatch.sources.text import number_lines
+from wearwatch.streaming.feed import (
+    Flow,
+    Maintained,
+    Pace,
+    first_arrivals,
+    maintain,
+    read_feed,
+    read_text_feed,
+    run_flows,
+)
+
+# Each micro-batch of text has a range of line ids to itself, so numbering needs nothing from earlier batches.
+_LINE_IDS_PER_BATCH = 10**11
 
 
 def _sort_lines(judged: DataFrame) -> dict[str, DataFrame]:
@@ -25,15 +39,19 @@ def _sort_lines(judged: DataFrame) -> dict[str, DataFrame]:
 
 
 def stream_ingest_lines(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Append valid lines to `readings` and invalid ones to a `quarantine`, and account for every line of every file."""
-    output = output or scratch_folder(spark, "output")
-    feed = judge_lines(read_feed(spark, source, "telemetry_lines", pace))
-    tables = {
-        name: StoredTable(spark, files.join(output, name), rows.schema) for name, rows in _sort_lines(feed).items()
-    }
+    """Append valid lines to `readings` and invalid ones to a `quarantine`, and account for every line of every file.
+
+    The source holds a `telemetry_lines` table or the text files themselves, whose lines are numbered as they arrive.
+    """
+    output, path = output or scratch_folder(spark, "output"), locate(spark, source, "telemetry_lines")
+    is_text = not is_parquet(spark, path)
+    feed = read_text_feed(spark, path, pace) if is_text else read_feed(spark, source, "telemetry_lines", pace)
+    layout = _sort_lines(judge_lines(local_table(spark, [], TABLES["telemetry_lines"])))
+    tables = {name: StoredTable(spark, files.join(output, name), rows.schema) for name, rows in layout.items()}
 
-    def store(lines: DataFrame, batch: int) -> None:
-        with cached(lines):
+    def store(arrived: DataFrame, batch: int) -> None:
+        numbered = number_lines(arrived, after=batch * _LINE_IDS_PER_BATCH) if is_text else arrived
+        with cached(judge_lines(numbered)) as lines:
             merges = (partial(tables[name].merge, rows, batch) for name, rows in _sort_lines(lines).items())
             concurrently(spark, *merges)
 
