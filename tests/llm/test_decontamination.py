@@ -6,17 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, documents, numbered, prose, stored
 from wearwatch.llm import decontamination, jobs
-from wearwatch.llm.decontamination import (
-    ItemIndex,
-    drop_contaminated,
-    find_leaks,
-    fingerprint_of,
-    flag_contaminated,
-    shingle_hashes,
-)
+from wearwatch.llm.decontamination import ItemIndex, drop_contaminated, find_leaks, flag_contaminated
+from wearwatch.llm.windows import fingerprint_of, shingle_hashes, sliding_fingerprints
 
 ITEMS = "item_id long, text string"
 
@@ -30,6 +26,14 @@ def plain_similarity(one: list[str], other: list[str]) -> float:
     return (first & second).total() / (first | second).total()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 5), max_size=150), st.sets(st.integers(1, 20) | st.integers(1, 200)))
+def test_sliding_fingerprints_equal_those_of_each_window_alone(picks, sizes):
+    shingles = np.random.default_rng(0).integers(0, 2**64, 6, np.uint64)[picks * 3]
+    for size, found in zip(sorted(sizes), sliding_fingerprints(shingles, sorted(sizes)), strict=True):
+        assert found.tolist() == [fingerprint_of(shingles[at : at + size]) for at in range(len(shingles) - size + 1)]
+
+
 @pytest.mark.parametrize("radius", [0, 3, 11, 15, 18, 30])
 def test_the_index_returns_exactly_the_windows_within_the_radius(radius, monkeypatch):
     monkeypatch.setattr(decontamination, "_WINDOWS_AT_ONCE", 64)

@@ -10,7 +10,6 @@ Documents are scanned where they lie. The benchmark comes to them in parts of bo
 """
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -20,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.llm.arrays import ragged_range, scramble, weighted_slices
+from wearwatch.llm.arrays import ragged_range, weighted_slices
 from wearwatch.llm.corpus import KEY, keyed_texts, slices, spare_name, with_findings
 from wearwatch.llm.hamming import BITS
+from wearwatch.llm.windows import fingerprint_of, shingle_hashes, sliding_fingerprints
 from wearwatch.runtime import stage
 
 SHINGLE_WORDS = 5
@@ -32,79 +32,13 @@ RADIUS = 15
 PART_BYTES = 32 << 20
 
 _BLOCKS, _BLOCK_BITS = 4, 16
-_WINDOWS_AT_ONCE = 8192
+_WINDOWS_AT_ONCE = 16_384
 _CANDIDATES_AT_ONCE = 1 << 20
 _BLOCK_VALUES = np.arange(2**_BLOCK_BITS, dtype=np.uint16)
-# An entry of a gap table has four bits for each block. Of a fingerprint's four entries, read as one number, the mask
-# leaves each block's own gap, 12 bits apart; the factor then adds them up in the highest 12 bits.
-_MAX_GAP, _GAP_SHIFTS = 15, np.array([12, 8, 4, 0], np.uint16)
-_OWN_GAPS = (_MAX_GAP << _GAP_SHIFTS).view(np.uint64)[0]
-_GAP_SUM_FACTOR, _GAP_SUM_SHIFT = np.uint64(0x010_010_010_010), 52
-_OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
-_ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+_BYTE_VALUES = np.arange(256, dtype=np.uint8)
 _LEAKS = "doc_key long, text_key long, item_id long, first_word long, distance long, similarity double"
 
 
-def shingle_hashes(texts: Sequence[str], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all texts' shingles in a row, and how many each text has.
-
-    Words are runs of letters and digits, compared without regard to case.
-    """
-    folded = (text.casefold() if text.isascii() else _OTHER_SEPARATORS.sub(" ", text.casefold()) for text in texts)
-    encoded = [text.encode() for text in folded]
-    places, hashes = _word_hashes(b" ".join([b"", *encoded, b" " * 8]).translate(_ASCII_SEPARATORS))
-    lengths = np.diff(np.searchsorted(places, np.cumsum([0, *(len(text) + 1 for text in encoded)])))
-    words = np.append(hashes, np.zeros(shingle_words, np.uint64))
-    chained = np.zeros(lengths.sum(), np.uint64)
-    for offset in range(shingle_words):
-        chained = chained * np.uint64(0x9E3779B97F4A7C15) + words[offset : offset + len(chained)]
-    counts = np.maximum(lengths - shingle_words + 1, 0)
-    return scramble(chained[ragged_range(np.cumsum(lengths) - lengths, counts)]), counts
-
-
-def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The place and hash of every word in data that begin with one space and end with eight.
-
-    A word's hash is a sum with one term for each eight of its bytes.
-    """
-    in_word = np.frombuffer(data, np.uint8) != ord(" ")
-    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T + 1
-    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
-
-    def terms(places: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        return scramble(eights[places] << (8 * np.maximum(places + 8 - limits, 0)).view(np.uint64))
-
-    hashes, long = terms(starts, ends), np.flatnonzero(ends - starts > 8)
-    further = (ends[long] - starts[long] - 1) // 8
-    word, number = np.repeat(long, further), ragged_range(1, further)
-    np.add.at(hashes, word, scramble(terms(starts[word] + 8 * number, ends[word]) + number.view(np.uint64)))
-    return starts, hashes
-
-
-def fingerprint_of(shingles: np.ndarray) -> np.uint64:
-    """The bits set in over half the shingle hashes."""
-    return _from_bits(2 * _to_bits(shingles).sum(axis=0) > len(shingles))[0]
-
-
-def _to_bits(values: np.ndarray) -> np.ndarray:
-    return np.unpackbits(values.view(np.uint8), bitorder="little").reshape(-1, BITS)
-
-
-def _from_bits(bits: np.ndarray) -> np.ndarray:
-    return np.packbits(bits, bitorder="little").view(np.uint64)
-
-
-def _vote_balances(shingles: np.ndarray) -> np.ndarray:
-    """Row i holds, for each bit, how many more of the first i hashes have it set than clear."""
-    balances = np.zeros((len(shingles) + 1, BITS), np.int16 if len(shingles) < 2**14 else np.int32)
-    balances[1:] = _to_bits(shingles)
-    several_at_once = balances.view(np.uint64)
-    np.cumsum(several_at_once, axis=0, out=several_at_once)
-    balances += balances
-    balances -= np.arange(len(balances), dtype=balances.dtype)[:, None]
-    return balances
-
-
 class ItemIndex:
     """Benchmark items by their size and by every block value within a quarter of the radius of their own."""
 
@@ -116,7 +50,7 @@ class ItemIndex:
         self.fingerprints = np.array([fingerprint_of(self.shingles(item)) for item in range(len(self.ids))], np.uint64)
         self.sizes, size_no = np.unique(self.item_sizes, return_inverse=True)
 
-        near = self.fingerprints.view(np.uint16).reshape(-1, _BLOCKS, 1) ^ _block_flips(radius)
+        near = _blocks_of(self.fingerprints)[..., None] ^ _block_flips(radius)
         keys = _block_key(size_no[:, None, None], np.arange(_BLOCKS)[:, None], near).ravel()
         self._items = (np.argsort(keys) // (_BLOCKS * near.shape[2])).astype(np.int32)
         keys, key_counts = np.unique(keys, return_counts=True)
@@ -142,12 +76,9 @@ class ItemIndex:
         starts, longest = ends - counts, int(self.sizes[-1])
         step = max(_WINDOWS_AT_ONCE, longest)
         for first in range(0, len(shingles), step):
-            balances, probes = _vote_balances(shingles[first : first + step + longest - 1]), []
-            for size_no, size in enumerate(self.sizes.tolist()):
-                closing = balances[size : size + step]
-                fingerprints = _from_bits(closing > balances[: len(closing)])
-                gaps = self._gaps[size_no].take(fingerprints.view(np.uint16), mode="wrap").view(np.uint64) & _OWN_GAPS
-                (places,) = (gaps * _GAP_SUM_FACTOR < (self.radius + 1) << _GAP_SUM_SHIFT).nonzero()
+            stretch, probes = shingles[first : first + step + longest - 1], []
+            for gaps, fingerprints in zip(self._gaps, sliding_fingerprints(stretch, self.sizes.tolist())):
+                (places,) = (_least_distance(fingerprints[:step], gaps) <= self.radius).nonzero()
                 probes.append((places, fingerprints[places]))
             size_no = np.repeat(np.arange(len(probes)), [len(places) for places, _ in probes])
             for place, item, distance in self._look_up(*map(np.concatenate, zip(*probes)), size_no):
@@ -163,11 +94,9 @@ class ItemIndex:
 
     def _look_up(self, labels: np.ndarray, fingerprints: np.ndarray, size_no: np.ndarray) -> Iterator[tuple]:
         """(label, item, distance) for every fingerprint and every item of its size within the radius."""
-        values = fingerprints.view(np.uint16)
-        gaps = self._gaps[size_no[:, None], values.reshape(-1, _BLOCKS)] >> _GAP_SHIFTS & _MAX_GAP
-        hits = np.flatnonzero(gaps <= self.radius // _BLOCKS)
-        probes = hits // _BLOCKS
-        keys = _block_key(size_no[probes], hits - probes * _BLOCKS, values[hits])
+        keys = _block_key(size_no[:, None], np.arange(_BLOCKS), _blocks_of(fingerprints)).ravel()
+        hits = np.flatnonzero(self._gaps.take(keys) <= self.radius // _BLOCKS)
+        probes, keys = hits // _BLOCKS, keys[hits]
         up_to_own = self._key_bits[keys // BITS] << (~keys & BITS - 1).view(np.uint64)
         slots = self._keys_before[keys // BITS] + np.bitwise_count(up_to_own) - 1
         firsts = self._bounds[slots]
@@ -179,16 +108,25 @@ class ItemIndex:
             yield from sorted(set(zip(labels[probe[near]].tolist(), item[near].tolist(), distance[near].tolist())))
 
 
+def _blocks_of(fingerprints: np.ndarray) -> np.ndarray:
+    return fingerprints.view("<u2").reshape(-1, _BLOCKS)
+
+
 def _block_flips(radius: int) -> np.ndarray:
     return _BLOCK_VALUES[np.bitwise_count(_BLOCK_VALUES) <= radius // _BLOCKS]
 
 
 def _gap_table(fingerprints: np.ndarray) -> np.ndarray:
-    """For every value and each block, its gap: the fewest bits in which that block of a fingerprint differs from it."""
-    gaps = np.full((_BLOCKS, len(_BLOCK_VALUES)), _MAX_GAP, np.uint8)
-    for blocks in fingerprints.view(np.uint16).reshape(-1, _BLOCKS, 1):
-        np.minimum(gaps, np.bitwise_count(blocks ^ _BLOCK_VALUES), out=gaps)
-    return np.bitwise_or.reduce(gaps << _GAP_SHIFTS[:, None])
+    """For each block and every value, its gap: the fewest bits in which that block of a fingerprint differs from it."""
+    gaps = np.full((_BLOCKS, 256, 256), _BLOCK_BITS, np.uint8)
+    for apart in np.bitwise_count(fingerprints.view(np.uint8).reshape(-1, _BLOCKS, 2, 1) ^ _BYTE_VALUES):
+        np.minimum(gaps, apart[:, 1, :, None] + apart[:, 0, None, :], out=gaps)
+    return gaps.reshape(_BLOCKS, -1)
+
+
+def _least_distance(fingerprints: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """A lower bound on each fingerprint's distance from those of the gap table. Wrapping skips a bounds check."""
+    return reduce(np.add, (table.take(block, mode="wrap") for table, block in zip(gaps, _blocks_of(fingerprints).T)))
 
 
 def _block_key(size_no: np.ndarray, block: np.ndarray, value: np.ndarray) -> np.ndarray:
