@@ -5,13 +5,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, documents, numbered, prose, stored
 from wearwatch.llm import decontamination, jobs
-from wearwatch.llm.decontamination import ItemIndex, drop_contaminated, find_leaks, flag_contaminated
+from wearwatch.llm.decontamination import ItemIndex, drop_contaminated, find_leaks, flag_contaminated, shelve
 from wearwatch.llm.windows import fingerprint_of, shingle_hashes, sliding_fingerprints
 
 ITEMS = "item_id long, text string"
@@ -92,17 +93,40 @@ def test_an_item_longer_than_a_short_counter_is_found(spark):
     assert leaks.select("doc_key", "similarity").collect() == [(0, 1.0)]
 
 
-@pytest.mark.parametrize("part_bytes", [decontamination.PART_BYTES, 20_000])
-def test_odd_items_and_documents_give_the_same_flags_in_any_number_of_parts(spark, part_bytes):
+@pytest.mark.parametrize("limits", [{}, {"part_bytes": 200}, {"shelf_bytes": 1}], ids=str)
+def test_odd_items_and_documents_give_the_same_flags_in_any_number_of_parts_and_shelves(spark, limits):
     items = [(1, prose(1)), (1, prose(1)), (2, prose(1)), (None, prose(2)), (3, None), (4, ""), (5, "too few words")]
     rows = [(1, prose(1)), (1, prose(1)), (None, prose(2)), (None, prose(3)), (2, None), (3, ""), (4, "too few words")]
     docs = documents(spark, rows)
-    leaks = find_leaks(docs, documents(spark, items, ITEMS), part_bytes=part_bytes)
+    leaks = find_leaks(docs, documents(spark, items, ITEMS), **limits)
     expected = [(*row, bool(count), count, float(bool(count))) for row, count in zip(rows, [2, 2, 1, 0, 0, 0, 0])]
     assert Counter(flag_contaminated(docs, leaks).collect()) == Counter(expected)
     assert Counter(drop_contaminated(docs, leaks).collect()) == Counter(rows[3:])
 
 
+def test_thousands_of_items_are_found_in_one_reading_of_the_corpus(spark):
+    items, rows_read = [prose(seed, 20 + seed % 40) for seed in range(3000)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [(at, f"{prose(5000 + at)} {items[at]}") for at in range(0, len(items), 7)]).coalesce(1)
+    leaks = find_leaks(docs.mapInArrow(counted, docs.schema), documents(spark, enumerate(items), ITEMS))
+    assert sorted(leaks.select("doc_key", "item_id").collect()) == [(at, at) for at in range(0, len(items), 7)]
+    assert rows_read.value == docs.count()
+
+
+def test_shelves_hold_every_item_once_and_their_indexes_stay_within_the_limit():
+    texts = [prose(seed, 5 + seed % 150) for seed in range(450)]
+    shelves = shelve(pa.table({"item_id": range(len(texts)), "text": texts}), 5, 15, 4 << 20)
+    indexes = [ItemIndex(shelf, 5, 15) for shelf in shelves]
+    assert sorted(item for shelf in shelves for item in shelf) == list(enumerate(texts))
+    assert sum(len(index.sizes) for index in indexes) < 150 + len(shelves)
+    assert all(sum(getattr(part, "nbytes", 0) for part in vars(index).values()) < 4.4 * 2**20 for index in indexes)
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert find_leaks(numbered(spark, [prose(1)]), documents(spark, [], ITEMS)).isEmpty()
 

@@ -6,20 +6,21 @@ within a quarter of it (Norouzi, Punjani and Fleet, "Fast search in Hamming spac
 Few windows get as far as the index: the distances of their blocks to the nearest item's blocks must sum to the radius
 at most. Each candidate is verified by the Jaccard similarity of the shingles, weighted by how often they occur.
 
-Documents are scanned where they lie. The benchmark comes to them in parts of bounded size, one scan for each.
+Documents are scanned where they lie. The items come to them as text, in parts of bounded size with one scan for each.
+An index is hundreds of times larger than its items, so a task holds one for a shelf of them at a time.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.llm.arrays import ragged_range, weighted_slices
+from wearwatch.llm.arrays import opens_group, ragged_range, weighted_slices
 from wearwatch.llm.corpus import KEY, keyed_texts, slices, spare_name, with_findings
 from wearwatch.llm.hamming import BITS
 from wearwatch.llm.windows import fingerprint_of, shingle_hashes, sliding_fingerprints
@@ -29,20 +30,28 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # At a similarity of 0.8, fingerprints differ in about 10 bits, give or take 3.
 RADIUS = 15
+# The items that are sent to the executors at once, and the memory that indexing a shelf of them may take there.
 PART_BYTES = 32 << 20
+SHELF_BYTES = 48 << 20
 
 _BLOCKS, _BLOCK_BITS = 4, 16
+# What an item costs besides its text, an index entry while it is sorted, and the tables that each item size has.
+_ITEM_BYTES, _ENTRY_BYTES, _SIZE_BYTES = 64, 16, 5 << _BLOCK_BITS
+# Enough text to outweigh the cost of indexing every shelf for it.
+_TEXT_AT_ONCE = 32 << 20
 _WINDOWS_AT_ONCE = 16_384
 _CANDIDATES_AT_ONCE = 1 << 20
 _BLOCK_VALUES = np.arange(2**_BLOCK_BITS, dtype=np.uint16)
 _BYTE_VALUES = np.arange(256, dtype=np.uint8)
 _LEAKS = "doc_key long, text_key long, item_id long, first_word long, distance long, similarity double"
 
+Item = tuple[int | None, str]
+
 
 class ItemIndex:
     """Benchmark items by their size and by every block value within a quarter of the radius of their own."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], shingle_words: int, radius: int):
+    def __init__(self, items: Sequence[Item], shingle_words: int, radius: int):
         self._shingles, counts = shingle_hashes([text for _, text in items], shingle_words)
         self.ids = [item_id for (item_id, _), count in zip(items, counts) if count]
         self.shingle_words, self.radius, self.item_sizes = shingle_words, radius, counts[counts > 0]
@@ -146,6 +155,7 @@ def find_leaks(
     shingle_words: int = SHINGLE_WORDS,
     radius: int = RADIUS,
     part_bytes: int = PART_BYTES,
+    shelf_bytes: int = SHELF_BYTES,
 ) -> DataFrame:
     """A stored table with the best window of each document row for each item of (item_id, text) that it holds.
 
@@ -155,35 +165,65 @@ def find_leaks(
     items count once, and a null item id is reported as null.
     """
     items = stage(benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct())
-    index_bytes = 4 * F.octet_length("text").cast("long") + 16 * _BLOCKS * len(_block_flips(radius))
-    parts, leaks = math.ceil((items.agg(F.sum(index_bytes)).first()[0] or 1) / part_bytes), []
+    total = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
+    parts, leaks = math.ceil(total / part_bytes), []
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        leaks.append(stage(_scan(docs, ItemIndex(own.collect(), shingle_words, radius), min_similarity)))
+        shelves = shelve(own.toArrow(), shingle_words, radius, shelf_bytes)
+        leaks.append(stage(_scan(docs, shelves, shingle_words, radius, min_similarity)))
     return reduce(DataFrame.unionByName, leaks)
 
 
-def _scan(docs: DataFrame, index: ItemIndex, min_similarity: float) -> DataFrame:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            shingles, counts = shingle_hashes(batch.column("text").to_pylist(), index.shingle_words)
-            by_text, best = np.split(shingles, np.cumsum(counts)), {}
-            for text, first, item, distance in index.near_windows(shingles, counts):
-                to_beat = best.get((text, item), (0.0,))[-1]
-                if to_beat < 1:
-                    window = by_text[text][first : first + index.item_sizes[item]]
-                    similarity = weighted_similarity(window, index.shingles(item))
-                    if similarity >= min_similarity and similarity > to_beat:
-                        best[text, item] = index.ids[item], first, distance, similarity
-            if best:
-                keys = batch.select(KEY).take([text for text, _ in best])
-                *numbers, similarities = zip(*best.values())
-                columns = [*keys.columns, *(pa.array(column, pa.int64()) for column in numbers), pa.array(similarities)]
-                yield pa.record_batch(columns, [*KEY, "item_id", "first_word", "distance", "similarity"])
+def shelve(items: pa.Table, shingle_words: int, radius: int, shelf_bytes: int) -> list[list[Item]]:
+    """The items that have a shingle, in lists whose `ItemIndex` takes about `shelf_bytes` at most.
+
+    They are shelved in order of size, so that the windows of a size are fingerprinted for as few shelves as possible.
+    """
+    sized = []
+    for batch in slices(items.to_batches()):
+        ids, texts = batch.to_pydict().values()
+        sized += zip(shingle_hashes(texts, shingle_words)[1].tolist(), zip(ids, texts))
+    sized = sorted((pair for pair in sized if pair[0]), key=lambda pair: pair[0])
+    is_new_size = opens_group(np.array([size for size, _ in sized]))
+    weights = _ENTRY_BYTES * _BLOCKS * len(_block_flips(radius)) + _SIZE_BYTES * is_new_size
+    return [[item for _, item in sized[shelf]] for shelf in weighted_slices(weights, shelf_bytes)]
+
+
+def _scan(
+    docs: DataFrame, shelves: list[list[Item]], shingle_words: int, radius: int, min_similarity: float
+) -> DataFrame:
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index_of = lru_cache(maxsize=1)(lambda shelf: ItemIndex(shelves[shelf], shingle_words, radius))
+        for portion in slices(batches, _TEXT_AT_ONCE):
+            hashed = [(rows, *shingle_hashes(rows["text"].to_pylist(), shingle_words)) for rows in slices([portion])]
+            for shelf in range(len(shelves)):
+                for rows, shingles, counts in hashed:
+                    if best := _best_windows(index_of(shelf), shingles, counts, min_similarity):
+                        yield _leak_rows(rows, best)
 
     return keyed_texts(docs).mapInArrow(scan, _LEAKS)
 
 
+def _best_windows(index: ItemIndex, shingles: np.ndarray, counts: np.ndarray, min_similarity: float) -> dict:
+    """By (text, item), the (item id, first word, distance, similarity) of the best window that passes verification."""
+    by_text, best = np.split(shingles, np.cumsum(counts)), {}
+    for text, first, item, distance in index.near_windows(shingles, counts):
+        to_beat = best.get((text, item), (0.0,))[-1]
+        if to_beat < 1:
+            window = by_text[text][first : first + index.item_sizes[item]]
+            similarity = weighted_similarity(window, index.shingles(item))
+            if similarity >= min_similarity and similarity > to_beat:
+                best[text, item] = index.ids[item], first, distance, similarity
+    return best
+
+
+def _leak_rows(rows: pa.RecordBatch, best: dict) -> pa.RecordBatch:
+    keys = rows.select(KEY).take([text for text, _ in best])
+    *numbers, similarities = zip(*best.values())
+    columns = [*keys.columns, *(pa.array(column, pa.int64()) for column in numbers), pa.array(similarities)]
+    return pa.record_batch(columns, [*KEY, "item_id", "first_word", "distance", "similarity"])
+
+
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Add what `find_leaks` found, in place of any columns of these names.
 
