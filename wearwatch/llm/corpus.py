@@ -71,14 +71,15 @@ def with_findings(
     """Add columns derived from a stored table with at most one row per `KEY`; `derive` gets that row, or null.
 
     The texts stay where they are if the findings prove small. Otherwise this is a plain shuffled join, whose large
-    partitions adaptive execution splits.
+    partitions adaptive execution splits. The keys are computed before it, so texts travel only if they are used later.
     """
-    name = spare_name(docs, "findings")
+    name, own = spare_name(docs, "findings"), [spare_name(docs, key) for key in KEY]
     found = findings.select(F.struct("*").alias(name))
     if fits_broadcast(findings, entries):
         found = F.broadcast(found)
-    same_document = [own == F.col(name)[key] for own, key in zip(key_columns(), KEY)]
-    return docs.join(found, same_document, "left").withColumns(derive(F.col(name))).drop(name)
+    keyed = docs.withColumns(dict(zip(own, key_columns())))
+    joined = keyed.join(found, [F.col(mine) == F.col(name)[key] for mine, key in zip(own, KEY)], "left")
+    return joined.drop(*own).withColumns(derive(F.col(name))).drop(name)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
