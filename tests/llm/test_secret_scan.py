@@ -90,3 +90,10 @@ def test_the_job_reports_the_pattern_spans_and_runs_no_python(spark, medium_corp
     assert any(row.spans for row in rows)
     report.explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
+
+
+def test_samples_are_drawn_from_all_over_a_long_text_and_stay_bounded(spark):
+    text = " ".join([prose(1, 4000), "x" * 200_000, *(f"qq{word}" for word in prose(2, 4000).split())])
+    samples = labelled_samples(numbered(spark, [text] * 5), documents=2, phrases=50).collect()
+    assert len(samples) == 3 * 2 * 50
+    assert 25 < sum("qq" in row.sample.lower() for row in samples if not row.is_random) < 75

@@ -19,6 +19,7 @@ from wearwatch.runtime import stage
 
 ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/_-"
 _CHARACTER = "[A-Za-z0-9+/_-]"
+_WORD_PAIR = "(?<![A-Za-z])[A-Za-z]{1,32} [A-Za-z]{1,32}"
 
 # Each kind's pattern, and the least length of its first group. Shorter matches are dropped, not tried again.
 PATTERNS = {
@@ -92,14 +93,18 @@ def _transition_chances(counts: list[int], smoothing: float) -> list[float]:
 def labelled_samples(docs: DataFrame, documents: int = 1000, phrases: int = 32) -> DataFrame:
     """Training rows for a corpus that has no labels of its own, from at most `documents` texts drawn by their hash.
 
-    Up to `phrases` word pairs of each text are joined with `IDENTIFIER_WORDS` in the usual styles of identifiers, and
-    digests of the pairs are written in the usual encodings of keys. Runs of one character, as in rulers and
-    placeholders, are ordinary too.
+    Up to `phrases` word pairs, drawn from anywhere in each text, are joined with `IDENTIFIER_WORDS` in the usual styles
+    of identifiers, and digests of the pairs are written in the usual encodings of keys. Runs of one character, as in
+    rulers and placeholders, are ordinary too.
     """
-    excerpts = docs.select(F.xxhash64("text", "doc_id"), F.left("text", F.lit(64 * phrases))).toDF("draw", "text")
-    pair = F.explode(F.slice(F.regexp_extract_all("text", F.lit("[A-Za-z]+ [A-Za-z]+"), 0), 1, phrases))
-    pairs = bounded_sample(excerpts, F.col("draw"), documents).select("draw", pair.alias("pair"))
-    pairs = stage(pairs.select("pair", F.xxhash64("pair", "draw").alias("dice")))
+    texts = docs.select(F.xxhash64("text", "doc_id").alias("draw"), "text")
+    diced = F.transform(
+        F.regexp_extract_all("text", F.lit(_WORD_PAIR), 0),
+        lambda pair: F.struct(F.xxhash64(pair, "draw").alias("turn"), pair.alias("pair")),
+    )
+    drawn = texts.select("draw", F.slice(F.sort_array(diced), 1, phrases).alias("pairs"))
+    pairs = bounded_sample(drawn, F.col("draw"), documents).select(F.inline("pairs"))
+    pairs = stage(pairs.select("pair", F.xxhash64("turn").alias("dice")))
 
     def pick(options: Column, die: int) -> Column:
         return options[F.pmod(F.shiftright("dice", 10 * die), F.size(options))]
