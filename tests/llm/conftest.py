@@ -15,3 +15,9 @@ def small_corpus() -> str:
 def medium_corpus() -> str:
     """A thousand documents."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_corpus() -> str:
+    """Ten thousand documents, enough to fill the language dictionaries."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

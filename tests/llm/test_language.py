@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from tests.llm.corpora import SYLLABLES, by_id, documents, numbered, prose, stored
 from wearwatch.errors import InvalidInputError
 from wearwatch.llm import jobs, language
@@ -57,6 +58,14 @@ def test_labels_that_cannot_be_languages_are_refused(spark, monkeypatch):
         learn_dictionaries(documents(spark, EXAMPLES, LABELLED))
 
 
+def test_short_english_texts_are_kept_when_the_dictionaries_are_full(spark, large_corpus):
+    texts, truth = stored(large_corpus, "documents"), stored(large_corpus, "documents", column="lang")
+    short = {at for at, text in texts.items() if truth[at] == "en" and 30 <= len((text or "").split()) <= 60}
+    kept = keep_known_languages(spark, jobs.read_table(spark, large_corpus, "documents"), large_corpus)
+    assert len(short) > 100
+    assert short - {row.doc_id for row in kept.select("doc_id").collect()} == set()
+
+
 def test_the_job_is_accurate_on_held_out_documents_whose_labels_it_never_reads(spark, medium_corpus, tmp_path):
     judged = sorted(jobs.identify_languages(spark, medium_corpus).collect())
     truth = stored(medium_corpus, "documents", column="lang")

@@ -102,14 +102,18 @@ def _encoded_size(data: bytes, compressor: zstandard.ZstdCompressor) -> int:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """Frames carry no magic number, size or checksum, which would only blur the margins of short texts."""
+    """Frames carry no magic number, size or checksum, which would only blur the margins of short texts.
+
+    The search for matches is deep. A shallow one settles for short, distant matches in a full dictionary, which cost
+    as much as they save, so that a short text does no better with its own language than with no dictionary.
+    """
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=zstandard.STRATEGY_LAZY2,
         window_log=20,
         hash_log=18,
-        chain_log=16,
-        search_log=3,
+        chain_log=18,
+        search_log=6,
         min_match=4,
         write_content_size=False,
     )
