@@ -50,8 +50,10 @@ _SPOKEN_MAILBOX = re.compile(r"(?: dot [a-z0-9_+-]++)++\Z", re.IGNORECASE | re.A
 _MAX_MAILBOX_CHARS = 128
 
 # For RE2: matches somewhere in every text that a transducer would change, and in few others.
+# İ and ı are listed because Python, unlike RE2, takes them for cases of i.
 MAYBE_DISGUISED = (
-    r"[^\x00-\x7f\x{c0}-\x{24f}]|[@0-9]|(?i:[\[({<] ?(?:at|dot|\.) ?[\])}>]| dot |"
+    r"[^\x00-\x7f\x{c0}-\x{24f}]|[@0-9İı]|(?i:[\[({<] ?at ?[\])}>]|"
+    rf"{_DISGUISED_DOT}|"
     rf"\b(?:{'|'.join(_DIGIT_FOR)})\W+(?:(?:dot|point)\W+)?(?:{'|'.join(_DIGIT_FOR)})\b)"
 )
 
