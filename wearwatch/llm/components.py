@@ -15,7 +15,7 @@ from wearwatch.llm.corpus import join_groups
 from wearwatch.runtime import stage
 
 # Contraction goes on until the graph has at most this many links, 16 bytes each; one task then finishes it.
-REMNANT_LINKS = 500_000
+REMNANT_LINKS = 1_000
 
 
 def lowest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
