@@ -9,6 +9,7 @@ import pytest
 from pyspark import RDD
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
+from tests.work import stages_of
 from wearwatch.errors import InvalidInputError
 from wearwatch.functions.batches import sigmoid
 from wearwatch.learning import blocks, boosting, search
@@ -184,6 +185,18 @@ def test_bin_edges_are_exact_quantiles_of_all_train_rows(spark):
     assert edges.tolist() == [(2000 * step - 1) ** 2 for step in range(1, 64)]
 
 
+def test_bin_edges_cope_with_ties_and_gaps_and_leave_the_values_where_they_are(spark):
+    keys = "id AS unit_id", "1 AS cycle", "int(id % 2) AS failure", "'train' AS subset"
+    values = "sin(id) AS a", "if(id % 3 = 0, cos(id), 0.5) AS b", "if(id % 5 = 0, NULL, least(tan(id), 1)) AS c"
+    rows, found = spark.range(40_003).selectExpr(*keys, *values), []
+    data = TrainingData.from_split(rows, FEATURES)
+    stages = stages_of(spark, lambda: found.extend(boosting._bin_edges(data)))
+    assert sum(stage.bytes_shuffled for stage in stages) < 2 * len(FEATURES) * data.train_rows
+    for edges, (_, column) in zip(found, rows.select(FEATURES).toPandas().items(), strict=True):
+        ends = column.sort_values(na_position="first").iloc[[math.ceil(40_003 * at / 64) - 1 for at in range(1, 64)]]
+        assert edges.tolist() == sorted(set(ends[ends < column.max()]))
+
+
 def test_boosting_splits_only_on_the_features_it_is_given(data):
     assert set(Boosted(max_depth=2, rounds=3, features=("b",)).fit(data).feature) == {-1, 1}
 
