@@ -197,6 +197,13 @@ def test_bin_edges_cope_with_ties_and_gaps_and_leave_the_values_where_they_are(s
         assert edges.tolist() == sorted(set(ends[ends < column.max()]))
 
 
+def test_boosting_starts_a_task_per_core_however_many_partitions_there_are(spark, data, train):
+    cores, settings, models = spark.sparkContext.defaultParallelism, Boosted(max_depth=2, rounds=2), []
+    stages = stages_of(spark, lambda: models.append(settings.fit(data.in_partitions(4 * cores))))
+    assert max(stage.tasks for stage in stages) <= max(cores, data.partitions)
+    np.testing.assert_array_equal(*(model.output(scaled(data, train)) for model in (*models, settings.fit(data))))
+
+
 def test_boosting_splits_only_on_the_features_it_is_given(data):
     assert set(Boosted(max_depth=2, rounds=3, features=("b",)).fit(data).feature) == {-1, 1}
 
