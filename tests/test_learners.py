@@ -104,6 +104,17 @@ def test_a_tree_cut_from_a_deeper_one_scores_like_one_fitted_to_that_depth(data)
     assert both[0] != both[1]
 
 
+def test_a_forest_on_all_rows_stores_no_node_ids_and_is_the_same_for_it(data, train, monkeypatch):
+    def with_node_ids(self, **settings):
+        assert not estimator(self, **settings).getCacheNodeIds()
+        return estimator(self, **settings).setCacheNodeIds(True)
+
+    forest, estimator, inputs = Forest(max_depth=4, trees=5), Forest._estimator, scaled(data, train)
+    without = forest.fit(data)
+    monkeypatch.setattr(Forest, "_estimator", with_node_ids)
+    np.testing.assert_allclose(forest.fit(data).output(inputs), without.output(inputs), atol=1e-12)
+
+
 def test_the_forest_grid_fits_every_depth_and_leaf_size_for_itself():
     fits = FOREST_GRID.shared_fits()
     assert list(fits) == [Forest(depth, size, trees=100) for depth in (5, 8, None) for size in (1, 5, 10)]
