@@ -12,7 +12,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from tests.work import stages_of
 from wearwatch.errors import InvalidInputError
 from wearwatch.functions.batches import sigmoid
-from wearwatch.learning import blocks, boosting, search
+from wearwatch.learning import blocks, boosting, histograms, search
 from wearwatch.learning import data as training_data
 from wearwatch.learning.backprop import Replica
 from wearwatch.learning.boosting import Boosted
@@ -215,6 +215,15 @@ def test_boosting_starts_a_task_per_core_however_many_partitions_there_are(spark
     np.testing.assert_array_equal(*(model.output(scaled(data, train)) for model in (*models, settings.fit(data))))
 
 
+def test_the_side_of_a_split_with_fewer_rows_is_summed_even_if_it_weighs_more():
+    failing = np.arange(1000) >= 900
+    block = blocks.Block(np.uint8([failing]), np.float32(failing), np.zeros(1000, np.int8))
+    gradients = np.float32([[np.where(failing, -50, 0.5), np.where(failing, 25, 0.25)]])
+    tree = boosting._GrowingTree(Boosted(), [0])
+    tree.deepen(*histograms.gradient_histograms((block, 0, gradients), [(0, tree.splits, tree.to_sum, [0])]))
+    assert tree.to_sum.tolist() == [1]
+
+
 def test_boosting_splits_only_on_the_features_it_is_given(data):
     assert set(Boosted(max_depth=2, rounds=3, features=("b",)).fit(data).feature) == {-1, 1}
 
