@@ -224,6 +224,14 @@ def test_the_side_of_a_split_with_fewer_rows_is_summed_even_if_it_weighs_more():
     assert tree.to_sum.tolist() == [1]
 
 
+@pytest.mark.parametrize("depth", [1, 4, 7])
+def test_testing_every_split_sends_binned_rows_where_their_paths_lead(depth):
+    random = np.random.default_rng(depth)
+    bins = random.integers(0, histograms.BINS, (5, 3000), dtype=np.uint8)
+    splits = np.int16([random.integers(0, end, 2**depth - 1) for end in (5, histograms.BINS)])
+    np.testing.assert_array_equal(histograms._test_every_split(bins, splits), histograms._follow_paths(bins, splits))
+
+
 def test_boosting_splits_only_on_the_features_it_is_given(data):
     assert set(Boosted(max_depth=2, rounds=3, features=("b",)).fit(data).feature) == {-1, 1}
 
