@@ -12,7 +12,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from tests.work import stages_of
 from wearwatch.errors import InvalidInputError
 from wearwatch.functions.batches import sigmoid
-from wearwatch.learning import blocks, boosting, histograms, search
+from wearwatch.learning import blocks, boosting, histograms, neural, search
 from wearwatch.learning import data as training_data
 from wearwatch.learning.backprop import Replica
 from wearwatch.learning.boosting import Boosted
@@ -339,6 +339,36 @@ def test_only_the_shard_setting_and_not_the_layout_of_the_rows_changes_a_network
     assert not np.allclose(*outputs[0])
 
 
+def test_networks_of_one_shape_share_their_steps_and_learn_just_what_they_would_alone(data, train, monkeypatch):
+    def counting(replica, *update):
+        steps.append(replica)
+        step(replica, *update)
+
+    rows = np.float32(scaled(data, train).T), np.float32(train.failure), np.int8(train.a % 3)
+    shard = [blocks.Block(*(column[part] for column in rows)) for part in (np.s_[:700], np.s_[700:])]
+    fits = [Fit(Perceptron((6, 4), rate, dropout_rate=0.2), fold) for rate in (0.001, 0.01) for fold in range(3)]
+    assignments = [neural.Training(data, fit, None).next_assignment() for fit in fits]
+    steps, step = [], Replica.step
+    monkeypatch.setattr(Replica, "step", counting)
+    ((counts, losses, *states),) = neural._train_on_shard(0, shard, assignments)
+    assert len(steps) < counts.sum() / 32 / 3
+    for assignment, *together in zip(assignments, counts, losses, states):
+        (alone,) = neural._train_on_shard(0, shard, [assignment])
+        np.testing.assert_array_equal(np.hstack(together), np.hstack(alone))
+
+
+def test_networks_are_scored_in_one_pass_per_fold(data, monkeypatch):
+    def counting(scored):
+        counts.append(scored.count())
+        return report(scored)
+
+    counts, report = [], search.classification_report
+    monkeypatch.setattr(search, "classification_report", counting)
+    scores = cross_validate(data, Grid(Perceptron((8,), epochs=2), {"learning_rate": (1e-6, 0.05)}))
+    assert counts == [2 * 400] * 3
+    assert max(scores[0]) < min(scores[1])
+
+
 def test_a_journal_knows_its_rows_when_they_are_prepared_again_and_refuses_others(spark, table, data, tmp_path):
     grid = Grid(Tree(max_depth=1), {"min_leaf": (5, 10)})
     SearchJournal(data, grid, str(tmp_path)).advance(max_fits=1)
