@@ -1,5 +1,6 @@
 """Bringing wear out of the raw signals: without the operating conditions, by its onset, and in few dimensions."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,9 @@ from wearwatch.schema import KEY
 # The share of the sensors' variance that the leading principal components must hold.
 KEPT_VARIANCE = 0.95
 
+# A task sorts about this many values in search of onsets, whatever the session's number of shuffle partitions.
+ONSET_TASK_VALUES = 250_000
+
 _CONDITION_SALTS = 4096
 _ORIGIN_ROWS = 101
 _SERIES_SEGMENT = ["unit_id", "ordinal", "segment"]
@@ -51,10 +55,13 @@ def drift_onsets(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
 
     Every onset's least-squares fit follows from five sums over the values from there on, so one backward pass tries
     them all. The sums run within each segment and are offset by the later ones. The earliest onset wins a tie; with
-    under three values, or equal ones, there is none. The distinct readings are read twice, so they should be stored.
+    under three values, or equal ones, there is none. The distinct readings are reread, so they should be stored.
     """
     values = melt(readings.select("*", segment()), sensors, [*KEY, "segment", "last_cycle"]).where("value IS NOT NULL")
-    centred = values.join(_sums_after_segments(values), _SERIES_SEGMENT).selectExpr(
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(readings.count() * len(sensors) / ONSET_TASK_VALUES))
+    spread = values.repartition(tasks, *_SERIES_SEGMENT)
+    centred = spread.join(_sums_after_segments(values).hint("merge"), _SERIES_SEGMENT).selectExpr(
         "*", "double(top) - cycle AS u", "value - mean AS y"
     )
     backward = f"OVER (PARTITION BY {', '.join(_SERIES_SEGMENT)} ORDER BY cycle DESC)"
