@@ -6,6 +6,7 @@ import pytest
 
 from tests import fleets
 from tests.compare import assert_same_rows, run_sql
+from tests.work import stages_of
 from wearwatch.errors import InvalidInputError, MissingInputError, SetupError
 from wearwatch.plans import dashboard, ingestion, ingestion_sql, preparation, preparation_sql, trials
 from wearwatch.runtime import local_table, shared_folder
@@ -207,3 +208,10 @@ def test_a_cluster_never_gets_a_machine_local_checkpoint_folder(configured):
     else:
         with pytest.raises(SetupError, match="spark.checkpoint.dir"):
             shared_folder(cluster)
+
+
+def test_refreshed_features_are_read_back_without_a_shuffle(spark, awkward_fleet, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    refreshed = preparation.refresh_features(spark, awkward_fleet)
+    assert not any(stage.rows_shuffled for stage in stages_of(spark, refreshed.collect))
+    assert {row.refreshed for row in refreshed.collect()} == {False, True}
