@@ -86,6 +86,18 @@ def test_logistic_copes_with_separable_classes_and_constant_or_equal_features(sp
     assert iterations < 30
 
 
+def test_logistic_reads_the_train_rows_once_for_all_its_iterations(spark, data):
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    reads = spark.sparkContext.accumulator(0)
+    watched = replace(data, train=data.train.mapInArrow(counting, data.train.schema))
+    assert Logistic().solve(watched).iterations > 3
+    assert reads.value == data.train_rows
+
+
 def test_logistic_warns_when_it_runs_out_of_iterations(data):
     with pytest.warns(UserWarning, match="did not converge"):
         Logistic(max_iterations=2).fit(data)
