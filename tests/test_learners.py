@@ -24,6 +24,7 @@ from wearwatch.learning.mllib import Forest, Logistic, Tree
 from wearwatch.learning.neural import Patience, Perceptron, train_with_validation
 from wearwatch.learning.search import FOREST_GRID, Grid, cross_validate
 from wearwatch.models.network import Network
+from wearwatch.plans.training import _fit_and_score
 
 FEATURES = ["a", "b", "c"]
 
@@ -394,6 +395,12 @@ def test_networks_are_scored_in_one_pass_per_fold(data, monkeypatch):
     assert max(scores[0]) < min(scores[1])
 
 
+def test_the_train_rows_of_a_network_are_shuffled_once(spark, small_fleet):
+    network, results = Perceptron(epochs=1, shards=2), []
+    stages = stages_of(spark, lambda: results.append(_fit_and_score(spark, small_fleet, None, network)))
+    assert [stage.rows_shuffled for stage in stages].count(results[0].where("subset = 'train'").count()) == 1
+
+
 def test_a_journal_knows_its_rows_when_they_are_prepared_again_and_refuses_others(spark, table, data, tmp_path):
     grid = Grid(Tree(max_depth=1), {"min_leaf": (5, 10)})
     SearchJournal(data, grid, str(tmp_path)).advance(max_fits=1)
