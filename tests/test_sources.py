@@ -8,7 +8,7 @@ from tests import fleets
 from tests.compare import assert_same_rows, run_sql
 from tests.work import stages_of
 from wearwatch.errors import InvalidInputError, MissingInputError, SetupError
-from wearwatch.plans import dashboard, ingestion, ingestion_sql, preparation, preparation_sql, trials
+from wearwatch.plans import dashboard, ingestion, ingestion_sql, preparation, preparation_sql, splits, trials
 from wearwatch.runtime import local_table, shared_folder
 from wearwatch.schema import TABLES
 from wearwatch.sources import releases, stored_table
@@ -215,3 +215,10 @@ def test_refreshed_features_are_read_back_without_a_shuffle(spark, awkward_fleet
     refreshed = preparation.refresh_features(spark, awkward_fleet)
     assert not any(stage.rows_shuffled for stage in stages_of(spark, refreshed.collect))
     assert {row.refreshed for row in refreshed.collect()} == {False, True}
+
+
+def test_standardising_stores_no_copy_of_the_features(spark, small_fleet):
+    results = []
+    stages = stages_of(spark, lambda: results.append(splits.standardize_features(spark, small_fleet)))
+    assert sum(stage.bytes_written for stage in stages) < 16 * results[0].count()
+    assert_same_rows(results[0].drop("scaled"), splits.stratified_split(spark, small_fleet))

@@ -7,11 +7,12 @@ that the training jobs use.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.learning.data import staged_features
 from wearwatch.models.model_set import ModelSet
+from wearwatch.operators.features import history_features
 from wearwatch.operators.labels import labelled_readings
 from wearwatch.operators.sampling import draw_to_explain, is_held_out, quotas_for_test, split_rows, split_units
 from wearwatch.operators.scaling import class_weight, count_classes, fit_scaler, scaled_array
+from wearwatch.operators.screening import choose_features
 from wearwatch.runtime import local_table, stage
 from wearwatch.schema import KEY
 from wearwatch.sources.model_store import save_models
@@ -63,9 +64,14 @@ def class_weights(spark: SparkSession, source: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Scale all feature rows by the mean and deviation of the train rows alone, and publish that scaler."""
-    features, chosen = staged_features(read_histories(spark, source))
-    split = split_rows(features)
+    """Scale all feature rows by the mean and deviation of the train rows alone, and publish that scaler.
+
+    The features are needed only twice and are far larger than the readings, so they are worked out twice, not stored.
+    """
+    telemetry = read_histories(spark, source)
+    chosen = choose_features(telemetry)
+    features = history_features(telemetry, chosen).select(*KEY, "failure", *chosen.measures)
+    split = split_rows(features, keys=_labelled_keys(spark, source))
     scaler = fit_scaler(split.where("subset = 'train'"), chosen.features)
     with publish(spark, output) as release:
         save_models(release, ModelSet(scaler, {}))
