@@ -246,6 +246,17 @@ def test_testing_every_split_sends_binned_rows_where_their_paths_lead(depth):
     np.testing.assert_array_equal(histograms._test_every_split(bins, splits), histograms._follow_paths(bins, splits))
 
 
+def test_no_pass_of_boosting_has_to_decompress_its_rows(data, monkeypatch):
+    def noting_storage(rows, compute):
+        levels.append(rows.getStorageLevel())
+        return blocks.add_up(rows, compute)
+
+    levels = []
+    monkeypatch.setattr(boosting, "add_up", noting_storage)
+    Boosted(max_depth=2, rounds=2).fit(data)
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 5
+
+
 def test_boosting_splits_only_on_the_features_it_is_given(data):
     assert set(Boosted(max_depth=2, rounds=3, features=("b",)).fit(data).feature) == {-1, 1}
 
