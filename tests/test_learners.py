@@ -257,6 +257,22 @@ def test_no_pass_of_boosting_has_to_decompress_its_rows(data, monkeypatch):
     assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 5
 
 
+@pytest.mark.parametrize("features", [[0, 1, 2, 3], [4, 0, 2]])
+def test_a_large_root_is_summed_two_features_at_a_time_and_exactly(monkeypatch, features):
+    def counting(*arguments):
+        calls.append(in_pairs(*arguments))
+
+    random, rows, calls, in_pairs = np.random.default_rng(2), 20_000, [], histograms._sum_in_pairs
+    bins = random.integers(0, histograms.BINS, (5, rows), dtype=np.uint8)
+    gradients = np.float32(random.integers(-1000, 1000, (1, 2, rows)) * (np.arange(rows) % 3 > 0) / 1024)
+    block, root = blocks.Block(bins, np.zeros(rows), np.zeros(rows)), boosting._GrowingTree(Boosted(), features)
+    monkeypatch.setattr(histograms, "_sum_in_pairs", counting)
+    (found,) = histograms.gradient_histograms((block, 0, gradients), [(0, root.splits, root.to_sum, features)])
+    expected = [[np.bincount(bins[feature], part) for feature in features] for part in gradients[0]]
+    np.testing.assert_array_equal(found[:2, :, 0], expected)
+    assert len(calls) == 1
+
+
 def test_boosting_splits_only_on_the_features_it_is_given(data):
     assert set(Boosted(max_depth=2, rounds=3, features=("b",)).fit(data).feature) == {-1, 1}
 
