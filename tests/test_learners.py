@@ -273,6 +273,21 @@ def test_a_large_root_is_summed_two_features_at_a_time_and_exactly(monkeypatch,
     assert len(calls) == 1
 
 
+def test_boosting_keeps_its_lineage_short_without_writing_rows_and_grows_the_same_trees(data, train, monkeypatch):
+    def noting_lineage(rows, compute):
+        totals = blocks.add_up(rows, compute)
+        assert not rows.isCheckpointed()
+        steps.append(rows.toDebugString().count(b"PythonRDD["))
+        return totals
+
+    settings, inputs, steps = Boosted(max_depth=1, rounds=8), scaled(data, train), []
+    unbroken = settings.fit(data)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "add_up", noting_lineage)
+    np.testing.assert_array_equal(settings.fit(data).output(inputs), unbroken.output(inputs))
+    assert steps[:8] == [2, 3] * 4
+
+
 def test_boosting_splits_only_on_the_features_it_is_given(data):
     assert set(Boosted(max_depth=2, rounds=3, features=("b",)).fit(data).feature) == {-1, 1}
 
