@@ -1,5 +1,6 @@
 """Each model family against a plain single-machine statement of what it should compute."""
 
+import gc
 import math
 from dataclasses import replace
 
@@ -288,6 +289,12 @@ def test_boosting_keeps_its_lineage_short_without_writing_rows_and_grows_the_sam
     assert steps[:8] == [2, 3] * 4
 
 
+def test_a_pass_leaves_few_objects_for_its_workers_to_walk_when_they_collect_garbage(spark):
+    shards = spark.sparkContext.parallelize(range(2), 2)
+    walked, exempt = blocks.add_up(shards, lambda _: [len(gc.get_objects()), gc.get_freeze_count()])
+    assert walked < exempt
+
+
 def test_boosting_splits_only_on_the_features_it_is_given(data):
     assert set(Boosted(max_depth=2, rounds=3, features=("b",)).fit(data).feature) == {-1, 1}
 
