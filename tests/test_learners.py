@@ -130,6 +130,22 @@ def test_a_forest_on_all_rows_stores_no_node_ids_and_is_the_same_for_it(data, tr
     np.testing.assert_allclose(forest.fit(data).output(inputs), without.output(inputs), atol=1e-12)
 
 
+@pytest.mark.parametrize(("bound", "weighting", "grown"), [(1200, "none", {None}), (500, "balanced", {None, 4})])
+def test_forests_of_several_depths_are_grown_once_and_equal_those_grown_alone(
+    data, monkeypatch, bound, weighting, grown
+):
+    def noting_depth(forest, *rows):
+        depths.append(forest.max_depth)
+        return Tree._fit_one(forest, *rows)
+
+    fits = [Fit(Forest(depth, 5, weighting, unlimited_depth_rows=bound, trees=12), 1) for depth in (2, 4, None)]
+    alone, depths = [fit.learner._fit_one(data, 1) for fit in fits], []
+    monkeypatch.setattr(Forest, "_fit_one", noting_depth)
+    for found, expected in zip(Forest.fit_all(data, fits), alone, strict=True):
+        pd.testing.assert_frame_equal(*(model.to_table("forest").to_pandas() for model in (found, expected)), rtol=1e-9)
+    assert (set(depths), len(depths)) == (grown, len(grown))
+
+
 def test_the_forest_grid_fits_every_depth_and_leaf_size_for_itself():
     fits = FOREST_GRID.shared_fits()
     assert list(fits) == [Forest(depth, size, trees=100) for depth in (5, 8, None) for size in (1, 5, 10)]
