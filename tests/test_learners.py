@@ -13,7 +13,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from tests.work import stages_of
 from wearwatch.errors import InvalidInputError
 from wearwatch.functions.batches import sigmoid
-from wearwatch.learning import blocks, boosting, histograms, neural, search, stopping
+from wearwatch.learning import blocks, boosting, histograms, mllib, neural, search, stopping
 from wearwatch.learning import data as training_data
 from wearwatch.learning.backprop import Replica
 from wearwatch.learning.boosting import Boosted
@@ -175,6 +175,15 @@ def test_the_row_bound_holds_exactly_and_only_without_a_depth_limit(data, max_de
     assert Tree(max_depth, weighting="none", unlimited_depth_rows=100).fit(data).cover.max() == rows
 
 
+def test_the_rows_drawn_for_deep_trees_get_partitions_for_their_own_number(data, monkeypatch):
+    monkeypatch.setattr(mllib, "DEEP_TASK_ROWS", 50)
+    forest = Forest(max_depth=None, unlimited_depth_rows=100)
+    from_few, from_many = (forest._rows(rows, 0) for rows in (data, data.in_partitions(9)))
+    assert from_few.rdd.getNumPartitions() == from_many.rdd.getNumPartitions() == 2
+    assert from_few.collect() == from_many.collect()
+    assert from_few.count() == 100
+
+
 def textbook_boosting(rows: pd.DataFrame, weight: np.ndarray, settings: Boosted) -> tuple[np.ndarray, list[list]]:
     """The train rows' log-odds after exact greedy boosting, and each tree's split gains."""
     inputs, failure, gains = rows[FEATURES].to_numpy(), rows.failure.to_numpy(), []
