@@ -483,6 +483,21 @@ def test_a_journal_knows_its_rows_when_they_are_prepared_again_and_refuses_other
         SearchJournal(prepare(spark, table[1:]), grid, str(tmp_path)).advance()
 
 
+def test_a_journal_runs_one_fit_at_a_time_when_one_fills_the_cores(spark, data, monkeypatch, tmp_path):
+    def noting_overlap(tree, *rows):
+        running.append(tree)
+        overlaps.append(len(running))
+        model = fit_one(tree, *rows)
+        running.pop()
+        return model
+
+    running, overlaps, fit_one = [], [], Tree._fit_one
+    monkeypatch.setattr(Tree, "_fit_one", noting_overlap)
+    large = replace(data, partitions=mllib.TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    SearchJournal(large, Grid(Tree(max_depth=1), {"min_leaf": (5, 10)}), str(tmp_path)).advance()
+    assert overlaps == [1] * 6
+
+
 def test_learners_work_under_mllib_cross_validation(spark, train):
     rows = spark.createDataFrame(train)
     weak, strong = Perceptron((2,), 1e-6, epochs=1), Perceptron((8,), 0.05, epochs=2)
