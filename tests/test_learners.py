@@ -119,6 +119,19 @@ def test_a_tree_cut_from_a_deeper_one_scores_like_one_fitted_to_that_depth(data)
     assert both[0] != both[1]
 
 
+def test_trees_are_scored_in_one_pass_per_fold_and_as_they_would_be_alone(data, monkeypatch):
+    def counting(scored):
+        counts.append(scored.count())
+        return report(scored)
+
+    grid, counts, report = Grid(Tree(max_depth=2), {"min_leaf": (5, 300)}), [], search.classification_report
+    alone = cross_validate(data, grid, [1])
+    monkeypatch.setattr(search, "classification_report", counting)
+    together = cross_validate(data, grid)
+    assert counts == [2 * 400] * 3
+    assert together[0] != together[1] == alone[1]
+
+
 def test_a_forest_on_all_rows_stores_no_node_ids_and_is_the_same_for_it(data, train, monkeypatch):
     def with_node_ids(self, **settings):
         assert not estimator(self, **settings).getCacheNodeIds()
