@@ -26,6 +26,7 @@ from wearwatch.learning.neural import Patience, Perceptron, train_with_validatio
 from wearwatch.learning.search import FOREST_GRID, Grid, cross_validate
 from wearwatch.models.network import Network
 from wearwatch.plans.training import _fit_and_score
+from wearwatch.sources.text import read_histories
 
 FEATURES = ["a", "b", "c"]
 
@@ -100,6 +101,16 @@ def test_logistic_reads_the_train_rows_once_for_all_its_iterations(spark, data):
     assert reads.value == data.train_rows
 
 
+def test_logistic_does_not_shuffle_its_train_rows_and_is_the_same_for_it(spark, small_fleet):
+    results = []
+    stages = stages_of(spark, lambda: results.append(_fit_and_score(spark, small_fleet, None, Logistic())))
+    shuffled = TrainingData.from_histories(read_histories(spark, small_fleet))
+    assert shuffled.train_rows not in [stage.rows_shuffled for stage in stages]
+    rows = shuffled.rows.join(results[0].drop("failure", "subset"), ["unit_id", "cycle"]).toPandas()
+    inputs = shuffled.scaler.scale(rows[list(shuffled.features)].to_numpy().T)
+    np.testing.assert_allclose(rows.probability, Logistic().fit(shuffled).probability(inputs), rtol=1e-9)
+
+
 def test_logistic_warns_when_it_runs_out_of_iterations(data):
     with pytest.warns(UserWarning, match="did not converge"):
         Logistic(max_iterations=2).fit(data)
