@@ -10,7 +10,7 @@ import pytest
 from pyspark import cloudpickle
 
 from tests import fleets
-from wearwatch.learning import blocks
+from wearwatch.learning import blocks, neural, stopping
 from wearwatch.learning import data as training_data
 from wearwatch.learning.backprop import Replica
 from wearwatch.learning.data import TrainingData
@@ -74,3 +74,21 @@ def test_rows_left_in_as_many_partitions_as_there_are_shards_give_the_same_netwo
     learner = Perceptron((6,), dropout_rate=0.2, batch_norm=True, epochs=2, shards=2)
     prepared = (TrainingData.from_split(split, ["a", "b"], layout=how) for how in (learner.layout, learner.shard_count))
     np.testing.assert_array_equal(*(learner.fit(data).output(np.eye(2)) for data in prepared))
+
+
+def test_early_stopping_gives_the_same_history_from_stored_rows_with_many_ties(split):
+    tied, learner = split.selectExpr("*", "round(a + b) AS c"), Perceptron((16, 8), epochs=2, shards=3)
+    prepared = (TrainingData.from_split(tied, ["c"], layout=how) for how in (learner.layout, learner.shard_count))
+    (stored,), (laid_out,) = (neural.train_with_validation(data, [learner]) for data in prepared)
+    assert stored.history == laid_out.history
+
+
+def test_early_stopping_judges_each_epoch_by_a_cached_pass_over_just_the_validation_rows(split, monkeypatch):
+    def noting_rows(held_out, networks):
+        passes.append((held_out.is_cached, held_out.map(lambda block: len(block.target)).sum()))
+        return stopping.validation_losses(held_out, networks)
+
+    passes, learner = [], Perceptron((6,), epochs=2)
+    monkeypatch.setattr(neural, "validation_losses", noting_rows)
+    neural.train_with_validation(TrainingData.from_split(split, ["a", "b"]), [learner])
+    assert passes == [(True, 200)] * 2
