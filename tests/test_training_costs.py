@@ -15,7 +15,7 @@ from wearwatch.learning import data as training_data
 from wearwatch.learning.backprop import Replica
 from wearwatch.learning.data import TrainingData
 from wearwatch.learning.neural import Perceptron
-from wearwatch.plans import training
+from wearwatch.plans import service, training
 
 WIDTHS = (46, 128, 64, 1)
 
@@ -92,3 +92,33 @@ def test_early_stopping_judges_each_epoch_by_a_cached_pass_over_just_the_validat
     monkeypatch.setattr(neural, "validation_losses", noting_rows)
     neural.train_with_validation(TrainingData.from_split(split, ["a", "b"]), [learner])
     assert passes == [(True, 200)] * 2
+
+
+def test_the_forecast_is_fitted_without_storing_the_train_rows_again(spark, fleet, no_stored_copy):
+    assert service.forecast_remaining_life(spark, fleet).dropna().count() == 200
+
+
+def test_rows_are_dealt_into_shards_by_compilable_code_and_the_session_is_left_as_it_was(spark, split, monkeypatch):
+    def noting_limit(rows):
+        limits.append(spark.conf.get(setting))
+        return to_rdd(rows)
+
+    setting, limits, to_rdd = "spark.sql.codegen.hugeMethodLimit", [], type(split).rdd.func
+    before, data = spark.conf.get(setting), TrainingData.from_split(split, ["a", "b"])
+    monkeypatch.setattr(type(split), "rdd", property(noting_limit))
+    Perceptron((6,), epochs=1, shards=2).fit(data)
+    assert limits == ["4000"]
+    assert spark.conf.get(setting) == before != "4000"
+
+
+@pytest.mark.parametrize("batch_norm", [False, True])
+def test_small_batches_that_are_prepared_together_teach_just_what_they_would_one_by_one(batch_norm):
+    random = np.random.default_rng(0)
+    columns = [np.float32(column) for column in (random.normal(size=(5, 7, 3)), *random.random((2, 5, 7)))]
+    together, alone = (Replica((3, 6, 5, 1), batch_norm).initialize(np.random.default_rng(1)) for _ in range(2))
+    losses, random = together.learn(*columns, 0.1, [0.5] * 5, np.random.default_rng(2), 0.003), np.random.default_rng(2)
+    for expected, *batch in zip(losses, *columns, strict=True):
+        loss, gradient = alone.backpropagate(*batch, 0.1, 0.5, random)
+        alone.step(gradient, 0.003)
+        assert loss == expected
+    np.testing.assert_array_equal(together.state, alone.state)
