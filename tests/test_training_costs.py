@@ -1,8 +1,10 @@
 """Fitting and scoring do no work and hold no memory that their results can do without. All rows are made up."""
 
+import gc
 import subprocess
 import sys
 import tracemalloc
+import weakref
 from collections.abc import Callable
 
 import numpy as np
@@ -14,6 +16,7 @@ from wearwatch.learning import blocks, neural, stopping
 from wearwatch.learning import data as training_data
 from wearwatch.learning.backprop import Replica
 from wearwatch.learning.data import TrainingData
+from wearwatch.learning.mllib import Tree
 from wearwatch.learning.neural import Perceptron
 from wearwatch.plans import service, training
 
@@ -122,3 +125,15 @@ def test_small_batches_that_are_prepared_together_teach_just_what_they_would_one
         alone.step(gradient, 0.003)
         assert loss == expected
     np.testing.assert_array_equal(together.state, alone.state)
+
+
+def test_a_tree_lets_go_of_a_scored_batch_without_waiting_for_the_garbage_collector(split):
+    tree, batch = Tree().fit(TrainingData.from_split(split, ["a", "b"])), np.array([[-9.0, 9.0], [0.0, 0.0]])
+    held = weakref.ref(batch)
+    gc.disable()
+    try:
+        assert tree.probability(batch).round().tolist() == [0, 1]
+        del batch
+        assert held() is None
+    finally:
+        gc.enable()
